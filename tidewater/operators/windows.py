@@ -84,3 +84,20 @@ def closed_on_arrival(window_end: Column, watermark_ms: Column, lateness_ms: int
     """
     last_ms = F.unix_millis(window_end) - F.lit(1) + F.lit(lateness_ms)
     return F.coalesce(last_ms <= watermark_ms, F.lit(False))
+
+
+def sessionize(df: DataFrame, keys: Sequence[str], ts_ms: str, gap_ms: int, tiebreak: str,
+               name: str = "session_start_ms", width: int = 60_000) -> DataFrame:
+    """Tag each row with the start time of its session (gap-based, per key).
+
+    Consecutive rows of a key (ordered by ``ts_ms`` then ``tiebreak``) belong to one session
+    while their times differ by at most ``gap_ms``. Two bucketed scans replace a window
+    partitioned by key, so a hot key is spread over its time buckets.
+    """
+    order = [ts_ms, tiebreak]
+    d = ordered_scan(df, keys, order, bucket_of(ts_ms, width), {"__prev": ("max", F.col(ts_ms))})
+    starts = F.when(F.col("__prev").isNull() | (F.col(ts_ms) - F.col("__prev") > gap_ms), F.col(ts_ms))
+    d = d.withColumn("__start", starts).drop("__prev")
+    d = ordered_scan(d, keys, order, bucket_of(ts_ms, width), {name: ("max", F.col("__start"))},
+                     inclusive=True)
+    return d.drop("__start")

@@ -1,14 +1,26 @@
-"""Jobs over the app access log: hot products, page views, visitors, sessions, dedup."""
+"""Jobs over the app access log: hot products, page views, visitors, sessions, dedup,
+sequence patterns, lateness audits, changelogs and the calendar dimension."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidewater.functions.columns import ms_to_ts
-from tidewater.operators.ranking import top_n_per_group
-from tidewater.operators.windows import closed_on_arrival, watermark_before, with_windows
-from tidewater.plans.common import access_events
+from tidewater.functions.columns import ms_to_ts, utc_date_of_ms
+from tidewater.functions.sql_functions import register_zoned_label
+from tidewater.operators.dates import calendar_dimension as calendar_table
+from tidewater.operators.ranking import order_limit, top_n_per_group
+from tidewater.operators.scan import bucket_of, ordered_scan, running_row_number
+from tidewater.operators.sequences import dedup_with_expiry, pairs_within
+from tidewater.operators.windows import (
+    closed_on_arrival, sessionize, watermark_before, with_prior_max, with_windows,
+)
+from tidewater.plans.common import access_events, access_records, dedup_sql
+from tidewater.sources.tables import load
+
+R = dedup_sql("app_access", "log_pos")
+ORDER_WIDTH = 1 << 16
+TIME_WIDTH = 60_000
 
 
 def hot_products_sliding_top3(spark: SparkSession, base: str, size_ms: int = 300_000,
@@ -35,8 +47,8 @@ def hot_products_sliding_top3(spark: SparkSession, base: str, size_ms: int = 300
     return ranked.select("window_start", "window_end", "event", "category", "rank", "product", "cnt")
 
 
-HOT_PRODUCTS_SLIDING_TOP3_SQL = """
-WITH r AS (SELECT * FROM app_access QUALIFY row_number() OVER (PARTITION BY log_pos) = 1),
+HOT_PRODUCTS_SLIDING_TOP3_SQL = f"""
+WITH r AS {R},
 w AS (SELECT *, max(time) OVER (ORDER BY log_pos ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) - 20000 AS wm
       FROM r),
 f AS (SELECT time, wm, lower(trim(event)) AS event, product.category AS category, product.name AS product
@@ -49,3 +61,343 @@ SELECT make_timestamp(ws * 1000) AS window_start, make_timestamp((ws + 300000) *
        event, category, CAST(rank AS INTEGER) AS rank, product, cnt
 FROM rk WHERE rank <= 3
 """
+
+
+def channel_page_views(spark: SparkSession, base: str) -> DataFrame:
+    """Page views and the latest event time per channel; replays count once."""
+    recs = access_records(spark, base, ["channel", "time"])
+    return recs.groupBy("channel").agg(F.count(F.lit(1)).alias("pv"),
+                                       ms_to_ts(F.max("time")).alias("last_time"))
+
+
+CHANNEL_PAGE_VIEWS_SQL = f"""
+SELECT channel, count(*) AS pv, make_timestamp(max(time) * 1000) AS last_time FROM {R} r GROUP BY channel
+"""
+
+
+def _visitor():
+    return F.when(F.col("uid").isNotNull() & (F.trim(F.col("uid")) != ""), F.col("uid"))
+
+
+def daily_product_pv_uv(spark: SparkSession, base: str) -> DataFrame:
+    """Exact daily page views and distinct visitors per product."""
+    recs = access_records(spark, base, ["time", "uid", "product"]).filter(F.col("product.name").isNotNull())
+    return (recs.select(utc_date_of_ms("time").alias("day"), F.col("product.name").alias("product"),
+                        _visitor().alias("visitor"))
+                .groupBy("day", "product")
+                .agg(F.count(F.lit(1)).alias("pv"), F.countDistinct("visitor").alias("uv")))
+
+
+DAILY_PRODUCT_PV_UV_SQL = f"""
+SELECT CAST(make_timestamp(time * 1000) AS DATE) AS day, product.name AS product, count(*) AS pv,
+       count(DISTINCT CASE WHEN uid IS NOT NULL AND trim(uid) <> '' THEN uid END) AS uv
+FROM {R} r WHERE product.name IS NOT NULL GROUP BY ALL
+"""
+
+
+def daily_product_uv_sketches(spark: SparkSession, base: str, lg_k: int = 12) -> DataFrame:
+    """Mergeable HyperLogLog sketches of daily visitors per product (``sketch`` column)."""
+    recs = access_records(spark, base, ["time", "uid", "product"]).filter(F.col("product.name").isNotNull())
+    vis = recs.select(utc_date_of_ms("time").alias("day"), F.col("product.name").alias("product"),
+                      _visitor().alias("visitor")).filter(F.col("visitor").isNotNull())
+    return vis.groupBy("day", "product").agg(F.hll_sketch_agg("visitor", lg_k).alias("sketch"))
+
+
+def daily_product_uv_approx(spark: SparkSession, base: str, lg_k: int = 12) -> DataFrame:
+    """Approximate daily distinct visitors per product from mergeable sketches."""
+    sk = daily_product_uv_sketches(spark, base, lg_k)
+    return sk.select("day", "product", F.hll_sketch_estimate("sketch").alias("uv_est"))
+
+
+def merge_uv_sketches(sketches: DataFrame, keys, name: str = "uv_est") -> DataFrame:
+    """Merge per-day (or per-partition) sketches into coarser groups, e.g. weeks."""
+    return sketches.groupBy(*keys).agg(F.hll_sketch_estimate(F.hll_union_agg("sketch")).alias(name))
+
+
+def access_request_dedup(spark: SparkSession, base: str, ttl_ms: int = 129_600_000) -> DataFrame:
+    """Keep the first record per request id; an id is forgotten ``ttl_ms`` after the record
+    that was kept (dropped duplicates do not extend it). Event time, arrival order."""
+    recs = access_records(spark, base)
+    kept = dedup_with_expiry(recs, "req_id", "log_pos", "time", ttl_ms)
+    return recs.join(kept, "log_pos", "left_semi")
+
+
+ACCESS_REQUEST_DEDUP_SQL = f"""
+WITH RECURSIVE r AS {R},
+chain(req_id, log_pos, time) AS (
+  SELECT req_id, min(log_pos), arg_min(time, log_pos) FROM r GROUP BY req_id
+  UNION ALL
+  SELECT c.req_id, n.log_pos, n.time FROM chain c,
+    LATERAL (SELECT log_pos, time FROM r WHERE r.req_id = c.req_id AND r.log_pos > c.log_pos
+             AND r.time >= c.time + 129600000 ORDER BY log_pos LIMIT 1) n
+)
+SELECT r.* FROM r SEMI JOIN chain USING (log_pos)
+"""
+
+
+def first_startup_flags(spark: SparkSession, base: str) -> DataFrame:
+    """Flag each device's first startup within its device type.
+
+    The first record per group is found with a (partially aggregated, skew-safe) min, and
+    joined back on the unique ``log_pos`` rather than on the possibly hot group key.
+    """
+    st = access_events(spark, base, ["device_type", "device", "time"]).filter(F.col("event") == "startup")
+    firsts = (st.groupBy("device_type", "device")
+                .agg(F.min(F.struct("time", "log_pos")).alias("m"))
+                .select(F.col("m.log_pos").alias("log_pos"), F.lit(True).alias("is_first")))
+    return (st.join(firsts, "log_pos", "left")
+              .select("log_pos", "device_type", "device", "time",
+                      F.coalesce("is_first", F.lit(False)).alias("is_first")))
+
+
+FIRST_STARTUP_FLAGS_SQL = f"""
+SELECT log_pos, device_type, device, time,
+       row_number() OVER (PARTITION BY device_type, device ORDER BY time, log_pos) = 1 AS is_first
+FROM {R} r WHERE lower(trim(event)) = 'startup'
+"""
+
+
+def distinct_user_products(spark: SparkSession, base: str) -> DataFrame:
+    """Distinct (user, product) pairs."""
+    a = load(spark, base, "app_access")
+    return (a.select("uid", F.col("product.name").alias("product"))
+             .filter(F.col("uid").isNotNull() & F.col("product").isNotNull()).distinct())
+
+
+DISTINCT_USER_PRODUCTS_SQL = """
+SELECT DISTINCT uid, product.name AS product FROM app_access WHERE uid IS NOT NULL AND product.name IS NOT NULL
+"""
+
+
+def repeat_payers(spark: SparkSession, base: str, minimum: int = 2) -> DataFrame:
+    """Users with at least ``minimum`` pay events, most first."""
+    recs = access_events(spark, base, ["uid"]).filter((F.col("event") == "pay") & F.col("uid").isNotNull())
+    return (recs.groupBy("uid").agg(F.count(F.lit(1)).alias("pays"))
+                .filter(F.col("pays") >= minimum)
+                .orderBy(F.col("pays").desc(), F.col("uid").asc()))
+
+
+REPEAT_PAYERS_SQL = f"""
+SELECT uid, count(*) AS pays FROM {R} r WHERE uid IS NOT NULL AND lower(trim(event)) = 'pay'
+GROUP BY uid HAVING count(*) >= 2
+"""
+
+
+def top_paid_products(spark: SparkSession, base: str, n: int = 10) -> DataFrame:
+    """Global top ``n`` products by pay events."""
+    recs = access_events(spark, base, ["product"]).filter(
+        (F.col("event") == "pay") & F.col("product.name").isNotNull())
+    counts = recs.groupBy(F.col("product.name").alias("product")).agg(F.count(F.lit(1)).alias("pays"))
+    top = order_limit(counts, [F.col("pays").desc(), F.col("product").asc()], n, rank_name="rank")
+    return top.select("rank", "product", "pays")
+
+
+TOP_PAID_PRODUCTS_SQL = f"""
+SELECT CAST(rank AS INTEGER) AS rank, product, pays FROM (
+  SELECT product.name AS product, count(*) AS pays,
+         row_number() OVER (ORDER BY count(*) DESC, product.name) AS rank
+  FROM {R} r WHERE lower(trim(event)) = 'pay' AND product.name IS NOT NULL GROUP BY product.name)
+WHERE rank <= 10
+"""
+
+
+def device_sessions(spark: SparkSession, base: str, gap_ms: int = 5_000) -> DataFrame:
+    """Per-device sessions ending ``gap_ms`` after their last record, with pay counts."""
+    recs = access_events(spark, base, ["device", "time"])
+    tagged = sessionize(recs, ["device"], "time", gap_ms, "log_pos", width=TIME_WIDTH)
+    return (tagged.groupBy("device", "session_start_ms")
+                  .agg(F.max("time").alias("last"), F.count(F.lit(1)).alias("records"),
+                       F.count_if(F.col("event") == "pay").alias("pays"))
+                  .select("device", ms_to_ts("session_start_ms").alias("session_start"),
+                          ms_to_ts(F.col("last") + gap_ms).alias("session_end"), "records", "pays"))
+
+
+DEVICE_SESSIONS_SQL = f"""
+WITH r AS {R},
+g AS (SELECT *, CASE WHEN lag(time) OVER (PARTITION BY device ORDER BY time, log_pos) IS NULL
+                       OR time - lag(time) OVER (PARTITION BY device ORDER BY time, log_pos) > 5000
+                     THEN 1 ELSE 0 END AS s FROM r),
+h AS (SELECT *, sum(s) OVER (PARTITION BY device ORDER BY time, log_pos ROWS UNBOUNDED PRECEDING) AS sid FROM g)
+SELECT device, make_timestamp(min(time) * 1000) AS session_start, make_timestamp((max(time) + 5000) * 1000) AS session_end,
+       count(*) AS records, count(*) FILTER (WHERE lower(trim(event)) = 'pay') AS pays
+FROM h GROUP BY device, sid
+"""
+
+
+def event_count_changelog(spark: SparkSession, base: str) -> DataFrame:
+    """Unwindowed count per event as a changelog: a retraction of the old count (if any)
+    and an addition of the new count for every record, in arrival order."""
+    recs = access_events(spark, base, [])
+    d = ordered_scan(recs, ["event"], ["log_pos"], bucket_of("log_pos", ORDER_WIDTH),
+                     {"c": ("count", F.lit(1))})
+    steps = F.array(F.struct(F.lit("retract").alias("kind"), F.col("c").alias("cnt")),
+                    F.struct(F.lit("add").alias("kind"), (F.col("c") + 1).alias("cnt")))
+    return (d.select("log_pos", "event", F.explode(F.filter(steps, lambda s: s["cnt"] > 0)).alias("s"))
+             .select("log_pos", F.col("s.kind").alias("kind"), "event", F.col("s.cnt").cast("long").alias("cnt")))
+
+
+EVENT_COUNT_CHANGELOG_SQL = f"""
+WITH r AS (SELECT log_pos, lower(trim(event)) AS event FROM {R} r0),
+c AS (SELECT *, count(*) OVER (PARTITION BY event ORDER BY log_pos ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS c FROM r)
+SELECT log_pos, 'retract' AS kind, event, c AS cnt FROM c WHERE c > 0
+UNION ALL SELECT log_pos, 'add', event, c + 1 FROM c
+"""
+
+
+def addcart_then_order(spark: SparkSession, base: str) -> DataFrame:
+    """An add-to-cart whose very next record of the same device is an order.
+
+    Records are numbered per device with a bucketed scan, then each record meets its
+    successor through an equi-join on (device, number) -- no per-device window.
+    """
+    recs = running_row_number(access_events(spark, base, ["device", "time"]), ["device"],
+                              ["time", "log_pos"], bucket_of("time", TIME_WIDTH), "rn")
+    first = recs.filter(F.col("event") == "addcart").select(
+        "device", "rn", F.col("log_pos").alias("first_log_pos"), F.col("time").alias("first_time"))
+    nxt = recs.filter(F.col("event") == "order").select(
+        "device", (F.col("rn") - 1).alias("rn"), F.col("log_pos").alias("next_log_pos"),
+        F.col("time").alias("next_time"))
+    return first.join(nxt, ["device", "rn"]).select("device", "first_log_pos", "first_time",
+                                                    "next_log_pos", "next_time")
+
+
+ADDCART_THEN_ORDER_SQL = f"""
+WITH r AS (SELECT log_pos, device, time, lower(trim(event)) AS event FROM {R} r0),
+n AS (SELECT *, lead(event) OVER w AS ne, lead(log_pos) OVER w AS nl, lead(time) OVER w AS nt
+      FROM r WINDOW w AS (PARTITION BY device ORDER BY time, log_pos))
+SELECT device, log_pos AS first_log_pos, time AS first_time, nl AS next_log_pos, nt AS next_time
+FROM n WHERE event = 'addcart' AND ne = 'order'
+"""
+
+
+def click_followed_by_pay(spark: SparkSession, base: str, within_ms: int = 10_000,
+                          mode: str = "any") -> DataFrame:
+    """Every (click, later pay) pair of a device with ``0 < pay - click < within_ms``.
+
+    ``mode='first'`` keeps, per click, only the earliest pay (then smallest log_pos).
+    """
+    recs = access_events(spark, base, ["device", "time"])
+    clicks = recs.filter(F.col("event") == "click").select(
+        "device", F.col("log_pos").alias("click_log_pos"), F.col("time").alias("click_time"))
+    pays = recs.filter(F.col("event") == "pay").select(
+        "device", F.col("log_pos").alias("pay_log_pos"), F.col("time").alias("pay_time"))
+    pairs = pairs_within(clicks, pays, ["device"], "click_time", "pay_time", 1, within_ms - 1, within_ms)
+    if mode == "first":
+        best = pairs.groupBy("device", "click_log_pos", "click_time").agg(
+            F.min(F.struct("pay_time", "pay_log_pos")).alias("p"))
+        pairs = best.select("device", "click_log_pos", "click_time", F.col("p.pay_log_pos").alias("pay_log_pos"),
+                            F.col("p.pay_time").alias("pay_time"))
+    return pairs.select("device", "click_log_pos", "click_time", "pay_log_pos", "pay_time")
+
+
+CLICK_FOLLOWED_BY_PAY_SQL = f"""
+WITH r AS (SELECT log_pos, device, time, lower(trim(event)) AS event FROM {R} r0)
+SELECT c.device, c.log_pos AS click_log_pos, c.time AS click_time, p.log_pos AS pay_log_pos, p.time AS pay_time
+FROM r c JOIN r p ON c.device = p.device AND p.time > c.time AND p.time < c.time + 10000
+WHERE c.event = 'click' AND p.event = 'pay'
+"""
+
+
+def late_record_split(spark: SparkSession, base: str, size_ms: int = 10_000, delay_ms: int = 5_000) -> DataFrame:
+    """Tag each record late when its tumbling window had closed on arrival."""
+    recs = watermark_before(access_records(spark, base, ["event", "time"]), "log_pos", "time", delay_ms)
+    w = with_windows(recs.withColumn("ts", ms_to_ts("time")), "ts", size_ms)
+    return w.select("log_pos", "event", "time", "window_start",
+                    closed_on_arrival(F.col("window_end"), F.col("watermark_ms")).alias("is_late"))
+
+
+LATE_RECORD_SPLIT_SQL = f"""
+WITH r AS {R},
+w AS (SELECT *, max(time) OVER (ORDER BY log_pos ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) - 5000 AS wm FROM r)
+SELECT log_pos, event, time, make_timestamp((time // 10000) * 10000 * 1000) AS window_start,
+       coalesce((time // 10000) * 10000 + 10000 - 1 <= wm, false) AS is_late
+FROM w
+"""
+
+
+def late_tolerant_window_counts(spark: SparkSession, base: str, size_ms: int = 10_000,
+                                delay_ms: int = 5_000, lateness_ms: int = 2) -> DataFrame:
+    """Final per-event tumbling counts when late records are still accepted for
+    ``lateness_ms`` after the window closes."""
+    recs = watermark_before(access_events(spark, base, ["time"]), "log_pos", "time", delay_ms)
+    w = with_windows(recs.withColumn("ts", ms_to_ts("time")), "ts", size_ms)
+    w = w.filter(~closed_on_arrival(F.col("window_end"), F.col("watermark_ms"), lateness_ms))
+    return w.groupBy("event", "window_start", "window_end").agg(F.count(F.lit(1)).alias("cnt"))
+
+
+LATE_TOLERANT_WINDOW_COUNTS_SQL = f"""
+WITH r AS {R},
+w AS (SELECT *, max(time) OVER (ORDER BY log_pos ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) - 5000 AS wm FROM r)
+SELECT lower(trim(event)) AS event, make_timestamp((time // 10000) * 10000 * 1000) AS window_start,
+       make_timestamp(((time // 10000) * 10000 + 10000) * 1000) AS window_end, count(*) AS cnt
+FROM w WHERE wm IS NULL OR (time // 10000) * 10000 + 10000 - 1 + 2 > wm GROUP BY ALL
+"""
+
+
+def marker_watermark_split(spark: SparkSession, base: str, size_ms: int = 10_000, modulus: int = 3) -> DataFrame:
+    """Lateness audit where only marker records (time divisible by ``modulus``) move the
+    watermark."""
+    recs = access_records(spark, base, ["time"]).withColumn("is_marker", F.pmod("time", F.lit(modulus)) == 0)
+    recs = with_prior_max(recs, "log_pos", "time", "wm", when=F.col("is_marker"))
+    w = with_windows(recs.withColumn("ts", ms_to_ts("time")), "ts", size_ms)
+    return w.select("log_pos", "time", "window_start", "is_marker",
+                    closed_on_arrival(F.col("window_end"), F.col("wm")).alias("is_late"))
+
+
+MARKER_WATERMARK_SPLIT_SQL = f"""
+WITH r AS {R},
+w AS (SELECT *, time % 3 = 0 AS is_marker,
+             max(CASE WHEN time % 3 = 0 THEN time END) OVER (ORDER BY log_pos ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS wm
+      FROM r)
+SELECT log_pos, time, make_timestamp((time // 10000) * 10000 * 1000) AS window_start, is_marker,
+       coalesce((time // 10000) * 10000 + 10000 - 1 <= wm, false) AS is_late
+FROM w
+"""
+
+
+def access_topic_messages(spark: SparkSession, base: str, prefix: str = "access_",
+                          default: str = "access_default") -> DataFrame:
+    """Serialize records as JSON messages keyed by device, topic taken from the event."""
+    recs = access_records(spark, base)
+    ev = F.lower(F.trim(F.col("event")))
+    topic = F.when(F.coalesce(ev, F.lit("")) == "", F.lit(default)).otherwise(F.concat(F.lit(prefix), ev))
+    return recs.select("log_pos", topic.alias("topic"), F.col("device").alias("msg_key"),
+                       F.to_json(F.struct(*[F.col(c) for c in recs.columns])).alias("value"))
+
+
+def address_region(addresses: DataFrame, address: str = "address", name: str = "region") -> DataFrame:
+    """The region of an address: its last whitespace-separated token, null when blank."""
+    t = F.trim(F.col(address))
+    return addresses.withColumn(name, F.when(t != "", F.element_at(F.split(t, r"\s+"), -1)))
+
+
+def calendar_dimension(spark: SparkSession, base: str) -> DataFrame:
+    """A date dimension over the UTC date span of the access log."""
+    span = load(spark, base, "app_access").agg(utc_date_of_ms(F.min("time")).alias("lo"),
+                                               utc_date_of_ms(F.max("time")).alias("hi"))
+    return calendar_table(span, "lo", "hi")
+
+
+def product_views_zoned_labels(spark: SparkSession, base: str, size_ms: int = 10_000,
+                               zone: str = "+08:00", fmt: str = "yyyy-MM-dd HH:mm:ss") -> DataFrame:
+    """Browse views per product per tumbling window, with bounds rendered in ``zone``
+    through the SQL-registered ``zoned_label`` function."""
+    register_zoned_label(spark)
+    recs = access_events(spark, base, ["time", "product"]).filter(
+        (F.col("event") == "browse") & F.col("product.name").isNotNull())
+    w = with_windows(recs.select(F.col("product.name").alias("product"), ms_to_ts("time").alias("ts")),
+                     "ts", size_ms)
+    agg = w.groupBy("product", "window_start", "window_end").agg(F.count(F.lit(1)).alias("views"))
+    return agg.select("product", "window_start",
+                      F.call_function("zoned_label", F.col("window_start"), F.lit(zone), F.lit(fmt)).alias("start_label"),
+                      F.call_function("zoned_label", F.col("window_end"), F.lit(zone), F.lit(fmt)).alias("end_label"),
+                      "views")
+
+
+PRODUCT_VIEWS_ZONED_LABELS_SQL = f"""
+SELECT product.name AS product, make_timestamp((time // 10000) * 10000 * 1000) AS window_start,
+       strftime(make_timestamp((time // 10000) * 10000 * 1000) + INTERVAL 8 HOUR, '%Y-%m-%d %H:%M:%S') AS start_label,
+       strftime(make_timestamp(((time // 10000) * 10000 + 10000) * 1000) + INTERVAL 8 HOUR, '%Y-%m-%d %H:%M:%S') AS end_label,
+       count(*) AS views
+FROM {R} r WHERE lower(trim(event)) = 'browse' AND product.name IS NOT NULL GROUP BY ALL
+"""
