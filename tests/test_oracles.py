@@ -16,7 +16,7 @@ def _pairs():
     for info in pkgutil.iter_modules(plans_pkg.__path__):
         mod = importlib.import_module(f"tidewater.plans.{info.name}")
         for attr in dir(mod):
-            if attr.endswith("_SQL") and attr.isupper():
+            if attr.endswith("_SQL") and attr.isupper() and not attr.startswith("_"):
                 fn = getattr(mod, attr[:-4].lower(), None)
                 if callable(fn):
                     out.append((info.name, attr[:-4].lower(), getattr(mod, attr), fn))
