@@ -72,3 +72,19 @@ def chain_and(conds: Sequence[Column]) -> Column:
     for c in conds[1:]:
         out = out & c
     return out
+
+
+def range_join(df: DataFrame, value: str, ranges: DataFrame, start: str = "start", end: str = "end",
+               bucket_bits: int = 16, how: str = "left") -> DataFrame:
+    """Attach the inclusive ``[start, end]`` range holding ``value`` (null when none).
+
+    A pure range predicate would be planned as a nested loop. Ranges are instead copied
+    into the ``2**bucket_bits``-wide buckets they overlap, so the join is an equi-join on
+    the bucket followed by the exact range test; each value probes one bucket.
+    """
+    width = 1 << bucket_bits
+    r = ranges.withColumn("__b", F.explode(F.sequence(F.floor(F.col(start) / width), F.floor(F.col(end) / width))))
+    d = df.withColumn("__b", F.floor(F.col(value) / width))
+    cond = (d["__b"] == r["__b"]) & (r[start] <= d[value]) & (d[value] <= r[end])
+    out = d.join(r, cond, how)
+    return out.select(*[d[c] for c in df.columns], *[r[c] for c in ranges.columns])
