@@ -15,3 +15,11 @@ Layout:
 """
 
 __version__ = "0.1.0"
+
+import sys as _sys
+
+from pyspark import cloudpickle as _cloudpickle
+
+# Ship the library's own functions with the tasks that run them (pandas functions,
+# per-partition writers), so executors need no separate install of this package.
+_cloudpickle.register_pickle_by_value(_sys.modules[__name__])

@@ -88,3 +88,42 @@ def range_join(df: DataFrame, value: str, ranges: DataFrame, start: str = "start
     cond = (d["__b"] == r["__b"]) & (r[start] <= d[value]) & (d[value] <= r[end])
     out = d.join(r, cond, how)
     return out.select(*[d[c] for c in df.columns], *[r[c] for c in ranges.columns])
+
+
+def remote_enrich(df: DataFrame, keys: Sequence[str], fetch, out_schema: str, concurrency: int = 10) -> DataFrame:
+    """Enrich rows through an external service called once per distinct key.
+
+    Distinct keys are spread over tasks; inside each task ``fetch(key_dict) -> dict`` is
+    called ``concurrency`` at a time with a thread pool. A failed call gives nulls. The
+    answers are joined back to the rows, so a hot key costs one call.
+    """
+    from concurrent.futures import ThreadPoolExecutor
+
+    import pandas as pd
+    from pyspark.sql.types import StructType
+
+    keys = list(keys)
+    fetched = StructType.fromDDL(out_schema)
+    key_df = df.select(*keys).distinct()
+    schema = StructType(list(key_df.schema.fields) + list(fetched.fields))
+    names = [f.name for f in fetched.fields]
+
+    def call(row):
+        try:
+            got = fetch(row) or {}
+        except Exception:  # the service failed for this key: no answer
+            got = {}
+        return [got.get(n) for n in names]
+
+    def run(batches):
+        with ThreadPoolExecutor(max_workers=concurrency) as pool:
+            for pdf in batches:
+                rows = pdf.to_dict("records")
+                answers = list(pool.map(call, rows))
+                out = pdf.copy()
+                for i, n in enumerate(names):
+                    out[n] = pd.Series([a[i] for a in answers], index=pdf.index, dtype="object")
+                yield out
+
+    answers = key_df.mapInPandas(run, schema)
+    return df.join(answers, keys, "left")

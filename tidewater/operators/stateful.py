@@ -10,6 +10,7 @@ from __future__ import annotations
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tidewater.operators.windows import sessionize
 
@@ -17,18 +18,23 @@ RECONCILE_SCHEMA = ("car string, outcome string, log_pos bigint, action_time big
                     "police_id string, police_time bigint")
 
 
-def _reconcile_segment(pdf: pd.DataFrame) -> pd.DataFrame:
-    """One-to-one matching inside a segment, in (t, side, log_pos, police_id) order.
+def _reconcile_rows(pdf: pd.DataFrame) -> pd.DataFrame:
+    """One-to-one matching over whole segments, sorted by (car, segment, t, side,
+    log_pos, police_id).
 
     Within a segment consecutive records are under the timeout apart, and a waiting
     record is always the immediately preceding one: the next record either matches it
-    (other side) or supersedes it (same side). The segment's last waiting record times
-    out.
+    (other side) or supersedes it (same side). A segment's last waiting record times out.
     """
-    pdf = pdf.sort_values(["t", "side", "log_pos", "police_id"], na_position="first")
     out = []
     pending = None
+    seg = None
     for r in pdf.itertuples(index=False):
+        here = (r.car, r.segment)
+        if here != seg:
+            if pending is not None:
+                out.append(_alone(pending, "left_only" if pending.side == 0 else "right_only"))
+            pending, seg = None, here
         if pending is None:
             pending = r
         elif pending.side != r.side:
@@ -60,6 +66,70 @@ def reconcile_streams(violations: DataFrame, dispatches: DataFrame, timeout_ms:
                           F.lit(None).cast("bigint").alias("log_pos"), F.lit(None).cast("bigint").alias("action_time"),
                           "police_id", "police_time")
     u = v.unionByName(d).withColumn("__tie", F.col("side") * F.lit(1 << 62) + F.coalesce("log_pos", F.lit(0)))
-    seg = sessionize(u, ["car"], "t", timeout_ms - 1, "__tie", name="__segment")
-    return seg.groupBy("car", "__segment").applyInPandas(
-        lambda pdf: _reconcile_segment(pdf.drop(columns=["__segment", "__tie"])), RECONCILE_SCHEMA)
+    seg = sessionize(u, ["car"], "t", timeout_ms - 1, "__tie", name="segment").drop("__tie")
+    return process_keyed(seg, ["car", "segment"], _reconcile_rows, RECONCILE_SCHEMA,
+                         order=["t", "side", "log_pos", "police_id"], per_key=False)
+
+
+def process_keyed(df: DataFrame, keys, fn, schema: str, order=None, per_key: bool = True) -> DataFrame:
+    """Run user logic per key: ``fn(key_tuple, rows)`` gets the key and that key's rows as
+    a pandas frame (sorted by ``order`` when given) and returns a frame of ``schema``.
+    With ``per_key=False``, ``fn(rows)`` instead gets many whole keys at once, sorted by
+    key and order, for logic written over the frame (``groupby``, one loop).
+
+    Rows are hash-partitioned by key and sorted within partitions, then each partition is
+    walked batch by batch with ``mapInPandas``: groups are cut where the key changes and a
+    group that continues into the next Arrow batch is carried over. This costs one Python
+    call per batch rather than one per key. A key's rows are processed together, so keys
+    should bound their groups (requests, sessions, segments).
+    """
+    keys = list(keys)
+    order = list(order or [])
+    out_schema = StructType.fromDDL(schema)
+    names = [f.name for f in out_schema.fields]
+    part = df.repartition(*keys).sortWithinPartitions(*keys, *order)
+
+    def groups(pdf: pd.DataFrame):
+        kf = pdf[keys].astype(object).where(pdf[keys].notna(), _NULL_KEY)
+        change = (kf != kf.shift()).any(axis=1)
+        gid = change.cumsum()
+        return gid
+
+    def run(batches):
+        carry = None
+        for pdf in batches:
+            if carry is not None and len(carry):
+                pdf = pd.concat([carry, pdf], ignore_index=True)
+            if not len(pdf):
+                continue
+            gid = groups(pdf)
+            last = gid.iloc[-1]
+            carry = pdf[gid == last]
+            done = pdf[gid != last]
+            out = _apply_groups(done, gid[gid != last], keys, fn, names, per_key)
+            if out is not None:
+                yield out
+        if carry is not None and len(carry):
+            out = _apply_groups(carry, groups(carry), keys, fn, names, per_key)
+            if out is not None:
+                yield out
+
+    return part.mapInPandas(run, out_schema)
+
+
+_NULL_KEY = "\u0000null"
+
+
+def _apply_groups(pdf: pd.DataFrame, gid: pd.Series, keys, fn, names, per_key=True):
+    if not len(pdf):
+        return None
+    if not per_key:
+        res = fn(pdf.reset_index(drop=True))
+        return None if res is None else res[names]
+    outs = []
+    for _, g in pdf.groupby(gid.values, sort=False):
+        g = g.reset_index(drop=True)
+        key = tuple(None if pd.isna(v) else v for v in g.loc[0, keys])
+        outs.append(fn(key, g))
+    res = pd.concat(outs, ignore_index=True) if outs else None
+    return None if res is None else res[names]

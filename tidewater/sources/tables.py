@@ -75,4 +75,8 @@ def stream(spark: SparkSession, base: str, name: str, max_files_per_trigger: int
     reader = spark.readStream.schema(SCHEMAS[name]).format("parquet")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.load(table_path(base, name))
+    path = table_path(base, name)
+    if os.path.isfile(path):
+        # a table stored as a single file: follow its folder, filtered to that file name
+        return reader.option("pathGlobFilter", os.path.basename(path)).load(os.path.dirname(path))
+    return reader.load(path)
