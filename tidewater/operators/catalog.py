@@ -16,7 +16,9 @@ CATALOG_SCHEMA = (
 def flatten_catalog(entries: DataFrame, col: str = "json") -> DataFrame:
     """One row per catalogue entry: title, tags text, date and an HTML listing with one
     ``<li>`` per (season, format, item, file), in season, format and episode order."""
-    e = entries.select(F.from_json(F.col(col), CATALOG_SCHEMA).alias("e")).filter(F.col("e").isNotNull()).select("e.*")
+    # a malformed entry parses to an all-null struct, so validity is checked as an object
+    e = (entries.filter(F.from_json(F.col(col), "map<string,string>").isNotNull())
+                .select(F.from_json(F.col(col), CATALOG_SCHEMA).alias("e")).select("e.*"))
     seasons = F.array_sort(F.coalesce("seasons", F.array()), lambda a, b: F.when(a["season"] < b["season"], -1)
                            .when(a["season"] > b["season"], 1).otherwise(0))
 
