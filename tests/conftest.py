@@ -10,7 +10,9 @@ sys.path.insert(0, os.path.dirname(os.path.dirname(os.path.abspath(__file__))))
 @pytest.fixture(scope="session")
 def spark():
     from tidewater.session import build_session
-    s = build_session(master="local[*]", shuffle_partitions=8)
+    s = build_session(master="local[*]", shuffle_partitions=8,
+                      extra={"spark.driver.memory": "8g", "spark.ui.showConsoleProgress": "false"})
+    s.sparkContext.setLogLevel("ERROR")
     yield s
     s.stop()
 

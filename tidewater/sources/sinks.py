@@ -33,16 +33,19 @@ def upsert_by_key(target: DataFrame | None, updates: DataFrame, keys: Sequence[s
 
 
 def exactly_once_append(stream: DataFrame, target: str, checkpoint: str, key: str | None = None,
-                        trigger: dict | None = None):
+                        trigger: dict | None = None, before_commit: Callable[[DataFrame, int], None] | None = None):
     """Append a stream to a Parquet folder so every record lands once across restarts.
 
     Offsets and (with ``key``) the seen-key state live in ``checkpoint``; each micro-batch
     is written to its own ``batch_id=N`` folder with overwrite, so a batch replayed after a
-    failure replaces its own partial output instead of adding to it.
+    failure replaces its own partial output instead of adding to it. ``before_commit`` is
+    called with each batch first (checks, or failure injection in tests).
     """
     s = stream.dropDuplicates([key]) if key else stream
 
     def commit(batch: DataFrame, batch_id: int) -> None:
+        if before_commit is not None:
+            before_commit(batch, batch_id)
         batch.write.mode("overwrite").parquet(os.path.join(target, f"batch_id={batch_id}"))
 
     w = s.writeStream.foreachBatch(commit).option("checkpointLocation", checkpoint)
