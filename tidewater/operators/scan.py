@@ -46,10 +46,6 @@ def _agg(kind: str, c: Column) -> Column:
     raise ValueError(f"unsupported scan combiner: {kind}")
 
 
-def _carry(kind: str, c: Column) -> Column:
-    return F.sum(c) if kind in ("sum", "count") else _agg(kind, c)
-
-
 def _combine(kind: str, carry: Column, inner: Column) -> Column:
     if kind == "max":
         return F.greatest(carry, inner)
@@ -62,7 +58,8 @@ def _combine(kind: str, carry: Column, inner: Column) -> Column:
 
 
 def ordered_scan(df: DataFrame, keys: Sequence[str], order: Sequence, bucket: Column,
-                 aggs: dict[str, tuple[str, Column]], inclusive: bool = False) -> DataFrame:
+                 aggs: dict[str, tuple[str, Column]], inclusive: bool = False, fanout: int = 4096,
+                 levels: int = 2) -> DataFrame:
     """Add one running aggregate column per entry of ``aggs``.
 
     keys:      partition columns; rows of other keys never meet (nulls form their own key).
@@ -70,37 +67,49 @@ def ordered_scan(df: DataFrame, keys: Sequence[str], order: Sequence, bucket: Co
     bucket:    an integer column, non-decreasing along ``order``.
     aggs:      output name -> (combiner, value column); combiner is max, min, sum or count.
     inclusive: include the current row (running total) or only earlier rows (prior max).
+    fanout, levels: the carry-in over bucket totals is itself a bucketed scan (buckets
+               grouped ``fanout`` at a time) for ``levels`` levels, so even an unkeyed scan
+               over billions of buckets never ranks more than a small table in one task.
     """
     keys = list(keys)
+    lvl = levels  # internal names carry the level, since the carry-in recurses
+    B, CB = f"{_BUCKET}{lvl}", f"__carry_bucket{lvl}"
+    key_alias = [f"__key{lvl}_{i}" for i in range(len(keys))]
     order_cols = [as_col(c) for c in order]
-    d = df.withColumn(_BUCKET, bucket.cast("long"))
+    d = df.withColumn(B, bucket.cast("long"))
     frame_end = Window.currentRow if inclusive else -1
-    w_in = (Window.partitionBy(*keys, _BUCKET).orderBy(*order_cols)
+    w_in = (Window.partitionBy(*keys, B).orderBy(*order_cols)
             .rowsBetween(Window.unboundedPreceding, frame_end))
     for name, (kind, c) in aggs.items():
-        d = d.withColumn(f"__in_{name}", _agg(kind, c).over(w_in))
-
-    totals = d.groupBy(*keys, _BUCKET).agg(
-        *[_agg(kind, c).alias(f"__tot_{name}") for name, (kind, c) in aggs.items()])
-    w_carry = Window.partitionBy(*keys).orderBy(_BUCKET).rowsBetween(Window.unboundedPreceding, -1)
-    carry = totals.select(
-        *[F.col(k).alias(f"__key_{i}") for i, k in enumerate(keys)],
-        F.col(_BUCKET).alias("__carry_bucket"),
-        *[_carry(kind, F.col(f"__tot_{name}")).over(w_carry).alias(f"__carry_{name}")
-          for name, (kind, _) in aggs.items()])
-
-    cond = d[_BUCKET] == carry["__carry_bucket"]
-    for i, k in enumerate(keys):
-        cond = cond & d[k].eqNullSafe(carry[f"__key_{i}"])
+        d = d.withColumn(f"__in{lvl}_{name}", _agg(kind, c).over(w_in))
+
+    totals = d.groupBy(*keys, B).agg(
+        *[_agg(kind, c).alias(f"__tot{lvl}_{name}") for name, (kind, c) in aggs.items()])
+    totals = totals.select(*[F.col(k).alias(a) for k, a in zip(keys, key_alias)], F.col(B).alias(CB),
+                           *[F.col(f"__tot{lvl}_{name}") for name in aggs])
+    carry_aggs = {f"__carry{lvl}_{name}": ("sum" if kind in ("sum", "count") else kind, F.col(f"__tot{lvl}_{name}"))
+                  for name, (kind, _) in aggs.items()}
+    if levels > 1:
+        carry = ordered_scan(totals, key_alias, [CB], F.floor(F.col(CB) / fanout),
+                             carry_aggs, inclusive=False, fanout=fanout, levels=levels - 1)
+    else:
+        w_carry = Window.partitionBy(*key_alias).orderBy(CB).rowsBetween(Window.unboundedPreceding, -1)
+        carry = totals.select(*key_alias, CB,
+                              *[_agg(kind, c).over(w_carry).alias(n) for n, (kind, c) in carry_aggs.items()])
+    carry = carry.select(*key_alias, CB, *carry_aggs)
+
+    cond = d[B] == carry[CB]
+    for k, a in zip(keys, key_alias):
+        cond = cond & d[k].eqNullSafe(carry[a])
     joined = d.join(carry, cond, "inner")
     out_cols = [F.col(c) for c in df.columns]
     for name, (kind, _) in aggs.items():
-        out_cols.append(_combine(kind, F.col(f"__carry_{name}"), F.col(f"__in_{name}")).alias(name))
+        out_cols.append(_combine(kind, F.col(f"__carry{lvl}_{name}"), F.col(f"__in{lvl}_{name}")).alias(name))
     return joined.select(*out_cols)
 
 
 def running_row_number(df: DataFrame, keys: Sequence[str], order: Sequence, bucket: Column,
-                       name: str = "row_no") -> DataFrame:
+                       name: str = "row_no", levels: int = 2) -> DataFrame:
     """1-based position of each row in ``order`` within its key, computed with ``ordered_scan``."""
-    out = ordered_scan(df, keys, order, bucket, {name: ("count", F.lit(1))}, inclusive=True)
+    out = ordered_scan(df, keys, order, bucket, {name: ("count", F.lit(1))}, inclusive=True, levels=levels)
     return out.withColumn(name, F.col(name).cast("long"))

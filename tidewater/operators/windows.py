@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from tidewater.functions.columns import as_col
 from tidewater.operators.scan import bucket_of, ordered_scan
 
-ORDER_BUCKET_WIDTH = 1 << 16
+ORDER_BUCKET_WIDTH = 1 << 12
 
 
 def ms(duration_ms: int) -> str:
@@ -87,17 +87,18 @@ def closed_on_arrival(window_end: Column, watermark_ms: Column, lateness_ms: int
 
 
 def sessionize(df: DataFrame, keys: Sequence[str], ts_ms: str, gap_ms: int, tiebreak: str,
-               name: str = "session_start_ms", width: int = 60_000) -> DataFrame:
+               name: str = "session_start_ms", width: int = 60_000, levels: int = 1) -> DataFrame:
     """Tag each row with the start time of its session (gap-based, per key).
 
     Consecutive rows of a key (ordered by ``ts_ms`` then ``tiebreak``) belong to one session
     while their times differ by at most ``gap_ms``. Two bucketed scans replace a window
-    partitioned by key, so a hot key is spread over its time buckets.
+    partitioned by key, so a hot key is spread over its time buckets. Minute buckets keep
+    a key's bucket count small (about 10k a week), so one carry-in level suffices.
     """
     order = [ts_ms, tiebreak]
-    d = ordered_scan(df, keys, order, bucket_of(ts_ms, width), {"__prev": ("max", F.col(ts_ms))})
+    d = ordered_scan(df, keys, order, bucket_of(ts_ms, width), {"__prev": ("max", F.col(ts_ms))}, levels=levels)
     starts = F.when(F.col("__prev").isNull() | (F.col(ts_ms) - F.col("__prev") > gap_ms), F.col(ts_ms))
     d = d.withColumn("__start", starts).drop("__prev")
     d = ordered_scan(d, keys, order, bucket_of(ts_ms, width), {name: ("max", F.col("__start"))},
-                     inclusive=True)
+                     inclusive=True, levels=levels)
     return d.drop("__start")

@@ -19,7 +19,7 @@ from tidewater.plans.common import access_events, access_records, dedup_sql
 from tidewater.sources.tables import load
 
 R = dedup_sql("app_access", "log_pos")
-ORDER_WIDTH = 1 << 16
+ORDER_WIDTH = 1 << 12
 TIME_WIDTH = 60_000
 
 
@@ -251,7 +251,7 @@ def addcart_then_order(spark: SparkSession, base: str) -> DataFrame:
     successor through an equi-join on (device, number) -- no per-device window.
     """
     recs = running_row_number(access_events(spark, base, ["device", "time"]), ["device"],
-                              ["time", "log_pos"], bucket_of("time", TIME_WIDTH), "rn")
+                              ["time", "log_pos"], bucket_of("time", TIME_WIDTH), "rn", levels=1)
     first = recs.filter(F.col("event") == "addcart").select(
         "device", "rn", F.col("log_pos").alias("first_log_pos"), F.col("time").alias("first_time"))
     nxt = recs.filter(F.col("event") == "order").select(

@@ -84,7 +84,7 @@ def gift_running_total(spark: SparkSession, base: str, width_s: int = 3_600) ->
     """Running gold per sender, one output per gift, in (time, vid, good, gold, type) order."""
     g = gifts(spark, base).select("uid", "vid", "good_id", "timestamp", F.col("gold_n").alias("gold"), "type")
     d = ordered_scan(g, ["uid"], ["timestamp", "vid", "good_id", "gold", "type"], bucket_of("timestamp", width_s),
-                     {"running_gold": ("sum", F.col("gold"))}, inclusive=True)
+                     {"running_gold": ("sum", F.col("gold"))}, inclusive=True, levels=1)
     return d.select("uid", "vid", "good_id", "timestamp", "gold", "running_gold")
 
 

@@ -51,8 +51,9 @@ def host_outage_alerts(spark: SparkSession, base: str, silence_ms: int = 10_000,
     keys = ["cluster_name", "host_ip"]
     d = ordered_scan(per_ts, keys, ["ts"], bucket_of("ts", TIME_WIDTH),
                      {f"last_{a}": ("max", F.when(F.col(a).isNotNull(), F.struct(F.col("ts"), F.col(a))))
-                      for a in val}, inclusive=True)
-    d = ordered_scan(d, keys, [F.col("ts").desc()], -bucket_of("ts", TIME_WIDTH), {"next_ts": ("min", F.col("ts"))})
+                      for a in val}, inclusive=True, levels=1)
+    d = ordered_scan(d, keys, [F.col("ts").desc()], -bucket_of("ts", TIME_WIDTH), {"next_ts": ("min", F.col("ts"))},
+                     levels=1)
     if as_of is None:
         as_of = load(spark, base, "host_metrics").agg(F.max("ts")).first()[0]
     until = F.coalesce(F.col("next_ts"), F.lit(int(as_of)))
@@ -228,7 +229,7 @@ def windowed_model_scoring(spark: SparkSession, base: str, size_ms: int = 5_000)
                       F.lit(None).cast("double").alias("y"), F.lit(0).alias("kind"), "slope", "intercept"))
     model_at = F.when(F.col("kind") == 0, F.struct(F.col("ts").alias("fitted_at"), "slope", "intercept"))
     d = ordered_scan(merged, [], ["ts", "kind"], bucket_of("ts", TIME_WIDTH * 60), {"m": ("max", model_at)},
-                     inclusive=True)
+                     inclusive=True, levels=1)
     d = d.filter((F.col("kind") == 1) & F.col("m").isNotNull())
     pred = F.col("m.slope") * F.col("x") + F.col("m.intercept")
     return d.select("host_ip", "ts", F.col("x").alias("load1"), F.col("y").alias("load5"),

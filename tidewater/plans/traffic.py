@@ -20,7 +20,7 @@ from tidewater.sources.tables import load
 T = dedup_sql("traffic_readings", "log_pos")
 G = dedup_sql("vehicle_reports", "log_pos")
 CHECKPOINT = ["area_id", "road_id", "monitor_id"]
-ORDER_WIDTH = 1 << 16
+ORDER_WIDTH = 1 << 12
 TIME_WIDTH = 60_000
 # Readings with a non-empty plate and a valid speed, as DuckDB text.
 CLEAN_T = f"""(SELECT * REPLACE (upper(trim(car)) AS car) FROM {T} t0
@@ -162,7 +162,7 @@ def dangerous_driver_alerts(spark: SparkSession, base: str, default_limit: float
     overlapping): over-limit readings are numbered per car with a bucketed scan and each
     meets its two successors by equi-joins on (car, number)."""
     ov = over_speed(spark, base, default_limit=default_limit).select("car", "log_pos", "action_time", "speed")
-    ov = running_row_number(ov, ["car"], ["action_time", "log_pos"], bucket_of("action_time", TIME_WIDTH), "rn")
+    ov = running_row_number(ov, ["car"], ["action_time", "log_pos"], bucket_of("action_time", TIME_WIDTH), "rn", levels=1)
     parts = [ov.select("car", (F.col("rn") - i).alias("rn"), F.col("log_pos").alias(f"lp{i}"),
                        F.col("action_time").alias(f"t{i}"), F.col("speed").alias(f"s{i}")) for i in range(n)]
     m = parts[0]
@@ -392,7 +392,7 @@ def five_fast_readings(spark: SparkSession, base: str, threshold: float = 100.0,
     r = camera_readings(spark, base, need_speed=False, cols=["action_time", "speed"])
     r = r.filter(F.col("speed") > threshold)
     d = ordered_scan(r, ["car"], [F.col("action_time").desc(), F.col("log_pos").desc()],
-                     -bucket_of("action_time", TIME_WIDTH), {"later": ("count", F.lit(1))})
+                     -bucket_of("action_time", TIME_WIDTH), {"later": ("count", F.lit(1))}, levels=1)
     return d.filter(F.col("later") >= n - 1).select("car", "log_pos", "action_time", "speed")
 
 

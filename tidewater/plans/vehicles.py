@@ -37,7 +37,7 @@ def _with_next_report(spark: SparkSession, base: str) -> DataFrame:
     r = gps_reports(spark, base, ["vehicle_id", "plate_no", "send_time", "latitude", "longitude"])
     return ordered_scan(r, ["vehicle_id"], [F.col("send_time").desc(), F.col("log_pos").desc()],
                         -bucket_of("send_time", TIME_WIDTH),
-                        {"nxt": ("min", F.struct("send_time", "log_pos"))})
+                        {"nxt": ("min", F.struct("send_time", "log_pos"))}, levels=1)
 
 
 def _as_of(spark: SparkSession, base: str, as_of):
