@@ -4,7 +4,6 @@ The formatter is a SQL-bodied temporary function: Spark inlines its body, so it
 built-in expressions inside code generation rather than as Python.
 """
 
-from __future__ import annotations
 
 from pyspark.sql import SparkSession
 
@@ -40,3 +39,18 @@ def register_path_pieces(spark: SparkSession) -> None:
                     pos += 1
 
     spark.udtf.register("path_pieces", PathPieces)
+
+
+def register_sum_aggregate(spark: SparkSession, name: str = "pd_sum"):
+    """A user aggregate registered for SQL (``pd_sum(x)``): a grouped-aggregate pandas
+    function, vectorised over each group's values. Batch only; built-in ``sum`` is faster
+    and is what the jobs use."""
+    import pandas as pd
+    from pyspark.sql.functions import pandas_udf
+
+    @pandas_udf("double")
+    def pd_sum(v: pd.Series) -> float:
+        return float(v.sum())
+
+    spark.udf.register(name, pd_sum)
+    return pd_sum

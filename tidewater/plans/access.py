@@ -401,3 +401,24 @@ SELECT product.name AS product, make_timestamp((time // 10000) * 10000 * 1000) A
        count(*) AS views
 FROM {R} r WHERE lower(trim(event)) = 'browse' AND product.name IS NOT NULL GROUP BY ALL
 """
+
+
+def weekly_product_uv_approx(spark: SparkSession, base: str, lg_k: int = 12) -> DataFrame:
+    """Weekly distinct visitors per product, merged from the daily sketches (weeks start
+    on Monday) without rereading the visitors."""
+    sk = daily_product_uv_sketches(spark, base, lg_k).withColumn("week_start", F.date_trunc("week", "day").cast("date"))
+    return merge_uv_sketches(sk, ["week_start", "product"])
+
+
+def device_daily_activity(spark: SparkSession, base: str, gap_ms: int = 5_000) -> DataFrame:
+    """Per device and UTC day (of the session start): records, sessions and pays."""
+    s = device_sessions(spark, base, gap_ms)
+    return (s.groupBy("device", F.to_date("session_start").alias("day"))
+             .agg(F.sum("records").alias("records"), F.count(F.lit(1)).alias("sessions"), F.sum("pays").alias("pays")))
+
+
+DEVICE_DAILY_ACTIVITY_SQL = f"""
+WITH s AS ({DEVICE_SESSIONS_SQL})
+SELECT device, CAST(session_start AS DATE) AS day, sum(records) AS records, count(*) AS sessions, sum(pays) AS pays
+FROM s GROUP BY ALL
+"""

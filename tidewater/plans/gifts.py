@@ -280,3 +280,19 @@ SELECT vid, CAST(floor(secs / 86400) AS BIGINT) AS days,
             WHEN secs < 29030400 THEN 'months' ELSE 'years' END AS band
 FROM g
 """
+
+
+def video_gold_user_aggregate(spark: SparkSession, base: str, size_ms: int = 2_000) -> DataFrame:
+    """Gold per video per tumbling window through the SQL-registered user aggregate."""
+    from tidewater.functions.sql_functions import register_sum_aggregate
+    register_sum_aggregate(spark)
+    g = gifts(spark, base).withColumn("ts", s_to_ts("timestamp")).withColumn("gold_d", F.col("gold_n").cast("double"))
+    out = window_aggregate(g, ["vid"], "ts", [F.call_function("pd_sum", F.col("gold_d")).alias("gold")], size_ms)
+    return out.withColumn("gold", F.col("gold").cast("long"))
+
+
+VIDEO_GOLD_USER_AGGREGATE_SQL = f"""
+SELECT vid, make_timestamp((timestamp // 2) * 2 * 1000000) AS window_start,
+       make_timestamp(((timestamp // 2) * 2 + 2) * 1000000) AS window_end, sum(g) AS gold
+FROM {_GIFTS} x GROUP BY ALL
+"""

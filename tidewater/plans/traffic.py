@@ -556,3 +556,20 @@ SELECT coalesce(cl.plate, gl.plate) AS plate, make_timestamp(coalesce(cl.ws, gl.
        cam_log_pos, monitor_id, gps_log_pos, latitude, longitude
 FROM cl FULL JOIN gl ON cl.plate = gl.plate AND cl.ws = gl.ws
 """
+
+
+CAMERA_LINE_SCHEMA = ("area_id string, road_id string, monitor_id string, camera_id string, "
+                      "action_time bigint, car string, speed double")
+
+
+def camera_lines(readings: DataFrame, sep: str = "\t") -> DataFrame:
+    """Readings rendered as the cameras' tab-separated lines (the raw feed format)."""
+    return readings.select(F.concat_ws(sep, *[F.col(c).cast("string") for c in
+                                              ["area_id", "road_id", "monitor_id", "camera_id", "action_time",
+                                               "car", "speed"]]).alias("value"))
+
+
+def parse_camera_lines(lines: DataFrame, sep: str = "\t") -> DataFrame:
+    """Tab-separated camera lines to typed readings; short or unreadable lines dropped."""
+    from tidewater.operators.transforms import parse_events
+    return parse_events(lines, "value", sep, CAMERA_LINE_SCHEMA)

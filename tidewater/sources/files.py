@@ -16,12 +16,15 @@ def read_lines(spark: SparkSession, paths: Sequence[str] | str) -> DataFrame:
 def read_delimited(spark: SparkSession, path: str, schema: str, sep: str = ",", header: bool = True,
                    bad_rows: bool = False) -> DataFrame:
     """Typed CSV or TSV. The header is skipped; rows that fail to parse are dropped, or,
-    with ``bad_rows=True``, returned instead (the raw text in ``_corrupt_record``)."""
+    with ``bad_rows=True``, returned instead (the raw line in ``_corrupt_record``), for a
+    quarantine table."""
     df = (spark.read.schema(f"{schema}, _corrupt_record STRING").option("sep", sep).option("header", header)
           .option("mode", "PERMISSIVE").option("columnNameOfCorruptRecord", "_corrupt_record").csv(path))
     bad = F.col("_corrupt_record").isNotNull()
     if bad_rows:
-        return df.filter(bad).select("_corrupt_record")
+        # the raw text with whatever fields did parse (Spark refuses queries that read
+        # only the corrupt-record column of a raw file)
+        return df.filter(bad)
     return df.filter(~bad).drop("_corrupt_record")
 
 

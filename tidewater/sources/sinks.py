@@ -149,3 +149,13 @@ class JsonFolderStore:
         tmp = name + ".tmp"
         batch.to_json(tmp, orient="records", lines=True, date_format="iso")
         os.replace(tmp, name)
+
+
+def write_with_metrics(df: DataFrame, path: str, metrics: Sequence[Column], name: str = "ingest",
+                       fmt: str = "parquet") -> dict:
+    """Write ``df`` and gather aggregate ``metrics`` in the same pass with ``observe``;
+    returns the metrics once the write has finished."""
+    from pyspark.sql import Observation
+    obs = Observation(name)
+    df.observe(obs, *metrics).write.mode("overwrite").format(fmt).save(path)
+    return obs.get
