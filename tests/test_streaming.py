@@ -105,3 +105,52 @@ def test_offline_timers_match_batch(spark):
     got = spark.table("offline_probe")
     want = vehicles.vehicle_offline_events(spark, work)
     assert normalize(got.collect()) == normalize(want.collect())
+
+
+def test_pay_timeouts_on_timers(spark):
+    from tidewater.operators.cdc import explode_changes
+    work = tempfile.mkdtemp(prefix="tw-timeout-")
+    # made-up order changes in event-time order: on time, never paid, timed out and then
+    # paid late, an orphan pay, and later orders whose times move the watermark on
+    t0 = 1_749_000_000_000
+    rows = [
+        (1, "shop", "orders", "INSERT", t0, [{"oid": "a"}]),
+        (2, "shop", "orders", "INSERT", t0 + 1_000, [{"oid": "b"}]),
+        (3, "shop", "orders", "INSERT", t0 + 2_000, [{"oid": "c"}]),
+        (4, "shop", "orders", "UPDATE", t0 + 10_000, [{"oid": "e", "status": "1"}]),
+        (5, "shop", "orders", "UPDATE", t0 + 60_000, [{"oid": "a", "status": "1"}]),
+        (6, "shop", "orders", "INSERT", t0 + 200_000, [{"oid": "y"}]),
+        (7, "shop", "orders", "INSERT", t0 + 250_000, [{"oid": "x"}]),
+        (8, "shop", "orders", "UPDATE", t0 + 300_000, [{"oid": "c", "status": "1"}]),
+        (9, "shop", "orders", "INSERT", t0 + 9_000_000, [{"oid": "z"}]),
+    ]
+    schema = "seq long, database string, table_name string, type string, es long, data array<map<string,string>>"
+    for i, r in enumerate(rows):
+        spark.createDataFrame([r], schema).write.parquet(os.path.join(work, "in", f"p{i}"))
+    s = spark.readStream.schema(schema).option("maxFilesPerTrigger", 1).parquet(os.path.join(work, "in", "*"))
+    ch = explode_changes(s.withColumn("old", F.lit(None).cast("array<map<string,string>>")), dedup=False)
+    q = (jobs.pay_timeouts(ch).writeStream.outputMode("append").format("memory").queryName("timeouts_probe")
+         .option("checkpointLocation", os.path.join(work, "ckpt")).trigger(availableNow=True).start())
+    q.awaitTermination()
+    got = sorted((r.oid, r.outcome) for r in spark.table("timeouts_probe").collect())
+    # c's deadline passes in the micro-batch of x, before its pay arrives
+    assert got == [("a", "on_time"), ("b", "timed_out"), ("c", "late"), ("c", "timed_out"), ("e", "orphan_pay"),
+                   ("x", "timed_out"), ("y", "timed_out")]
+
+
+def test_dispatch_follower_quarantines(spark):
+    work = tempfile.mkdtemp(prefix="tw-dispatch-")
+    src = os.path.join(work, "in")
+    os.makedirs(src)
+    # made-up dispatch files, with a header, an empty line and a date text instead of epoch ms
+    with open(os.path.join(src, "a.csv"), "w") as fh:
+        fh.write("policeId,car,policeTime,policeState\nP1, ab-1 ,1749000000000,Dispatched\n\n")
+    with open(os.path.join(src, "b.csv"), "w") as fh:
+        fh.write("P2,CD-2,2025-06-04,arrived\nP3,EF-3,1749000001000,closed\n")
+    q = jobs.follow_dispatch_files(spark, src, os.path.join(work, "ok"), os.path.join(work, "bad"),
+                                   os.path.join(work, "ckpt"), trigger={"availableNow": True})
+    q.awaitTermination()
+    ok = sorted((r.police_id, r.car, r.state) for r in spark.read.parquet(os.path.join(work, "ok")).collect())
+    bad = spark.read.parquet(os.path.join(work, "bad")).count()
+    assert ok == [("P1", "AB-1", "dispatched"), ("P3", "EF-3", "closed")]
+    assert bad == 3

@@ -66,3 +66,80 @@ def offline_events(reports: DataFrame, silence_ms: int = 180_000, delay_ms: int
 
     return r.groupBy("vehicle_id").applyInPandasWithState(
         step, OFFLINE_SCHEMA, OFFLINE_STATE, "append", GroupStateTimeout.EventTimeTimeout)
+
+
+TIMEOUT_SCHEMA = "oid string, create_time long, pay_time long, outcome string"
+TIMEOUT_STATE = "create_ms long, pay_ms long, reported string"
+
+
+def pay_timeouts(order_changes: DataFrame, timeout_ms: int = 120_000, delay_ms: int = 10_000,
+                 retention_ms: int = 86_400_000) -> DataFrame:
+    """Order outcomes on event-time timers: ``on_time`` or ``late`` once both creation and
+    pay are seen, ``timed_out`` when the deadline passes without a pay, ``orphan_pay`` when
+    a pay's creation does not arrive within the timeout. After a timeout is reported the
+    order's state is kept for ``retention_ms`` so that a pay arriving later is still
+    reported, as ``late``; a final outcome or the end of retention removes the state.
+
+    ``order_changes`` are row changes of the orders table (op, row, es as timestamp).
+    """
+    ch = (order_changes.filter(F.col("row")["oid"].isNotNull())
+          .select(F.col("row")["oid"].alias("oid"), "op", F.col("row")["status"].alias("status"), "es")
+          .withWatermark("es", f"{delay_ms} milliseconds"))
+
+    def arm(state: GroupState, create, pay, reported):
+        base_ms = create if create is not None else pay
+        due = base_ms + (retention_ms if reported else timeout_ms)
+        if due > state.getCurrentWatermarkMs():
+            state.update((create, pay, reported))
+            state.setTimeoutTimestamp(int(due))
+        else:
+            state.remove()
+
+    def step(key, pdfs, state: GroupState):
+        oid = key[0]
+        create, pay, reported = state.get if state.exists else (None, None, "")
+        out = []
+        if state.hasTimedOut:
+            if reported:
+                state.remove()
+            else:
+                out.append((oid, create, None, "timed_out") if create is not None else (oid, None, pay, "orphan_pay"))
+                arm(state, create, pay, "timeout")
+        else:
+            rows = pd.concat(list(pdfs))
+            ms = rows["es"].astype("int64") // 1_000_000 if str(rows["es"].dtype).startswith("datetime") else rows["es"]
+            ins = ms[rows["op"] == "INSERT"]
+            pays = ms[(rows["op"] == "UPDATE") & (rows["status"] == "1")]
+            if len(ins):
+                create = int(ins.min()) if create is None else min(create, int(ins.min()))
+            if len(pays):
+                pay = int(pays.min()) if pay is None else min(pay, int(pays.min()))
+            if create is not None and pay is not None:
+                out.append((oid, create, pay, "on_time" if pay < create + timeout_ms else "late"))
+                state.remove()
+            else:
+                arm(state, create, pay, reported)
+        yield pd.DataFrame(out, columns=["oid", "create_time", "pay_time", "outcome"])
+
+    return ch.groupBy("oid").applyInPandasWithState(step, TIMEOUT_SCHEMA, TIMEOUT_STATE, "append",
+                                                    GroupStateTimeout.EventTimeTimeout)
+
+
+def follow_dispatch_files(spark, folder: str, valid_out: str, invalid_out: str, checkpoint: str,
+                          trigger: dict | None = None):
+    """Follow a folder of dispatch CSV files line by line; valid records and quarantined
+    invalid lines go to their own Parquet folders, one ``batch_id`` folder per micro-batch
+    (replayed batches overwrite their own output). Restarts resume from the checkpoint."""
+    from tidewater.plans.traffic import parse_dispatch_lines
+    lines = (spark.readStream.format("text").load(folder)
+             .select(F.input_file_name().alias("file_name"), F.col("value").alias("line")))
+
+    def sink(batch: DataFrame, batch_id: int) -> None:
+        parsed = parse_dispatch_lines(batch).persist()
+        parsed.filter("valid").write.mode("overwrite").parquet(f"{valid_out}/batch_id={batch_id}")
+        parsed.filter("NOT valid").select("file_name", "line").write.mode("overwrite").parquet(
+            f"{invalid_out}/batch_id={batch_id}")
+        parsed.unpersist()
+
+    return (lines.writeStream.foreachBatch(sink).option("checkpointLocation", checkpoint)
+            .trigger(**(trigger or {"processingTime": "30 seconds"})).start())
