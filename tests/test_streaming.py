@@ -95,8 +95,8 @@ def test_offline_timers_match_batch(spark):
     src = os.path.join(work, "in")
     step = (hi - lo) // 3 + 1
     for i in range(3):
-        allr.filter((F.col("send_time") >= lo + i * step) & (F.col("send_time") < lo + (i + 1) * step)).write.parquet(
-            os.path.join(src, f"p{i}"))
+        allr.filter((F.col("send_time") >= lo + i * step) & (F.col("send_time") < lo + (i + 1) * step)).coalesce(1) \
+            .write.parquet(os.path.join(src, f"p{i}"))
     sentinel.write.parquet(os.path.join(src, "p9"))
     s = spark.readStream.schema(SCHEMAS["vehicle_reports"]).option("maxFilesPerTrigger", 1).parquet(os.path.join(src, "*"))
     q = (jobs.offline_events(s).writeStream.outputMode("append").format("memory").queryName("offline_probe")
@@ -154,3 +154,57 @@ def test_dispatch_follower_quarantines(spark):
     bad = spark.read.parquet(os.path.join(work, "bad")).count()
     assert ok == [("P1", "AB-1", "dispatched"), ("P3", "EF-3", "closed")]
     assert bad == 3
+
+
+def _ordered_files(df, col, folder, parts=3):
+    lo, hi = df.agg(F.min(col), F.max(col)).first()
+    step = (hi - lo) // parts + 1
+    for i in range(parts):
+        # one file per time range, so files arrive in time order
+        df.filter((F.col(col) >= lo + i * step) & (F.col(col) < lo + (i + 1) * step)).coalesce(1).write.parquet(
+            os.path.join(folder, f"p{i}"))
+
+
+def test_outage_timers_match_batch(spark):
+    from tidewater.plans import metrics
+    work = tempfile.mkdtemp(prefix="tw-outage-")
+    p = metrics.distinct_points(spark.read.parquet(os.path.join(_base(), "host_metrics.parquet")))
+    # a made-up far-future point of another host moves the watermark past every silence
+    sentinel = spark.createDataFrame([("cpu", SENTINEL_MS, {"usedPercent": 1.0}, {"cluster_name": "zz", "host_ip": "0.0.0.0"})],
+                                     SCHEMAS["host_metrics"])
+    allp = p.unionByName(sentinel)
+    allp.write.parquet(os.path.join(work, "host_metrics.parquet"))
+    _ordered_files(p, "ts", os.path.join(work, "in"))
+    sentinel.write.parquet(os.path.join(work, "in", "p9"))
+    s = spark.readStream.schema(SCHEMAS["host_metrics"]).option("maxFilesPerTrigger", 1).parquet(os.path.join(work, "in", "*"))
+    q = (jobs.outage_alerts(s).writeStream.outputMode("append").format("memory").queryName("outage_probe")
+         .option("checkpointLocation", os.path.join(work, "ckpt")).trigger(availableNow=True).start())
+    q.awaitTermination()
+    got = spark.table("outage_probe").filter(F.col("kind") == "outage")
+    want = metrics.host_outage_alerts(spark, work).filter(F.col("kind") == "outage")
+    assert normalize(got.collect()) == normalize(want.collect())
+    got_r = spark.table("outage_probe").filter(F.col("kind") == "recovery").select("host_ip", "alert_time", "last_report")
+    want_r = metrics.host_outage_alerts(spark, work).filter(F.col("kind") == "recovery").select(
+        "host_ip", "alert_time", "last_report")
+    assert normalize(got_r.collect()) == normalize(want_r.collect())
+
+
+def test_reconcile_timers_match_batch(spark):
+    from tidewater.plans import traffic
+    from tidewater.operators.stateful import reconcile_streams
+    work = tempfile.mkdtemp(prefix="tw-recon-")
+    v = traffic.over_speed(spark, _base()).select("car", "log_pos", "action_time")
+    d = traffic.dispatches(spark, _base()).select("car", "police_id", "police_time")
+    recs = v.select("car", F.lit(0).alias("side"), F.col("action_time").alias("t"), "log_pos",
+                    F.lit(None).cast("string").alias("police_id")).unionByName(
+        d.select("car", F.lit(1).alias("side"), F.col("police_time").alias("t"),
+                 F.lit(None).cast("long").alias("log_pos"), "police_id"))
+    schema = "car string, side int, t long, log_pos long, police_id string"
+    _ordered_files(recs, "t", os.path.join(work, "in"))
+    spark.createDataFrame([("~SENTINEL", 0, SENTINEL_MS, -1, None)], schema).write.parquet(os.path.join(work, "in", "p9"))
+    s = spark.readStream.schema(schema).option("maxFilesPerTrigger", 1).parquet(os.path.join(work, "in", "*"))
+    q = (jobs.reconcile_stream(s).writeStream.outputMode("append").format("memory").queryName("recon_probe")
+         .option("checkpointLocation", os.path.join(work, "ckpt")).trigger(availableNow=True).start())
+    q.awaitTermination()
+    got = spark.table("recon_probe").filter(F.col("car") != "~SENTINEL")
+    assert normalize(got.collect()) == normalize(reconcile_streams(v, d).collect())

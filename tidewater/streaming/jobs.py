@@ -59,8 +59,13 @@ def offline_events(reports: DataFrame, silence_ms: int = 180_000, delay_ms: int
                     out.append((key[0], prev[0], prev[1], prev[2], prev[2] + silence_ms, prev[3], prev[4]))
                 if prev is None or (r.send_time, r.log_pos) >= (prev[2], prev[0]):
                     prev = (r.log_pos, r.plate_no, r.send_time, r.latitude, r.longitude)
-            state.update(prev)
-            state.setTimeoutTimestamp(int(prev[2]) + silence_ms)
+            if int(prev[2]) + silence_ms <= state.getCurrentWatermarkMs():
+                # the silence already passed the watermark: the report goes offline now
+                out.append((key[0], prev[0], prev[1], prev[2], prev[2] + silence_ms, prev[3], prev[4]))
+                state.remove()
+            else:
+                state.update(prev)
+                state.setTimeoutTimestamp(int(prev[2]) + silence_ms)
         yield pd.DataFrame(out, columns=["vehicle_id", "log_pos", "plate_no", "last_send_time", "offline_at",
                                          "latitude", "longitude"])
 
@@ -143,3 +148,125 @@ def follow_dispatch_files(spark, folder: str, valid_out: str, invalid_out: str,
 
     return (lines.writeStream.foreachBatch(sink).option("checkpointLocation", checkpoint)
             .trigger(**(trigger or {"processingTime": "30 seconds"})).start())
+
+
+OUTAGE_SCHEMA = ("cluster_name string, host_ip string, kind string, alert_time long, alert_no int, last_report long, "
+                 "cpu_used_pct double, mem_used_pct double, swap_used_pct double, load5 double")
+OUTAGE_STATE = "last_report long, sent int, cpu double, mem double, swap double, load5 double"
+_METRIC_FIELDS = {"cpu": ("cpu", "usedPercent"), "mem": ("mem", "usedPercent"), "swap": ("swap", "usedPercent"),
+                  "load5": ("load", "load5")}
+
+
+def outage_alerts(points: DataFrame, silence_ms: int = 10_000, limit: int = 61, delay_ms: int = 5_000) -> DataFrame:
+    """Per host (cluster_name, host_ip), an outage alert every ``silence_ms`` of silence
+    after its last report (at most ``limit``), fired by event-time timers, and a recovery on
+    the next report. Alerts carry the host's last cpu, mem, swap usage and load5.
+
+    ``points`` are metric points (name, ts, fields, tags); only points with a host_ip tag
+    count. Within a micro-batch a host's points are taken in time order.
+    """
+    p = (points.withColumn("name", F.lower("name")).filter(F.col("tags")["host_ip"].isNotNull())
+               .select(F.col("tags")["cluster_name"].alias("cluster_name"), F.col("tags")["host_ip"].alias("host_ip"),
+                       "ts", *[F.when(F.col("name") == n, F.col("fields")[k]).alias(a)
+                               for a, (n, k) in _METRIC_FIELDS.items()])
+               .withColumn("event_ts", ms_to_ts("ts")).withWatermark("event_ts", f"{delay_ms} milliseconds"))
+
+    def alert(key, last, k, vals, kind="outage", at=None, no=None):
+        return (key[0], key[1], kind, at if at is not None else last + silence_ms * k, no if kind == "recovery" else k,
+                last, *vals)
+
+    def step(key, pdfs, state: GroupState):
+        out = []
+        if state.exists:
+            last, sent, *vals = state.get
+        else:
+            last, sent, vals = None, 0, [None, None, None, None]
+        if not state.hasTimedOut:
+            rows = pd.concat(list(pdfs)).sort_values("ts")
+            for t, grp in rows.groupby("ts", sort=True):
+                t = int(t)
+                if last is not None and t < last:
+                    continue
+                if last is not None and t > last:
+                    while sent < limit and last + silence_ms * (sent + 1) < t:
+                        sent += 1
+                        out.append(alert(key, last, sent, vals))
+                    if sent > 0:
+                        out.append(alert(key, last, 0, vals, kind="recovery", at=t))
+                    sent = 0
+                for i, a in enumerate(_METRIC_FIELDS):
+                    got = grp[a].dropna()
+                    if len(got):
+                        vals[i] = float(got.max())
+                last = t
+        wm = state.getCurrentWatermarkMs()
+        while sent < limit and last + silence_ms * (sent + 1) <= wm:
+            # alerts whose time is already behind the watermark are due now
+            sent += 1
+            out.append(alert(key, last, sent, vals))
+        state.update((last, sent, *vals))
+        if sent < limit:
+            state.setTimeoutTimestamp(int(last + silence_ms * (sent + 1)))
+        yield pd.DataFrame(out, columns=[f.split()[0] for f in OUTAGE_SCHEMA.split(", ")])
+
+    return p.groupBy("cluster_name", "host_ip").applyInPandasWithState(
+        step, OUTAGE_SCHEMA, OUTAGE_STATE, "append", GroupStateTimeout.EventTimeTimeout)
+
+
+RECONCILE_STATE = "side int, log_pos long, t long, police_id string"
+
+
+def reconcile_stream(records: DataFrame, timeout_ms: int = 5_000, delay_ms: int = 5_000) -> DataFrame:
+    """One-to-one matching of violations and dispatches per car in the stream, with the
+    car's waiting record in state and an event-time timer at its deadline.
+
+    ``records``: car, side (0 violation, 1 dispatch), t (epoch ms), log_pos, police_id.
+    """
+    from tidewater.operators.stateful import RECONCILE_SCHEMA
+    r = records.withColumn("event_ts", ms_to_ts("t")).withWatermark("event_ts", f"{delay_ms} milliseconds")
+
+    def alone(car, w, outcome):
+        side, lp, t, pid = w
+        return (car, outcome, lp, t, None, None) if side == 0 else (car, outcome, None, None, pid, t)
+
+    def timed_out(w):
+        return "left_only" if w[0] == 0 else "right_only"
+
+    def step(key, pdfs, state: GroupState):
+        car = key[0]
+        out = []
+        pending = tuple(state.get) if state.exists else None
+        if state.hasTimedOut:
+            if pending is not None:
+                out.append(alone(car, pending, timed_out(pending)))
+            state.remove()
+        else:
+            rows = pd.concat(list(pdfs)).sort_values(["t", "side", "log_pos", "police_id"], na_position="first")
+            for x in rows.itertuples(index=False):
+                cur = (int(x.side), None if pd.isna(x.log_pos) else int(x.log_pos), int(x.t),
+                       None if pd.isna(x.police_id) else x.police_id)
+                if pending is not None and pending[2] + timeout_ms <= cur[2]:
+                    out.append(alone(car, pending, timed_out(pending)))
+                    pending = None
+                if pending is None:
+                    pending = cur
+                elif pending[0] != cur[0]:
+                    v, d = (pending, cur) if pending[0] == 0 else (cur, pending)
+                    out.append((car, "matched", v[1], v[2], d[3], d[2]))
+                    pending = None
+                else:
+                    out.append(alone(car, pending, "superseded"))
+                    pending = cur
+            if pending is not None and pending[2] + timeout_ms <= state.getCurrentWatermarkMs():
+                # its deadline is already behind the watermark: it times out now
+                out.append(alone(car, pending, timed_out(pending)))
+                pending = None
+            if pending is None:
+                state.remove()
+            else:
+                state.update(pending)
+                state.setTimeoutTimestamp(int(pending[2] + timeout_ms))
+        yield pd.DataFrame(out, columns=["car", "outcome", "log_pos", "action_time", "police_id", "police_time"])
+
+    return r.groupBy("car").applyInPandasWithState(step, RECONCILE_SCHEMA, RECONCILE_STATE, "append",
+                                                   GroupStateTimeout.EventTimeTimeout)
