@@ -208,3 +208,26 @@ def test_reconcile_timers_match_batch(spark):
     q.awaitTermination()
     got = spark.table("recon_probe").filter(F.col("car") != "~SENTINEL")
     assert normalize(got.collect()) == normalize(reconcile_streams(v, d).collect())
+
+
+def test_channel_counts_stream_restarts_into_snapshot(spark):
+    work = tempfile.mkdtemp(prefix="tw-pv-")
+    src, target, ckpt = (os.path.join(work, x) for x in ("in", "target", "ckpt"))
+    a = spark.read.parquet(os.path.join(_base(), "app_access.parquet"))
+    a.filter("log_pos % 2 = 0").coalesce(1).write.parquet(os.path.join(src, "f1"))
+
+    def run():
+        s = spark.readStream.schema(SCHEMAS["app_access"]).option("maxFilesPerTrigger", 1).parquet(
+            os.path.join(src, "*"))
+        counts = jobs.channel_page_views(s).withColumn("seq", F.col("pv"))
+        return (counts.writeStream.outputMode("update")
+                .foreachBatch(jobs.snapshot_upsert_sink(spark, target, ["channel"], "seq"))
+                .option("checkpointLocation", ckpt).trigger(availableNow=True).start())
+
+    run().awaitTermination()
+    # after a stop: the rest arrives, and a file replays rows already counted
+    a.filter("log_pos % 2 = 1").coalesce(1).write.parquet(os.path.join(src, "f2"))
+    a.filter("log_pos % 2 = 0").coalesce(1).write.parquet(os.path.join(src, "f3"))
+    run().awaitTermination()
+    got = jobs.read_latest_snapshot(spark, target).drop("seq")
+    assert normalize(got.collect()) == normalize(access.channel_page_views(spark, _base()).collect())

@@ -270,3 +270,34 @@ def reconcile_stream(records: DataFrame, timeout_ms: int = 5_000, delay_ms: int
 
     return r.groupBy("car").applyInPandasWithState(step, RECONCILE_SCHEMA, RECONCILE_STATE, "append",
                                                    GroupStateTimeout.EventTimeTimeout)
+
+
+def snapshot_upsert_sink(spark, target: str, keys, order_col: str):
+    """A ``foreachBatch`` function merging each micro-batch into a keyed table kept as
+    Parquet snapshots: batch N reads the newest snapshot, applies the batch with
+    last-write-wins on ``keys`` (by ``order_col``) and writes ``snapshot=N``. A replayed
+    batch rewrites its own snapshot, so the newest snapshot is always whole."""
+    import os
+
+    from tidewater.sources.sinks import upsert_by_key
+
+    def latest(before: int):
+        if not os.path.isdir(target):
+            return None
+        ids = sorted(int(n.split("=")[1]) for n in os.listdir(target) if n.startswith("snapshot=")
+                     and int(n.split("=")[1]) < before and os.path.exists(os.path.join(target, n, "_SUCCESS")))
+        return spark.read.parquet(os.path.join(target, f"snapshot={ids[-1]}")) if ids else None
+
+    def merge(batch: DataFrame, batch_id: int) -> None:
+        merged = upsert_by_key(latest(batch_id), batch, keys, F.col(order_col))
+        merged.write.mode("overwrite").parquet(os.path.join(target, f"snapshot={batch_id}"))
+
+    return merge
+
+
+def read_latest_snapshot(spark, target: str) -> DataFrame:
+    """The newest complete snapshot written by ``snapshot_upsert_sink``."""
+    import os
+    ids = sorted(int(n.split("=")[1]) for n in os.listdir(target)
+                 if n.startswith("snapshot=") and os.path.exists(os.path.join(target, n, "_SUCCESS")))
+    return spark.read.parquet(os.path.join(target, f"snapshot={ids[-1]}"))
