@@ -231,3 +231,25 @@ def test_channel_counts_stream_restarts_into_snapshot(spark):
     run().awaitTermination()
     got = jobs.read_latest_snapshot(spark, target).drop("seq")
     assert normalize(got.collect()) == normalize(access.channel_page_views(spark, _base()).collect())
+
+
+def test_split_late_stream_equals_batch(spark):
+    work = tempfile.mkdtemp(prefix="tw-late-")
+    a = spark.read.parquet(os.path.join(_base(), "app_access.parquet")).dropDuplicates(["log_pos"]).select(
+        "log_pos", "event", "time")
+    # arrival order is log_pos: one file per log_pos range, read one file per trigger
+    lo, hi = a.agg(F.min("log_pos"), F.max("log_pos")).first()
+    step = (hi - lo) // 4 + 1
+    for i in range(4):
+        a.filter((F.col("log_pos") >= lo + i * step) & (F.col("log_pos") < lo + (i + 1) * step)).coalesce(1) \
+            .write.parquet(os.path.join(work, "in", f"p{i}"))
+    s = spark.readStream.schema("log_pos long, event string, time long").option("maxFilesPerTrigger", 1).parquet(
+        os.path.join(work, "in", "*"))
+    q = jobs.split_late_stream(spark, s, os.path.join(work, "ok"), os.path.join(work, "late"),
+                               os.path.join(work, "ckpt"), trigger={"availableNow": True})
+    q.awaitTermination()
+    got = spark.read.parquet(os.path.join(work, "ok")).unionByName(spark.read.parquet(os.path.join(work, "late"))) \
+        .select("log_pos", "event", "time", "window_start", "is_late")
+    want = access.late_record_split(spark, _base())
+    assert normalize(got.collect()) == normalize(want.collect())
+    assert spark.read.parquet(os.path.join(work, "late")).count() > 0

@@ -301,3 +301,54 @@ def read_latest_snapshot(spark, target: str) -> DataFrame:
     ids = sorted(int(n.split("=")[1]) for n in os.listdir(target)
                  if n.startswith("snapshot=") and os.path.exists(os.path.join(target, n, "_SUCCESS")))
     return spark.read.parquet(os.path.join(target, f"snapshot={ids[-1]}"))
+
+
+def late_tolerant_counts(records: DataFrame, size_ms: int = 10_000, delay_ms: int = 5_000,
+                         lateness_ms: int = 2) -> DataFrame:
+    """Per-event tumbling counts that keep accepting late records for ``lateness_ms`` after
+    a window closes; in ``update`` mode each accepted late record re-emits its window."""
+    r = (records.withColumn("ts", ms_to_ts("time")).withColumn("event", clean_event("event"))
+                .withWatermark("ts", f"{delay_ms + lateness_ms} milliseconds"))
+    w = F.window("ts", f"{size_ms} milliseconds")
+    return r.groupBy("event", w.alias("w")).count().select(
+        "event", F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), F.col("count").alias("cnt"))
+
+
+def split_late_stream(spark, records: DataFrame, on_time_out: str, late_out: str, checkpoint: str,
+                      size_ms: int = 10_000, delay_ms: int = 5_000, order: str = "log_pos", ts: str = "time",
+                      trigger: dict | None = None):
+    """Route records whose tumbling window had closed on arrival to a late output, with the
+    per-record watermark of the batch form: in each micro-batch the watermark a record meets
+    is the largest earlier time -- from earlier batches (a high-water mark saved per batch
+    under the checkpoint) or earlier in this batch (a bucketed scan) -- minus ``delay_ms``.
+    Outputs are written per batch id, so a replayed batch rewrites its own output."""
+    import os
+
+    from tidewater.operators.windows import closed_on_arrival, with_prior_max, with_windows
+
+    marks = os.path.join(checkpoint, "high_water")
+
+    def previous_mark(batch_id: int):
+        if not os.path.isdir(marks):
+            return None
+        ids = [int(n.split("=")[1]) for n in os.listdir(marks) if n.startswith("batch=")
+               and int(n.split("=")[1]) < batch_id and os.path.exists(os.path.join(marks, n, "_SUCCESS"))]
+        if not ids:
+            return None
+        return spark.read.parquet(os.path.join(marks, f"batch={max(ids)}")).first()[0]
+
+    def sink(batch: DataFrame, batch_id: int) -> None:
+        prev = previous_mark(batch_id)
+        b = with_prior_max(batch, order, ts, "__prior")
+        prior = F.greatest(F.col("__prior"), F.lit(prev).cast("long")) if prev is not None else F.col("__prior")
+        b = with_windows(b.withColumn("__wm", prior - F.lit(delay_ms)).withColumn("__ts", ms_to_ts(ts)), "__ts", size_ms)
+        b = b.withColumn("is_late", closed_on_arrival(F.col("window_end"), F.col("__wm"))).drop(
+            "__prior", "__wm", "__ts", "window_end").persist()
+        b.filter(~F.col("is_late")).write.mode("overwrite").parquet(os.path.join(on_time_out, f"batch_id={batch_id}"))
+        b.filter(F.col("is_late")).write.mode("overwrite").parquet(os.path.join(late_out, f"batch_id={batch_id}"))
+        mark = batch.agg(F.max(ts).alias("m")).select(F.greatest("m", F.lit(prev).cast("long")).alias("m"))
+        mark.write.mode("overwrite").parquet(os.path.join(marks, f"batch={batch_id}"))
+        b.unpersist()
+
+    return (records.writeStream.foreachBatch(sink).option("checkpointLocation", checkpoint)
+            .trigger(**(trigger or {"processingTime": "10 seconds"})).start())
