@@ -7,11 +7,14 @@ processed as many independent segments rather than one group.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tidewater.operators.scan import bucket_of, ordered_scan
 from tidewater.operators.windows import sessionize
 
 RECONCILE_SCHEMA = ("car string, outcome string, log_pos bigint, action_time bigint, "
@@ -133,3 +136,67 @@ def _apply_groups(pdf: pd.DataFrame, gid: pd.Series, keys, fn, names, per_key=Tr
         outs.append(fn(key, g))
     res = pd.concat(outs, ignore_index=True) if outs else None
     return None if res is None else res[names]
+
+
+def transition_timeout(df: DataFrame, key: str, start, finish, ts_ms: str, order: Sequence[str], timeout_ms: int):
+    """Per key, the first ``start`` event and the first ``finish`` event (in ``order``), and
+    the outcome: ``on_time`` when finish comes before start + timeout (a finish before the
+    start counts as on time), ``late``, ``timed_out`` without a finish, or ``orphan`` for a
+    finish without a start. Columns: key, start_ms, finish_ms, outcome."""
+    g = df.groupBy(key).agg(
+        F.min(F.when(start, F.struct(*order, F.col(ts_ms).alias("__t")))).alias("__s"),
+        F.min(F.when(finish, F.struct(*order, F.col(ts_ms).alias("__t")))).alias("__f"))
+    s, f = F.col("__s.__t"), F.col("__f.__t")
+    outcome = (F.when(s.isNotNull() & f.isNotNull() & (f < s + timeout_ms), "on_time")
+                .when(s.isNotNull() & f.isNotNull(), "late").when(s.isNotNull(), "timed_out").otherwise("orphan"))
+    return g.filter(s.isNotNull() | f.isNotNull()).select(key, s.alias("start_ms"), f.alias("finish_ms"),
+                                                          outcome.alias("outcome"))
+
+
+def with_next(df: DataFrame, key: str, ts: str, tiebreak: str, width: int = 60_000) -> DataFrame:
+    """Each row with ``__next``: the (ts, tiebreak) of the key's next row, by a reverse
+    bucketed scan rather than a window per key."""
+    return ordered_scan(df, [key], [F.col(ts).desc(), F.col(tiebreak).desc()], -bucket_of(ts, width),
+                        {"__next": ("min", F.struct(ts, tiebreak))}, levels=1)
+
+
+def detect_offline(df: DataFrame, key: str, ts: str, tiebreak: str, silence_ms: int, as_of: int,
+                   width: int = 60_000) -> DataFrame:
+    """A key's row once ``silence_ms`` pass without a newer row (``as_of`` closes the last
+    silence): the row with ``offline_at`` and ``__next`` (the next row's (ts, tiebreak),
+    null for the last row)."""
+    d = with_next(df, key, ts, tiebreak, width)
+    due = F.col(ts) + F.lit(silence_ms)
+    went = F.when(F.col("__next").isNotNull(), F.col(f"__next.{ts}") >= due).otherwise(F.lit(as_of) >= due)
+    return d.filter(went).withColumn("offline_at", due)
+
+
+def detect_online(offline: DataFrame, key: str, ts: str, tiebreak: str) -> DataFrame:
+    """The came-online events of ``detect_offline``'s output: the report after each silence."""
+    return offline.filter(F.col("__next").isNotNull()).select(
+        key, F.col(f"__next.{ts}").alias("online_at"), F.col(f"__next.{tiebreak}").alias(tiebreak))
+
+
+def silence_alerts(df: DataFrame, keys: Sequence[str], ts: str, silence_ms: int, limit: int, as_of: int,
+                   carried: dict, width: int = 60_000) -> DataFrame:
+    """Alerts every ``silence_ms`` after each report of a key while no newer report comes
+    (at most ``limit`` per silence, ``as_of`` closing the last), and a recovery at the next
+    report. ``carried`` maps output names to value columns whose last non-null value at or
+    before the report the alerts carry. Both the running last values and the next report
+    come from bucketed scans over the key's distinct report times."""
+    keys = list(keys)
+    per_ts = df.groupBy(*keys, ts).agg(*[F.max(c).alias(n) for n, c in carried.items()])
+    d = ordered_scan(per_ts, keys, [ts], bucket_of(ts, width),
+                     {f"__last_{n}": ("max", F.when(F.col(n).isNotNull(), F.struct(F.col(ts), F.col(n))))
+                      for n in carried}, inclusive=True, levels=1)
+    d = ordered_scan(d, keys, [F.col(ts).desc()], -bucket_of(ts, width), {"__next": ("min", F.col(ts))}, levels=1)
+    until = F.coalesce(F.col("__next"), F.lit(int(as_of)))
+    d = d.withColumn("__n", F.least(F.lit(limit), F.ceil((until - F.col(ts)) / silence_ms) - 1))
+    vals = [F.col(f"__last_{n}.{n}").alias(n) for n in carried]
+    outs = (d.filter(F.col("__n") >= 1).withColumn("alert_no", F.explode(F.sequence(F.lit(1), F.col("__n").cast("int"))))
+             .select(*keys, F.lit("outage").alias("kind"), (F.col(ts) + F.col("alert_no") * silence_ms).alias("alert_time"),
+                     F.col("alert_no").cast("int"), F.col(ts).alias("last_report"), *vals))
+    recs = (d.filter((F.col("__n") >= 1) & F.col("__next").isNotNull())
+             .select(*keys, F.lit("recovery").alias("kind"), F.col("__next").alias("alert_time"),
+                     F.lit(None).cast("int").alias("alert_no"), F.col(ts).alias("last_report"), *vals))
+    return outs.unionByName(recs)

@@ -102,3 +102,80 @@ def sessionize(df: DataFrame, keys: Sequence[str], ts_ms: str, gap_ms: int, tieb
     d = ordered_scan(d, keys, order, bucket_of(ts_ms, width), {name: ("max", F.col("__start"))},
                      inclusive=True, levels=levels)
     return d.drop("__start")
+
+
+def with_event_time(df: DataFrame, ts: str, delay_ms: int, name: str = "event_ts") -> DataFrame:
+    """Event time from epoch milliseconds with a watermark ``delay_ms`` behind the largest
+    time seen (streams); batch plans ignore the watermark."""
+    return df.withColumn(name, F.timestamp_millis(F.col(ts))).withWatermark(name, f"{int(delay_ms)} milliseconds")
+
+
+def tumbling_agg(df: DataFrame, keys: Sequence[str], ts, size_ms: int, aggs: Sequence[Column]) -> DataFrame:
+    """Epoch-aligned ``[start, end)`` windows; empty windows emit nothing."""
+    return window_aggregate(df, keys, ts, aggs, size_ms)
+
+
+def sliding_agg(df: DataFrame, keys: Sequence[str], ts, size_ms: int, slide_ms: int, aggs: Sequence[Column]) -> DataFrame:
+    """Overlapping windows of ``size_ms`` starting every ``slide_ms``."""
+    return window_aggregate(df, keys, ts, aggs, size_ms, slide_ms)
+
+
+def session_agg(df: DataFrame, keys: Sequence[str], ts, gap_ms: int, aggs: Sequence[Column]) -> DataFrame:
+    """Gap sessions per key (events exactly one gap apart merge)."""
+    return session_aggregate(df, keys, ts, gap_ms, aggs)
+
+
+def arrival_time_agg(df: DataFrame, keys: Sequence[str], size_ms: int, aggs: Sequence[Column],
+                     arrival: str | None = None, slide_ms: int | None = None) -> DataFrame:
+    """Windows on arrival (processing) time: the ``arrival`` column when the records carry
+    one (replays, tests), else the time the job takes them in."""
+    d = df.withColumn("__arrival", F.col(arrival) if arrival else F.current_timestamp())
+    return window_aggregate(d, keys, "__arrival", aggs, size_ms, slide_ms)
+
+
+def window_contents(df: DataFrame, keys: Sequence[str], ts, size_ms: int, value: str, fn=None,
+                    name: str = "contents") -> DataFrame:
+    """Hand each key's whole window of ``value`` to ``fn`` (an array expression), by default
+    the sorted list; ``n`` counts the rows. Windows are bounded by time, not by data."""
+    contents = F.collect_list(value)
+    agg = (fn(contents) if fn else F.sort_array(contents)).alias(name)
+    return window_aggregate(df, keys, ts, [agg, F.count(F.lit(1)).alias("n")], size_ms)
+
+
+def split_late(df: DataFrame, order: str, ts_ms: str, size_ms: int, delay_ms: int, lateness_ms: int = 0,
+               name: str = "is_late") -> DataFrame:
+    """Tag each record with its tumbling window and whether the window had closed when it
+    arrived (the watermark it met is the largest earlier time, by ``order``, minus
+    ``delay_ms``); the first record is never late."""
+    d = watermark_before(df, order, ts_ms, delay_ms)
+    w = with_windows(d.withColumn("__ts", F.timestamp_millis(F.col(ts_ms))), "__ts", size_ms)
+    return w.withColumn(name, closed_on_arrival(F.col("window_end"), F.col("watermark_ms"), lateness_ms)).drop(
+        "__ts", "watermark_ms")
+
+
+def split_late_by_marker(df: DataFrame, order: str, ts_ms: str, size_ms: int, marker: Column,
+                         name: str = "is_late") -> DataFrame:
+    """As ``split_late``, but only marker records move the watermark (no delay)."""
+    d = df.withColumn("is_marker", marker)
+    d = with_prior_max(d, order, ts_ms, "__wm", when=F.col("is_marker"))
+    w = with_windows(d.withColumn("__ts", F.timestamp_millis(F.col(ts_ms))), "__ts", size_ms)
+    return w.withColumn(name, closed_on_arrival(F.col("window_end"), F.col("__wm"))).drop("__ts", "__wm")
+
+
+def allowed_lateness_agg(df: DataFrame, keys: Sequence[str], order: str, ts_ms: str, size_ms: int, delay_ms: int,
+                         lateness_ms: int, aggs: Sequence[Column]) -> DataFrame:
+    """Final tumbling aggregates when late records still count until ``lateness_ms`` after
+    their window closed."""
+    s = split_late(df, order, ts_ms, size_ms, delay_ms, lateness_ms, "__late").filter(~F.col("__late"))
+    return s.groupBy(*keys, "window_start", "window_end").agg(*aggs)
+
+
+def changelog_agg(df: DataFrame, keys: Sequence[str], order: str, width: int = ORDER_BUCKET_WIDTH) -> DataFrame:
+    """An unwindowed count per key as a changelog in ``order``: for every record a
+    ``retract`` of the previous count (when there was one) and an ``add`` of the new one.
+    The adds alone are the add-only form."""
+    d = ordered_scan(df, keys, [order], bucket_of(order, width), {"__c": ("count", F.lit(1))})
+    steps = F.array(F.struct(F.lit("retract").alias("kind"), F.col("__c").alias("cnt")),
+                    F.struct(F.lit("add").alias("kind"), (F.col("__c") + 1).alias("cnt")))
+    return (d.select(order, *keys, F.explode(F.filter(steps, lambda s: s["cnt"] > 0)).alias("__s"))
+             .select(order, F.col("__s.kind").alias("kind"), *keys, F.col("__s.cnt").cast("long").alias("cnt")))

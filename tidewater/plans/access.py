@@ -10,10 +10,11 @@ from tidewater.functions.columns import ms_to_ts, utc_date_of_ms
 from tidewater.functions.sql_functions import register_zoned_label
 from tidewater.operators.dates import calendar_dimension as calendar_table
 from tidewater.operators.ranking import order_limit, top_n_per_group
-from tidewater.operators.scan import bucket_of, ordered_scan, running_row_number
-from tidewater.operators.sequences import dedup_with_expiry, pairs_within
+from tidewater.operators.scan import bucket_of
+from tidewater.operators.sequences import dedup_with_expiry, flag_first_seen, match_followed_by, match_next
 from tidewater.operators.windows import (
-    closed_on_arrival, sessionize, watermark_before, with_prior_max, with_windows,
+    allowed_lateness_agg, changelog_agg, closed_on_arrival, sessionize, split_late, split_late_by_marker,
+    watermark_before, with_windows,
 )
 from tidewater.plans.common import access_events, access_records, dedup_sql
 from tidewater.sources.tables import load
@@ -142,12 +143,8 @@ def first_startup_flags(spark: SparkSession, base: str) -> DataFrame:
     joined back on the unique ``log_pos`` rather than on the possibly hot group key.
     """
     st = access_events(spark, base, ["device_type", "device", "time"]).filter(F.col("event") == "startup")
-    firsts = (st.groupBy("device_type", "device")
-                .agg(F.min(F.struct("time", "log_pos")).alias("m"))
-                .select(F.col("m.log_pos").alias("log_pos"), F.lit(True).alias("is_first")))
-    return (st.join(firsts, "log_pos", "left")
-              .select("log_pos", "device_type", "device", "time",
-                      F.coalesce("is_first", F.lit(False)).alias("is_first")))
+    return flag_first_seen(st, ["device_type", "device"], ["time"], "log_pos").select(
+        "log_pos", "device_type", "device", "time", "is_first")
 
 
 FIRST_STARTUP_FLAGS_SQL = f"""
@@ -227,13 +224,8 @@ FROM h GROUP BY device, sid
 def event_count_changelog(spark: SparkSession, base: str) -> DataFrame:
     """Unwindowed count per event as a changelog: a retraction of the old count (if any)
     and an addition of the new count for every record, in arrival order."""
-    recs = access_events(spark, base, [])
-    d = ordered_scan(recs, ["event"], ["log_pos"], bucket_of("log_pos", ORDER_WIDTH),
-                     {"c": ("count", F.lit(1))})
-    steps = F.array(F.struct(F.lit("retract").alias("kind"), F.col("c").alias("cnt")),
-                    F.struct(F.lit("add").alias("kind"), (F.col("c") + 1).alias("cnt")))
-    return (d.select("log_pos", "event", F.explode(F.filter(steps, lambda s: s["cnt"] > 0)).alias("s"))
-             .select("log_pos", F.col("s.kind").alias("kind"), "event", F.col("s.cnt").cast("long").alias("cnt")))
+    return changelog_agg(access_events(spark, base, []), ["event"], "log_pos", ORDER_WIDTH).select(
+        "log_pos", "kind", "event", "cnt")
 
 
 EVENT_COUNT_CHANGELOG_SQL = f"""
@@ -250,15 +242,10 @@ def addcart_then_order(spark: SparkSession, base: str) -> DataFrame:
     Records are numbered per device with a bucketed scan, then each record meets its
     successor through an equi-join on (device, number) -- no per-device window.
     """
-    recs = running_row_number(access_events(spark, base, ["device", "time"]), ["device"],
-                              ["time", "log_pos"], bucket_of("time", TIME_WIDTH), "rn", levels=1)
-    first = recs.filter(F.col("event") == "addcart").select(
-        "device", "rn", F.col("log_pos").alias("first_log_pos"), F.col("time").alias("first_time"))
-    nxt = recs.filter(F.col("event") == "order").select(
-        "device", (F.col("rn") - 1).alias("rn"), F.col("log_pos").alias("next_log_pos"),
-        F.col("time").alias("next_time"))
-    return first.join(nxt, ["device", "rn"]).select("device", "first_log_pos", "first_time",
-                                                    "next_log_pos", "next_time")
+    recs = access_events(spark, base, ["device", "time"])
+    m = match_next(recs, "device", ["time", "log_pos"], F.col("event") == "addcart", F.col("event") == "order",
+                   bucket_of("time", TIME_WIDTH), cols=["log_pos", "time"])
+    return m.select("device", "first_log_pos", "first_time", "next_log_pos", "next_time")
 
 
 ADDCART_THEN_ORDER_SQL = f"""
@@ -277,16 +264,8 @@ def click_followed_by_pay(spark: SparkSession, base: str, within_ms: int = 10_00
     ``mode='first'`` keeps, per click, only the earliest pay (then smallest log_pos).
     """
     recs = access_events(spark, base, ["device", "time"])
-    clicks = recs.filter(F.col("event") == "click").select(
-        "device", F.col("log_pos").alias("click_log_pos"), F.col("time").alias("click_time"))
-    pays = recs.filter(F.col("event") == "pay").select(
-        "device", F.col("log_pos").alias("pay_log_pos"), F.col("time").alias("pay_time"))
-    pairs = pairs_within(clicks, pays, ["device"], "click_time", "pay_time", 1, within_ms - 1, within_ms)
-    if mode == "first":
-        best = pairs.groupBy("device", "click_log_pos", "click_time").agg(
-            F.min(F.struct("pay_time", "pay_log_pos")).alias("p"))
-        pairs = best.select("device", "click_log_pos", "click_time", F.col("p.pay_log_pos").alias("pay_log_pos"),
-                            F.col("p.pay_time").alias("pay_time"))
+    pairs = match_followed_by(recs, "device", "time", "log_pos", F.col("event") == "click", F.col("event") == "pay",
+                              within_ms, mode, prefix=("click", "pay"))
     return pairs.select("device", "click_log_pos", "click_time", "pay_log_pos", "pay_time")
 
 
@@ -300,10 +279,9 @@ WHERE c.event = 'click' AND p.event = 'pay'
 
 def late_record_split(spark: SparkSession, base: str, size_ms: int = 10_000, delay_ms: int = 5_000) -> DataFrame:
     """Tag each record late when its tumbling window had closed on arrival."""
-    recs = watermark_before(access_records(spark, base, ["event", "time"]), "log_pos", "time", delay_ms)
-    w = with_windows(recs.withColumn("ts", ms_to_ts("time")), "ts", size_ms)
-    return w.select("log_pos", "event", "time", "window_start",
-                    closed_on_arrival(F.col("window_end"), F.col("watermark_ms")).alias("is_late"))
+    recs = access_records(spark, base, ["event", "time"])
+    return split_late(recs, "log_pos", "time", size_ms, delay_ms).select("log_pos", "event", "time", "window_start",
+                                                                         "is_late")
 
 
 LATE_RECORD_SPLIT_SQL = f"""
@@ -319,10 +297,9 @@ def late_tolerant_window_counts(spark: SparkSession, base: str, size_ms: int = 1
                                 delay_ms: int = 5_000, lateness_ms: int = 2) -> DataFrame:
     """Final per-event tumbling counts when late records are still accepted for
     ``lateness_ms`` after the window closes."""
-    recs = watermark_before(access_events(spark, base, ["time"]), "log_pos", "time", delay_ms)
-    w = with_windows(recs.withColumn("ts", ms_to_ts("time")), "ts", size_ms)
-    w = w.filter(~closed_on_arrival(F.col("window_end"), F.col("watermark_ms"), lateness_ms))
-    return w.groupBy("event", "window_start", "window_end").agg(F.count(F.lit(1)).alias("cnt"))
+    recs = access_events(spark, base, ["time"])
+    return allowed_lateness_agg(recs, ["event"], "log_pos", "time", size_ms, delay_ms, lateness_ms,
+                                [F.count(F.lit(1)).alias("cnt")])
 
 
 LATE_TOLERANT_WINDOW_COUNTS_SQL = f"""
@@ -337,11 +314,9 @@ FROM w WHERE wm IS NULL OR (time // 10000) * 10000 + 10000 - 1 + 2 > wm GROUP BY
 def marker_watermark_split(spark: SparkSession, base: str, size_ms: int = 10_000, modulus: int = 3) -> DataFrame:
     """Lateness audit where only marker records (time divisible by ``modulus``) move the
     watermark."""
-    recs = access_records(spark, base, ["time"]).withColumn("is_marker", F.pmod("time", F.lit(modulus)) == 0)
-    recs = with_prior_max(recs, "log_pos", "time", "wm", when=F.col("is_marker"))
-    w = with_windows(recs.withColumn("ts", ms_to_ts("time")), "ts", size_ms)
-    return w.select("log_pos", "time", "window_start", "is_marker",
-                    closed_on_arrival(F.col("window_end"), F.col("wm")).alias("is_late"))
+    recs = access_records(spark, base, ["time"])
+    d = split_late_by_marker(recs, "log_pos", "time", size_ms, F.pmod("time", F.lit(modulus)) == 0)
+    return d.select("log_pos", "time", "window_start", "is_marker", "is_late")
 
 
 MARKER_WATERMARK_SPLIT_SQL = f"""

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from tidewater.functions.columns import ms_to_ts
 from tidewater.operators.cdc import apply_changes, explode_changes, load_column_mapping, remap_changes
+from tidewater.operators.stateful import transition_timeout
 from tidewater.operators.windows import closed_on_arrival, watermark_before, with_windows
 from tidewater.sources.tables import load
 
@@ -200,18 +201,13 @@ GROUP BY ALL
 def order_pay_timeout(spark: SparkSession, base: str, timeout_ms: int = 120_000) -> DataFrame:
     """Each order classified on time, late, timed out or orphan pay, from its first
     creation and its first pay (an update to status 1)."""
-    ch = order_changes(spark, base).filter(F.col("row")["oid"].isNotNull())
-    es_ms = F.unix_millis("es")
-    g = ch.groupBy(F.col("row")["oid"].alias("oid")).agg(
-        F.min(F.when(F.col("op") == "INSERT", F.struct("seq", "pos", es_ms.alias("t")))).alias("c"),
-        F.min(F.when((F.col("op") == "UPDATE") & (F.col("row")["status"] == "1"),
-                     F.struct("seq", "pos", es_ms.alias("t")))).alias("p"))
-    c, p = F.col("c.t"), F.col("p.t")
-    outcome = (F.when(c.isNotNull() & p.isNotNull() & (p < c + timeout_ms), "on_time")
-                .when(c.isNotNull() & p.isNotNull(), "late")
-                .when(c.isNotNull(), "timed_out").otherwise("orphan_pay"))
-    return g.filter(c.isNotNull() | p.isNotNull()).select(
-        "oid", ms_to_ts(c).alias("create_time"), ms_to_ts(p).alias("pay_time"), outcome.alias("outcome"))
+    ch = order_changes(spark, base).filter(F.col("row")["oid"].isNotNull()).select(
+        F.col("row")["oid"].alias("oid"), "op", F.col("row")["status"].alias("status"), "seq", "pos",
+        F.unix_millis("es").alias("es_ms"))
+    t = transition_timeout(ch, "oid", F.col("op") == "INSERT", (F.col("op") == "UPDATE") & (F.col("status") == "1"),
+                           "es_ms", ["seq", "pos"], timeout_ms)
+    return t.select("oid", ms_to_ts("start_ms").alias("create_time"), ms_to_ts("finish_ms").alias("pay_time"),
+                    F.when(F.col("outcome") == "orphan", "orphan_pay").otherwise(F.col("outcome")).alias("outcome"))
 
 
 ORDER_PAY_TIMEOUT_SQL = f"""

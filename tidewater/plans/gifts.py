@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from tidewater.functions.columns import s_to_ts
 from tidewater.operators.ranking import render_ranked_list, top_n_per_group
-from tidewater.operators.scan import bucket_of, ordered_scan
+from tidewater.operators.scan import bucket_of
+from tidewater.operators.sequences import running_total
 from tidewater.operators.setops import add_relations
 from tidewater.operators.windows import window_aggregate
 from tidewater.plans.common import gifts
@@ -83,8 +84,8 @@ SELECT vid, make_timestamp(ws * 1000000) AS window_start, make_timestamp((ws + 1
 def gift_running_total(spark: SparkSession, base: str, width_s: int = 3_600) -> DataFrame:
     """Running gold per sender, one output per gift, in (time, vid, good, gold, type) order."""
     g = gifts(spark, base).select("uid", "vid", "good_id", "timestamp", F.col("gold_n").alias("gold"), "type")
-    d = ordered_scan(g, ["uid"], ["timestamp", "vid", "good_id", "gold", "type"], bucket_of("timestamp", width_s),
-                     {"running_gold": ("sum", F.col("gold"))}, inclusive=True, levels=1)
+    d = running_total(g, ["uid"], "gold", ["timestamp", "vid", "good_id", "gold", "type"],
+                      bucket_of("timestamp", width_s), name="running_gold", levels=1)
     return d.select("uid", "vid", "good_id", "timestamp", "gold", "running_gold")
 
 

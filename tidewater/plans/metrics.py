@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tidewater.functions.columns import ms_to_ts, ts_to_ms
 from tidewater.operators.joins import asof_join, version_intervals
+from tidewater.operators.stateful import silence_alerts
 from tidewater.operators.scan import bucket_of, ordered_scan
 from tidewater.sources.tables import load
 
@@ -44,30 +45,12 @@ def host_outage_alerts(spark: SparkSession, base: str, silence_ms: int = 10_000,
     and for the last known value of each metric, so no host is processed in one task.
     """
     p = host_points(spark, base)
-    val = {"cpu": ("cpu", "usedPercent"), "mem": ("mem", "usedPercent"), "swap": ("swap", "usedPercent"),
-           "load5": ("load", "load5")}
-    per_ts = p.groupBy("cluster_name", "host_ip", "ts").agg(
-        *[F.max(F.when(F.col("name") == n, F.col("fields")[k])).alias(a) for a, (n, k) in val.items()])
-    keys = ["cluster_name", "host_ip"]
-    d = ordered_scan(per_ts, keys, ["ts"], bucket_of("ts", TIME_WIDTH),
-                     {f"last_{a}": ("max", F.when(F.col(a).isNotNull(), F.struct(F.col("ts"), F.col(a))))
-                      for a in val}, inclusive=True, levels=1)
-    d = ordered_scan(d, keys, [F.col("ts").desc()], -bucket_of("ts", TIME_WIDTH), {"next_ts": ("min", F.col("ts"))},
-                     levels=1)
     if as_of is None:
         as_of = load(spark, base, "host_metrics").agg(F.max("ts")).first()[0]
-    until = F.coalesce(F.col("next_ts"), F.lit(int(as_of)))
-    d = d.withColumn("n_alerts", F.least(F.lit(limit), F.ceil((until - F.col("ts")) / silence_ms) - 1))
-    carried = [F.col(f"last_{a}.{a}").alias(c) for a, c in
-               [("cpu", "cpu_used_pct"), ("mem", "mem_used_pct"), ("swap", "swap_used_pct"), ("load5", "load5")]]
-    outs = (d.filter(F.col("n_alerts") >= 1)
-             .withColumn("alert_no", F.explode(F.sequence(F.lit(1), F.col("n_alerts").cast("int"))))
-             .select(*keys, F.lit("outage").alias("kind"), (F.col("ts") + F.col("alert_no") * silence_ms).alias("alert_time"),
-                     F.col("alert_no").cast("int"), F.col("ts").alias("last_report"), *carried))
-    recs = (d.filter((F.col("n_alerts") >= 1) & F.col("next_ts").isNotNull())
-             .select(*keys, F.lit("recovery").alias("kind"), F.col("next_ts").alias("alert_time"),
-                     F.lit(None).cast("int").alias("alert_no"), F.col("ts").alias("last_report"), *carried))
-    return outs.unionByName(recs)
+    carried = {n: F.when(F.col("name") == m, F.col("fields")[k]) for n, (m, k) in {
+        "cpu_used_pct": ("cpu", "usedPercent"), "mem_used_pct": ("mem", "usedPercent"),
+        "swap_used_pct": ("swap", "usedPercent"), "load5": ("load", "load5")}.items()}
+    return silence_alerts(p, ["cluster_name", "host_ip"], "ts", silence_ms, limit, as_of, carried, TIME_WIDTH)
 
 
 HOST_OUTAGE_ALERTS_SQL = f"""

@@ -7,7 +7,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidewater.functions.columns import ms_to_ts
-from tidewater.operators.windows import window_aggregate
+from tidewater.operators.sequences import flag_repeats
+from tidewater.operators.windows import arrival_time_agg
 from tidewater.plans.changes import article_state
 from tidewater.plans.common import distinct_by
 from tidewater.sources.tables import load
@@ -75,11 +76,9 @@ def app_sdk_event_etl(spark: SparkSession, base: str) -> DataFrame:
     """
     m = parsed_messages(spark, base).filter(F.trim(F.coalesce("did", F.lit(""))) != "")
     c = classify_app_events(m).withColumn("t_num", F.col("t").try_cast("bigint"))
-    exp = c.filter(F.col("label") == "exposure")
-    firsts = (exp.groupBy("did", "article_id", "channel").agg(F.min(F.struct("t_num", "log_pos")).alias("f"))
-                 .select(F.col("f.log_pos").alias("log_pos"), F.lit(0).alias("__first")))
-    c = c.join(firsts, "log_pos", "left").withColumn(
-        "is_repeat", F.when((F.col("label") == "exposure") & F.col("__first").isNull(), 1).otherwise(0))
+    exp = flag_repeats(c.filter(F.col("label") == "exposure"), ["did", "article_id", "channel"], ["t_num"], "log_pos")
+    c = c.join(exp.select("log_pos", F.col("is_repeat").alias("__rep")), "log_pos", "left").withColumn(
+        "is_repeat", F.coalesce("__rep", F.lit(0)))
     titles = article_state(spark, base).select("article_id", F.col("title").alias("article_title"))
     c = c.join(titles, "article_id", "left")
     derived = F.create_map(
@@ -95,7 +94,7 @@ def app_sdk_event_etl(spark: SparkSession, base: str) -> DataFrame:
 def receive_time_type_counts(spark: SparkSession, base: str, size_ms: int = 5_000) -> DataFrame:
     """Messages per type in tumbling windows of receive time."""
     m = parsed_messages(spark, base)
-    return window_aggregate(m, ["type"], "recv_ts", [F.count(F.lit(1)).alias("cnt")], size_ms)
+    return arrival_time_agg(m, ["type"], size_ms, [F.count(F.lit(1)).alias("cnt")], arrival="recv_ts")
 
 
 RECEIVE_TIME_TYPE_COUNTS_SQL = f"""

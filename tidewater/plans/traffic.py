@@ -8,11 +8,14 @@ from pyspark.sql import functions as F
 from tidewater.functions.columns import clean_plate, ms_to_ts, ts_to_ms
 from tidewater.operators.joins import asof_join, version_intervals
 from tidewater.operators.ranking import top_n_per_group
-from tidewater.operators.scan import bucket_of, ordered_scan, running_row_number
-from tidewater.operators.sequences import pairs_within
+from tidewater.operators.scan import bucket_of
+from tidewater.operators.sequences import (
+    count_window, match_times, pairs_within, rapid_repeats, repeated_violations, sliding_count_window,
+    threshold_batches,
+)
 from tidewater.operators.stateful import reconcile_streams
 from tidewater.operators.windows import (
-    closed_on_arrival, watermark_before, window_aggregate, with_prior_max, with_windows,
+    closed_on_arrival, watermark_before, window_aggregate, window_contents, with_windows,
 )
 from tidewater.plans.common import camera_readings, dedup_sql, distinct_by, gps_reports
 from tidewater.sources.tables import load
@@ -143,9 +146,9 @@ FROM k WHERE rank <= 5
 def cloned_plate_alerts(spark: SparkSession, base: str, within_ms: int = 10_000) -> DataFrame:
     """Readings under ``within_ms`` from the largest earlier-arrived time of the same plate."""
     r = camera_readings(spark, base, need_speed=False, cols=["action_time", "area_id", "monitor_id"])
-    d = with_prior_max(r, "log_pos", "action_time", "prev_max_time", keys=["car"], width=ORDER_WIDTH)
-    return (d.filter(F.abs(F.col("action_time") - F.col("prev_max_time")) < within_ms)
-             .select("log_pos", "car", "action_time", "prev_max_time", "area_id", "monitor_id"))
+    d = rapid_repeats(r, "car", "action_time", within_ms, "log_pos", width=ORDER_WIDTH)
+    return d.select("log_pos", "car", "action_time", F.col("prev_max_action_time").alias("prev_max_time"),
+                    "area_id", "monitor_id")
 
 
 CLONED_PLATE_ALERTS_SQL = f"""
@@ -162,15 +165,11 @@ def dangerous_driver_alerts(spark: SparkSession, base: str, default_limit: float
     overlapping): over-limit readings are numbered per car with a bucketed scan and each
     meets its two successors by equi-joins on (car, number)."""
     ov = over_speed(spark, base, default_limit=default_limit).select("car", "log_pos", "action_time", "speed")
-    ov = running_row_number(ov, ["car"], ["action_time", "log_pos"], bucket_of("action_time", TIME_WIDTH), "rn", levels=1)
-    parts = [ov.select("car", (F.col("rn") - i).alias("rn"), F.col("log_pos").alias(f"lp{i}"),
-                       F.col("action_time").alias(f"t{i}"), F.col("speed").alias(f"s{i}")) for i in range(n)]
-    m = parts[0]
-    for p in parts[1:]:
-        m = m.join(p, ["car", "rn"])
-    m = m.filter(F.col(f"t{n - 1}") - F.col("t0") < within_ms)
-    return m.select("car", F.col("lp0").alias("first_log_pos"), F.col("t0").alias("first_time"),
-                    F.col(f"t{n - 1}").alias("last_time"), F.array(*[F.col(f"s{i}") for i in range(n)]).alias("speeds"))
+    m = repeated_violations(ov, "car", "action_time", "log_pos", n, within_ms, bucket_of("action_time", TIME_WIDTH),
+                            cols=["speed"])
+    return m.select("car", F.col("log_pos0").alias("first_log_pos"), F.col("action_time0").alias("first_time"),
+                    F.col(f"action_time{n - 1}").alias("last_time"),
+                    F.array(*[F.col(f"speed{i}") for i in range(n)]).alias("speeds"))
 
 
 DANGEROUS_DRIVER_ALERTS_SQL = f"""
@@ -312,23 +311,11 @@ FROM r SEMI JOIN w ON r.car = w.car
 """
 
 
-def count_window_sums(readings: DataFrame, keys, n: int, order: str = "log_pos", value: str = "speed") -> DataFrame:
-    """Sum of ``value`` over each ``n`` consecutive rows per key in ``order``; an incomplete
-    last group gives nothing."""
-    keys = list(keys)
-    d = running_row_number(readings, keys, [order], bucket_of(order, ORDER_WIDTH), "rn")
-    g = d.withColumn("group_no", F.floor((F.col("rn") - 1) / n) + 1)
-    return (g.groupBy(*keys, "group_no")
-             .agg(F.count(F.lit(1)).alias("__n"), F.min(order).alias("first_log_pos"),
-                  F.max(order).alias("last_log_pos"), F.sum(value).alias("speed_sum"))
-             .filter(F.col("__n") == n).drop("__n"))
-
-
 def car_count_window_sums(spark: SparkSession, base: str, n: int = 5) -> DataFrame:
     """Sum of speeds over each five consecutive readings of a car."""
     r = camera_readings(spark, base, cols=[])
-    return count_window_sums(r, ["car"], n).select("car", F.col("group_no").cast("long"), "first_log_pos",
-                                                   "last_log_pos", "speed_sum")
+    return count_window(r, ["car"], n, "log_pos", "speed", width=ORDER_WIDTH).select(
+        "car", "group_no", "first_log_pos", "last_log_pos", "speed_sum")
 
 
 CAR_COUNT_WINDOW_SUMS_SQL = f"""
@@ -341,19 +328,10 @@ FROM r GROUP BY car, (rn - 1) // 5 + 1 HAVING count(*) = 5
 
 def car_sliding_count_sums(spark: SparkSession, base: str, size: int = 4, slide: int = 3) -> DataFrame:
     """On every ``slide``-th reading of a car, the sum of speeds over its last ``size``
-    readings. Each reading is sent to the (at most two) emissions it contributes to and
-    the sums are plain grouped aggregates."""
+    readings."""
     r = camera_readings(spark, base, cols=[])
-    d = running_row_number(r, ["car"], ["log_pos"], bucket_of("log_pos", ORDER_WIDTH), "rn")
-    # emissions i with i % slide == 0 and rn <= i <= rn + size - 1
-    first = F.ceil(F.col("rn") / slide) * slide
-    targets = F.sequence(first, F.greatest(first, F.col("rn") + size - 1), F.lit(slide))
-    e = d.withColumn("reading_no", F.explode(F.filter(targets, lambda i: i <= F.col("rn") + size - 1)))
-    out = e.groupBy("car", "reading_no").agg(
-        F.max(F.when(F.col("rn") == F.col("reading_no"), F.col("log_pos"))).alias("log_pos"),
-        F.sum("speed").alias("speed_sum"), F.count(F.lit(1)).cast("int").alias("n"))
-    return out.filter(F.col("log_pos").isNotNull()).select("car", F.col("reading_no").cast("long"), "log_pos",
-                                                           "speed_sum", "n")
+    return sliding_count_window(r, ["car"], size, slide, "log_pos", "speed", width=ORDER_WIDTH).select(
+        "car", "reading_no", "log_pos", "speed_sum", "n")
 
 
 CAR_SLIDING_COUNT_SUMS_SQL = f"""
@@ -367,15 +345,8 @@ SELECT car, rn AS reading_no, log_pos, speed_sum, CAST(n AS INTEGER) AS n FROM s
 def speeding_batches(spark: SparkSession, base: str, threshold: float = 100.0, n: int = 3, keys=()) -> DataFrame:
     """Readings above ``threshold`` in arrival order, emitted in batches of ``n``."""
     r = distinct_by(load(spark, base, "traffic_readings"), "log_pos", ["speed", *keys])
-    r = r.filter(F.col("speed") > threshold)
-    d = running_row_number(r, list(keys), ["log_pos"], bucket_of("log_pos", ORDER_WIDTH), "rn")
-    g = d.withColumn("batch_no", F.floor((F.col("rn") - 1) / n) + 1)
-    out = (g.groupBy(*keys, "batch_no")
-            .agg(F.sort_array(F.collect_list(F.struct("log_pos", "speed"))).alias("l"))
-            .filter(F.size("l") == n))
-    return out.select(*keys, F.col("batch_no").cast("long"),
-                      F.transform("l", lambda x: x["log_pos"]).alias("log_pos_list"),
-                      F.transform("l", lambda x: x["speed"]).alias("speeds"))
+    return threshold_batches(r, "speed", threshold, n, "log_pos", keys, width=ORDER_WIDTH).select(
+        *keys, "batch_no", "log_pos_list", "speeds")
 
 
 SPEEDING_BATCHES_SQL = f"""
@@ -390,10 +361,9 @@ def five_fast_readings(spark: SparkSession, base: str, threshold: float = 100.0,
     """Fast readings that begin a run of ``n`` fast readings of the same car (gaps allowed):
     those with at least ``n - 1`` later fast readings, counted by a reverse bucketed scan."""
     r = camera_readings(spark, base, need_speed=False, cols=["action_time", "speed"])
-    r = r.filter(F.col("speed") > threshold)
-    d = ordered_scan(r, ["car"], [F.col("action_time").desc(), F.col("log_pos").desc()],
-                     -bucket_of("action_time", TIME_WIDTH), {"later": ("count", F.lit(1))}, levels=1)
-    return d.filter(F.col("later") >= n - 1).select("car", "log_pos", "action_time", "speed")
+    d = match_times(r, "car", F.col("speed") > threshold, n, ["action_time", "log_pos"],
+                    -bucket_of("action_time", TIME_WIDTH))
+    return d.select("car", "log_pos", "action_time", "speed")
 
 
 FIVE_FAST_READINGS_SQL = f"""
@@ -408,8 +378,7 @@ def checkpoint_minute_speed_lists(spark: SparkSession, base: str, size_ms: int =
     """Each checkpoint's minute of readings handed to a list function: sorted speeds."""
     r = distinct_by(load(spark, base, "traffic_readings"), "log_pos", [*CHECKPOINT, "action_time", "speed"])
     r = r.filter(F.col("speed").isNotNull() & (F.col("speed") >= 0)).withColumn("ts", ms_to_ts("action_time"))
-    out = window_aggregate(r, CHECKPOINT, "ts", [F.sort_array(F.collect_list("speed")).alias("speeds"),
-                                                 F.count(F.lit(1)).alias("n")], size_ms)
+    out = window_contents(r, CHECKPOINT, "ts", size_ms, "speed", name="speeds")
     return out.select(*CHECKPOINT, "window_start", "window_end", "speeds", "n")
 
 

@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidewater.functions.columns import utc_date_of_ms
-from tidewater.operators.scan import bucket_of, ordered_scan
+from tidewater.operators.sequences import latest_per_key
+from tidewater.operators.stateful import detect_offline, detect_online
 from tidewater.plans.common import dedup_sql, gps_reports
 
 G = dedup_sql("vehicle_reports", "log_pos")
@@ -21,8 +22,7 @@ def vehicle_latest_position(spark: SparkSession, base: str) -> DataFrame:
     with many reports costs no more than one row per partition in the exchange.
     """
     r = gps_reports(spark, base, ["vehicle_id", *POSITION[1:]])
-    best = r.groupBy("vehicle_id").agg(F.max_by(F.struct(*POSITION), F.struct("send_time", "log_pos")).alias("b"))
-    return best.select("vehicle_id", *[F.col(f"b.{c}").alias(c) for c in POSITION])
+    return latest_per_key(r, "vehicle_id", ["send_time", "log_pos"], POSITION).select("vehicle_id", *POSITION)
 
 
 VEHICLE_LATEST_POSITION_SQL = f"""
@@ -31,13 +31,8 @@ QUALIFY row_number() OVER (PARTITION BY vehicle_id ORDER BY send_time DESC, log_
 """
 
 
-def _with_next_report(spark: SparkSession, base: str) -> DataFrame:
-    """Reports with the (send_time, log_pos) of the vehicle's next report, via a reverse
-    bucketed scan instead of a window per vehicle."""
-    r = gps_reports(spark, base, ["vehicle_id", "plate_no", "send_time", "latitude", "longitude"])
-    return ordered_scan(r, ["vehicle_id"], [F.col("send_time").desc(), F.col("log_pos").desc()],
-                        -bucket_of("send_time", TIME_WIDTH),
-                        {"nxt": ("min", F.struct("send_time", "log_pos"))}, levels=1)
+def _reports(spark: SparkSession, base: str) -> DataFrame:
+    return gps_reports(spark, base, ["vehicle_id", "plate_no", "send_time", "latitude", "longitude"])
 
 
 def _as_of(spark: SparkSession, base: str, as_of):
@@ -47,15 +42,10 @@ def _as_of(spark: SparkSession, base: str, as_of):
     return gps_reports(spark, base, ["send_time"]).agg(F.max("send_time")).first()[0]
 
 
-def _offline(d: DataFrame, as_of: int, silence_ms: int) -> DataFrame:
-    due = F.col("send_time") + F.lit(silence_ms)
-    went = F.when(F.col("nxt").isNotNull(), F.col("nxt.send_time") >= due).otherwise(F.lit(as_of) >= due)
-    return d.filter(went).withColumn("offline_at", due)
-
-
 def vehicle_offline_events(spark: SparkSession, base: str, silence_ms: int = 180_000, as_of=None) -> DataFrame:
     """A vehicle's last report once ``silence_ms`` pass without a newer report."""
-    d = _offline(_with_next_report(spark, base), _as_of(spark, base, as_of), silence_ms)
+    d = detect_offline(_reports(spark, base), "vehicle_id", "send_time", "log_pos", silence_ms,
+                       _as_of(spark, base, as_of), TIME_WIDTH)
     return d.select("vehicle_id", "log_pos", "plate_no", F.col("send_time").alias("last_send_time"),
                     "offline_at", "latitude", "longitude")
 
@@ -72,11 +62,11 @@ FROM {_NEXT_SQL} n WHERE (nt IS NOT NULL AND nt >= send_time + 180000) OR (nt IS
 
 def vehicle_presence_log(spark: SparkSession, base: str, silence_ms: int = 180_000, as_of=None) -> DataFrame:
     """Offline events and the came-online events of the report after each silence."""
-    off = _offline(_with_next_report(spark, base), _as_of(spark, base, as_of), silence_ms)
+    off = detect_offline(_reports(spark, base), "vehicle_id", "send_time", "log_pos", silence_ms,
+                         _as_of(spark, base, as_of), TIME_WIDTH)
     a = off.select("vehicle_id", F.lit("offline").alias("state"), F.col("offline_at").alias("event_time"), "log_pos")
-    b = off.filter(F.col("nxt").isNotNull()).select(
-        "vehicle_id", F.lit("online").alias("state"), F.col("nxt.send_time").alias("event_time"),
-        F.col("nxt.log_pos").alias("log_pos"))
+    b = detect_online(off, "vehicle_id", "send_time", "log_pos").select(
+        "vehicle_id", F.lit("online").alias("state"), F.col("online_at").alias("event_time"), "log_pos")
     return a.unionByName(b)
 
 
