@@ -8,6 +8,9 @@ from pyspark.sql import functions as F
 
 from tidewater.functions.columns import ms_to_ts, utc_date_of_ms
 from tidewater.functions.sql_functions import register_zoned_label
+from tidewater.operators.aggregates import (
+    distinct_keys, group_having, page_views, unique_visitors, unique_visitors_approx,
+)
 from tidewater.operators.dates import calendar_dimension as calendar_table
 from tidewater.operators.ranking import order_limit, top_n_per_group
 from tidewater.operators.scan import bucket_of
@@ -43,6 +46,8 @@ def hot_products_sliding_top3(spark: SparkSession, base: str, size_ms: int = 300
                .filter(~closed_on_arrival(F.col("window_end"), F.col("watermark_ms"))))
     counts = counted.groupBy("window_start", "window_end", "event", "category", "product").agg(
         F.count(F.lit(1)).alias("cnt"))
+    # a record counts only in the windows still open when it arrived, so the windowed
+    # count is taken over the (record, window) pairs rather than through window_top_n
     ranked = top_n_per_group(counts, ["window_start", "event", "category"],
                              [F.col("cnt").desc(), F.col("product").asc()], n)
     return ranked.select("window_start", "window_end", "event", "category", "rank", "product", "cnt")
@@ -67,8 +72,7 @@ FROM rk WHERE rank <= 3
 def channel_page_views(spark: SparkSession, base: str) -> DataFrame:
     """Page views and the latest event time per channel; replays count once."""
     recs = access_records(spark, base, ["channel", "time"])
-    return recs.groupBy("channel").agg(F.count(F.lit(1)).alias("pv"),
-                                       ms_to_ts(F.max("time")).alias("last_time"))
+    return page_views(recs, ["channel"], last="time").select("channel", "pv", ms_to_ts("last_time").alias("last_time"))
 
 
 CHANNEL_PAGE_VIEWS_SQL = f"""
@@ -83,10 +87,9 @@ def _visitor():
 def daily_product_pv_uv(spark: SparkSession, base: str) -> DataFrame:
     """Exact daily page views and distinct visitors per product."""
     recs = access_records(spark, base, ["time", "uid", "product"]).filter(F.col("product.name").isNotNull())
-    return (recs.select(utc_date_of_ms("time").alias("day"), F.col("product.name").alias("product"),
-                        _visitor().alias("visitor"))
-                .groupBy("day", "product")
-                .agg(F.count(F.lit(1)).alias("pv"), F.countDistinct("visitor").alias("uv")))
+    d = recs.select(utc_date_of_ms("time").alias("day"), F.col("product.name").alias("product"),
+                    _visitor().alias("visitor"))
+    return unique_visitors(d, ["day", "product"], F.col("visitor"))
 
 
 DAILY_PRODUCT_PV_UV_SQL = f"""
@@ -100,8 +103,8 @@ def daily_product_uv_sketches(spark: SparkSession, base: str, lg_k: int = 12) ->
     """Mergeable HyperLogLog sketches of daily visitors per product (``sketch`` column)."""
     recs = access_records(spark, base, ["time", "uid", "product"]).filter(F.col("product.name").isNotNull())
     vis = recs.select(utc_date_of_ms("time").alias("day"), F.col("product.name").alias("product"),
-                      _visitor().alias("visitor")).filter(F.col("visitor").isNotNull())
-    return vis.groupBy("day", "product").agg(F.hll_sketch_agg("visitor", lg_k).alias("sketch"))
+                      _visitor().alias("visitor"))
+    return unique_visitors_approx(vis, ["day", "product"], F.col("visitor"), lg_k).drop("uv_est")
 
 
 def daily_product_uv_approx(spark: SparkSession, base: str, lg_k: int = 12) -> DataFrame:
@@ -156,9 +159,8 @@ FROM {R} r WHERE lower(trim(event)) = 'startup'
 
 def distinct_user_products(spark: SparkSession, base: str) -> DataFrame:
     """Distinct (user, product) pairs."""
-    a = load(spark, base, "app_access")
-    return (a.select("uid", F.col("product.name").alias("product"))
-             .filter(F.col("uid").isNotNull() & F.col("product").isNotNull()).distinct())
+    a = load(spark, base, "app_access").select("uid", F.col("product.name").alias("product"))
+    return distinct_keys(a.filter(F.col("uid").isNotNull() & F.col("product").isNotNull()), ["uid", "product"])
 
 
 DISTINCT_USER_PRODUCTS_SQL = """
@@ -169,9 +171,7 @@ SELECT DISTINCT uid, product.name AS product FROM app_access WHERE uid IS NOT NU
 def repeat_payers(spark: SparkSession, base: str, minimum: int = 2) -> DataFrame:
     """Users with at least ``minimum`` pay events, most first."""
     recs = access_events(spark, base, ["uid"]).filter((F.col("event") == "pay") & F.col("uid").isNotNull())
-    return (recs.groupBy("uid").agg(F.count(F.lit(1)).alias("pays"))
-                .filter(F.col("pays") >= minimum)
-                .orderBy(F.col("pays").desc(), F.col("uid").asc()))
+    return group_having(recs, ["uid"], minimum, name="pays")
 
 
 REPEAT_PAYERS_SQL = f"""

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidewater.functions.columns import ms_to_ts
+from tidewater.operators.aggregates import keyed_sum, list_aggregate
 from tidewater.operators.cdc import apply_changes, explode_changes, load_column_mapping, remap_changes
 from tidewater.operators.stateful import transition_timeout
 from tidewater.operators.windows import closed_on_arrival, watermark_before, with_windows
@@ -118,11 +119,6 @@ FROM {_state_sql('cms.article', 'id', ARTICLE_COLS)} s
 """
 
 
-def _sorted_int_list(values):
-    return F.array_join(F.transform(F.array_sort(F.transform(values, lambda x: F.struct(
-        x.try_cast("bigint").alias("n"), x.alias("s")))), lambda x: x["s"]), ",")
-
-
 def tag_rows(spark: SparkSession, base: str, reset_on_delete: bool) -> DataFrame:
     ch = row_changes(spark, base, tables=["cms.article_tag"], dedup=False)
     return apply_changes(ch, "id", ["article_id", "tag_id"], reset_on_delete=reset_on_delete)
@@ -133,8 +129,8 @@ def article_tag_sets(spark: SparkSession, base: str) -> DataFrame:
     a delete; its article and tag are the last non-null values seen for it."""
     t = tag_rows(spark, base, reset_on_delete=False).filter(
         F.col("article_id").isNotNull() & F.col("tag_id").isNotNull())
-    g = t.groupBy("article_id").agg(F.collect_set("tag_id").alias("s"))
-    return g.select("article_id", _sorted_int_list(F.col("s")).alias("tags"), F.size("s").alias("tag_count"))
+    s = list_aggregate(t, ["article_id"], "tag_id", distinct=True, name="tags")
+    return s.select("article_id", "tags", F.col("tags_count").alias("tag_count"))
 
 
 ARTICLE_TAG_SETS_SQL = f"""
@@ -155,7 +151,7 @@ def article_wide_rows(spark: SparkSession, base: str) -> DataFrame:
     st = apply_changes(row_changes(spark, base, tables=["cms.article_stat"], dedup=False), "article_id", STAT_COLS)
     tags = tag_rows(spark, base, reset_on_delete=True).filter(
         F.col("article_id").isNotNull() & F.col("tag_id").isNotNull())
-    tg = tags.groupBy("article_id").agg(_sorted_int_list(F.collect_list("tag_id")).alias("tag_ids"))
+    tg = list_aggregate(tags, ["article_id"], "tag_id", name="tag_ids").drop("tag_ids_count")
     wide = art.join(st, "article_id", "full").join(tg, "article_id", "full")
     cols = ARTICLE_COLS + STAT_COLS + ["tag_ids"]
     any_value = F.coalesce(*[F.col(c) for c in cols]).isNotNull()
@@ -185,8 +181,9 @@ def order_amount_by_region(spark: SparkSession, base: str) -> DataFrame:
                      F.trim(F.col("row")["total_money"]).try_cast("decimal(18,2)").alias("money"),
                      F.col("row")["province"].alias("province"), F.col("row")["city"].alias("city"))
     rows = rows.filter(F.col("oid").isNotNull() & F.col("money").isNotNull()).distinct()
-    return rows.groupBy("province", "city").agg(F.sum("money").cast("decimal(20,2)").alias("total"),
-                                                F.count(F.lit(1)).alias("orders"))
+    out = keyed_sum(rows, ["province", "city"], F.col("money"))
+    return out.select("province", "city", F.col("total").cast("decimal(20,2)").alias("total"),
+                      F.col("rows").alias("orders"))
 
 
 ORDER_AMOUNT_BY_REGION_SQL = f"""

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidewater.functions.columns import s_to_ts
+from tidewater.operators.aggregates import demographic_reports, group_average
 from tidewater.operators.ranking import render_ranked_list, top_n_per_group
 from tidewater.operators.scan import bucket_of
 from tidewater.operators.sequences import running_total
@@ -134,8 +135,7 @@ SELECT DISTINCT * FROM (SELECT s AS user_id, o AS rel_user_id, 'gift' AS rel_typ
 def video_watch_average(spark: SparkSession, base: str) -> DataFrame:
     """Mean watch count and video count per (area, type)."""
     v = load(spark, base, "videos")
-    return v.groupBy("area", "type").agg(F.avg(F.col("watch_num").cast("double")).alias("avg_watch"),
-                                         F.count(F.lit(1)).alias("videos"))
+    return group_average(v, ["area", "type"], "watch_num", "avg_watch").withColumnRenamed("rows", "videos")
 
 
 VIDEO_WATCH_AVERAGE_SQL = "SELECT area, type, avg(watch_num) AS avg_watch, count(*) AS videos FROM videos GROUP BY ALL"
@@ -144,17 +144,11 @@ VIDEO_WATCH_AVERAGE_SQL = "SELECT area, type, avg(watch_num) AS avg_watch, count
 def video_grouped_reports(spark: SparkSession, base: str) -> DataFrame:
     """Four grouped-mean reports over the catalogue in one pass (grouping sets): integer
     means truncated toward zero, share means over parseable values, ranked per report."""
-    v = load(spark, base, "videos").withColumn("share", F.trim("share_num").try_cast("double"))
-    g = v.groupingSets([["area"], ["type"], ["status"], ["area", "type"]], "area", "type", "status").agg(
-        F.sum("watch_num").alias("s"), F.count("watch_num").alias("c"), F.avg("share").alias("mean_share"),
-        F.grouping_id("area", "type", "status").alias("gid"))
-    report = (F.when(F.col("gid") == 3, "by_area").when(F.col("gid") == 5, "by_type")
-               .when(F.col("gid") == 6, "by_status").otherwise("by_area_type"))
-    grp = (F.when(F.col("gid") == 3, F.col("area")).when(F.col("gid") == 5, F.col("type"))
-            .when(F.col("gid") == 6, F.col("status")).otherwise(F.concat_ws("|", "area", "type")))
-    r = g.select(report.alias("report"), grp.alias("grp"), F.expr("s div c").alias("mean_watch"), "mean_share")
-    ranked = top_n_per_group(r, ["report"], [F.col("mean_watch").desc(), F.col("grp").asc()], 1 << 30)
-    return ranked.select("report", "grp", F.col("mean_watch").cast("long"), "mean_share", "rank")
+    v = load(spark, base, "videos")
+    reports = {"by_area": ["area"], "by_type": ["type"], "by_status": ["status"], "by_area_type": ["area", "type"]}
+    r = demographic_reports(v, reports, "watch_num", F.trim("share_num").try_cast("double"))
+    return r.select("report", "grp", F.col("mean_int").alias("mean_watch"), F.col("mean_double").alias("mean_share"),
+                    "rank")
 
 
 VIDEO_GROUPED_REPORTS_SQL = """

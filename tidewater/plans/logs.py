@@ -7,7 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidewater.operators.dates import normalize_timestamps
-from tidewater.operators.ranking import order_limit
+from tidewater.operators.aggregates import word_count
+from tidewater.operators.ranking import top_tokens
 from tidewater.sources.tables import load
 
 LEVELS = ["TRACE", "DEBUG", "INFO", "WARN", "ERROR", "FATAL"]
@@ -113,8 +114,7 @@ def tokenize(df: DataFrame, col: str, pattern: str, lower: bool = False, name: s
 
 def log_word_count(spark: SparkSession, base: str) -> DataFrame:
     """Word frequencies over all log messages (lower-cased, split on non-word ASCII)."""
-    t = tokenize(load(spark, base, "server_logs"), "message", "[^a-z0-9_]+", lower=True)
-    return t.groupBy("token").agg(F.count(F.lit(1)).alias("cnt"))
+    return word_count(load(spark, base, "server_logs"), "message", "[^a-z0-9_]+", lower=True)
 
 
 LOG_WORD_COUNT_SQL = r"""
@@ -126,10 +126,7 @@ WHERE token <> '' GROUP BY token
 def log_most_frequent_tokens(spark: SparkSession, base: str, n: int = 20) -> DataFrame:
     """The ``n`` most frequent tokens after replacing characters outside printable ASCII
     with spaces; case kept, ties by token."""
-    logs = load(spark, base, "server_logs").select(F.regexp_replace("message", r"[^\x20-\x7E]", " ").alias("m"))
-    counts = tokenize(logs, "m", " +").groupBy("token").agg(F.count(F.lit(1)).alias("cnt"))
-    top = order_limit(counts, [F.col("cnt").desc(), F.col("token").asc()], n, rank_name="rank")
-    return top.select("rank", "token", "cnt")
+    return top_tokens(load(spark, base, "server_logs"), "message", n).select("rank", "token", "cnt")
 
 
 LOG_MOST_FREQUENT_TOKENS_SQL = r"""

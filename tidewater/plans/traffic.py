@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from tidewater.functions.columns import clean_plate, ms_to_ts, ts_to_ms
 from tidewater.operators.joins import asof_join, version_intervals
-from tidewater.operators.ranking import top_n_per_group
+from tidewater.operators.aggregates import new_keys_per_window, sliding_average, window_distinct
+from tidewater.operators.ranking import top_by_bands
 from tidewater.operators.scan import bucket_of
 from tidewater.operators.sequences import (
     count_window, match_times, pairs_within, rapid_repeats, repeated_violations, sliding_count_window,
@@ -97,11 +98,8 @@ def checkpoint_avg_speed(spark: SparkSession, base: str, size_ms: int = 300_000,
     """Mean speed (2 decimals) and reading count per checkpoint over sliding windows."""
     r = camera_readings(spark, base, cols=[*CHECKPOINT, "action_time"]).withColumn("ts", ms_to_ts("action_time"))
     # the mean is taken over decimals so that half-up rounding sees the exact mean
-    exact = F.avg(F.col("speed").cast("decimal(20,6)"))
-    out = window_aggregate(r, CHECKPOINT, "ts", [exact.alias("avg"), F.count(F.lit(1)).alias("car_count")],
-                           size_ms, slide_ms)
-    return out.select(*CHECKPOINT, "window_start", "window_end",
-                      F.round("avg", 2).cast("double").alias("avg_speed"), "car_count")
+    out = sliding_average(r, CHECKPOINT, "ts", "speed", size_ms, slide_ms)
+    return out.select(*CHECKPOINT, "window_start", "window_end", "avg_speed", F.col("rows").alias("car_count"))
 
 
 CHECKPOINT_AVG_SPEED_SQL = f"""
@@ -117,14 +115,10 @@ def checkpoint_speed_band_top5(spark: SparkSession, base: str, size_ms: int = 60
     """Per sliding window, the ``n`` checkpoints with the most fast readings, ranked by the
     counts in four bands (>=120, 90-120, 60-90, <60), fastest band first."""
     r = camera_readings(spark, base, cols=[*CHECKPOINT, "action_time"]).withColumn("ts", ms_to_ts("action_time"))
-    s = F.col("speed")
-    counts = window_aggregate(r, CHECKPOINT, "ts", [
-        F.count_if(s >= 120).alias("high_cnt"), F.count_if((s >= 90) & (s < 120)).alias("mid_cnt"),
-        F.count_if((s >= 60) & (s < 90)).alias("normal_cnt"), F.count_if(s < 60).alias("low_cnt")],
-        size_ms, slide_ms)
-    order = [F.col(c).desc() for c in ["high_cnt", "mid_cnt", "normal_cnt", "low_cnt"]] + \
-            [F.col(c).asc() for c in CHECKPOINT]
-    top = top_n_per_group(counts, ["window_start"], order, n)
+    # speed bands, fastest first: name, lower bound (inclusive), upper bound (exclusive)
+    bands = [("high_cnt", 120.0, float("inf")), ("mid_cnt", 90.0, 120.0), ("normal_cnt", 60.0, 90.0),
+             ("low_cnt", float("-inf"), 60.0)]
+    top = top_by_bands(r, CHECKPOINT, "speed", bands, "ts", size_ms, slide_ms, n)
     return top.select("window_start", "window_end", "rank", *CHECKPOINT, "high_cnt", "mid_cnt", "normal_cnt", "low_cnt")
 
 
@@ -185,8 +179,7 @@ def area_distinct_plates_per_minute(spark: SparkSession, base: str, size_ms: int
     """Distinct plates per area per tumbling minute."""
     r = load(spark, base, "traffic_readings").select("area_id", clean_plate("car").alias("car"),
                                                      ms_to_ts("action_time").alias("ts"))
-    r = r.filter(F.col("car").isNotNull())
-    return window_aggregate(r, ["area_id"], "ts", [F.countDistinct("car").alias("plates")], size_ms)
+    return window_distinct(r.filter(F.col("car").isNotNull()), ["area_id"], "ts", "car", size_ms, name="plates")
 
 
 AREA_DISTINCT_PLATES_PER_MINUTE_SQL = """
@@ -204,9 +197,7 @@ def new_plates_per_area_minute(spark: SparkSession, base: str, size_ms: int = 60
     r = r.filter(F.col("car").isNotNull())
     if prefix:
         r = r.filter(F.col("car").startswith(prefix))
-    first = r.groupBy("area_id", "car").agg(ms_to_ts(F.min("action_time")).alias("ts"))
-    out = window_aggregate(first, ["area_id"], "ts", [F.count(F.lit(1)).alias("new_plates")], size_ms)
-    return out
+    return new_keys_per_window(r, ["area_id"], "car", "action_time", size_ms, name="new_plates")
 
 
 NEW_PLATES_PER_AREA_MINUTE_SQL = """
