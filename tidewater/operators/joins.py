@@ -127,3 +127,98 @@ def remote_enrich(df: DataFrame, keys: Sequence[str], fetch, out_schema: str, co
 
     answers = key_df.mapInPandas(run, schema)
     return df.join(answers, keys, "left")
+
+
+def join_totals(facts: DataFrame, dim: DataFrame, key: str, value: Column, group: Sequence[str],
+                name: str = "total") -> DataFrame:
+    """Sum ``value`` per ``key`` first, inner join the dimension, then sum per ``group``:
+    aggregating before the join shrinks a hot key to one row."""
+    per_key = facts.groupBy(key).agg(F.sum(value).alias("__v"))
+    return per_key.join(dim, key).groupBy(*group).agg(F.sum("__v").alias(name))
+
+
+def window_sides(df: DataFrame, key: str, ts_ms: str, order: str, size_ms: int, delay_ms: int) -> DataFrame:
+    """One side of a windowed stream join: rows with their tumbling window, dropping rows
+    whose window had closed on arrival (largest earlier time by ``order`` minus ``delay_ms``)."""
+    from tidewater.operators.windows import split_late
+    return split_late(df, order, ts_ms, size_ms, delay_ms, name="__late").filter(~F.col("__late")).drop(
+        "__late", "window_end")
+
+
+def window_join_inner(left: DataFrame, right: DataFrame, key: str, how: str = "inner") -> DataFrame:
+    """All pairs of ``window_sides`` rows sharing key and window (``how='left'`` keeps
+    unmatched left rows with nulls)."""
+    return left.join(right, [key, "window_start"], how)
+
+
+def window_join_left(left: DataFrame, right: DataFrame, key: str) -> DataFrame:
+    """``window_join_inner`` plus the left rows without a partner."""
+    return window_join_inner(left, right, key, "left")
+
+
+def window_join_full(left: DataFrame, right: DataFrame, key: str, order: str, left_cols: Sequence[str],
+                     right_cols: Sequence[str]) -> DataFrame:
+    """One row per key and window holding the last row of each side by ``order`` (either
+    may be missing) -- not a many-to-many join: each side is reduced first."""
+    lw = left.groupBy(key, "window_start").agg(F.max_by(F.struct(*left_cols), order).alias("__l"))
+    rw = right.groupBy(key, "window_start").agg(F.max_by(F.struct(*right_cols), order).alias("__r"))
+    return lw.join(rw, [key, "window_start"], "full")
+
+
+def interval_join(left: DataFrame, right: DataFrame, keys: Sequence[str], lt: str, rt: str, lo: int, hi: int) -> DataFrame:
+    """Pairs with equal keys and ``lo <= right.rt - left.lt <= hi`` (both ends included),
+    as a bucketed equi-join plus the exact range test."""
+    from tidewater.operators.sequences import pairs_within
+    return pairs_within(left, right, keys, lt, rt, lo, hi, hi - lo + 1)
+
+
+def ip_range_join(df: DataFrame, ip_num: str, ranges: DataFrame, bucket_bits: int = 16) -> DataFrame:
+    """The inclusive (start, end) range holding each IPv4 number (nulls when none)."""
+    return range_join(df, ip_num, ranges, "start", "end", bucket_bits)
+
+
+def watchlist_track(df: DataFrame, watchlist: DataFrame, key: str, ts: str, name: str = "track_key") -> DataFrame:
+    """Rows whose key is listed (a semi join; a small list is broadcast by adaptive
+    execution), keyed ``<key>_<ts>`` as a trail."""
+    t = df.join(watchlist.select(key).distinct(), key, "left_semi")
+    return t.withColumn(name, F.concat_ws("_", F.col(key), F.col(ts).cast("string")))
+
+
+def over_limit(df: DataFrame, limits: DataFrame, keys: Sequence[str], ts_ms: str, since_ms: Column, limit_col: str,
+               value: str, default: float, factor: float) -> DataFrame:
+    """Rows whose ``value`` exceeds ``factor`` times the limit in force at their time (the
+    latest version at or before it; equal version times keep the larger limit), or
+    ``default`` when none is in force. Adds ``limit_col`` and ``__since``."""
+    iv = version_intervals(limits.filter(F.col(limit_col).isNotNull()), keys, since_ms, [limit_col])
+    out = asof_join(df, iv, keys, F.col(ts_ms)).withColumn(
+        limit_col, F.coalesce(F.col(limit_col), F.lit(float(default))))
+    return out.filter(F.col(value) > F.col(limit_col) * F.lit(factor))
+
+
+def threshold_alerts(points: DataFrame, rules: DataFrame, name: str, ts_ms: str, fields: str) -> DataFrame:
+    """For each point and each rule version in force at its time (rules: name,
+    measurement, threshold, rule_id, valid_from), one row per field value above the
+    threshold. Versions are validity intervals; equal start times keep the larger rule id."""
+    from tidewater.functions.columns import ts_to_ms
+    iv = version_intervals(rules.filter(F.col("threshold").isNotNull()), ["name", "measurement"],
+                           ts_to_ms("valid_from"), ["rule_id", "threshold"], prefer=F.col("rule_id"))
+    e = points.select("*", F.explode(fields).alias("measurement", "value")).filter(F.col("value").isNotNull())
+    e = e.withColumnRenamed(name, "name") if name != "name" else e
+    j = asof_join(e, iv, ["name", "measurement"], F.col(ts_ms), how="inner")
+    return j.filter(F.col("value") > F.col("threshold"))
+
+
+def denormalize(facts: DataFrame, dims: Sequence[tuple]) -> DataFrame:
+    """Chain left joins of dimensions onto facts. Each entry is (dimension, fact columns,
+    dimension columns, filter or None, kept columns, prefix): the filter applies to the
+    dimension before the join (the ``ON``-clause filters of the SQL form, such as a
+    soft-delete flag or the current row), and kept columns get the prefix, so one
+    dimension can serve in several roles."""
+    out = facts
+    for i, (dim, fcols, dcols, cond, keep, prefix) in enumerate(dims):
+        d = dim.filter(cond) if cond is not None else dim
+        d = d.select(*[F.col(c).alias(f"__k{i}_{j}") for j, c in enumerate(dcols)],
+                     *[F.col(c).alias(f"{prefix}{c}") for c in keep])
+        on = [out[f] == d[f"__k{i}_{j}"] for j, f in enumerate(fcols)]
+        out = out.join(d, chain_and(on), "left").drop(*[f"__k{i}_{j}" for j in range(len(dcols))])
+    return out

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from tidewater.functions.columns import ms_to_ts
 from tidewater.operators.aggregates import keyed_sum, list_aggregate
 from tidewater.operators.cdc import apply_changes, explode_changes, load_column_mapping, remap_changes
+from tidewater.operators.joins import denormalize
 from tidewater.operators.stateful import transition_timeout
 from tidewater.operators.windows import closed_on_arrival, watermark_before, with_windows
 from tidewater.sources.tables import load
@@ -269,10 +270,9 @@ FROM f LEFT JOIN st ON st.oid = f.order_id
 def order_detail_denormalized(spark: SparkSession, base: str) -> DataFrame:
     """Current order details with their current order fields, keyed (order_id, id)."""
     det = apply_changes(row_changes(spark, base, tables=["shop.order_detail"], dedup=False), "id", DETAIL_COLS)
-    orders = order_state(spark, base).select(F.col("oid").alias("order_id"), "province", "city", "status",
-                                             "total_money")
-    return det.join(orders, "order_id", "left").select("order_id", "id", *DETAIL_COLS[1:], "province", "city",
-                                                       "status", "total_money")
+    orders = order_state(spark, base)
+    out = denormalize(det, [(orders, ["order_id"], ["oid"], None, ["province", "city", "status", "total_money"], "")])
+    return out.select("order_id", "id", *DETAIL_COLS[1:], "province", "city", "status", "total_money")
 
 
 ORDER_DETAIL_DENORMALIZED_SQL = f"""

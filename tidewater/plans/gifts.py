@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tidewater.functions.columns import s_to_ts
 from tidewater.operators.aggregates import demographic_reports, group_average
+from tidewater.operators.joins import join_totals
 from tidewater.operators.ranking import render_ranked_list, top_n_per_group
 from tidewater.operators.scan import bucket_of
 from tidewater.operators.sequences import running_total
@@ -22,9 +23,8 @@ _GIFTS = "(SELECT *, CAST(trim(gold) AS BIGINT) AS g FROM gift_records WHERE reg
 def owner_area_totals(spark: SparkSession, base: str) -> DataFrame:
     """Gold per video aggregated first, then joined to the catalogue and summed per
     (owner, area): aggregating before the join shrinks the hot video to one row."""
-    per_video = gifts(spark, base).groupBy("vid").agg(F.sum("gold_n").alias("gold"))
     v = load(spark, base, "videos").select("vid", "uid", "area")
-    return per_video.join(v, "vid").groupBy("uid", "area").agg(F.sum("gold").alias("total_gold"))
+    return join_totals(gifts(spark, base), v, "vid", F.col("gold_n"), ["uid", "area"], "total_gold")
 
 
 def gift_owner_area_totals(spark: SparkSession, base: str) -> DataFrame:

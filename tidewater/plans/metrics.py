@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidewater.functions.columns import ms_to_ts, ts_to_ms
-from tidewater.operators.joins import asof_join, version_intervals
+from tidewater.operators.joins import threshold_alerts, version_intervals
 from tidewater.operators.stateful import silence_alerts
 from tidewater.operators.scan import bucket_of, ordered_scan
 from tidewater.sources.tables import load
@@ -85,12 +85,11 @@ def rule_intervals(spark: SparkSession, base: str) -> DataFrame:
 def metric_threshold_alerts(spark: SparkSession, base: str) -> DataFrame:
     """Points whose field exceeds the threshold of the rule version in force at their time."""
     p = distinct_points(load(spark, base, "host_metrics")).withColumn("name", F.lower("name"))
-    entries = p.select("name", "ts", F.col("tags")["cluster_name"].alias("cluster_name"),
-                       F.col("tags")["host_ip"].alias("host_ip"), F.explode("fields").alias("measurement", "value"))
-    entries = entries.filter(F.col("value").isNotNull())
-    j = asof_join(entries, rule_intervals(spark, base), ["name", "measurement"], F.col("ts"), how="inner")
-    return (j.filter(F.col("value") > F.col("threshold"))
-             .select("rule_id", "name", "measurement", "threshold", "value", "ts", "cluster_name", "host_ip"))
+    pts = p.select("name", "ts", "fields", F.col("tags")["cluster_name"].alias("cluster_name"),
+                   F.col("tags")["host_ip"].alias("host_ip"))
+    rules = load(spark, base, "alert_rules").withColumn("threshold", F.trim("thresholds").try_cast("double"))
+    j = threshold_alerts(pts, rules, "name", "ts", "fields")
+    return j.select("rule_id", "name", "measurement", "threshold", "value", "ts", "cluster_name", "host_ip")
 
 
 METRIC_THRESHOLD_ALERTS_SQL = f"""

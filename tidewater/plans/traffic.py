@@ -6,18 +6,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidewater.functions.columns import clean_plate, ms_to_ts, ts_to_ms
-from tidewater.operators.joins import asof_join, version_intervals
 from tidewater.operators.aggregates import new_keys_per_window, sliding_average, window_distinct
+from tidewater.operators.joins import (
+    asof_join, interval_join, over_limit, version_intervals, watchlist_track, window_join_full, window_join_inner,
+    window_join_left, window_sides,
+)
 from tidewater.operators.ranking import top_by_bands
 from tidewater.operators.scan import bucket_of
 from tidewater.operators.sequences import (
-    count_window, match_times, pairs_within, rapid_repeats, repeated_violations, sliding_count_window,
-    threshold_batches,
+    count_window, match_times, rapid_repeats, repeated_violations, sliding_count_window, threshold_batches,
 )
 from tidewater.operators.stateful import reconcile_streams
-from tidewater.operators.windows import (
-    closed_on_arrival, watermark_before, window_aggregate, window_contents, with_windows,
-)
+from tidewater.operators.windows import window_contents
 from tidewater.plans.common import camera_readings, dedup_sql, distinct_by, gps_reports
 from tidewater.sources.tables import load
 
@@ -68,9 +68,9 @@ FROM r ASOF LEFT JOIN v ON r.area_id = v.area_id AND r.road_id = v.road_id AND r
 def over_speed(spark: SparkSession, base: str, default_limit: float = 60.0, factor: float = 1.2) -> DataFrame:
     """Readings faster than ``factor`` times the limit in force (``default_limit`` if none)."""
     r = camera_readings(spark, base, cols=[*CHECKPOINT, "action_time"])
-    out = readings_with_limit(spark, base, r).withColumn(
-        "limit_speed", F.coalesce(F.col("limit_speed"), F.lit(float(default_limit))))
-    return out.filter(F.col("speed") > F.col("limit_speed") * F.lit(factor))
+    lim = load(spark, base, "speed_limits")
+    return over_limit(r, lim, CHECKPOINT, "action_time", ts_to_ms("updated_at"), "limit_speed", "speed",
+                      default_limit, factor)
 
 
 def over_speed_readings(spark: SparkSession, base: str) -> DataFrame:
@@ -255,7 +255,7 @@ def dispatch_violation_pairs(spark: SparkSession, base: str, within_ms: int = 10
     either way (both ends included), through a bucketed range join."""
     v = over_speed(spark, base).select("log_pos", "car", "action_time", "speed")
     d = dispatches(spark, base).select("car", "police_id", "police_time", F.col("state").alias("police_state"))
-    p = pairs_within(v, d, ["car"], "action_time", "police_time", -within_ms, within_ms, 2 * within_ms + 1)
+    p = interval_join(v, d, ["car"], "action_time", "police_time", -within_ms, within_ms)
     return p.select("log_pos", "car", "action_time", "speed", "police_id", "police_time", "police_state")
 
 
@@ -287,9 +287,8 @@ def watchlist_car_tracks(spark: SparkSession, base: str) -> DataFrame:
     r = camera_readings(spark, base, need_speed=False,
                         cols=["action_time", *CHECKPOINT, "camera_id", "speed"])
     wl = watchlist_from_dispatches(load(spark, base, "dispatch_lines"))
-    t = r.join(wl, "car", "left_semi")
-    return t.select(F.concat_ws("_", "car", F.col("action_time").cast("string")).alias("track_key"),
-                    "log_pos", "car", "action_time", *CHECKPOINT, "camera_id", "speed")
+    t = watchlist_track(r, wl, "car", "action_time")
+    return t.select("track_key", "log_pos", "car", "action_time", *CHECKPOINT, "camera_id", "speed")
 
 
 WATCHLIST_CAR_TRACKS_SQL = f"""
@@ -436,50 +435,41 @@ WHERE plate IS NOT NULL AND plate <> ''
 """
 
 
-def _window_side(df: DataFrame, t: str, size_ms: int, delay_ms: int) -> DataFrame:
-    d = watermark_before(df, "log_pos", t, delay_ms)
-    d = with_windows(d.withColumn("ts", ms_to_ts(t)), "ts", size_ms)
-    return d.filter(~closed_on_arrival(F.col("window_end"), F.col("watermark_ms"))).drop("ts", "watermark_ms")
-
-
 def camera_gps_sides(spark: SparkSession, base: str, size_ms: int = 10_000, delay_ms: int = 5_100):
     """Both sides of the camera/GPS window joins: kept rows with plate and window."""
     cam = distinct_by(load(spark, base, "traffic_readings"), "log_pos", ["car", "action_time", "monitor_id"])
     cam = cam.withColumn("plate", clean_plate("car")).filter(F.col("plate").isNotNull())
     gps = gps_reports(spark, base, ["plate_no", "send_time", "latitude", "longitude"])
     gps = gps.withColumn("plate", clean_plate("plate_no")).filter(F.col("plate").isNotNull())
-    return _window_side(cam, "action_time", size_ms, delay_ms), _window_side(gps, "send_time", size_ms, delay_ms)
+    return (window_sides(cam, "plate", "action_time", "log_pos", size_ms, delay_ms),
+            window_sides(gps, "plate", "send_time", "log_pos", size_ms, delay_ms))
 
 
 def camera_gps_window_inner(spark: SparkSession, base: str) -> DataFrame:
     """Camera and GPS rows of the same plate in the same ten-second window."""
     cam, gps = camera_gps_sides(spark, base)
-    j = cam.select("plate", "window_start", F.col("log_pos").alias("cam_log_pos"), "action_time").join(
-        gps.select("plate", "window_start", F.col("log_pos").alias("gps_log_pos"), "send_time"),
-        ["plate", "window_start"])
+    j = window_join_inner(cam.select("plate", "window_start", F.col("log_pos").alias("cam_log_pos"), "action_time"),
+                          gps.select("plate", "window_start", F.col("log_pos").alias("gps_log_pos"), "send_time"),
+                          "plate")
     return j.select("plate", "window_start", "cam_log_pos", "gps_log_pos", "action_time", "send_time")
 
 
 def camera_gps_window_left(spark: SparkSession, base: str) -> DataFrame:
     """The inner pairs plus camera rows with no GPS row in their window."""
     cam, gps = camera_gps_sides(spark, base)
-    j = cam.select("plate", "window_start", F.col("log_pos").alias("cam_log_pos"), "action_time").join(
-        gps.select("plate", "window_start", F.col("log_pos").alias("gps_log_pos"), "send_time"),
-        ["plate", "window_start"], "left")
+    j = window_join_left(cam.select("plate", "window_start", F.col("log_pos").alias("cam_log_pos"), "action_time"),
+                         gps.select("plate", "window_start", F.col("log_pos").alias("gps_log_pos"), "send_time"),
+                         "plate")
     return j.select("plate", "window_start", "cam_log_pos", "gps_log_pos", "action_time", "send_time")
 
 
 def camera_gps_window_full(spark: SparkSession, base: str) -> DataFrame:
     """One row per plate and window with the last camera row and the last GPS row."""
     cam, gps = camera_gps_sides(spark, base)
-    c = cam.groupBy("plate", "window_start").agg(
-        F.max_by(F.struct("log_pos", "monitor_id"), "log_pos").alias("c"))
-    g = gps.groupBy("plate", "window_start").agg(
-        F.max_by(F.struct("log_pos", "latitude", "longitude"), "log_pos").alias("g"))
-    j = c.join(g, ["plate", "window_start"], "full")
-    return j.select("plate", "window_start", F.col("c.log_pos").alias("cam_log_pos"), F.col("c.monitor_id").alias("monitor_id"),
-                    F.col("g.log_pos").alias("gps_log_pos"), F.col("g.latitude").alias("latitude"),
-                    F.col("g.longitude").alias("longitude"))
+    j = window_join_full(cam, gps, "plate", "log_pos", ["log_pos", "monitor_id"], ["log_pos", "latitude", "longitude"])
+    return j.select("plate", "window_start", F.col("__l.log_pos").alias("cam_log_pos"),
+                    F.col("__l.monitor_id").alias("monitor_id"), F.col("__r.log_pos").alias("gps_log_pos"),
+                    F.col("__r.latitude").alias("latitude"), F.col("__r.longitude").alias("longitude"))
 
 
 _SIDES_SQL = f"""
