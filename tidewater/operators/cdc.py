@@ -111,3 +111,32 @@ def apply_changes(changes: DataFrame, key: str, cols: Sequence[str], snapshot: D
         def value(c):
             return F.col(f"{c}.v")
     return g.filter(alive).select(F.col("__k").alias(key_name), *[value(c).alias(c) for c in cols])
+
+
+def maintain_tag_set(changes: DataFrame, row_key: str, owner: str, tag: str, name: str = "tags") -> DataFrame:
+    """The current set of tags per owner from row changes of a link table: a link row is
+    present while its last change is not a delete, with the last non-null owner and tag
+    seen for it; the set is the distinct tags sorted as integers and comma-joined."""
+    from tidewater.operators.aggregates import list_aggregate
+    rows = apply_changes(changes, row_key, [owner, tag], reset_on_delete=False)
+    rows = rows.filter(F.col(owner).isNotNull() & F.col(tag).isNotNull())
+    return list_aggregate(rows, [owner], tag, distinct=True, name=name)
+
+
+def merge_wide_table(changes: DataFrame, parts: Sequence[tuple], id_name: str) -> DataFrame:
+    """Several source tables writing their columns into one row per shared id. Each part is
+    (``database.table``, key column, value columns, id column): its row changes are applied
+    (nulls never overwrite, a delete clears that table's columns) and the parts are joined on
+    the id; rows with no value left are dropped."""
+    out = None
+    cols_all = []
+    for table, key, cols, id_col in parts:
+        tch = changes.filter(F.concat_ws(".", "database", "table_name") == table)
+        extra = [id_col] if id_col != key and id_col not in cols else []
+        st = apply_changes(tch, key, [*cols, *extra])
+        st = st.select(F.col(id_col).alias(id_name), *cols)
+        if id_col != key:
+            st = st.filter(F.col(id_name).isNotNull())
+        out = st if out is None else out.join(st, id_name, "full")
+        cols_all += list(cols)
+    return out.filter(F.coalesce(*[F.col(c) for c in cols_all]).isNotNull())

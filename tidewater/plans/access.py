@@ -7,11 +7,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidewater.functions.columns import ms_to_ts, utc_date_of_ms
-from tidewater.functions.sql_functions import register_zoned_label
+from tidewater.functions.sql_functions import udf_window_labels
 from tidewater.operators.aggregates import (
     distinct_keys, group_having, page_views, unique_visitors, unique_visitors_approx,
 )
 from tidewater.operators.dates import calendar_dimension as calendar_table
+from tidewater.operators.dates import extract_region
 from tidewater.operators.ranking import order_limit, top_n_per_group
 from tidewater.operators.scan import bucket_of
 from tidewater.operators.sequences import dedup_with_expiry, flag_first_seen, match_followed_by, match_next
@@ -342,8 +343,7 @@ def access_topic_messages(spark: SparkSession, base: str, prefix: str = "access_
 
 def address_region(addresses: DataFrame, address: str = "address", name: str = "region") -> DataFrame:
     """The region of an address: its last whitespace-separated token, null when blank."""
-    t = F.trim(F.col(address))
-    return addresses.withColumn(name, F.when(t != "", F.element_at(F.split(t, r"\s+"), -1)))
+    return extract_region(addresses, address, name)
 
 
 def calendar_dimension(spark: SparkSession, base: str) -> DataFrame:
@@ -357,16 +357,11 @@ def product_views_zoned_labels(spark: SparkSession, base: str, size_ms: int = 10
                                zone: str = "+08:00", fmt: str = "yyyy-MM-dd HH:mm:ss") -> DataFrame:
     """Browse views per product per tumbling window, with bounds rendered in ``zone``
     through the SQL-registered ``zoned_label`` function."""
-    register_zoned_label(spark)
     recs = access_events(spark, base, ["time", "product"]).filter(
         (F.col("event") == "browse") & F.col("product.name").isNotNull())
-    w = with_windows(recs.select(F.col("product.name").alias("product"), ms_to_ts("time").alias("ts")),
-                     "ts", size_ms)
-    agg = w.groupBy("product", "window_start", "window_end").agg(F.count(F.lit(1)).alias("views"))
-    return agg.select("product", "window_start",
-                      F.call_function("zoned_label", F.col("window_start"), F.lit(zone), F.lit(fmt)).alias("start_label"),
-                      F.call_function("zoned_label", F.col("window_end"), F.lit(zone), F.lit(fmt)).alias("end_label"),
-                      "views")
+    d = recs.select(F.col("product.name").alias("product"), ms_to_ts("time").alias("ts"))
+    out = udf_window_labels(d, "ts", size_ms, ["product"], zone, fmt)
+    return out.select("product", "window_start", "start_label", "end_label", F.col("cnt").alias("views"))
 
 
 PRODUCT_VIEWS_ZONED_LABELS_SQL = f"""

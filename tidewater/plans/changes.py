@@ -10,7 +10,10 @@ from pyspark.sql import functions as F
 
 from tidewater.functions.columns import ms_to_ts
 from tidewater.operators.aggregates import keyed_sum, list_aggregate
-from tidewater.operators.cdc import apply_changes, explode_changes, load_column_mapping, remap_changes
+from tidewater.operators.cdc import (
+    apply_changes, explode_changes, load_column_mapping, maintain_tag_set, merge_wide_table, remap_changes,
+)
+from tidewater.operators.dates import code_hierarchy
 from tidewater.operators.joins import denormalize
 from tidewater.operators.stateful import transition_timeout
 from tidewater.operators.windows import closed_on_arrival, watermark_before, with_windows
@@ -105,10 +108,8 @@ def article_state(spark: SparkSession, base: str) -> DataFrame:
 
 def article_code_levels(spark: SparkSession, base: str, lengths=(2, 4, 6)) -> DataFrame:
     """Each current article's classification code expanded into prefix levels."""
-    a = article_state(spark, base)
-    code = F.col("category_code")
-    levels = [F.when(F.length(code) >= n, F.substring(code, 1, n)).alias(f"level{i + 1}") for i, n in enumerate(lengths)]
-    return a.select("article_id", "category_code", *levels)
+    a = article_state(spark, base).select("article_id", "category_code")
+    return code_hierarchy(a, "category_code", lengths)
 
 
 ARTICLE_CODE_LEVELS_SQL = f"""
@@ -128,9 +129,8 @@ def tag_rows(spark: SparkSession, base: str, reset_on_delete: bool) -> DataFrame
 def article_tag_sets(spark: SparkSession, base: str) -> DataFrame:
     """The current tag set per article: a tag row is present while its last change is not
     a delete; its article and tag are the last non-null values seen for it."""
-    t = tag_rows(spark, base, reset_on_delete=False).filter(
-        F.col("article_id").isNotNull() & F.col("tag_id").isNotNull())
-    s = list_aggregate(t, ["article_id"], "tag_id", distinct=True, name="tags")
+    ch = row_changes(spark, base, tables=["cms.article_tag"], dedup=False)
+    s = maintain_tag_set(ch, "id", "article_id", "tag_id")
     return s.select("article_id", "tags", F.col("tags_count").alias("tag_count"))
 
 
@@ -148,15 +148,14 @@ FROM p GROUP BY article_id
 
 def article_wide_rows(spark: SparkSession, base: str) -> DataFrame:
     """One current wide row per article from article, statistics and tag changes."""
-    art = article_state(spark, base)
-    st = apply_changes(row_changes(spark, base, tables=["cms.article_stat"], dedup=False), "article_id", STAT_COLS)
+    ch = row_changes(spark, base, tables=["cms.article", "cms.article_stat"], dedup=False)
+    wide = merge_wide_table(ch, [("cms.article", "id", ARTICLE_COLS, "id"),
+                                 ("cms.article_stat", "article_id", STAT_COLS, "article_id")], "article_id")
     tags = tag_rows(spark, base, reset_on_delete=True).filter(
         F.col("article_id").isNotNull() & F.col("tag_id").isNotNull())
     tg = list_aggregate(tags, ["article_id"], "tag_id", name="tag_ids").drop("tag_ids_count")
-    wide = art.join(st, "article_id", "full").join(tg, "article_id", "full")
     cols = ARTICLE_COLS + STAT_COLS + ["tag_ids"]
-    any_value = F.coalesce(*[F.col(c) for c in cols]).isNotNull()
-    return wide.filter(any_value).select("article_id", *cols)
+    return wide.join(tg, "article_id", "full").select("article_id", *cols)
 
 
 ARTICLE_WIDE_ROWS_SQL = f"""

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from tidewater.operators.stateful import process_keyed
 from tidewater.plans.common import access_records
 from tidewater.session import scratch_path
-from tidewater.sources.sinks import JsonFolderStore, bulk_write, exactly_once_append
+from tidewater.sources.sinks import JsonFolderStore, bulk_write, exactly_once_append, sql_job
 from tidewater.sources.state import state_snapshot
 from tidewater.sources.tables import load, stream
 
@@ -46,8 +46,7 @@ def run_configured_sql(spark: SparkSession, base: str, config_path: str) -> Data
     view name and run the configured Spark SQL text over it."""
     with open(config_path, encoding="utf-8") as fh:
         cfg = json.load(fh)
-    load(spark, base, cfg["table"]).select(*cfg["columns"]).createOrReplaceTempView(cfg["view"])
-    return spark.sql(cfg["sql"])
+    return sql_job(spark, {cfg["view"]: load(spark, base, cfg["table"]).select(*cfg["columns"])}, cfg["sql"])
 
 
 def sql_from_config(spark: SparkSession, base: str, config_path: str | None = None) -> DataFrame:

@@ -7,13 +7,17 @@ from pyspark.sql import functions as F
 
 from tidewater.functions.columns import s_to_ts
 from tidewater.operators.aggregates import demographic_reports, group_average
+from tidewater.functions.sql_functions import udaf_window_sum, udtf_split_columns
+from tidewater.operators.dates import age_records
 from tidewater.operators.joins import join_totals
+from tidewater.operators.ml import hash_split, logistic_classify
 from tidewater.operators.ranking import render_ranked_list, top_n_per_group
 from tidewater.operators.scan import bucket_of
 from tidewater.operators.sequences import running_total
 from tidewater.operators.setops import add_relations
 from tidewater.operators.windows import window_aggregate
 from tidewater.plans.common import gifts
+from tidewater.sources.sinks import to_wide_cells
 from tidewater.sources.tables import load
 
 # gifts whose gold is all digits, as DuckDB text
@@ -165,10 +169,9 @@ FROM g
 
 def video_start_split(spark: SparkSession, base: str) -> DataFrame:
     """The start time text split laterally into date and clock text."""
-    v = load(spark, base, "videos")
-    pos = F.instr("start_time", " ")
-    return v.select("vid", F.when(pos > 0, F.expr("substr(start_time, 1, instr(start_time, ' ') - 1)")).alias("start_date"),
-                    F.when(pos > 0, F.expr("substr(start_time, instr(start_time, ' ') + 1)")).alias("start_clock"))
+    v = load(spark, base, "videos").select("vid", "start_time")
+    return udtf_split_columns(v, "start_time", " ", ("start_date", "start_clock")).select("vid", "start_date",
+                                                                                        "start_clock")
 
 
 VIDEO_START_SPLIT_SQL = """
@@ -178,22 +181,9 @@ FROM videos
 """
 
 
-def wide_cells(df: DataFrame, key_cols, family: str, upper: bool = True) -> DataFrame:
-    """Rows as wide-store cells: one cell per non-null non-key column under the row key
-    ``md5(key text)[:8] + '_' + key text``, the key text being the key columns (nulls as
-    empty text) joined by ``|``."""
-    key_text = F.concat_ws("|", *[F.coalesce(F.col(k).cast("string"), F.lit("")) for k in key_cols])
-    row_key = F.concat(F.substring(F.md5(key_text), 1, 8), F.lit("_"), key_text)
-    value_cols = [c for c in df.columns if c not in key_cols]
-    cells = df.select(row_key.alias("row_key"), *[F.col(c).cast("string").alias(c.upper() if upper else c)
-                                                  for c in value_cols])
-    long = cells.unpivot(["row_key"], [c.upper() if upper else c for c in value_cols], "qualifier", "value")
-    return long.filter(F.col("value").isNotNull()).select("row_key", F.lit(family).alias("family"), "qualifier", "value")
-
-
 def video_wide_cells(spark: SparkSession, base: str) -> DataFrame:
     """Catalogue rows as wide-store cells keyed by a hashed vid."""
-    return wide_cells(load(spark, base, "videos"), ["vid"], "info")
+    return to_wide_cells(load(spark, base, "videos"), ["vid"], "info")
 
 
 VIDEO_WIDE_CELLS_SQL = """
@@ -208,43 +198,22 @@ WHERE value IS NOT NULL
 
 def video_age_records(spark: SparkSession, base: str) -> DataFrame:
     """Elapsed days, months and years between a video's start and end, with an age band."""
-    from tidewater.operators.dates import age_columns
-    v = load(spark, base, "videos")
-    fmt = F.lit("yyyy-MM-dd HH:mm:ss")
-    v = v.select("vid", F.try_to_timestamp("start_time", fmt).alias("s"), F.try_to_timestamp("end_time", fmt).alias("e"))
-    return age_columns(v, "s", "e").select("vid", "days", "months", "years", "band")
+    v = load(spark, base, "videos").select("vid", "start_time", "end_time")
+    return age_records(v, "start_time", "end_time").select("vid", "days", "months", "years", "band")
 
 
 def video_type_logistic(spark: SparkSession, base: str, train_share: int = 80, model_path: str | None = None) -> DataFrame:
     """Multiclass logistic regression of video type from watch count, share count and
     duration, on a split by a hash of vid; returns predictions and the test accuracy."""
-    from pyspark.ml import Pipeline
-    from pyspark.ml.classification import LogisticRegression
-    from pyspark.ml.feature import IndexToString, StringIndexer, VectorAssembler
-
     v = load(spark, base, "videos")
     fmt = F.lit("yyyy-MM-dd HH:mm:ss")
     dur = (F.unix_timestamp(F.try_to_timestamp("end_time", fmt)) - F.unix_timestamp(F.try_to_timestamp("start_time", fmt))) / 60
     d = v.select("vid", "type", F.col("watch_num").cast("double").alias("watch"),
                  F.coalesce(F.trim("share_num").try_cast("double"), F.lit(0.0)).alias("share"),
                  F.coalesce(dur, F.lit(0.0)).cast("double").alias("minutes"),
-                 F.when(F.pmod(F.xxhash64("vid"), F.lit(100)) < train_share, "train").otherwise("test").alias("split"))
-    train = d.filter(F.col("split") == "train")
-    indexer = StringIndexer(inputCol="type", outputCol="label", handleInvalid="keep").fit(train)
-    pipe = Pipeline(stages=[
-        indexer,
-        VectorAssembler(inputCols=["watch", "share", "minutes"], outputCol="features"),
-        LogisticRegression(family="multinomial", maxIter=100),
-        IndexToString(inputCol="prediction", outputCol="predicted_type", labels=indexer.labels),
-    ])
-    model = pipe.fit(train)
-    if model_path:
-        model.write().overwrite().save(model_path)
-    scored = model.transform(d)
-    acc = scored.filter(F.col("split") == "test").agg(
-        F.avg((F.col("predicted_type") == F.col("type")).cast("double"))).first()[0]
-    return scored.select("vid", "split", "type", F.col("predicted_type").alias("prediction"),
-                         F.lit(acc).cast("double").alias("accuracy"))
+                 hash_split(F.col("vid"), train_share).alias("split"))
+    scored, acc = logistic_classify(d, ["watch", "share", "minutes"], "type", model_path=model_path)
+    return scored.select("vid", "split", "type", "prediction", F.lit(acc).cast("double").alias("accuracy"))
 
 
 def totals_with_opening(opening: DataFrame, stream: DataFrame, key: str, value: str) -> DataFrame:
@@ -279,10 +248,8 @@ FROM g
 
 def video_gold_user_aggregate(spark: SparkSession, base: str, size_ms: int = 2_000) -> DataFrame:
     """Gold per video per tumbling window through the SQL-registered user aggregate."""
-    from tidewater.functions.sql_functions import register_sum_aggregate
-    register_sum_aggregate(spark)
-    g = gifts(spark, base).withColumn("ts", s_to_ts("timestamp")).withColumn("gold_d", F.col("gold_n").cast("double"))
-    out = window_aggregate(g, ["vid"], "ts", [F.call_function("pd_sum", F.col("gold_d")).alias("gold")], size_ms)
+    g = gifts(spark, base).withColumn("ts", s_to_ts("timestamp"))
+    out = udaf_window_sum(g, ["vid"], "ts", size_ms, "gold_n", name="gold")
     return out.withColumn("gold", F.col("gold").cast("long"))
 
 

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidewater.operators.dates import normalize_timestamps
+from tidewater.functions.sql_functions import udtf_split_rows
 from tidewater.operators.aggregates import word_count
 from tidewater.operators.ranking import top_tokens
 from tidewater.sources.tables import load
@@ -162,9 +163,8 @@ SELECT marker, link, count(*) AS cnt FROM l GROUP BY GROUPING SETS ((marker, lin
 
 def log_path_pieces(spark: SparkSession, base: str) -> DataFrame:
     """Each log source path split laterally into its non-empty pieces with their index."""
-    logs = load(spark, base, "server_logs")
-    pieces = F.filter(F.split("source", "/", -1), lambda p: p != "")
-    return logs.select("source", F.posexplode(pieces).alias("pos", "piece")).withColumn("pos", F.col("pos").cast("int"))
+    logs = load(spark, base, "server_logs").select("source")
+    return udtf_split_rows(logs, "source", "/").select("source", "pos", "piece")
 
 
 LOG_PATH_PIECES_SQL = """

@@ -7,8 +7,10 @@ from pyspark.sql import functions as F
 
 from tidewater.functions.columns import ms_to_ts, ts_to_ms
 from tidewater.operators.joins import threshold_alerts, version_intervals
+from tidewater.operators.ml import kmeans_clusters
 from tidewater.operators.stateful import silence_alerts
 from tidewater.operators.scan import bucket_of, ordered_scan
+from tidewater.sources.sinks import metric_points
 from tidewater.sources.tables import load
 
 TIME_WIDTH = 60_000
@@ -109,10 +111,7 @@ def metric_points_export(spark: SparkSession, base: str) -> DataFrame:
     """One time-series point per field of each distinct metric row, with tag values made
     safe for URLs (each of ``: % ( )`` becomes ``-``)."""
     p = distinct_points(load(spark, base, "host_metrics"))
-    safe = F.transform_values("tags", lambda k, v: F.translate(v, ":%()", "----"))
-    e = p.select(F.lower("name").alias("metric"), ms_to_ts("ts").alias("ts"), safe.alias("tags"),
-                 F.explode("fields").alias("field", "value"))
-    return e.filter(F.col("value").isNotNull()).select("metric", "ts", "field", "value", "tags")
+    return metric_points(p, F.lower("name"), ms_to_ts("ts"), "tags", "fields")
 
 
 METRIC_POINTS_EXPORT_SQL = f"""
@@ -169,16 +168,9 @@ def host_kmeans_clusters(spark: SparkSession, base: str, k: int = 2, max_iter: i
                          model_path: str | None = None) -> DataFrame:
     """Two clusters of hosts by their mean load and usage (unscaled), fitted with MLlib
     k-means from a random start with a fixed seed. Optionally saves the fitted model."""
-    from pyspark.ml.clustering import KMeans
-    from pyspark.ml.feature import VectorAssembler
-
     f = host_features(spark, base)
     cols = ["cpu_used", "mem_used", "swap_used", "load1", "load5", "load15"]
-    vec = VectorAssembler(inputCols=cols, outputCol="features").transform(f)
-    model = KMeans(k=k, maxIter=max_iter, seed=seed, initMode="random").fit(vec)
-    if model_path:
-        model.write().overwrite().save(model_path)
-    return model.transform(vec).select("host_ip", F.col("prediction").cast("int").alias("cluster"))
+    return kmeans_clusters(f, cols, k, max_iter, seed, model_path).select("host_ip", "cluster")
 
 
 def attach_targets(alerts: DataFrame, targets: DataFrame, type_value, type_id_value) -> DataFrame:

@@ -159,3 +159,31 @@ def write_with_metrics(df: DataFrame, path: str, metrics: Sequence[Column], name
     obs = Observation(name)
     df.observe(obs, *metrics).write.mode("overwrite").format(fmt).save(path)
     return obs.get
+
+
+def metric_points(df: DataFrame, name: Column, ts: Column, tags: str, fields: str) -> DataFrame:
+    """Rows shaped as time-series points, one per non-null field: metric, ts, field, value
+    and tags whose values are made safe for URLs (each of ``: % ( )`` becomes ``-``)."""
+    safe = F.transform_values(tags, lambda k, v: F.translate(v, ":%()", "----"))
+    e = df.select(name.alias("metric"), ts.alias("ts"), safe.alias("tags"), F.explode(fields).alias("field", "value"))
+    return e.filter(F.col("value").isNotNull()).select("metric", "ts", "field", "value", "tags")
+
+
+def to_wide_cells(df: DataFrame, key_cols: Sequence[str], family: str, upper: bool = True) -> DataFrame:
+    """Rows as wide-store cells: one cell per non-null non-key column under the row key
+    ``md5(key text)[:8] + '_' + key text``, the key text being the key columns (nulls as
+    empty text) joined by ``|``; qualifiers are the column names, upper-cased by default."""
+    key_text = F.concat_ws("|", *[F.coalesce(F.col(k).cast("string"), F.lit("")) for k in key_cols])
+    row_key = F.concat(F.substring(F.md5(key_text), 1, 8), F.lit("_"), key_text)
+    value_cols = [c for c in df.columns if c not in key_cols]
+    quals = [c.upper() if upper else c for c in value_cols]
+    cells = df.select(row_key.alias("row_key"), *[F.col(c).cast("string").alias(q) for c, q in zip(value_cols, quals)])
+    long = cells.unpivot(["row_key"], quals, "qualifier", "value")
+    return long.filter(F.col("value").isNotNull()).select("row_key", F.lit(family).alias("family"), "qualifier", "value")
+
+
+def sql_job(spark: SparkSession, views: dict[str, DataFrame], sql: str) -> DataFrame:
+    """Register DataFrames as temporary views and run Spark SQL text over them."""
+    for name, df in views.items():
+        df.createOrReplaceTempView(name)
+    return spark.sql(sql)
