@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidewater.functions.columns import ms_to_ts
-from tidewater.operators.sequences import flag_repeats
+from tidewater.operators.transforms import app_event_etl
 from tidewater.operators.windows import arrival_time_agg
 from tidewater.plans.changes import article_state
 from tidewater.plans.common import distinct_by
@@ -46,27 +46,6 @@ FROM {_OBJ} o WHERE trim(coalesce(payload->>'did', '')) <> ''
 """
 
 
-def classify_app_events(m: DataFrame) -> DataFrame:
-    """Label SDK messages as exposure, detail click or commerce click and extract article,
-    channel and experiment per label; other messages are dropped."""
-    ecp = json_object(F.col("ecp"))
-    el_parts = F.split(F.col("el"), "_", -1)
-    is_exp = (F.col("type") == "show") & (F.col("ec") == "01") & (F.col("ea") == "01") & (ecp["sp"] == "0")
-    is_det = (F.col("type") == "event") & (F.col("ec") == "home") & (F.col("ea") == "home_article_click")
-    is_com = (F.col("type") == "event") & (F.col("ec") == "enhanced_ecommerce") & (F.col("ea") == "add_to_cart")
-    label = (F.when(F.coalesce(is_exp, F.lit(False)), "exposure").when(F.coalesce(is_det, F.lit(False)), "detailclick")
-              .when(F.coalesce(is_com, F.lit(False)), "ecommerceclick"))
-    article = (F.when(label == "exposure", ecp["a"])
-                .when(label == "detailclick", F.try_element_at(el_parts, F.lit(3)))
-                .when(label == "ecommerceclick",
-                      F.when(F.col("el").startswith("recdetail"), F.try_element_at(el_parts, F.lit(2))).otherwise(ecp["4"])))
-    channel = F.when(label == "exposure", ecp["c"]).otherwise(ecp["11"])
-    experiment = F.when(label == "exposure", ecp["tv"]).otherwise(ecp["13"])
-    out = m.select("*", label.alias("label"), article.alias("article_id"), channel.alias("channel"),
-                   experiment.alias("experiment"))
-    return out.filter(F.col("label").isNotNull())
-
-
 def app_sdk_event_etl(spark: SparkSession, base: str) -> DataFrame:
     """Classified SDK events with repeat-exposure flags and article titles, as flat JSON.
 
@@ -75,20 +54,8 @@ def app_sdk_event_etl(spark: SparkSession, base: str) -> DataFrame:
     article table built from the change log.
     """
     m = parsed_messages(spark, base).filter(F.trim(F.coalesce("did", F.lit(""))) != "")
-    c = classify_app_events(m).withColumn("t_num", F.col("t").try_cast("bigint"))
-    exp = flag_repeats(c.filter(F.col("label") == "exposure"), ["did", "article_id", "channel"], ["t_num"], "log_pos")
-    c = c.join(exp.select("log_pos", F.col("is_repeat").alias("__rep")), "log_pos", "left").withColumn(
-        "is_repeat", F.coalesce("__rep", F.lit(0)))
     titles = article_state(spark, base).select("article_id", F.col("title").alias("article_title"))
-    c = c.join(titles, "article_id", "left")
-    derived = F.create_map(
-        F.lit("label"), F.col("label"), F.lit("article_id"), F.col("article_id"), F.lit("channel"), F.col("channel"),
-        F.lit("experiment"), F.col("experiment"), F.lit("is_repeat"), F.col("is_repeat").cast("string"),
-        F.lit("article_title"), F.col("article_title"))
-    raw = json_object(F.col("payload"))
-    record = F.to_json(F.map_concat(F.map_filter(raw, lambda k, v: ~F.array_contains(F.map_keys(derived), k)), derived))
-    return c.select("log_pos", "did", "label", "article_id", "channel", "experiment", "is_repeat",
-                    "article_title", record.alias("record_json"))
+    return app_event_etl(m, titles)
 
 
 def receive_time_type_counts(spark: SparkSession, base: str, size_ms: int = 5_000) -> DataFrame:
