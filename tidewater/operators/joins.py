@@ -137,11 +137,14 @@ def join_totals(facts: DataFrame, dim: DataFrame, key: str, value: Column, group
     return per_key.join(dim, key).groupBy(*group).agg(F.sum("__v").alias(name))
 
 
-def window_sides(df: DataFrame, key: str, ts_ms: str, order: str, size_ms: int, delay_ms: int) -> DataFrame:
+def window_sides(df: DataFrame, key: str, ts_ms: str, order: str, size_ms: int, delay_ms: int,
+                 distinct_input: bool = True) -> DataFrame:
     """One side of a windowed stream join: rows with their tumbling window, dropping rows
-    whose window had closed on arrival (largest earlier time by ``order`` minus ``delay_ms``)."""
+    whose window had closed on arrival (largest earlier time by ``order`` minus ``delay_ms``).
+    Replayed copies (same ``order`` value) are dropped inside the scan."""
     from tidewater.operators.windows import split_late
-    return split_late(df, order, ts_ms, size_ms, delay_ms, name="__late").filter(~F.col("__late")).drop(
+    return split_late(df, order, ts_ms, size_ms, delay_ms, name="__late",
+                      distinct_input=distinct_input).filter(~F.col("__late")).drop(
         "__late", "window_end")
 
 

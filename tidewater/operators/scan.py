@@ -59,7 +59,7 @@ def _combine(kind: str, carry: Column, inner: Column) -> Column:
 
 def ordered_scan(df: DataFrame, keys: Sequence[str], order: Sequence, bucket: Column,
                  aggs: dict[str, tuple[str, Column]], inclusive: bool = False, fanout: int = 4096,
-                 levels: int = 2) -> DataFrame:
+                 levels: int = 2, distinct_input: bool = False) -> DataFrame:
     """Add one running aggregate column per entry of ``aggs``.
 
     keys:      partition columns; rows of other keys never meet (nulls form their own key).
@@ -70,6 +70,9 @@ def ordered_scan(df: DataFrame, keys: Sequence[str], order: Sequence, bucket: Co
     fanout, levels: the carry-in over bucket totals is itself a bucketed scan (buckets
                grouped ``fanout`` at a time) for ``levels`` levels, so even an unkeyed scan
                over billions of buckets never ranks more than a small table in one task.
+    distinct_input: the input holds replayed copies (identical rows) to drop first. Copies
+               share key and bucket, so they are removed inside the scan's own (key, bucket)
+               partitioning: one shuffle of the fact rows instead of two.
     """
     keys = list(keys)
     lvl = levels  # internal names carry the level, since the carry-in recurses
@@ -77,11 +80,13 @@ def ordered_scan(df: DataFrame, keys: Sequence[str], order: Sequence, bucket: Co
     key_alias = [f"__key{lvl}_{i}" for i in range(len(keys))]
     order_cols = [as_col(c) for c in order]
     d = df.withColumn(B, bucket.cast("long"))
+    if distinct_input:
+        d = d.repartition(*keys, B).distinct()
     frame_end = Window.currentRow if inclusive else -1
     w_in = (Window.partitionBy(*keys, B).orderBy(*order_cols)
             .rowsBetween(Window.unboundedPreceding, frame_end))
-    for name, (kind, c) in aggs.items():
-        d = d.withColumn(f"__in{lvl}_{name}", _agg(kind, c).over(w_in))
+    # all running values in one select, so Spark evaluates them in a single Window operator
+    d = d.select("*", *[_agg(kind, c).over(w_in).alias(f"__in{lvl}_{name}") for name, (kind, c) in aggs.items()])
 
     totals = d.groupBy(*keys, B).agg(
         *[_agg(kind, c).alias(f"__tot{lvl}_{name}") for name, (kind, c) in aggs.items()])
@@ -102,14 +107,15 @@ def ordered_scan(df: DataFrame, keys: Sequence[str], order: Sequence, bucket: Co
     for k, a in zip(keys, key_alias):
         cond = cond & d[k].eqNullSafe(carry[a])
     joined = d.join(carry, cond, "inner")
-    out_cols = [F.col(c) for c in df.columns]
+    out_cols = [F.col(c) for c in df.columns]  # the input's columns (deduplicated when asked)
     for name, (kind, _) in aggs.items():
         out_cols.append(_combine(kind, F.col(f"__carry{lvl}_{name}"), F.col(f"__in{lvl}_{name}")).alias(name))
     return joined.select(*out_cols)
 
 
 def running_row_number(df: DataFrame, keys: Sequence[str], order: Sequence, bucket: Column,
-                       name: str = "row_no", levels: int = 2) -> DataFrame:
+                       name: str = "row_no", levels: int = 2, distinct_input: bool = False) -> DataFrame:
     """1-based position of each row in ``order`` within its key, computed with ``ordered_scan``."""
-    out = ordered_scan(df, keys, order, bucket, {name: ("count", F.lit(1))}, inclusive=True, levels=levels)
+    out = ordered_scan(df, keys, order, bucket, {name: ("count", F.lit(1))}, inclusive=True, levels=levels,
+                       distinct_input=distinct_input)
     return out.withColumn(name, F.col(name).cast("long"))

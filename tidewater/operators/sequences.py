@@ -73,12 +73,13 @@ def running_total(df: DataFrame, keys: Sequence[str], value: str, order: Sequenc
     return _scan().ordered_scan(df, keys, order, bucket, {name: ("sum", F.col(value))}, inclusive=True, levels=levels)
 
 
-def count_window(df: DataFrame, keys: Sequence[str], n: int, order: str, value: str, width: int = 1 << 12) -> DataFrame:
+def count_window(df: DataFrame, keys: Sequence[str], n: int, order: str, value: str, width: int = 1 << 12,
+                 distinct_input: bool = False) -> DataFrame:
     """Sum of ``value`` over each ``n`` consecutive rows per key in ``order`` (an incomplete
     last group gives nothing): group_no, first and last ``order`` value, sum."""
     s = _scan()
     keys = list(keys)
-    d = s.running_row_number(df, keys, [order], s.bucket_of(order, width), "__rn")
+    d = s.running_row_number(df, keys, [order], s.bucket_of(order, width), "__rn", distinct_input=distinct_input)
     g = d.withColumn("group_no", (F.floor((F.col("__rn") - 1) / n) + 1).cast("long"))
     return (g.groupBy(*keys, "group_no")
              .agg(F.count(F.lit(1)).alias("__n"), F.min(order).alias(f"first_{order}"),
@@ -87,13 +88,13 @@ def count_window(df: DataFrame, keys: Sequence[str], n: int, order: str, value:
 
 
 def sliding_count_window(df: DataFrame, keys: Sequence[str], size: int, slide: int, order: str, value: str,
-                         width: int = 1 << 12) -> DataFrame:
+                         width: int = 1 << 12, distinct_input: bool = False) -> DataFrame:
     """On every ``slide``-th row of a key, the sum of ``value`` over its last ``size`` rows
     (fewer at the start). Each row is sent to the emissions it contributes to, so the sums
     are grouped aggregates: reading_no, the emitting row's ``order`` value, sum, n."""
     s = _scan()
     keys = list(keys)
-    d = s.running_row_number(df, keys, [order], s.bucket_of(order, width), "__rn")
+    d = s.running_row_number(df, keys, [order], s.bucket_of(order, width), "__rn", distinct_input=distinct_input)
     first = F.ceil(F.col("__rn") / slide) * slide
     targets = F.sequence(first, F.greatest(first, F.col("__rn") + size - 1), F.lit(slide))
     e = d.withColumn("reading_no", F.explode(F.filter(targets, lambda i: i <= F.col("__rn") + size - 1)))
@@ -104,13 +105,13 @@ def sliding_count_window(df: DataFrame, keys: Sequence[str], size: int, slide: i
 
 
 def threshold_batches(df: DataFrame, value: str, limit: float, n: int, order: str, keys: Sequence[str] = (),
-                      width: int = 1 << 12) -> DataFrame:
+                      width: int = 1 << 12, distinct_input: bool = False) -> DataFrame:
     """Rows with ``value > limit`` in ``order``, emitted ``n`` at a time (they need not be
     adjacent): batch_no with the batch's ``order`` values and values in order."""
     s = _scan()
     keys = list(keys)
     r = df.filter(F.col(value) > limit)
-    d = s.running_row_number(r, keys, [order], s.bucket_of(order, width), "__rn")
+    d = s.running_row_number(r, keys, [order], s.bucket_of(order, width), "__rn", distinct_input=distinct_input)
     g = d.withColumn("batch_no", (F.floor((F.col("__rn") - 1) / n) + 1).cast("long"))
     out = (g.groupBy(*keys, "batch_no").agg(F.sort_array(F.collect_list(F.struct(order, value))).alias("__l"))
             .filter(F.size("__l") == n))
@@ -118,12 +119,14 @@ def threshold_batches(df: DataFrame, value: str, limit: float, n: int, order: st
                       F.transform("__l", lambda x: x[value]).alias(f"{value}s"))
 
 
-def rapid_repeats(df: DataFrame, key: str, ts: str, within: int, order: str, width: int = 1 << 12) -> DataFrame:
+def rapid_repeats(df: DataFrame, key: str, ts: str, within: int, order: str, width: int = 1 << 12,
+                  distinct_input: bool = False) -> DataFrame:
     """Rows arriving under ``within`` from the largest earlier-arrived ``ts`` of their key
     (``prev_max_<ts>`` holds that time)."""
     s = _scan()
     name = f"prev_max_{ts}"
-    d = s.ordered_scan(df, [key], [order], s.bucket_of(order, width), {name: ("max", F.col(ts))})
+    d = s.ordered_scan(df, [key], [order], s.bucket_of(order, width), {name: ("max", F.col(ts))},
+                       distinct_input=distinct_input)
     return d.filter(F.abs(F.col(ts) - F.col(name)) < within)
 
 

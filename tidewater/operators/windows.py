@@ -57,7 +57,7 @@ def session_aggregate(df: DataFrame, keys: Sequence[str], ts: str | Column, gap_
 
 def with_prior_max(df: DataFrame, order: str, value: str | Column, name: str,
                    keys: Sequence[str] = (), width: int = ORDER_BUCKET_WIDTH,
-                   when: Column | None = None) -> DataFrame:
+                   when: Column | None = None, distinct_input: bool = False) -> DataFrame:
     """Largest ``value`` among earlier rows (by the numeric arrival column ``order``).
 
     ``when`` restricts which earlier rows count (e.g. only marker rows). Rows with no
@@ -66,13 +66,14 @@ def with_prior_max(df: DataFrame, order: str, value: str | Column, name: str,
     v = as_col(value)
     if when is not None:
         v = F.when(when, v)
-    return ordered_scan(df, keys, [order], bucket_of(order, width), {name: ("max", v)})
+    return ordered_scan(df, keys, [order], bucket_of(order, width), {name: ("max", v)},
+                        distinct_input=distinct_input)
 
 
 def watermark_before(df: DataFrame, order: str, event_ms: str, delay_ms: int,
-                     name: str = "watermark_ms", keys: Sequence[str] = ()) -> DataFrame:
+                     name: str = "watermark_ms", keys: Sequence[str] = (), distinct_input: bool = False) -> DataFrame:
     """The watermark each record meets on arrival: prior max event time minus ``delay_ms``."""
-    out = with_prior_max(df, order, event_ms, "__prior_max", keys=keys)
+    out = with_prior_max(df, order, event_ms, "__prior_max", keys=keys, distinct_input=distinct_input)
     return out.withColumn(name, F.col("__prior_max") - F.lit(delay_ms)).drop("__prior_max")
 
 
@@ -143,38 +144,40 @@ def window_contents(df: DataFrame, keys: Sequence[str], ts, size_ms: int, value:
 
 
 def split_late(df: DataFrame, order: str, ts_ms: str, size_ms: int, delay_ms: int, lateness_ms: int = 0,
-               name: str = "is_late") -> DataFrame:
+               name: str = "is_late", distinct_input: bool = False) -> DataFrame:
     """Tag each record with its tumbling window and whether the window had closed when it
     arrived (the watermark it met is the largest earlier time, by ``order``, minus
     ``delay_ms``); the first record is never late."""
-    d = watermark_before(df, order, ts_ms, delay_ms)
+    d = watermark_before(df, order, ts_ms, delay_ms, distinct_input=distinct_input)
     w = with_windows(d.withColumn("__ts", F.timestamp_millis(F.col(ts_ms))), "__ts", size_ms)
     return w.withColumn(name, closed_on_arrival(F.col("window_end"), F.col("watermark_ms"), lateness_ms)).drop(
         "__ts", "watermark_ms")
 
 
 def split_late_by_marker(df: DataFrame, order: str, ts_ms: str, size_ms: int, marker: Column,
-                         name: str = "is_late") -> DataFrame:
+                         name: str = "is_late", distinct_input: bool = False) -> DataFrame:
     """As ``split_late``, but only marker records move the watermark (no delay)."""
     d = df.withColumn("is_marker", marker)
-    d = with_prior_max(d, order, ts_ms, "__wm", when=F.col("is_marker"))
+    d = with_prior_max(d, order, ts_ms, "__wm", when=F.col("is_marker"), distinct_input=distinct_input)
     w = with_windows(d.withColumn("__ts", F.timestamp_millis(F.col(ts_ms))), "__ts", size_ms)
     return w.withColumn(name, closed_on_arrival(F.col("window_end"), F.col("__wm"))).drop("__ts", "__wm")
 
 
 def allowed_lateness_agg(df: DataFrame, keys: Sequence[str], order: str, ts_ms: str, size_ms: int, delay_ms: int,
-                         lateness_ms: int, aggs: Sequence[Column]) -> DataFrame:
+                         lateness_ms: int, aggs: Sequence[Column], distinct_input: bool = False) -> DataFrame:
     """Final tumbling aggregates when late records still count until ``lateness_ms`` after
     their window closed."""
-    s = split_late(df, order, ts_ms, size_ms, delay_ms, lateness_ms, "__late").filter(~F.col("__late"))
+    s = split_late(df, order, ts_ms, size_ms, delay_ms, lateness_ms, "__late", distinct_input).filter(~F.col("__late"))
     return s.groupBy(*keys, "window_start", "window_end").agg(*aggs)
 
 
-def changelog_agg(df: DataFrame, keys: Sequence[str], order: str, width: int = ORDER_BUCKET_WIDTH) -> DataFrame:
+def changelog_agg(df: DataFrame, keys: Sequence[str], order: str, width: int = ORDER_BUCKET_WIDTH,
+                  distinct_input: bool = False) -> DataFrame:
     """An unwindowed count per key as a changelog in ``order``: for every record a
     ``retract`` of the previous count (when there was one) and an ``add`` of the new one.
     The adds alone are the add-only form."""
-    d = ordered_scan(df, keys, [order], bucket_of(order, width), {"__c": ("count", F.lit(1))})
+    d = ordered_scan(df, keys, [order], bucket_of(order, width), {"__c": ("count", F.lit(1))},
+                     distinct_input=distinct_input)
     steps = F.array(F.struct(F.lit("retract").alias("kind"), F.col("__c").alias("cnt")),
                     F.struct(F.lit("add").alias("kind"), (F.col("__c") + 1).alias("cnt")))
     return (d.select(order, *keys, F.explode(F.filter(steps, lambda s: s["cnt"] > 0)).alias("__s"))

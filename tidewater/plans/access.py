@@ -37,8 +37,8 @@ def hot_products_sliding_top3(spark: SparkSession, base: str, size_ms: int = 300
     moves on every record, including ``startup`` and product-less ones, which are left out
     of the counts afterwards.
     """
-    recs = watermark_before(access_events(spark, base, ["time", "event", "product"]),
-                            "log_pos", "time", delay_ms)
+    recs = watermark_before(access_events(spark, base, ["time", "event", "product"], dedup=False),
+                            "log_pos", "time", delay_ms, distinct_input=True)
     recs = recs.filter((F.col("event") != "startup") & F.col("product.name").isNotNull())
     counted = (with_windows(recs.select(ms_to_ts("time").alias("ts"), "watermark_ms", "event",
                                         F.col("product.category").alias("category"),
@@ -225,7 +225,8 @@ FROM h GROUP BY device, sid
 def event_count_changelog(spark: SparkSession, base: str) -> DataFrame:
     """Unwindowed count per event as a changelog: a retraction of the old count (if any)
     and an addition of the new count for every record, in arrival order."""
-    return changelog_agg(access_events(spark, base, []), ["event"], "log_pos", ORDER_WIDTH).select(
+    return changelog_agg(access_events(spark, base, [], dedup=False), ["event"], "log_pos", ORDER_WIDTH,
+                         distinct_input=True).select(
         "log_pos", "kind", "event", "cnt")
 
 
@@ -280,8 +281,8 @@ WHERE c.event = 'click' AND p.event = 'pay'
 
 def late_record_split(spark: SparkSession, base: str, size_ms: int = 10_000, delay_ms: int = 5_000) -> DataFrame:
     """Tag each record late when its tumbling window had closed on arrival."""
-    recs = access_records(spark, base, ["event", "time"])
-    return split_late(recs, "log_pos", "time", size_ms, delay_ms).select("log_pos", "event", "time", "window_start",
+    recs = access_records(spark, base, ["event", "time"], dedup=False)
+    return split_late(recs, "log_pos", "time", size_ms, delay_ms, distinct_input=True).select("log_pos", "event", "time", "window_start",
                                                                          "is_late")
 
 
@@ -298,9 +299,9 @@ def late_tolerant_window_counts(spark: SparkSession, base: str, size_ms: int = 1
                                 delay_ms: int = 5_000, lateness_ms: int = 2) -> DataFrame:
     """Final per-event tumbling counts when late records are still accepted for
     ``lateness_ms`` after the window closes."""
-    recs = access_events(spark, base, ["time"])
+    recs = access_events(spark, base, ["time"], dedup=False)
     return allowed_lateness_agg(recs, ["event"], "log_pos", "time", size_ms, delay_ms, lateness_ms,
-                                [F.count(F.lit(1)).alias("cnt")])
+                                [F.count(F.lit(1)).alias("cnt")], distinct_input=True)
 
 
 LATE_TOLERANT_WINDOW_COUNTS_SQL = f"""
@@ -315,8 +316,9 @@ FROM w WHERE wm IS NULL OR (time // 10000) * 10000 + 10000 - 1 + 2 > wm GROUP BY
 def marker_watermark_split(spark: SparkSession, base: str, size_ms: int = 10_000, modulus: int = 3) -> DataFrame:
     """Lateness audit where only marker records (time divisible by ``modulus``) move the
     watermark."""
-    recs = access_records(spark, base, ["time"])
-    d = split_late_by_marker(recs, "log_pos", "time", size_ms, F.pmod("time", F.lit(modulus)) == 0)
+    recs = access_records(spark, base, ["time"], dedup=False)
+    d = split_late_by_marker(recs, "log_pos", "time", size_ms, F.pmod("time", F.lit(modulus)) == 0,
+                             distinct_input=True)
     return d.select("log_pos", "time", "window_start", "is_marker", "is_late")
 
 

@@ -9,7 +9,7 @@ from tidewater.functions.columns import clean_event, clean_plate
 from tidewater.sources.tables import load
 
 
-def distinct_by(df: DataFrame, key: str, cols=None) -> DataFrame:
+def distinct_by(df: DataFrame, key: str, cols=None, dedup: bool = True) -> DataFrame:
     """One row per ``key`` for tables whose rows equal in ``key`` are full copies (replays).
 
     Because copies are identical, a ``distinct`` over the projected columns (which must
@@ -20,36 +20,38 @@ def distinct_by(df: DataFrame, key: str, cols=None) -> DataFrame:
     if cols is not None:
         names = [key] + [c for c in cols if c != key]
         df = df.select(*names)
-    return df.distinct()
+    # dedup=False leaves the copies for a later step that removes them in its own
+    # partitioning (the ordered scans' ``distinct_input``)
+    return df.distinct() if dedup else df
 
 
-def access_records(spark: SparkSession, base: str, cols=None) -> DataFrame:
+def access_records(spark: SparkSession, base: str, cols=None, dedup: bool = True) -> DataFrame:
     """App access records, one per log position (optionally only some columns)."""
-    return distinct_by(load(spark, base, "app_access"), "log_pos", cols)
+    return distinct_by(load(spark, base, "app_access"), "log_pos", cols, dedup)
 
 
-def access_events(spark: SparkSession, base: str, cols=None) -> DataFrame:
+def access_events(spark: SparkSession, base: str, cols=None, dedup: bool = True) -> DataFrame:
     """Access records with the event name cleaned (lower-cased, trimmed)."""
     if cols is not None and "event" not in cols:
         cols = list(cols) + ["event"]
-    return access_records(spark, base, cols).withColumn("event", clean_event("event"))
+    return access_records(spark, base, cols, dedup).withColumn("event", clean_event("event"))
 
 
-def camera_readings(spark: SparkSession, base: str, need_speed: bool = True, cols=None) -> DataFrame:
+def camera_readings(spark: SparkSession, base: str, need_speed: bool = True, cols=None, dedup: bool = True) -> DataFrame:
     """Camera readings, one per log position, with a cleaned plate; rows without a plate
     (and, when ``need_speed``, without a valid speed) are dropped."""
     if cols is not None:
         cols = list(dict.fromkeys(list(cols) + ["car"] + (["speed"] if need_speed else [])))
-    df = distinct_by(load(spark, base, "traffic_readings"), "log_pos", cols).withColumn("car", clean_plate("car"))
+    df = distinct_by(load(spark, base, "traffic_readings"), "log_pos", cols, dedup).withColumn("car", clean_plate("car"))
     df = df.filter(F.col("car").isNotNull())
     if need_speed:
         df = df.filter(F.col("speed").isNotNull() & (F.col("speed") >= 0))
     return df
 
 
-def gps_reports(spark: SparkSession, base: str, cols=None) -> DataFrame:
+def gps_reports(spark: SparkSession, base: str, cols=None, dedup: bool = True) -> DataFrame:
     """Vehicle GPS reports, one per log position."""
-    return distinct_by(load(spark, base, "vehicle_reports"), "log_pos", cols)
+    return distinct_by(load(spark, base, "vehicle_reports"), "log_pos", cols, dedup)
 
 
 def gifts(spark: SparkSession, base: str) -> DataFrame:

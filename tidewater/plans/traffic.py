@@ -139,8 +139,8 @@ FROM k WHERE rank <= 5
 
 def cloned_plate_alerts(spark: SparkSession, base: str, within_ms: int = 10_000) -> DataFrame:
     """Readings under ``within_ms`` from the largest earlier-arrived time of the same plate."""
-    r = camera_readings(spark, base, need_speed=False, cols=["action_time", "area_id", "monitor_id"])
-    d = rapid_repeats(r, "car", "action_time", within_ms, "log_pos", width=ORDER_WIDTH)
+    r = camera_readings(spark, base, need_speed=False, cols=["action_time", "area_id", "monitor_id"], dedup=False)
+    d = rapid_repeats(r, "car", "action_time", within_ms, "log_pos", width=ORDER_WIDTH, distinct_input=True)
     return d.select("log_pos", "car", "action_time", F.col("prev_max_action_time").alias("prev_max_time"),
                     "area_id", "monitor_id")
 
@@ -303,8 +303,8 @@ FROM r SEMI JOIN w ON r.car = w.car
 
 def car_count_window_sums(spark: SparkSession, base: str, n: int = 5) -> DataFrame:
     """Sum of speeds over each five consecutive readings of a car."""
-    r = camera_readings(spark, base, cols=[])
-    return count_window(r, ["car"], n, "log_pos", "speed", width=ORDER_WIDTH).select(
+    r = camera_readings(spark, base, cols=[], dedup=False)
+    return count_window(r, ["car"], n, "log_pos", "speed", width=ORDER_WIDTH, distinct_input=True).select(
         "car", "group_no", "first_log_pos", "last_log_pos", "speed_sum")
 
 
@@ -319,8 +319,9 @@ FROM r GROUP BY car, (rn - 1) // 5 + 1 HAVING count(*) = 5
 def car_sliding_count_sums(spark: SparkSession, base: str, size: int = 4, slide: int = 3) -> DataFrame:
     """On every ``slide``-th reading of a car, the sum of speeds over its last ``size``
     readings."""
-    r = camera_readings(spark, base, cols=[])
-    return sliding_count_window(r, ["car"], size, slide, "log_pos", "speed", width=ORDER_WIDTH).select(
+    r = camera_readings(spark, base, cols=[], dedup=False)
+    return sliding_count_window(r, ["car"], size, slide, "log_pos", "speed", width=ORDER_WIDTH,
+                                distinct_input=True).select(
         "car", "reading_no", "log_pos", "speed_sum", "n")
 
 
@@ -334,8 +335,8 @@ SELECT car, rn AS reading_no, log_pos, speed_sum, CAST(n AS INTEGER) AS n FROM s
 
 def speeding_batches(spark: SparkSession, base: str, threshold: float = 100.0, n: int = 3, keys=()) -> DataFrame:
     """Readings above ``threshold`` in arrival order, emitted in batches of ``n``."""
-    r = distinct_by(load(spark, base, "traffic_readings"), "log_pos", ["speed", *keys])
-    return threshold_batches(r, "speed", threshold, n, "log_pos", keys, width=ORDER_WIDTH).select(
+    r = distinct_by(load(spark, base, "traffic_readings"), "log_pos", ["speed", *keys], dedup=False)
+    return threshold_batches(r, "speed", threshold, n, "log_pos", keys, width=ORDER_WIDTH, distinct_input=True).select(
         *keys, "batch_no", "log_pos_list", "speeds")
 
 
@@ -437,9 +438,9 @@ WHERE plate IS NOT NULL AND plate <> ''
 
 def camera_gps_sides(spark: SparkSession, base: str, size_ms: int = 10_000, delay_ms: int = 5_100):
     """Both sides of the camera/GPS window joins: kept rows with plate and window."""
-    cam = distinct_by(load(spark, base, "traffic_readings"), "log_pos", ["car", "action_time", "monitor_id"])
+    cam = distinct_by(load(spark, base, "traffic_readings"), "log_pos", ["car", "action_time", "monitor_id"], dedup=False)
     cam = cam.withColumn("plate", clean_plate("car")).filter(F.col("plate").isNotNull())
-    gps = gps_reports(spark, base, ["plate_no", "send_time", "latitude", "longitude"])
+    gps = gps_reports(spark, base, ["plate_no", "send_time", "latitude", "longitude"], dedup=False)
     gps = gps.withColumn("plate", clean_plate("plate_no")).filter(F.col("plate").isNotNull())
     return (window_sides(cam, "plate", "action_time", "log_pos", size_ms, delay_ms),
             window_sides(gps, "plate", "send_time", "log_pos", size_ms, delay_ms))
