@@ -52,3 +52,11 @@ def test_sessions_merge_at_exact_gap(spark):
     got = sessionize(df, ["device"], "time", 5, "log_pos", width=4)
     starts = {r.log_pos: r.session_start_ms for r in got.collect()}
     assert starts == {1: 0, 2: 0, 3: 11, 4: 11, 5: 100}
+
+
+def test_sessions_with_equal_times(spark):
+    # many rows share each time, with no tiebreak between them
+    rows = [("d", t, 0) for t in (0, 0, 0, 3, 3, 20, 20, 20, 20)]
+    df = spark.createDataFrame(rows, "device string, time long, log_pos long")
+    got = sessionize(df, ["device"], "time", 5, "log_pos", width=4)
+    assert sorted(r.session_start_ms for r in got.collect()) == [0, 0, 0, 0, 0, 20, 20, 20, 20]

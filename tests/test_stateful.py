@@ -61,6 +61,11 @@ def test_fixed_cases(spark):
     assert _run(spark, violations, dispatches) == sequential_model(violations, dispatches)
 
 
+def test_equal_times_on_one_side(spark):
+    dispatches = [("X", "p000", 0), ("X", "p001", 0), ("X", "p002", 0)]
+    assert _run(spark, [], dispatches) == sequential_model([], dispatches)
+
+
 @settings(max_examples=15, deadline=None)
 @given(st.lists(st.tuples(st.sampled_from("XY"), st.integers(0, 40)), max_size=25),
        st.lists(st.tuples(st.sampled_from("XY"), st.integers(0, 40)), max_size=25))

@@ -100,7 +100,10 @@ def sessionize(df: DataFrame, keys: Sequence[str], ts_ms: str, gap_ms: int, tieb
     d = ordered_scan(df, keys, order, bucket_of(ts_ms, width), {"__prev": ("max", F.col(ts_ms))}, levels=levels)
     starts = F.when(F.col("__prev").isNull() | (F.col(ts_ms) - F.col("__prev") > gap_ms), F.col(ts_ms))
     d = d.withColumn("__start", starts).drop("__prev")
-    d = ordered_scan(d, keys, order, bucket_of(ts_ms, width), {name: ("max", F.col("__start"))},
+    # rows with equal times may tie in ``order``; at most one of them starts a session, and
+    # it is put first among them so the second scan gives all of them its start
+    order2 = [F.col(ts_ms), F.col("__start").isNull(), F.col(tiebreak)]
+    d = ordered_scan(d, keys, order2, bucket_of(ts_ms, width), {name: ("max", F.col("__start"))},
                      inclusive=True, levels=levels)
     return d.drop("__start")
 
