@@ -82,3 +82,37 @@ def test_camera_tables(spark):
     model = sequential_model([tuple(r) for r in v.collect()], [tuple(r) for r in d.collect()])
     got = sorted((tuple(r) for r in traffic.dispatch_violation_reconcile(spark, base).collect()), key=str)
     assert got == model
+
+
+def test_expiring_dedup_across_small_batches(spark):
+    import random
+
+    from tidewater.operators.stateful import expiring_dedup
+    rnd = random.Random(11)
+    rows = [(("hot" if rnd.random() < 0.5 else f"k{rnd.randint(0, 9)}"), pos, rnd.randint(0, 100)) for pos in range(400)]
+    want = set()
+    last = {}
+    for k, pos, t in sorted(rows, key=lambda r: (r[0], r[1])):
+        if k not in last or t >= last[k] + 30:
+            want.add(pos)
+            last[k] = t
+    df = spark.createDataFrame(rows, "req_id string, log_pos long, time long")
+    old = spark.conf.get("spark.sql.execution.arrow.maxRecordsPerBatch")
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "7")
+    try:
+        got = {r.log_pos for r in expiring_dedup(df, "req_id", "log_pos", "time", 30).collect()}
+    finally:
+        spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", old)
+    assert got == want
+
+
+def test_reconcile_across_small_batches(spark):
+    violations = [("A", i, t) for i, t in enumerate([0, 1000, 1500, 7000, 7100, 20000, 20001, 20002])]
+    dispatches = [("A", f"p{i}", t) for i, t in enumerate([500, 1200, 7050, 7060, 20001, 30000])]
+    old = spark.conf.get("spark.sql.execution.arrow.maxRecordsPerBatch")
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "2")
+    try:
+        got = _run(spark, violations, dispatches)
+    finally:
+        spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", old)
+    assert got == sequential_model(violations, dispatches)

@@ -21,18 +21,18 @@ RECONCILE_SCHEMA = ("car string, outcome string, log_pos bigint, action_time big
                     "police_id string, police_time bigint")
 
 
-def _reconcile_rows(pdf: pd.DataFrame) -> pd.DataFrame:
-    """One-to-one matching over whole segments, sorted by (car, segment, t, side,
-    log_pos, police_id).
+def _reconcile_step(pdf, carry):
+    """One-to-one matching over rows sorted by (car, segment, t, side, log_pos, police_id),
+    carrying only the waiting record across batches.
 
     Within a segment consecutive records are under the timeout apart, and a waiting
     record is always the immediately preceding one: the next record either matches it
     (other side) or supersedes it (same side). A segment's last waiting record times out.
     """
     out = []
-    pending = None
-    seg = None
-    for r in pdf.itertuples(index=False):
+    seg, pending = carry if carry is not None else (None, None)
+    rows = [] if pdf is None else pdf.itertuples(index=False)
+    for r in rows:
         here = (r.car, r.segment)
         if here != seg:
             if pending is not None:
@@ -47,9 +47,11 @@ def _reconcile_rows(pdf: pd.DataFrame) -> pd.DataFrame:
         else:
             out.append(_alone(pending, "superseded"))
             pending = r
-    if pending is not None:
+    if pdf is None and pending is not None:
         out.append(_alone(pending, "left_only" if pending.side == 0 else "right_only"))
-    return pd.DataFrame(out, columns=["car", "outcome", "log_pos", "action_time", "police_id", "police_time"])
+        pending = None
+    frame = pd.DataFrame(out, columns=["car", "outcome", "log_pos", "action_time", "police_id", "police_time"])
+    return frame, (seg, pending)
 
 
 def _alone(r, outcome):
@@ -70,8 +72,8 @@ def reconcile_streams(violations: DataFrame, dispatches: DataFrame, timeout_ms:
                           "police_id", "police_time")
     u = v.unionByName(d).withColumn("__tie", F.col("side") * F.lit(1 << 62) + F.coalesce("log_pos", F.lit(0)))
     seg = sessionize(u, ["car"], "t", timeout_ms - 1, "__tie", name="segment").drop("__tie")
-    return process_keyed(seg, ["car", "segment"], _reconcile_rows, RECONCILE_SCHEMA,
-                         order=["t", "side", "log_pos", "police_id"], per_key=False)
+    return fold_sorted(seg, ["car", "segment"], ["t", "side", "log_pos", "police_id"], _reconcile_step,
+                       RECONCILE_SCHEMA)
 
 
 def process_keyed(df: DataFrame, keys, fn, schema: str, order=None, per_key: bool = True) -> DataFrame:
@@ -200,3 +202,58 @@ def silence_alerts(df: DataFrame, keys: Sequence[str], ts: str, silence_ms: int,
              .select(*keys, F.lit("recovery").alias("kind"), F.col("__next").alias("alert_time"),
                      F.lit(None).cast("int").alias("alert_no"), F.col(ts).alias("last_report"), *vals))
     return outs.unionByName(recs)
+
+
+def fold_sorted(df: DataFrame, keys, order, step, schema: str) -> DataFrame:
+    """Fold over each key's rows in ``order`` with constant memory per task.
+
+    Rows are hash-partitioned by key and sorted within partitions; each partition is read
+    batch by batch (``mapInPandas``) and ``step(rows, carry) -> (out_frame, carry)`` is
+    called per Arrow batch with the rows sorted by key and order. ``carry`` is whatever
+    ``step`` returned for the previous batch of the partition (None at the start), so a
+    key's state crosses batch boundaries without holding the key's rows: the fold never
+    collects a group, however large.
+    """
+    keys = list(keys)
+    out_schema = StructType.fromDDL(schema)
+    names = [f.name for f in out_schema.fields]
+    part = df.repartition(*keys).sortWithinPartitions(*keys, *list(order))
+
+    def run(batches):
+        carry = None
+        for pdf in batches:
+            if not len(pdf):
+                continue
+            out, carry = step(pdf.reset_index(drop=True), carry)
+            if out is not None and len(out):
+                yield out[names]
+        out, _ = step(None, carry)
+        if out is not None and len(out):
+            yield out[names]
+
+    return part.mapInPandas(run, out_schema)
+
+
+def _expiry_step(key: str, order: str, ts: str, ttl: int):
+    def step(pdf, carry):
+        if pdf is None:
+            return None, carry
+        cur_key, last = carry if carry is not None else (None, None)
+        kept = []
+        for k, o, t in zip(pdf[key].tolist(), pdf[order].tolist(), pdf[ts].tolist()):
+            if k != cur_key:
+                cur_key, last = k, None
+            if last is None or t >= last + ttl:
+                kept.append(o)
+                last = t
+        return pd.DataFrame({order: pd.Series(kept, dtype="int64")}), (cur_key, last)
+    return step
+
+
+def expiring_dedup(df: DataFrame, key: str, order: str, ts: str, ttl: int) -> DataFrame:
+    """The ``order`` values kept by expiring deduplication: per key, in ``order``, a row is
+    kept when nothing was kept yet or its ``ts`` is at least ``ttl`` after the last kept
+    row's; dropped rows never extend the expiry. A constant-memory fold (``fold_sorted``);
+    keys must not be null."""
+    return fold_sorted(df.select(key, order, ts), [key], [order], _expiry_step(key, order, ts, ttl),
+                       f"{order} bigint")

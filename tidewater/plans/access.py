@@ -15,7 +15,8 @@ from tidewater.operators.dates import calendar_dimension as calendar_table
 from tidewater.operators.dates import extract_region
 from tidewater.operators.ranking import order_limit, top_n_per_group
 from tidewater.operators.scan import bucket_of
-from tidewater.operators.sequences import dedup_with_expiry, flag_first_seen, match_followed_by, match_next
+from tidewater.operators.sequences import flag_first_seen, match_followed_by, match_next
+from tidewater.operators.stateful import expiring_dedup
 from tidewater.operators.windows import (
     allowed_lateness_agg, changelog_agg, closed_on_arrival, sessionize, split_late, split_late_by_marker,
     watermark_before, with_windows,
@@ -121,9 +122,11 @@ def merge_uv_sketches(sketches: DataFrame, keys, name: str = "uv_est") -> DataFr
 
 def access_request_dedup(spark: SparkSession, base: str, ttl_ms: int = 129_600_000) -> DataFrame:
     """Keep the first record per request id; an id is forgotten ``ttl_ms`` after the record
-    that was kept (dropped duplicates do not extend it). Event time, arrival order."""
+    that was kept (dropped duplicates do not extend it). Event time, arrival order. The
+    kept positions come from a constant-memory fold over request-sorted partitions and are
+    joined back on the unique ``log_pos``."""
     recs = access_records(spark, base)
-    kept = dedup_with_expiry(recs, "req_id", "log_pos", "time", ttl_ms)
+    kept = expiring_dedup(recs, "req_id", "log_pos", "time", ttl_ms)
     return recs.join(kept, "log_pos", "left_semi")
 
 
