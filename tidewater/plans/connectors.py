@@ -10,7 +10,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidewater.operators.stateful import process_keyed
+from tidewater.operators.stateful import fold_sorted
 from tidewater.plans.common import access_records
 from tidewater.session import scratch_path
 from tidewater.sources.sinks import JsonFolderStore, bulk_write, exactly_once_append, sql_job
@@ -78,22 +78,30 @@ def saved_state_read(spark: SparkSession, base: str, checkpoint: str | None = No
                      F.col("value.max").alias("last_time_ms"), "partition_id")
 
 
-def _retry_trail(rows: pd.DataFrame) -> pd.DataFrame:
-    """Per request id (rows sorted by id, then arrival): attempt number and delay after
-    the first attempt -- the request's keyed state is its first time and its count."""
-    g = rows.groupby("req_id", sort=False, dropna=False)
-    return pd.DataFrame({"req_id": rows["req_id"], "log_pos": rows["log_pos"],
-                         "attempt_no": (g.cumcount() + 1).astype("int32"),
-                         "delay_ms": rows["time"] - g["time"].transform("first")})
+def _retry_trail(rows, state):
+    """User logic per request id, rows in arrival order: each attempt numbered, with its
+    delay after the first attempt. The keyed state is (request id, first time, attempts)."""
+    if rows is None:
+        return None, state
+    req, first, n = state if state is not None else (None, None, 0)
+    out = []
+    for r, pos, t in zip(rows["req_id"].tolist(), rows["log_pos"].tolist(), rows["time"].tolist()):
+        if r != req:
+            req, first, n = r, t, 0
+        n += 1
+        out.append((r, pos, n, t - first))
+    frame = pd.DataFrame(out, columns=["req_id", "log_pos", "attempt_no", "delay_ms"]).astype(
+        {"attempt_no": "int32", "log_pos": "int64", "delay_ms": "int64"})
+    return frame, (req, first, n)
 
 
 def keyed_custom_logic(spark: SparkSession, base: str) -> DataFrame:
-    """User logic per request id with access to its key and its earlier records: each
-    attempt numbered in arrival order with its delay after the first attempt."""
+    """User logic run on each record with access to its key and keyed state: per request
+    id, in arrival order, the attempt number and the delay after the first attempt. The
+    logic is a fold whose state crosses Arrow batches, so memory stays constant per task."""
     recs = access_records(spark, base, ["req_id", "time"])
-    return process_keyed(recs, ["req_id"], _retry_trail,
-                         "req_id string, log_pos bigint, attempt_no int, delay_ms bigint", order=["log_pos"],
-                         per_key=False)
+    return fold_sorted(recs, ["req_id"], ["log_pos"], _retry_trail,
+                       "req_id string, log_pos bigint, attempt_no int, delay_ms bigint")
 
 
 KEYED_CUSTOM_LOGIC_SQL = """
