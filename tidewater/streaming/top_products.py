@@ -86,7 +86,7 @@ def main(argv=None):
     p.add_argument("--once", action="store_true", help="process what is available, then stop")
     a = p.parse_args(argv)
     from tidewater.session import build_session
-    spark = build_session(master="local[*]")
+    spark = build_session()
     q = start(spark, a.input, a.output, a.checkpoint, a.format, int(a.size_min * 60_000), int(a.slide_min * 60_000),
               int(a.delay_s * 1000), a.top, trigger={"availableNow": True} if a.once else None)
     q.awaitTermination()
