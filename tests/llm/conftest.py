@@ -8,6 +8,12 @@ def corpus():
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
 
 
+@pytest.fixture(scope="session")
+def large_corpus():
+    """Enough labelled rows to measure a classifier on held-out ones."""
+    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
+
+
 @pytest.fixture(scope="session")
 def odd_corpus():
     return os.path.join(os.environ["TEST_DATA_DIR"], "odd")

@@ -2,8 +2,12 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable, Iterator
+
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 
 def corpus_table(spark: SparkSession, base: str, name: str) -> DataFrame:
@@ -38,3 +42,18 @@ def first_of_each(docs: DataFrame, keepers: DataFrame) -> DataFrame:
     rank = f"{names[0]}_rank"
     return (keyed.join(wanted, names, "left_semi").withColumn(rank, F.row_number().over(order))
             .filter(F.col(rank) == 1).select(*docs.columns))
+
+
+def with_computed(docs: DataFrame, schema: str, compute: Callable[[pa.RecordBatch], list[pa.Array]]) -> DataFrame:
+    """``docs`` with the columns of ``schema``, computed one Arrow batch at a time; columns of
+    these names are replaced and all others pass through unchanged."""
+    added = StructType.fromDDL(schema)
+    kept = docs.drop(*added.names)
+    replaced, names = set(added.names), [*kept.columns, *added.names]
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            own = [c for n, c in zip(batch.schema.names, batch.columns) if n not in replaced]
+            yield pa.RecordBatch.from_arrays([*own, *compute(batch)], names=names)
+
+    return docs.mapInArrow(run, StructType([*kept.schema.fields, *added.fields]))
