@@ -6,13 +6,14 @@ import tempfile
 import uuid
 
 import pandas as pd
+import pytest
 from pyspark.sql import functions as F
 
 from oracle import normalize
 from tidewater.plans import access, traffic
 from tidewater.sources.files import read_delimited, read_json_records, read_lines
 from tidewater.sources.jdbc import jdbc_snapshot, jdbc_write
-from tidewater.sources.sinks import bulk_write, write_report, write_with_metrics
+from tidewater.sources.sinks import JsonFolderStore, bulk_write, write_report, write_with_metrics
 from tidewater.sources.tables import load
 
 
@@ -77,6 +78,16 @@ def test_bulk_write_retries_and_dead_letters(spark):
     assert by_id[38].error == "rejected"
 
 
+@pytest.mark.parametrize("scheme", ["", "file://"])
+def test_documents_reach_the_store_once(spark, scheme):
+    target = scheme + os.path.join(tempfile.mkdtemp(prefix="tw-store-"), "docs")
+    df = spark.range(25).select("id", F.repeat(F.lit("x"), 10_000).alias("body"))
+    out = bulk_write(df.repartition(3, "id"), JsonFolderStore(target).send, batch_size=4)
+    assert out.filter("status = 'written'").count() == 25 and out.count() == 25  # two actions send nothing more
+    stored = spark.read.json(target)
+    assert sorted(r.id for r in stored.collect()) == list(range(25)) and stored.filter("length(body) = 10000").count() == 25
+
+
 def test_report_overwrites(spark):
     d = os.path.join(tempfile.mkdtemp(prefix="tw-rep-"), "report")
     write_report(spark.createDataFrame([(1, "a")], "n int, t string"), d)

@@ -77,3 +77,12 @@ def test_upsert_last_write_wins_and_is_idempotent(spark):
     want = {("h1", "cpu", 7, 3.0), ("h2", "cpu", 9, 2.0), ("h3", "mem", 1, 6.0)}
     assert set(map(tuple, once.collect())) == want
     assert set(map(tuple, twice.collect())) == want
+
+
+def test_only_whole_json_objects_are_read(spark):
+    from tidewater.operators.transforms import json_object
+    # deliberately damaged payloads
+    texts = ['{"a":"1"}', ' {"a":"1"} ', '{"a":"1"} junk', '{"a":"1"},{"a":"2"}', "{'a':'1'}", '{"a":"1"', "[1]", "null", "", None, "text"]
+    rows = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "i int, t string")
+    got = {r.i: r.o for r in rows.select("i", json_object(F.col("t")).alias("o")).collect()}
+    assert got == {i: {"a": "1"} if i < 2 else None for i in range(len(texts))}

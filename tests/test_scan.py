@@ -60,3 +60,23 @@ def test_sessions_with_equal_times(spark):
     df = spark.createDataFrame(rows, "device string, time long, log_pos long")
     got = sessionize(df, ["device"], "time", 5, "log_pos", width=4)
     assert sorted(r.session_start_ms for r in got.collect()) == [0, 0, 0, 0, 0, 20, 20, 20, 20]
+
+
+def test_wide_rows_are_shuffled_once(spark):
+    """With broadcasts off, one exchange carries the wide column; the totals travel alone."""
+    wide = spark.range(100_000).select(F.col("id").alias("pos"), (F.col("id") % 3).alias("k"), F.md5(F.col("id").cast("string")).alias("wide"))
+    settings = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false"}
+    before = {k: spark.conf.get(k) for k in settings}
+    try:
+        for k, v in settings.items():
+            spark.conf.set(k, v)
+        out = ordered_scan(wide, ["k"], ["pos"], bucket_of("pos", 1000), {"top": ("max", F.col("pos"))})
+        plan = out._jdf.queryExecution().executedPlan().toString()
+    finally:
+        for k, v in before.items():
+            spark.conf.set(k, v)
+    lines = plan.splitlines()
+    exchanges = [i for i, line in enumerate(lines) if "Exchange hashpartitioning" in line]
+    depth = lambda line: len(line) - len(line.lstrip(" :+-*()0123456789"))
+    carries = [i for i in exchanges if any("md5" in x for x in lines[i + 1:i + 4] if depth(x) > depth(lines[i]))]
+    assert len(carries) == 1, plan

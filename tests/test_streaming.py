@@ -210,9 +210,10 @@ def test_reconcile_timers_match_batch(spark):
     assert normalize(got.collect()) == normalize(reconcile_streams(v, d).collect())
 
 
-def test_channel_counts_stream_restarts_into_snapshot(spark):
+@pytest.mark.parametrize("scheme", ["", "file://"])
+def test_channel_counts_stream_restarts_into_snapshot(spark, scheme):
     work = tempfile.mkdtemp(prefix="tw-pv-")
-    src, target, ckpt = (os.path.join(work, x) for x in ("in", "target", "ckpt"))
+    src, target, ckpt = (scheme + os.path.join(work, x) for x in ("in", "target", "ckpt"))
     a = spark.read.parquet(os.path.join(_base(), "app_access.parquet"))
     a.filter("log_pos % 2 = 0").coalesce(1).write.parquet(os.path.join(src, "f1"))
 
@@ -233,8 +234,9 @@ def test_channel_counts_stream_restarts_into_snapshot(spark):
     assert normalize(got.collect()) == normalize(access.channel_page_views(spark, _base()).collect())
 
 
-def test_split_late_stream_equals_batch(spark):
-    work = tempfile.mkdtemp(prefix="tw-late-")
+@pytest.mark.parametrize("scheme", ["", "file://"])
+def test_split_late_stream_equals_batch(spark, scheme):
+    work = scheme + tempfile.mkdtemp(prefix="tw-late-")
     a = spark.read.parquet(os.path.join(_base(), "app_access.parquet")).dropDuplicates(["log_pos"]).select(
         "log_pos", "event", "time")
     # arrival order is log_pos: one file per log_pos range, read one file per trigger

@@ -5,7 +5,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidewater.operators.windows import window_aggregate
@@ -60,7 +60,6 @@ def demographic_reports(df: DataFrame, reports: dict[str, Sequence[str]], int_va
     name to its group columns. The integer mean is ``sum div count`` (truncated toward zero),
     the double mean ignores nulls. Rows are ranked per report by the integer mean
     descending, then group text."""
-    from tidewater.operators.ranking import top_n_per_group
     cols = sorted({c for g in reports.values() for c in g})
     g = df.withColumn("__dv", double_value).groupingSets([list(v) for v in reports.values()], *cols).agg(
         F.sum(int_value).alias("__s"), F.count(int_value).alias("__c"), F.avg("__dv").alias("mean_double"),
@@ -74,7 +73,8 @@ def demographic_reports(df: DataFrame, reports: dict[str, Sequence[str]], int_va
         grp = F.when(F.col("__gid") == gid, text) if grp is None else grp.when(F.col("__gid") == gid, text)
     r = g.select(report.alias("report"), grp.alias("grp"), F.expr("__s div __c").cast("long").alias("mean_int"),
                  "mean_double")
-    return top_n_per_group(r, ["report"], [F.col("mean_int").desc(), F.col("grp").asc()], 1 << 30)
+    order = Window.partitionBy("report").orderBy(F.col("mean_int").desc(), F.col("grp").asc())
+    return r.withColumn("rank", F.row_number().over(order).cast("int"))
 
 
 def page_views(df: DataFrame, keys: Sequence[str], last: str | None = None) -> DataFrame:

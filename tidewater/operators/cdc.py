@@ -10,6 +10,7 @@ and re-applying an envelope changes nothing.
 
 from __future__ import annotations
 
+import functools
 import json
 from collections.abc import Sequence
 
@@ -29,7 +30,9 @@ def explode_changes(envelopes: DataFrame, ops: Sequence[str] = OPS, tables: Sequ
     """
     e = envelopes.filter(F.col("type").isin(*ops) & F.col("data").isNotNull())
     if tables is not None:
-        e = e.filter(F.concat_ws(".", "database", "table_name").isin(*tables))
+        named = [t.split(".", 1) for t in tables]  # plain column comparisons reach the Parquet scan
+        wanted = [(F.col("database") == database) & (F.col("table_name") == table) for database, table in named]
+        e = e.filter(functools.reduce(Column.__or__, wanted, F.lit(False)))
     if dedup:
         e = e.dropDuplicates(["seq"])
     x = e.select("seq", "database", "table_name", F.col("type").alias("op"), "es", "old",

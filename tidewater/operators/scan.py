@@ -8,13 +8,16 @@ one task. ``ordered_scan`` splits the order into buckets (a monotone function of
 order columns, such as ``floor(log_pos / 65536)``):
 
 1. the scan runs inside each (key, bucket) partition with a window function;
-2. each (key, bucket) total is aggregated from that already-partitioned output;
+2. each (key, bucket) total is aggregated straight from the input, combined before its shuffle;
 3. a carry-in per (key, bucket) -- the combined totals of all earlier buckets of the key --
    is computed on the small bucket-level table;
 4. the carry-in is joined back on (key, bucket) and combined with the in-bucket value.
 
-Only one full shuffle (by key and bucket) touches the fact rows; the bucket-level table
-is tiny. Supported combiners are max, min, sum and count, all associative.
+The keys are held in one struct column, in which nulls compare equal. The window, the totals
+and the join all use this column and the bucket, so the wide fact rows are shuffled once. The
+totals read the input a second time, but only the key, order and value columns; sums and counts
+over an input with copies first drop the copies of these narrow rows. Supported combiners are
+max, min, sum and count, all associative.
 """
 
 from __future__ import annotations
@@ -72,41 +75,34 @@ def ordered_scan(df: DataFrame, keys: Sequence[str], order: Sequence, bucket: Co
                over billions of buckets never ranks more than a small table in one task.
     distinct_input: the input holds replayed copies (identical rows) to drop first. Copies
                share key and bucket, so they are removed inside the scan's own (key, bucket)
-               partitioning: one shuffle of the fact rows instead of two.
+               partitioning. Plain ``order`` columns must then identify a row.
     """
-    keys = list(keys)
     lvl = levels  # internal names carry the level, since the carry-in recurses
-    B, CB = f"{_BUCKET}{lvl}", f"__carry_bucket{lvl}"
-    key_alias = [f"__key{lvl}_{i}" for i in range(len(keys))]
+    K, B = f"__scan_key{lvl}", f"{_BUCKET}{lvl}"
     order_cols = [as_col(c) for c in order]
-    d = df.withColumn(B, bucket.cast("long"))
-    if distinct_input:
-        d = d.repartition(*keys, B).distinct()
+    keyed = df.withColumns({K: F.struct(*keys) if keys else F.struct(F.lit(0)), B: bucket.cast("long")})
+    d = keyed.repartition(K, B).distinct() if distinct_input else keyed
     frame_end = Window.currentRow if inclusive else -1
-    w_in = (Window.partitionBy(*keys, B).orderBy(*order_cols)
-            .rowsBetween(Window.unboundedPreceding, frame_end))
+    w_in = Window.partitionBy(K, B).orderBy(*order_cols).rowsBetween(Window.unboundedPreceding, frame_end)
     # all running values in one select, so Spark evaluates them in a single Window operator
     d = d.select("*", *[_agg(kind, c).over(w_in).alias(f"__in{lvl}_{name}") for name, (kind, c) in aggs.items()])
 
-    totals = d.groupBy(*keys, B).agg(
-        *[_agg(kind, c).alias(f"__tot{lvl}_{name}") for name, (kind, c) in aggs.items()])
-    totals = totals.select(*[F.col(k).alias(a) for k, a in zip(keys, key_alias)], F.col(B).alias(CB),
-                           *[F.col(f"__tot{lvl}_{name}") for name in aggs])
+    values = {f"__val{lvl}_{name}": c for name, (_, c) in aggs.items()}
+    narrow = keyed.select(K, B, *[c.alias(n) for n, c in values.items()])
+    if distinct_input and any(kind in ("sum", "count") for kind, _ in aggs.values()):
+        places = [c.alias(f"__place{i}") for i, c in enumerate(order_cols)]
+        narrow = keyed.select(K, B, *places, *[c.alias(n) for n, c in values.items()]).distinct()
+    totals = narrow.groupBy(K, B).agg(
+        *[_agg(kind, F.col(f"__val{lvl}_{name}")).alias(f"__tot{lvl}_{name}") for name, (kind, _) in aggs.items()])
     carry_aggs = {f"__carry{lvl}_{name}": ("sum" if kind in ("sum", "count") else kind, F.col(f"__tot{lvl}_{name}"))
                   for name, (kind, _) in aggs.items()}
     if levels > 1:
-        carry = ordered_scan(totals, key_alias, [CB], F.floor(F.col(CB) / fanout),
+        carry = ordered_scan(totals, [K], [B], F.floor(F.col(B) / fanout),
                              carry_aggs, inclusive=False, fanout=fanout, levels=levels - 1)
     else:
-        w_carry = Window.partitionBy(*key_alias).orderBy(CB).rowsBetween(Window.unboundedPreceding, -1)
-        carry = totals.select(*key_alias, CB,
-                              *[_agg(kind, c).over(w_carry).alias(n) for n, (kind, c) in carry_aggs.items()])
-    carry = carry.select(*key_alias, CB, *carry_aggs)
-
-    cond = d[B] == carry[CB]
-    for k, a in zip(keys, key_alias):
-        cond = cond & d[k].eqNullSafe(carry[a])
-    joined = d.join(carry, cond, "inner")
+        w_carry = Window.partitionBy(K).orderBy(B).rowsBetween(Window.unboundedPreceding, -1)
+        carry = totals.select(K, B, *[_agg(kind, c).over(w_carry).alias(n) for n, (kind, c) in carry_aggs.items()])
+    joined = d.join(carry.select(K, B, *carry_aggs), [K, B])
     out_cols = [F.col(c) for c in df.columns]  # the input's columns (deduplicated when asked)
     for name, (kind, _) in aggs.items():
         out_cols.append(_combine(kind, F.col(f"__carry{lvl}_{name}"), F.col(f"__in{lvl}_{name}")).alias(name))

@@ -53,9 +53,12 @@ def filter_events(df: DataFrame, equals: dict | None = None, ignore_case: dict |
     return df
 
 
-def json_object(text: Column) -> Column:
-    """A JSON object text read as a string map; null when the text is not a JSON object."""
-    return F.from_json(text, "map<string,string>")
+def json_object(text: Column, schema: str = "map<string,string>") -> Column:
+    """A JSON object text read with ``schema``, by default as a string map; null unless the whole
+    text is exactly one JSON object. It is read as the only element of an array, since the
+    parser would ignore anything that follows a lone object."""
+    one = F.from_json(F.concat(F.lit("["), text, F.lit("]")), f"array<{schema}>", {"allowSingleQuotes": "false"})
+    return F.when(F.size(one) == 1, F.get(one, F.lit(0)))
 
 
 def classify_app_events(m: DataFrame) -> DataFrame:

@@ -32,13 +32,13 @@ def access_exactly_once_sink(spark: SparkSession, base: str, target: str | None
 
 
 def bulk_write_with_retry(spark: SparkSession, base: str, store_path: str | None = None, batch_size: int = 500,
-                          retries: int = 3, max_bytes: int = 4096) -> DataFrame:
+                          retries: int = 3) -> DataFrame:
     """Write shipped log events to a document store in batches with retries; every row
     comes back with its outcome, and dead letters are the rows with status dead_letter."""
-    store = JsonFolderStore(store_path or scratch_path(spark, "log-store"), max_bytes=max_bytes)
+    store = JsonFolderStore(store_path or scratch_path(spark, "log-store"))
     logs = load(spark, base, "server_logs").select(
         "ts_text", F.col("host")["name"].alias("host_name"), "source", "message")
-    return bulk_write(logs, store.send, batch_size=batch_size, retries=retries, reject=store.reject)
+    return bulk_write(logs, store.send, batch_size=batch_size, retries=retries)
 
 
 def run_configured_sql(spark: SparkSession, base: str, config_path: str) -> DataFrame:

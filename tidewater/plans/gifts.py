@@ -118,7 +118,8 @@ FROM gift_records g LEFT JOIN videos v USING (vid)
 
 def gift_edges(spark: SparkSession, base: str) -> DataFrame:
     """Distinct (sender, video owner) pairs of gifts."""
-    g = load(spark, base, "gift_records").select(F.col("uid").alias("user_id"), "vid")
+    # one row per sender and video before the join, so a hot video brings no more than its senders
+    g = load(spark, base, "gift_records").select(F.col("uid").alias("user_id"), "vid").distinct()
     v = load(spark, base, "videos").select("vid", F.col("uid").alias("rel_user_id"))
     return g.join(v, "vid").select("user_id", "rel_user_id").distinct()
 

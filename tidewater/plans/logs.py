@@ -10,6 +10,7 @@ from tidewater.operators.dates import normalize_timestamps
 from tidewater.functions.sql_functions import udtf_split_rows
 from tidewater.operators.aggregates import word_count
 from tidewater.operators.ranking import top_tokens
+from tidewater.operators.transforms import json_object
 from tidewater.sources.tables import load
 
 LEVELS = ["TRACE", "DEBUG", "INFO", "WARN", "ERROR", "FATAL"]
@@ -70,7 +71,7 @@ def extract_log_payload(logs: DataFrame, marker: str = "STATLOG:", schema: str =
     rows without the marker, with malformed JSON or with a blank url are dropped."""
     after = F.expr(f"substr(message, instr(message, '{marker}') + {len(marker)})")
     d = logs.filter(F.instr("message", marker) > 0).select(
-        F.from_json(after, schema).alias("p"), F.from_json(after, "map<string,string>").alias("__obj"))
+        json_object(after, f"struct<{schema}>").alias("p"), json_object(after).alias("__obj"))
     d = d.filter(F.col("__obj").isNotNull() & F.col("p.url").isNotNull() & (F.trim("p.url") != ""))
     return d.select("p.*")
 

@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidewater.functions.columns import ms_to_ts
-from tidewater.operators.transforms import app_event_etl
+from tidewater.operators.transforms import app_event_etl, json_object
 from tidewater.operators.windows import arrival_time_agg
 from tidewater.plans.changes import article_state
 from tidewater.plans.common import distinct_by
@@ -18,11 +18,6 @@ _M = "(SELECT * FROM sdk_messages QUALIFY row_number() OVER (PARTITION BY log_po
 _OBJ = f"(SELECT * FROM {_M} m WHERE json_valid(payload) AND json_type(payload) = 'OBJECT')"
 
 
-def json_object(text: Column) -> Column:
-    """A JSON object text read as a string map; null when the text is not a JSON object."""
-    return F.from_json(text, "map<string,string>")
-
-
 def parsed_messages(spark: SparkSession, base: str) -> DataFrame:
     """Distinct messages whose payload is a JSON object, with its fields as text."""
     m = distinct_by(load(spark, base, "sdk_messages"), "log_pos").withColumn("__p", json_object(F.col("payload")))

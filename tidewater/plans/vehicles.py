@@ -38,8 +38,8 @@ def _reports(spark: SparkSession, base: str) -> DataFrame:
 def _as_of(spark: SparkSession, base: str, as_of):
     if as_of is not None:
         return int(as_of)
-    # a single scalar: the end of the observed period
-    return gps_reports(spark, base, ["send_time"]).agg(F.max("send_time")).first()[0]
+    # a single scalar: the end of the observed period, which replayed copies can't change
+    return gps_reports(spark, base, ["send_time"], dedup=False).agg(F.max("send_time")).first()[0]
 
 
 def vehicle_offline_events(spark: SparkSession, base: str, silence_ms: int = 180_000, as_of=None) -> DataFrame:

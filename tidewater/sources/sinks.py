@@ -3,14 +3,20 @@ a dead-letter table, and overwritten reports."""
 
 from __future__ import annotations
 
+import itertools
 import os
 import time
+import uuid
 from collections.abc import Callable, Sequence
 
 import pandas as pd
+from pyarrow.fs import FileSystem
+from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tidewater.session import stored
+
 
 def upsert_by_key(target: DataFrame | None, updates: DataFrame, keys: Sequence[str], order: Column) -> DataFrame:
     """The target with ``updates`` merged in: per key the row with the largest ``order``
@@ -61,12 +67,17 @@ def bulk_write(df: DataFrame, send: Callable[[pd.DataFrame], None], batch_size:
     may flag rows the store refuses outright. Returns every input row with ``status``
     (``written`` or ``dead_letter``), ``attempts`` and ``error``, so dead letters can be
     kept in their own table.
+
+    The rows are sent here and now; using the returned table again sends nothing. Each batch
+    carries its place, ``batch.attrs["place"]`` (partition and number), under which a store can
+    keep it so that a repeated task replaces its own batches.
     """
     from pyspark.sql.types import IntegerType, StringType, StructField, StructType
     out_schema = StructType(list(df.schema.fields) + [
         StructField("status", StringType()), StructField("attempts", IntegerType()), StructField("error", StringType())])
 
     def write_partition(batches):
+        place = _places()
         buf = []
         for pdf in batches:
             buf.append(pdf)
@@ -74,20 +85,27 @@ def bulk_write(df: DataFrame, send: Callable[[pd.DataFrame], None], batch_size:
             while total >= batch_size:
                 allrows = pd.concat(buf, ignore_index=True)
                 head, rest = allrows.iloc[:batch_size], allrows.iloc[batch_size:]
-                yield _send_batch(head, send, retries, backoff_s, reject)
+                yield _send_batch(head, send, retries, backoff_s, reject, next(place))
                 buf, total = [rest], len(rest)
         if buf:
             allrows = pd.concat(buf, ignore_index=True)
             if len(allrows):
-                yield _send_batch(allrows, send, retries, backoff_s, reject)
+                yield _send_batch(allrows, send, retries, backoff_s, reject, next(place))
+
+    return stored(df.mapInPandas(write_partition, out_schema), "bulk-write")
+
 
-    return df.mapInPandas(write_partition, out_schema)
+def _places():
+    """Names of this task's batches, the same when the task runs again."""
+    partition = TaskContext.get().partitionId()
+    return (f"{partition:06d}-{n:06d}" for n in itertools.count())
 
 
-def _send_batch(batch: pd.DataFrame, send, retries, backoff_s, reject) -> pd.DataFrame:
+def _send_batch(batch: pd.DataFrame, send, retries, backoff_s, reject, place: str) -> pd.DataFrame:
     batch = batch.reset_index(drop=True)
     refused = reject(batch) if reject is not None else pd.Series(False, index=batch.index)
     good = batch[~refused]
+    good.attrs["place"] = place
     status = pd.Series("written", index=batch.index)
     attempts = pd.Series(0, index=batch.index, dtype="int32")
     error = pd.Series([None] * len(batch), index=batch.index, dtype="object")
@@ -108,13 +126,14 @@ def _send_batch(batch: pd.DataFrame, send, retries, backoff_s, reject) -> pd.Dat
                     time.sleep(backoff_s * attempt)
         if last is not None:
             status[good.index] = "dead_letter"
-            error[good.index] = str(last)[:200]
+            error[good.index] = str(last)
     return batch.assign(status=status, attempts=attempts, error=error)
 
 
 def write_report(df: DataFrame, path: str, fmt: str = "csv", header: bool = True) -> None:
-    """Overwrite a report as CSV (with header) or text (one column), in one file."""
-    w = df.coalesce(1).write.mode("overwrite")
+    """Overwrite a report as CSV (with header) or text (one column), in as many files as the
+    result has partitions."""
+    w = df.write.mode("overwrite")
     if fmt == "csv":
         w.option("header", header).csv(path)
     elif fmt == "text":
@@ -123,32 +142,23 @@ def write_report(df: DataFrame, path: str, fmt: str = "csv", header: bool = True
         w.format(fmt).save(path)
 
 
-def scratch_folder(spark: SparkSession, name: str) -> str:
-    """A fresh folder for a job's output under the shared checkpoint folder."""
-    from tidewater.session import scratch_path
-    return scratch_path(spark, name)
-
-
 class JsonFolderStore:
-    """A document store kept as a folder of JSON-lines files, one file per accepted batch,
-    written to a temporary name and renamed so a batch is either fully there or absent.
-    Documents larger than ``max_bytes`` are refused."""
+    """A document store kept as a folder of JSON-lines files, one file per accepted batch, in
+    any shared file system that Arrow can open. A file is written under a temporary name and
+    then renamed, so a batch is either fully there or absent; its name is the batch's place, so
+    a repeated task leaves every document in the store once."""
 
-    def __init__(self, path: str, max_bytes: int = 4096):
+    def __init__(self, path: str):
         self.path = path
-        self.max_bytes = max_bytes
-
-    def reject(self, batch: pd.DataFrame) -> pd.Series:
-        sizes = batch.apply(lambda r: len(r.to_json().encode("utf-8")), axis=1)
-        return sizes > self.max_bytes
 
     def send(self, batch: pd.DataFrame) -> None:
-        import uuid
-        os.makedirs(self.path, exist_ok=True)
-        name = os.path.join(self.path, f"part-{uuid.uuid4().hex}.json")
-        tmp = name + ".tmp"
-        batch.to_json(tmp, orient="records", lines=True, date_format="iso")
-        os.replace(tmp, name)
+        files, root = FileSystem.from_uri(self.path)
+        files.create_dir(root, recursive=True)
+        name = f"{root}/part-{batch.attrs['place']}.json"
+        unfinished = f"{root}/_{uuid.uuid4().hex}"
+        with files.open_output_stream(unfinished) as out:
+            out.write(batch.to_json(orient="records", lines=True, date_format="iso").encode())
+        files.move(unfinished, name)
 
 
 def write_with_metrics(df: DataFrame, path: str, metrics: Sequence[Column], name: str = "ingest",

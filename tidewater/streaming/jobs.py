@@ -10,6 +10,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from tidewater.functions.columns import clean_event, ms_to_ts
+from tidewater.operators.windows import closed_on_arrival, with_prior_max, with_windows
+from tidewater.sources.folders import newest_part
+from tidewater.sources.sinks import upsert_by_key
 
 
 def channel_page_views(records: DataFrame) -> DataFrame:
@@ -277,30 +280,19 @@ def snapshot_upsert_sink(spark, target: str, keys, order_col: str):
     Parquet snapshots: batch N reads the newest snapshot, applies the batch with
     last-write-wins on ``keys`` (by ``order_col``) and writes ``snapshot=N``. A replayed
     batch rewrites its own snapshot, so the newest snapshot is always whole."""
-    import os
-
-    from tidewater.sources.sinks import upsert_by_key
-
-    def latest(before: int):
-        if not os.path.isdir(target):
-            return None
-        ids = sorted(int(n.split("=")[1]) for n in os.listdir(target) if n.startswith("snapshot=")
-                     and int(n.split("=")[1]) < before and os.path.exists(os.path.join(target, n, "_SUCCESS")))
-        return spark.read.parquet(os.path.join(target, f"snapshot={ids[-1]}")) if ids else None
-
     def merge(batch: DataFrame, batch_id: int) -> None:
-        merged = upsert_by_key(latest(batch_id), batch, keys, F.col(order_col))
-        merged.write.mode("overwrite").parquet(os.path.join(target, f"snapshot={batch_id}"))
+        merged = upsert_by_key(newest_part(spark, target, "snapshot", batch_id), batch, keys, F.col(order_col))
+        merged.write.mode("overwrite").parquet(f"{target.rstrip('/')}/snapshot={batch_id}")
 
     return merge
 
 
 def read_latest_snapshot(spark, target: str) -> DataFrame:
     """The newest complete snapshot written by ``snapshot_upsert_sink``."""
-    import os
-    ids = sorted(int(n.split("=")[1]) for n in os.listdir(target)
-                 if n.startswith("snapshot=") and os.path.exists(os.path.join(target, n, "_SUCCESS")))
-    return spark.read.parquet(os.path.join(target, f"snapshot={ids[-1]}"))
+    newest = newest_part(spark, target, "snapshot")
+    if newest is None:
+        raise FileNotFoundError(f"no complete snapshot under {target}")
+    return newest
 
 
 def late_tolerant_counts(records: DataFrame, size_ms: int = 10_000, delay_ms: int = 5_000,
@@ -322,32 +314,20 @@ def split_late_stream(spark, records: DataFrame, on_time_out: str, late_out: str
     is the largest earlier time -- from earlier batches (a high-water mark saved per batch
     under the checkpoint) or earlier in this batch (a bucketed scan) -- minus ``delay_ms``.
     Outputs are written per batch id, so a replayed batch rewrites its own output."""
-    import os
-
-    from tidewater.operators.windows import closed_on_arrival, with_prior_max, with_windows
-
-    marks = os.path.join(checkpoint, "high_water")
-
-    def previous_mark(batch_id: int):
-        if not os.path.isdir(marks):
-            return None
-        ids = [int(n.split("=")[1]) for n in os.listdir(marks) if n.startswith("batch=")
-               and int(n.split("=")[1]) < batch_id and os.path.exists(os.path.join(marks, n, "_SUCCESS"))]
-        if not ids:
-            return None
-        return spark.read.parquet(os.path.join(marks, f"batch={max(ids)}")).first()[0]
+    marks = f"{checkpoint.rstrip('/')}/high_water"
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        prev = previous_mark(batch_id)
+        mark = newest_part(spark, marks, "batch", batch_id)
+        prev = mark.first()[0] if mark is not None else None
         b = with_prior_max(batch, order, ts, "__prior")
         prior = F.greatest(F.col("__prior"), F.lit(prev).cast("long")) if prev is not None else F.col("__prior")
         b = with_windows(b.withColumn("__wm", prior - F.lit(delay_ms)).withColumn("__ts", ms_to_ts(ts)), "__ts", size_ms)
         b = b.withColumn("is_late", closed_on_arrival(F.col("window_end"), F.col("__wm"))).drop(
             "__prior", "__wm", "__ts", "window_end").persist()
-        b.filter(~F.col("is_late")).write.mode("overwrite").parquet(os.path.join(on_time_out, f"batch_id={batch_id}"))
-        b.filter(F.col("is_late")).write.mode("overwrite").parquet(os.path.join(late_out, f"batch_id={batch_id}"))
+        b.filter(~F.col("is_late")).write.mode("overwrite").parquet(f"{on_time_out}/batch_id={batch_id}")
+        b.filter(F.col("is_late")).write.mode("overwrite").parquet(f"{late_out}/batch_id={batch_id}")
         mark = batch.agg(F.max(ts).alias("m")).select(F.greatest("m", F.lit(prev).cast("long")).alias("m"))
-        mark.write.mode("overwrite").parquet(os.path.join(marks, f"batch={batch_id}"))
+        mark.write.mode("overwrite").parquet(f"{marks}/batch={batch_id}")
         b.unpersist()
 
     return (records.writeStream.foreachBatch(sink).option("checkpointLocation", checkpoint)
