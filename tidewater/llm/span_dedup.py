@@ -99,8 +99,9 @@ def drop_repeated_spans(docs: DataFrame, run_sentences: int = 3, run_words: int
         "id", "version", F.col("s.hashes").alias("hash"), F.col("s.firsts").alias("first"))
     repeated = spans.groupBy("hash").agg(F.min("id").alias("first_id"), F.max("id").alias("last_id")).filter("first_id < last_id")
     later = spans.join(repeated, "hash").filter("id > first_id").select("id", "version", "first")
-    own = runs.select("id", "version", F.explode("again").alias("first"))
-    removals = later.unionByName(own).groupBy("id", "version").agg(F.collect_set("first").alias("removed"))
+    later = later.groupBy("id", "version").agg(F.collect_list("first").alias("removed"))
+    own = runs.filter(F.size("again") > 0).select("id", "version", F.col("again").alias("removed"))
+    removals = later.unionByName(own).groupBy("id", "version").agg(F.flatten(F.collect_list("removed")).alias("removed"))
 
     def cut(texts: pd.Series, removed: pd.Series) -> pd.Series:
         return pd.Series([t if r is None else without_runs(t, r.tolist(), **rule) for t, r in zip(texts, removed)], dtype=object)
