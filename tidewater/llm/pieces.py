@@ -25,7 +25,7 @@ BLANK = "▁"  # how pieces write a blank
 CHUNK = re.compile(r" {0,15}[^ \n]{1,32}| {1,16}|\n")
 BASE = np.uint64(0x9E3779B97F4A7C15)
 FILTER_BITS = 20
-BATCH_CHARS = 1 << 20
+BATCH_CHARS = 1 << 19
 
 
 def mixed(x: np.ndarray) -> np.ndarray:
@@ -232,9 +232,9 @@ def decode_pieces(encoded: DataFrame, table: PieceTable) -> DataFrame:
 
     def decode(batch: pa.RecordBatch) -> list[pa.Array]:
         rows = batch.column("pieces")
-        ids = rows.values.to_numpy().tolist()
+        ids = rows.values.to_numpy()
         offsets = rows.offsets.to_pylist()
-        spelled = [None if gone else b"".join([texts[i] for i in ids[a:b]])[1:].decode()
+        spelled = [None if gone else b"".join([texts[i] for i in ids[a:b].tolist()])[1:].decode()
                    for a, b, gone in zip(offsets, offsets[1:], rows.is_null().to_pylist())]
         return [pa.array(spelled, pa.string())]
 
