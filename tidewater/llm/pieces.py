@@ -82,13 +82,18 @@ class PieceTable:
         room = np.repeat(lengths, lengths) - place
         seen = np.zeros(1 << FILTER_BITS, bool)
         seen[self._slots(self.hashes)] = True
+        piece_at = np.zeros(1 << FILTER_BITS, np.int32)  # one piece of each slot; others are searched
+        piece_at[self._slots(self.hashes)] = np.arange(len(self.hashes))
         starts, sizes, found = [], [], []
         rolling = np.zeros(len(codes), np.uint64)
         for size in range(1, min(self.longest, int(lengths.max())) + 1):
             rolling = rolling[:len(codes) - size + 1] * BASE + codes[size - 1:] + np.uint64(1)
-            at = np.flatnonzero(seen[self._slots(rolling)] & (room[:len(rolling)] >= size))
-            k = np.minimum(np.searchsorted(self.hashes, rolling[at]), len(self.hashes) - 1)
-            real = self.hashes[k] == rolling[at]
+            slots = self._slots(rolling)
+            at = np.flatnonzero(seen[slots] & (room[:len(rolling)] >= size))
+            wanted, k = rolling[at], piece_at[slots[at]]
+            other = np.flatnonzero(self.hashes[k] != wanted)
+            k[other] = np.minimum(np.searchsorted(self.hashes, wanted[other]), len(self.hashes) - 1)
+            real = self.hashes[k] == wanted
             starts.append(at[real])
             sizes.append(np.full(real.sum(), size))
             found.append(k[real])
@@ -100,20 +105,19 @@ class PieceTable:
         piece = np.concatenate([self.ids[np.concatenate(found)], -1 - missing])
         weight = np.concatenate([self.weights[np.concatenate(found)], np.full(len(missing), self.weights.min())])
         end = start + size - 1
-        order = np.lexsort((size, end, place[end]))
+        order = np.argsort(end * 64 + size)
         start, size, piece, weight, end = (x[order] for x in (start, size, piece, weight, end))
-        total = np.zeros(len(codes))
-        mass = np.empty(len(start))
-        borders = np.searchsorted(place[end], np.arange(int(lengths.max()) + 1))
-        for low, high in zip(borders[:-1], borders[1:]):  # all characters at one place in their chunk
-            part = slice(low, high)
-            before = np.where(place[start[part]] == 0, 1.0, total[start[part] - 1])
-            mass[part] = before * weight[part]
-            total += np.bincount(end[part], mass[part], len(codes)) if high - low > len(codes) // 8 else 0
-            if high - low <= len(codes) // 8:
-                np.add.at(total, end[part], mass[part])
-        order = np.lexsort((size, end))
-        start, size, piece, mass, end = (x[order] for x in (start, size, piece, mass, end))
+        total, mass = np.empty(len(codes)), np.empty(len(start))
+        by_place = np.argsort(place[end].astype(np.uint8), kind="stable")
+        borders = np.cumsum(np.bincount(place[end]))
+        for low, high in zip([0, *borders[:-1]], borders):  # all characters at one place in their chunk
+            edges = by_place[low:high]
+            before = total[start[edges] - 1] if low else np.ones(high)  # what leads up to the piece
+            before[place[start[edges]] == 0] = 1.0
+            mass[edges] = before * weight[edges]
+            ends = end[edges]
+            first = np.flatnonzero(np.concatenate(([True], ends[1:] != ends[:-1])))
+            total[ends[first]] = np.add.reduceat(mass[edges], first)
         sums = np.cumsum(mass / total[end])
         return Lattice(np.cumsum(lengths) - 1, lengths, sums, np.searchsorted(end, np.arange(len(codes) + 1)), piece, size, codes)
 
