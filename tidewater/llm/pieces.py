@@ -11,6 +11,8 @@ import os
 import re
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import cached_property
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -25,7 +27,8 @@ BLANK = "▁"  # how pieces write a blank
 CHUNK = re.compile(r" {0,15}[^ \n]{1,32}| {1,16}|\n")
 BASE = np.uint64(0x9E3779B97F4A7C15)
 FILTER_BITS = 20
-BATCH_CHARS = 1 << 19
+BATCH_CHARS = 1 << 21
+BLOCK = 4096  # chunks in a block of the lattice, whose arrays fit a processor's cache
 
 
 def mixed(x: np.ndarray) -> np.ndarray:
@@ -71,30 +74,46 @@ class PieceTable:
         return cls(texts, hashes[order], np.array(usable, np.int32)[order], ((rank + 10.0) ** -sharpness)[order],
                    byte_ids, max(len(model.id_to_piece(i)) for i in usable))
 
+    @cached_property
+    def slots(self) -> tuple[np.ndarray, np.ndarray]:
+        """Which slots of a hash table hold pieces, and one piece of each; others are searched."""
+        seen, piece_at = np.zeros(1 << FILTER_BITS, bool), np.zeros(1 << FILTER_BITS, np.int32)
+        seen[self._slots(self.hashes)] = True
+        piece_at[self._slots(self.hashes)] = np.arange(len(self.hashes))
+        return seen, piece_at
+
     def lattice(self, chunks: list[str]) -> Lattice:
         """Forward pass over distinct chunks: for every character the shares of the pieces that
         end there. A character without a piece gets an edge of its own, spelled as bytes."""
+        blocks, chars, edges = [], 0, 0
+        for start in range(0, len(chunks), BLOCK):
+            block = self._lattice_block(chunks[start:start + BLOCK])
+            blocks.append((block.last + chars, block.lengths, block.sums + chars, block.borders[start > 0:] + edges,
+                           np.where(block.pieces < 0, block.pieces - chars, block.pieces), block.sizes, block.codes))
+            chars, edges = chars + len(block.codes), edges + len(block.pieces)
+        return Lattice(*map(np.concatenate, zip(*blocks)))
+
+    def _lattice_block(self, chunks: list[str]) -> Lattice:
         lengths = np.fromiter(map(len, chunks), np.int64, len(chunks))
         codes = np.frombuffer("".join(chunks).encode("utf-32-le"), np.uint32).astype(np.uint64)
         codes = np.where(codes == 0x2581, np.uint64(1 << 32), np.where(codes == 0x20, np.uint64(0x2581), codes))
         first = np.repeat(np.cumsum(lengths) - lengths, lengths)
         place = np.arange(len(codes)) - first
         room = np.repeat(lengths, lengths) - place
-        seen = np.zeros(1 << FILTER_BITS, bool)
-        seen[self._slots(self.hashes)] = True
-        piece_at = np.zeros(1 << FILTER_BITS, np.int32)  # one piece of each slot; others are searched
-        piece_at[self._slots(self.hashes)] = np.arange(len(self.hashes))
+        seen, piece_at = self.slots
         starts, sizes, found = [], [], []
-        rolling = np.zeros(len(codes), np.uint64)
+        inside, rolling = np.arange(len(codes)), np.zeros(len(codes), np.uint64)
         for size in range(1, min(self.longest, int(lengths.max())) + 1):
-            rolling = rolling[:len(codes) - size + 1] * BASE + codes[size - 1:] + np.uint64(1)
+            fits = room[inside] >= size  # the chunk goes on for this many characters
+            inside, rolling = inside[fits], rolling[fits]
+            rolling = rolling * BASE + codes[inside + (size - 1)] + np.uint64(1)
             slots = self._slots(rolling)
-            at = np.flatnonzero(seen[slots] & (room[:len(rolling)] >= size))
-            wanted, k = rolling[at], piece_at[slots[at]]
+            hit = np.flatnonzero(seen[slots])
+            wanted, k = rolling[hit], piece_at[slots[hit]]
             other = np.flatnonzero(self.hashes[k] != wanted)
             k[other] = np.minimum(np.searchsorted(self.hashes, wanted[other]), len(self.hashes) - 1)
             real = self.hashes[k] == wanted
-            starts.append(at[real])
+            starts.append(inside[hit[real]])
             sizes.append(np.full(real.sum(), size))
             found.append(k[real])
         single = np.zeros(len(codes), bool)
@@ -119,7 +138,8 @@ class PieceTable:
             first = np.flatnonzero(np.concatenate(([True], ends[1:] != ends[:-1])))
             total[ends[first]] = np.add.reduceat(mass[edges], first)
         sums = np.cumsum(mass / total[end])
-        return Lattice(np.cumsum(lengths) - 1, lengths, sums, np.searchsorted(end, np.arange(len(codes) + 1)), piece, size, codes)
+        edges_until = np.concatenate([[0], np.cumsum(np.bincount(end, minlength=len(codes)))])
+        return Lattice(np.cumsum(lengths) - 1, lengths, sums, edges_until, piece, size, codes)
 
     @staticmethod
     def _slots(hashes: np.ndarray) -> np.ndarray:
@@ -154,8 +174,11 @@ class Lattice:
         while len(active):
             step += 1
             u = (mixed(key[active] + np.uint64(step * int(BASE) % (1 << 64))) >> np.uint64(11)).astype(float) * 2.0 ** -53
-            edge = np.searchsorted(self.sums, at[active] + u, side="right")
-            edge = np.clip(edge, self.borders[at[active]], self.borders[at[active] + 1] - 1)
+            edge, last, aim = self.borders[at[active]], self.borders[at[active] + 1] - 1, at[active] + u
+            short = np.arange(len(active))
+            while len(short):  # a character has few pieces, side by side: step to the one drawn
+                short = short[(self.sums[edge[short]] <= aim[short]) & (edge[short] < last[short])]
+                edge[short] += 1
             uses.append(active)
             picked.append(self.pieces[edge])
             count[active] += 1
@@ -169,13 +192,21 @@ class Lattice:
         return out, count
 
 
+class Numbers(dict):
+    """Numbers its keys in the order in which they are first looked up."""
+
+    def __missing__(self, key: str) -> int:
+        self[key] = number = len(self)
+        return number
+
+
 def sampled_pieces(table: PieceTable, texts: list[str], keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Piece ids of all texts in a row, and the number of ids of each text. A blank is put before
     every text that isn't empty, as is usual for such vocabularies."""
     chunks = [CHUNK.findall(" " + t) if t else [] for t in texts]
     sizes = np.fromiter(map(len, chunks), np.int64, len(chunks))
-    known: dict[str, int] = {}
-    uses = np.fromiter((known.setdefault(c, len(known)) for text in chunks for c in text), np.int64, int(sizes.sum()))
+    known = Numbers()
+    uses = np.fromiter(map(known.__getitem__, chain.from_iterable(chunks)), np.int64, int(sizes.sum()))
     if not len(uses):
         return np.empty(0, np.int32), np.zeros(len(texts), np.int64)
     place = np.arange(len(uses)) - np.repeat(np.cumsum(sizes) - sizes, sizes)
