@@ -9,13 +9,18 @@ from pyspark.sql import functions as F
 
 
 def kmeans_clusters(df: DataFrame, features: Sequence[str], k: int = 2, max_iter: int = 10, seed: int = 7,
-                    model_path: str | None = None, name: str = "cluster") -> DataFrame:
-    """A cluster id per row from k-means over ``features`` (unscaled), random start with a
-    fixed seed; optionally saves the fitted model (centers and parameters)."""
+                    model_path: str | None = None, name: str = "cluster", starts: int = 10) -> DataFrame:
+    """A cluster id per row from k-means over ``features`` (unscaled); optionally saves the
+    fitted model (centers and parameters). One random start can settle on a poor split, so the
+    cheapest of ``starts`` runs is taken, seeded ``seed``, ``seed + 1`` and so on."""
     from pyspark.ml.clustering import KMeans
     from pyspark.ml.feature import VectorAssembler
     vec = VectorAssembler(inputCols=list(features), outputCol="__features").transform(df)
-    model = KMeans(k=k, maxIter=max_iter, seed=seed, initMode="random", featuresCol="__features").fit(vec)
+    points = vec.select("__features").persist()
+    runs = [KMeans(k=k, maxIter=max_iter, seed=seed + i, initMode="random", featuresCol="__features").fit(points)
+            for i in range(starts)]
+    model = min(runs, key=lambda m: m.summary.trainingCost)
+    points.unpersist()
     if model_path:
         model.write().overwrite().save(model_path)
     return model.transform(vec).withColumn(name, F.col("prediction").cast("int")).drop("__features", "prediction")

@@ -166,8 +166,8 @@ def host_features(spark: SparkSession, base: str) -> DataFrame:
 
 def host_kmeans_clusters(spark: SparkSession, base: str, k: int = 2, max_iter: int = 10, seed: int = 7,
                          model_path: str | None = None) -> DataFrame:
-    """Two clusters of hosts by their mean load and usage (unscaled), fitted with MLlib
-    k-means from a random start with a fixed seed. Optionally saves the fitted model."""
+    """Two clusters of hosts by their mean load and usage (unscaled), the cheapest of several
+    MLlib k-means runs from random starts with fixed seeds. Optionally saves the fitted model."""
     f = host_features(spark, base)
     cols = ["cpu_used", "mem_used", "swap_used", "load1", "load5", "load15"]
     return kmeans_clusters(f, cols, k, max_iter, seed, model_path).select("host_ip", "cluster")
