@@ -52,3 +52,16 @@ def test_odd_rows(spark, documents):
     assert all((got[i].n_tokens, got[i].log_likelihood, got[i].mean_log_likelihood) == (0, 0.0, None) for i in (1, 2, 3))
     assert got[4].n_tokens == 1 and got[None].n_tokens == 200000 and np.isfinite(got[None].log_likelihood)
     assert score_with_lm(docs.limit(0), *fit_masked_lm(docs.limit(0))).count() == 0
+
+
+def test_every_rare_word_has_its_own_probability(spark, documents):
+    # "oftenix" and "seldomix" end alike, so the network can't tell them apart.
+    docs = documents(["the oftenix the"] * 30 + ["the seldomix the"] * 2 + ["the x the"])
+    vocabulary, network = fit_masked_lm(docs, most_words=1, endings=1)
+    assert vocabulary.class_words == (33,)
+    asked = documents([(1, "the oftenix the"), (2, "the seldomix the"), (2, "the seldomix the"), (3, "the unheardix the"), (4, "the x the")])
+    got = {r.doc_id: r.log_likelihood for r in score_with_lm(asked, vocabulary, network).collect()}
+    padded, at, _ = padded_texts(vocabulary, ["the oftenix the"])
+    known = network.log_probabilities(padded, at).sum()
+    for doc_id, count in {1: 30, 2: 2, 3: 1, 4: 1}.items():
+        assert abs(got[doc_id] - known - np.log(count / 34)) < 1e-4

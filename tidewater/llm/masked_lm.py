@@ -3,7 +3,9 @@
 A small window network predicts every word from the two words on each side. It is trained on
 all documents: each round a share of them is split over the tasks, every task trains its own
 copy of the network on masked words of its texts, and the copies are averaged. A document's
-score sums the log-probability of each of its words given the words around it.
+score sums the log-probability of each of its words given the words around it. The network
+itself tells only frequent words apart; it predicts a rare word's class, and the word's share of
+its class comes from a table of word counts that grows with the corpus.
 """
 
 from __future__ import annotations
@@ -18,20 +20,26 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidewater.llm.corpus import corpus_table, with_computed
+from tidewater.llm.corpus import corpus_table, with_computed, with_row_key
+from tidewater.session import scratch_path
 
 AROUND = (-2, -1, 1, 2)  # places of the words that the network sees
 EDGE = 0  # the token before and after a text
 BLOCK = 4096  # words scored at once
+TEXTS = 500  # texts encoded at once
+COUNTS = "word binary, n long"
 
 
 @dataclass(frozen=True)
 class Vocabulary:
     """Tokens of the network: the text edge, the most frequent words, and classes of all other
-    words by their ending."""
+    words by their ending. ``class_words`` is how many words of the corpus fell in each class,
+    and ``counts`` the path of a Parquet table with the count of every word."""
 
     words: dict[bytes, int]
     endings: int
+    class_words: tuple[int, ...] = ()
+    counts: str = ""
 
     @property
     def size(self) -> int:
@@ -122,7 +130,8 @@ def padded_texts(vocabulary: Vocabulary, texts: list[str | None]) -> tuple[np.nd
 
 
 def corpus_vocabulary(texts: DataFrame, most_words: int, endings: int) -> Vocabulary:
-    """The most frequent lower-cased words of the whole corpus; equal counts go by the word."""
+    """The most frequent lower-cased words of the whole corpus; equal counts go by the word. The
+    counts of all words stay in a table under the checkpoint folder."""
     def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             counts = Counter()
@@ -130,9 +139,17 @@ def corpus_vocabulary(texts: DataFrame, most_words: int, endings: int) -> Vocabu
                 counts.update((text or "").lower().encode().split())
             yield pa.RecordBatch.from_arrays([pa.array(list(counts), pa.binary()), pa.array(list(counts.values()), pa.int64())], names=["word", "n"])
 
-    counts = texts.mapInArrow(counted, "word binary, n long").groupBy("word").agg(F.sum("n").alias("n"))
+    path = scratch_path(texts.sparkSession, "words")
+    texts.mapInArrow(counted, COUNTS).groupBy("word").agg(F.sum("n").alias("n")).write.parquet(path)
+    counts = texts.sparkSession.read.schema(COUNTS).parquet(path)
     top = counts.orderBy(F.desc("n"), "word").limit(most_words).collect()
-    return Vocabulary({bytes(r.word): i + 1 for i, r in enumerate(top)}, endings)
+    class_words = [0] * endings
+    ending = F.crc32(F.substring("word", -2, 2)) % endings
+    for r in counts.groupBy(ending.alias("ending")).agg(F.sum("n").alias("n")).collect():
+        class_words[r.ending] = r.n
+    for r in top:
+        class_words[zlib.crc32(r.word[-2:]) % endings] -= r.n
+    return Vocabulary({bytes(r.word): i + 1 for i, r in enumerate(top)}, endings, tuple(class_words), path)
 
 
 def fit_masked_lm(docs: DataFrame, most_words: int = 191, endings: int = 64, width: int = 16, hidden: int = 32,
@@ -167,23 +184,66 @@ def fit_masked_lm(docs: DataFrame, most_words: int = 191, endings: int = 64, wid
     return vocabulary, network
 
 
+def rare_word_places(docs: DataFrame, key: list[str], vocabulary: Vocabulary) -> DataFrame:
+    """``(word, places)``: the words outside the network's vocabulary, once for each block of
+    texts, with the ``key`` of the rows that hold them and how often."""
+    def gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        known = vocabulary.words
+        for whole in batches:
+            for start in range(0, whole.num_rows, TEXTS):
+                batch = whole.slice(start, TEXTS)
+                index, found = {}, []
+                for row, text in enumerate(batch.column("text").to_pylist()):
+                    words = [index.setdefault(w, len(index)) for w in (text or "").lower().encode().split() if w not in known]
+                    found.append(np.array(words, np.int64) * TEXTS + row)
+                pairs, n = np.unique(np.concatenate(found), return_counts=True)
+                rows = pa.array(pairs % TEXTS)
+                places = pa.StructArray.from_arrays([*(batch.column(k).take(rows) for k in key), pa.array(n)], names=["id", "version", "n"])
+                cuts = np.searchsorted(pairs, np.arange(len(index) + 1) * TEXTS).astype(np.int32)
+                yield pa.RecordBatch.from_arrays([pa.array(list(index), pa.binary()), pa.ListArray.from_arrays(pa.array(cuts), places)],
+                                                 names=["word", "places"])
+
+    return docs.select(*key, "text").mapInArrow(gather, "word binary, places array<struct<id: long, version: long, n: long>>")
+
+
 def score_with_lm(docs: DataFrame, vocabulary: Vocabulary, network: Network) -> DataFrame:
     """``docs`` with ``n_tokens``, ``log_likelihood``, the sum over all words, and
     ``mean_log_likelihood``. Null texts and texts without words have 0 words, a sum of 0 and no
-    mean. Existing columns of these names are replaced."""
+    mean. Existing columns of these names are replaced.
+
+    A rare word's probability is that of its class times its share of the class's words in the
+    corpus; a word that the corpus lacks counts as one that it holds once. Word counts are joined
+    to the distinct words of blocks of texts, so a word in most documents is a few rows.
+    """
+    first = 1 + len(vocabulary.words)
+    share = np.concatenate([np.zeros(first), -np.log1p(vocabulary.class_words)])
+    keyed, key = with_row_key(docs.drop("n_tokens", "log_likelihood", "mean_log_likelihood"))
+    rare, mean_count = f"{key[0]}_rare", f"{key[0]}_count"
+
     def score(batch: pa.RecordBatch) -> list[pa.Array]:
         texts = batch.column("text").to_pylist()
-        counts, sums = [np.zeros(0, np.int64)], [np.zeros(0)]
-        for start in range(0, len(texts), 500):
-            padded, at, n = padded_texts(vocabulary, texts[start:start + 500])
-            known = network.log_probabilities(padded, at).astype(float)
+        counts, sums, rares = [np.zeros(0, np.int64)], [np.zeros(0)], [np.zeros(0, np.int64)]
+        for start in range(0, len(texts), TEXTS):
+            padded, at, n = padded_texts(vocabulary, texts[start:start + TEXTS])
+            known = network.log_probabilities(padded, at) + share[padded[at]]
+            ends = np.concatenate([[0], np.cumsum(n)])
             counts.append(n)
-            sums.append(np.diff(np.concatenate([[0.0], np.cumsum(known)])[np.concatenate([[0], np.cumsum(n)])]))
-        n, total = np.concatenate(counts), np.concatenate(sums)
-        mean = pa.array(total / np.maximum(n, 1), mask=n == 0)
-        return [pa.array(n), pa.array(np.where(n == 0, 0.0, total)), mean]
-
-    return with_computed(docs, "n_tokens long, log_likelihood double, mean_log_likelihood double", score)
+            sums.append(np.diff(np.concatenate([[0.0], np.cumsum(known)])[ends]))
+            rares.append(np.diff(np.concatenate([[0], np.cumsum(padded[at] >= first)])[ends]))
+        n = np.concatenate(counts)
+        return [pa.array(n), pa.array(np.where(n == 0, 0.0, np.concatenate(sums))), pa.array(np.concatenate(rares))]
+
+    repeated = docs.sparkSession.read.schema(COUNTS).parquet(vocabulary.counts).filter("n > 1")  # the logarithm of 1 adds nothing
+    places = rare_word_places(keyed, key, vocabulary).join(repeated.select("word", F.log("n").alias("log_n")), "word", "left")
+    places = places.select(F.explode("places").alias("p"), F.coalesce("log_n", F.lit(0.0)).alias("log_n"))
+    # A mean, as rows that share id and text add up here.
+    means = places.groupBy(F.col("p.id").alias(key[0]), F.col("p.version").alias(key[1])).agg(
+        (F.sum(F.col("p.n") * F.col("log_n")) / F.sum("p.n")).alias(mean_count))
+    scored = with_computed(keyed, f"n_tokens long, log_likelihood double, {rare} long", score).join(means, key, "left")
+    total = F.col("log_likelihood") + F.col(rare) * F.coalesce(mean_count, F.lit(0.0))
+    return (scored.withColumn("log_likelihood", total)
+            .withColumn("mean_log_likelihood", F.when(F.col("n_tokens") > 0, F.col("log_likelihood") / F.col("n_tokens")))
+            .drop(*key, rare, mean_count))
 
 
 def document_lm_scores(spark: SparkSession, base: str) -> DataFrame:
