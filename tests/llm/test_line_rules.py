@@ -48,3 +48,16 @@ def test_lines_and_odd_rows(spark, documents):
     assert got[1].kept and got[1].clean_text == body + "\n"
     assert not any(got[i].kept for i in range(2, 11))
     assert clean_lines(docs.limit(0)).count() == 0
+
+
+def test_lines_without_end_punctuation_and_repeated_lines_go(spark, documents):
+    lines = [" ".join(f"word{i}x{j}" for j in range(12)) for i in range(12)]
+    ends = [".", "!", "?", "…", '."', ".) "]
+    prose = [x + ends[i % 6] for i, x in enumerate(lines)]
+    texts = ["\n".join(lines), "\n".join([*prose, "", lines[0], ""]), "\n".join([*prose, "Why?", "", prose[3], "Why?", "", prose[0]]),
+             "\n".join([*prose[:6], *[prose[0]] * 7])]
+    got = {r.doc_id: r for r in clean_lines(documents(texts), most_repeated=1.0).collect()}
+    assert got[0].clean_text == "" and not got[0].kept
+    assert got[1].clean_text == "\n".join([*prose, "", ""]) and got[1].kept
+    assert got[2].clean_text == "\n".join([*prose, "Why?", "", "Why?", ""]) and got[2].kept
+    assert got[3].clean_text == "\n".join(prose[:6]) and not got[3].kept

@@ -12,6 +12,8 @@ from tidewater.llm.corpus import corpus_table
 
 SPACE = r"[\x20\x09-\x0D]+"
 SYMBOLS = "#*$%&|<>"
+# The end of a sentence, with quotes and brackets that close after it; or no words at all.
+SENTENCE_END = r"""[.!?…。！？؟।]["'”’»)\]]*\s*\z|^\s*\z"""
 # Phrases that mark a line as page furniture rather than content, matched without case.
 NAVIGATION = ["click here", "read more", "sign in", "log in", "subscribe", "share this", "next page", "previous page", "back to top"]
 BOILERPLATE = ["all rights reserved", "cookie policy", "privacy policy", "terms of use", "terms of service", "javascript", "lorem ipsum"]
@@ -59,21 +61,30 @@ def repeated_words(words: Column) -> Column:
 
 
 def line_fails(line: Column, most_symbols: float, most_caps: float) -> Column:
-    """Whether a line with words breaks a rule: too many symbols for its length (table rows,
+    """Whether a line with words breaks a rule: no punctuation that ends a sentence at its end
+    (menus, lists of keywords, cut-off teasers), too many symbols for its length (table rows,
     markup), mostly capitals, or a navigation or boilerplate phrase in a short line."""
     length = F.length(line)
     symbols = length - F.length(F.translate(line, SYMBOLS, ""))
     capitals = length - F.length(F.translate(line, "ABCDEFGHIJKLMNOPQRSTUVWXYZ", ""))
     phrase = "(?i)" + "|".join(NAVIGATION + BOILERPLATE)
-    return (symbols > most_symbols * length) | (capitals > most_caps * length) | ((length < 200) & line.rlike(phrase))
+    return ((symbols > most_symbols * length) | (capitals > most_caps * length) | ((length < 200) & line.rlike(phrase))
+            | ~line.rlike(SENTENCE_END))
+
+
+def without_repeats(lines: Column, heading: int) -> Column:
+    """``lines`` without later copies of lines longer than ``heading`` characters. Shorter lines
+    are told apart by their position, so that one hashed pass finds the copies."""
+    marked = F.transform(lines, lambda x, i: F.concat(F.when(F.length(x) > heading, "").otherwise(i.cast("string")), F.lit("\n"), x))
+    return F.transform(F.array_distinct(marked), lambda x: F.substring_index(x, "\n", -1))
 
 
 def clean_lines(docs: DataFrame, most_symbols: float = 0.1, most_caps: float = 0.4, least_kept: float = 0.5,
-                least_words: int = 50, most_repeated: float = 0.5) -> DataFrame:
+                least_words: int = 50, most_repeated: float = 0.5, heading: int = 40) -> DataFrame:
     """``docs`` with ``clean_text`` and the figures behind the verdict in ``kept``.
 
-    Lines that fail a rule of ``line_fails`` go, as do repeats of earlier lines beyond the
-    length of a heading; lines without words stay as they are. A document is kept if it has
+    Lines that fail a rule of ``line_fails`` go, as do repeats of earlier lines of more than
+    ``heading`` characters; shorter lines without words stay as they are. A document is kept if it has
     ``least_words`` words, no more than ``most_repeated`` of them in repeated three-word
     windows, and if ``least_kept`` of its characters survive. A null text counts as empty and
     is rejected. Existing columns of the new names are replaced.
@@ -86,7 +97,7 @@ def clean_lines(docs: DataFrame, most_symbols: float = 0.1, most_caps: float = 0
         F.size(w).cast("long").alias("n_words"), F.length(F.array_join(w, "")).cast("long").alias("word_chars"),
         repeated_words(w).cast("long").alias("n_repeat_words")))
     symbols = (F.length(text) - F.length(F.translate(text, SYMBOLS, ""))).cast("long")
-    out = docs.withColumns({"clean_text": F.array_join(kept_lines, "\n"), "figures": figures,
+    out = docs.withColumns({"clean_text": F.array_join(without_repeats(kept_lines, heading), "\n"), "figures": figures,
                             "n_symbols": symbols, "n_dup_lines": spoken.cast("long")})
     out = out.withColumns({c: F.col(f"figures.{c}") for c in ("n_words", "word_chars", "n_repeat_words")}).drop("figures")
     failed = (F.col("n_words") < least_words) | (F.col("n_repeat_words") > most_repeated * F.col("n_words"))
