@@ -66,3 +66,12 @@ def test_matches_a_plain_scan_of_all_runs(spark, documents):
         want[d] = t if not gone else " ".join(p for k, p in enumerate(parts) if k not in gone)
     got = {r.doc_id: r.clean_text.strip() for r in drop_repeated_spans(documents(texts)).collect()}
     assert got == want
+
+
+def test_short_sentences_after_a_long_one_go_with_their_passage(spark, documents):
+    sentence = lambda name, n: " ".join(f"{name}{i}" for i in range(n)) + "."
+    for sizes in ((45, 20, 15), (25, 20, 5), (5, 45, 5)):
+        passage = " ".join(sentence(f"part{k}x", n) for k, n in enumerate(sizes))
+        texts = [f"{own(1)} {passage} {own(2)}", f"{own(3)} {passage} {own(4)}", f"{own(5)} {passage}"]
+        got = {r.doc_id: r.clean_text for r in drop_repeated_spans(documents(texts)).collect()}
+        assert got == {0: texts[0], 1: f"{own(3)} {own(4)}", 2: f"{own(5)} "}

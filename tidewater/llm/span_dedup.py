@@ -18,10 +18,13 @@ SENTENCE_END = re.compile(r"(?<=[.!?])\s+|\n+")
 
 
 def sentence_runs(text: str, run_sentences: int, run_words: int, long_run_words: int) -> tuple[list, list, list]:
-    """``(starts, runs, sentences)``: where each sentence starts in the text, its words joined by
-    blanks, and for each sentence the end of the shortest run from it that is long enough:
-    ``run_sentences`` sentences with ``run_words`` words, or fewer sentences with
-    ``long_run_words``. Sentences too near the end to start a run have no entry in ``runs``."""
+    """``(starts, runs, sentences)``: where each sentence starts in the text, the runs as pairs of
+    their first sentence and the one after their last, and each sentence's words joined by blanks.
+
+    From each sentence goes the shortest run that is long enough: ``run_sentences`` sentences
+    with ``run_words`` words, or fewer sentences with ``long_run_words``. In the second case the
+    run of ``run_sentences`` sentences follows as well, so that the end of a passage is covered
+    when its last sentences are too short for a run of their own."""
     starts, sentences, counts = [], [], []
     at = 0
     for cut in [*SENTENCE_END.finditer(text), None]:
@@ -39,20 +42,22 @@ def sentence_runs(text: str, run_sentences: int, run_words: int, long_run_words:
             end += 1
         if words < long_run_words and (words < run_words or end - first < run_sentences):
             break
-        runs.append(end)
+        runs.append((first, end))
+        if end - first < run_sentences <= len(sentences) - first:
+            runs.append((first, first + run_sentences))
         words -= counts[first]
     return starts, runs, sentences
 
 
 def without_runs(text: str, removed: list[int], **rule: int) -> str:
-    """``text`` without the sentences of the runs that start at the sentences ``removed``."""
+    """``text`` without the sentences of the runs at the places ``removed`` of its list of runs."""
     starts, runs, _ = sentence_runs(text, **rule)
     starts.append(len(text))
     kept, at = [text[:starts[0]]], 0
-    for first in sorted(removed):
+    for first, end in (runs[place] for place in sorted(removed)):
         if first > at:
             kept.append(text[starts[at]:starts[first]])
-        at = max(at, runs[first])
+        at = max(at, end)
     return "".join([*kept, text[starts[at]:]])
 
 
@@ -76,30 +81,30 @@ def drop_repeated_spans(docs: DataFrame, run_sentences: int = 3, run_words: int
     def hashed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         digest = xxhash.xxh64_intdigest
         for batch in batches:
-            out = {"hashes": [], "firsts": [], "again": []}
+            out = {"hashes": [], "places": [], "again": []}
             for text in batch.column("text").to_pylist():
                 _, runs, sentences = sentence_runs(text or "", **rule)
                 seen, again = {}, []
-                for first, end in enumerate(runs):
+                for place, (first, end) in enumerate(runs):
                     h = digest("\n".join(sentences[first:end])) - (1 << 63)
-                    if seen.setdefault(h, first) != first:
-                        again.append(first)
+                    if seen.setdefault(h, place) != place:
+                        again.append(place)
                 out["hashes"].append(list(seen))
-                out["firsts"].append(list(seen.values()))
+                out["places"].append(list(seen.values()))
                 out["again"].append(again)
             yield pa.RecordBatch.from_arrays(
                 [batch.column("id"), batch.column("version"), pa.array(out["hashes"], pa.list_(pa.int64())),
-                 pa.array(out["firsts"], pa.list_(pa.int32())), pa.array(out["again"], pa.list_(pa.int32()))],
+                 pa.array(out["places"], pa.list_(pa.int32())), pa.array(out["again"], pa.list_(pa.int32()))],
                 names=["id", "version", *out])
 
     doc_id, version = row_key(docs["doc_id"], row_version(docs["text"]))
     runs = stored(docs.select(doc_id.alias("id"), version.alias("version"), "text")
-                  .mapInArrow(hashed, "id long, version long, hashes array<long>, firsts array<int>, again array<int>"), "runs")
-    spans = runs.select("id", "version", F.explode(F.arrays_zip("hashes", "firsts")).alias("s")).select(
-        "id", "version", F.col("s.hashes").alias("hash"), F.col("s.firsts").alias("first"))
+                  .mapInArrow(hashed, "id long, version long, hashes array<long>, places array<int>, again array<int>"), "runs")
+    spans = runs.select("id", "version", F.explode(F.arrays_zip("hashes", "places")).alias("s")).select(
+        "id", "version", F.col("s.hashes").alias("hash"), F.col("s.places").alias("place"))
     repeated = spans.groupBy("hash").agg(F.min("id").alias("first_id"), F.max("id").alias("last_id")).filter("first_id < last_id")
-    later = spans.join(repeated, "hash").filter("id > first_id").select("id", "version", "first")
-    later = later.groupBy("id", "version").agg(F.collect_list("first").alias("removed"))
+    later = spans.join(repeated, "hash").filter("id > first_id").select("id", "version", "place")
+    later = later.groupBy("id", "version").agg(F.collect_list("place").alias("removed"))
     own = runs.filter(F.size("again") > 0).select("id", "version", F.col("again").alias("removed"))
     removals = later.unionByName(own).groupBy("id", "version").agg(F.flatten(F.collect_list("removed")).alias("removed"))
 
