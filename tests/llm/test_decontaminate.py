@@ -68,3 +68,38 @@ def test_gram_hashes_depend_on_all_characters():
         want = [sum(int(c) * pow(decontaminate.BASE, q - 1 - k, 1 << 64) for k, c in enumerate(codes[i:i + q])) % (1 << 64)
                 for i in range(len(codes) - q + 1)]
         assert got.tolist() == want
+
+
+def test_a_quote_is_found_wherever_it_starts():
+    item = prose(5, 90)[:420]
+    index = PassageIndex([(1, item), (2, "a short item, 22 chars")], ProbeRule())
+    for size in (115, 121, 170):
+        for start in range(0, len(item) - size + 1, 7):
+            text = prose(start, 40) + "#" + item[start:start + size] + "#" + prose(start + 1, 40)
+            assert {h[1] for h in index.search([text])} == {1}
+    assert not list(index.search([prose(3, 40) + "#" + item[100:200] + "#" + prose(4, 40)]))
+    assert [h[1:] for h in index.search(["It is A short  item, 22 chars", "See a short item, 22 chars."])] == [(2, 4, 26, 0)]
+
+
+def test_search_equals_a_full_table_alignment():
+    """Texts with edited quotes of any size, against edit distances of every stretch of an item."""
+    rule = ProbeRule(q=4, length=30, step=1, edit_share=0.1)
+    rng = random.Random(8)
+    item = prose(9, 14)[:60]
+    index = PassageIndex([(1, item)], rule)
+
+    def least(probe, text):
+        row = [0] * (len(text) + 1)
+        for i, x in enumerate(probe, 1):
+            last, row[0] = row[0], i
+            for j, y in enumerate(text, 1):
+                last, row[j] = row[j], min(row[j] + 1, row[j - 1] + 1, last + (x != y))
+        return min(row)
+
+    for seed in range(150):
+        start, size = rng.randrange(0, 35), rng.randrange(22, 45)
+        text = prose(seed, 6) + edited(item[start:start + size], rng.randrange(0, 5), seed) + prose(seed + 1, 6)
+        want = min(least(item[s:s + rule.length], text) for s in range(len(item) - rule.length + 1))
+        hits = list(index.search([text]))
+        assert bool(hits) == (want <= rule.edits(rule.length))
+        assert not hits or min(h[4] for h in hits) == want

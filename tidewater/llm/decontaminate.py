@@ -1,8 +1,9 @@
 """Search for passages of benchmark items inside documents, edits allowed.
 
-A stretch of text within ``e`` edits of a probe of ``n`` characters shares at least
-``n + 1 - q * (e + 1)`` of the probe's ``q``-grams, on neighbouring diagonals. Shared q-grams
-are counted in overlapping diagonal bands; only bands that reach this bound are aligned.
+A stretch of text within ``e`` edits of ``n`` characters of an item shares at least
+``n + 1 - q * (e + 1)`` of their ``q``-grams, on neighbouring diagonals. Shared q-grams are counted
+per item in overlapping diagonal bands; where any ``n`` characters of the item reach this bound,
+they are aligned with the text.
 """
 
 from __future__ import annotations
@@ -24,18 +25,18 @@ CHUNK_CHARS = 1 << 18  # characters scanned at once; longer texts are scanned in
 
 @dataclass(frozen=True)
 class ProbeRule:
-    """Items are searched in probes of ``length`` characters, one every ``step`` characters, each
-    within ``edit_share`` edits. Items under ``least`` characters are too short to tell a leak
-    from common wording and are not searched."""
+    """A leak is a stretch within ``edit_share`` edits of any ``length`` characters of an item, or
+    of the whole item if it is shorter. Stretches are aligned from every ``step``-th character,
+    which can cost up to ``step - 1`` of the edits. Items need ``q`` characters; those under two
+    times ``q`` only match exactly."""
 
     q: int = 12
     length: int = 120
-    step: int = 60
+    step: int = 3
     edit_share: float = 0.06
-    least: int = 40
 
     def edits(self, n: int) -> int:
-        """The edit budget of a probe, small enough to leave the q-gram bound above zero."""
+        """The edit budget of ``n`` characters, small enough to leave the q-gram bound above zero."""
         return max(0, min(int(self.edit_share * n), (n - self.q) // self.q))
 
 
@@ -72,47 +73,40 @@ def _joined(left: np.ndarray, right: np.ndarray, left_size: int, right_size: int
     return left[:max(0, len(right) - left_size)] * scale + right[left_size:left_size + len(left)]
 
 
-def _least_edits(probe: np.ndarray, text: np.ndarray, begins: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray]:
-    """Banded alignment of one probe with the text at each of ``begins``: the fewest edits of a
-    stretch that starts within ``width`` characters from there, and where this stretch ends."""
+def _least_edits(probes: np.ndarray, text: np.ndarray, begins: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray]:
+    """Banded alignment of each row of ``probes`` with the text at its place in ``begins``: the
+    fewest edits of a stretch that starts within ``width`` characters from there, and where this
+    stretch ends."""
     steps = np.arange(width)
     row = np.zeros((len(begins), width), np.int32)
-    for i, c in enumerate(probe):
+    for i in range(probes.shape[1]):
         spot = begins[:, None] + (steps + i)
-        aligned = row + ((text[np.clip(spot, 0, len(text) - 1)] != c) | (spot < 0) | (spot >= len(text)))
+        aligned = row + ((text[np.clip(spot, 0, len(text) - 1)] != probes[:, i, None]) | (spot < 0) | (spot >= len(text)))
         aligned[:, :-1] = np.minimum(aligned[:, :-1], row[:, 1:] + 1)
         row = np.minimum.accumulate(aligned - steps, axis=1) + steps
     best = row.argmin(axis=1)
-    return row[np.arange(len(row)), best], begins + best + len(probe)
+    return row[np.arange(len(row)), best], begins + best + probes.shape[1]
 
 
 class PassageIndex:
     """The q-grams of a block of benchmark items."""
 
     def __init__(self, items: list[tuple[int, str]], rule: ProbeRule):
-        self.rule, self.items, self.probes, self.table = rule, [], [], _folded()
-        grams, owners, offsets = [], [], []
-        for item, text in items:
-            codes = _codes(text, self.table)
-            last = max(0, len(codes) - rule.length)
-            for start in [*range(0, last, rule.step), last]:
-                probe = codes[start:start + rule.length]
-                hashes = _gram_hashes(probe, rule.q)
-                grams.append(hashes)
-                owners.append(np.full(len(hashes), len(self.probes), np.int32))
-                offsets.append(np.arange(len(hashes), dtype=np.int32))
-                self.items.append(item)
-                self.probes.append(probe)
-        grams = np.concatenate(grams)
+        self.rule, self.table = rule, _folded()
+        self.items, self.codes = [i for i, _ in items], [_codes(t, self.table) for _, t in items]
+        hashes = [_gram_hashes(c, rule.q) for c in self.codes]
+        grams = np.concatenate(hashes)
         order = np.argsort(grams, kind="stable")
-        self.grams, first, self.counts = np.unique(grams[order], return_index=True, return_counts=True)
-        self.first = first
-        self.owners, self.offsets = np.concatenate(owners)[order], np.concatenate(offsets)[order]
-        self.budgets = np.array([rule.edits(len(p)) for p in self.probes])
-        self.bounds = np.array([len(p) + 1 for p in self.probes]) - rule.q * (self.budgets + 1)
+        self.grams, self.first, self.counts = np.unique(grams[order], return_index=True, return_counts=True)
+        self.owners = np.repeat(np.arange(len(items)), [len(h) for h in hashes])[order]
+        self.offsets = np.concatenate([np.arange(len(h)) for h in hashes])[order]
+        self.sizes = np.array([len(c) for c in self.codes])
+        self.lengths = np.minimum(self.sizes, rule.length)
+        self.budgets = np.array([rule.edits(n) for n in self.lengths.tolist()])
+        self.bounds = self.lengths + 1 - rule.q * (self.budgets + 1)
 
     def search(self, texts: list[str | None]) -> Iterator[tuple[int, int, int, int, int]]:
-        """``(text number, item, start, end, edits)`` of every probe found."""
+        """``(text number, item, start, end, edits)`` of every stretch found."""
         seen = np.zeros(1 << FILTER_BITS, bool)
         seen[self._slots(self.grams)] = True
         overlap = 2 * self.rule.length
@@ -136,7 +130,7 @@ class PassageIndex:
     def _search_pieces(self, pieces, seen):
         bases = np.cumsum([0] + [len(p) + 1 for _, _, p in pieces])
         codes = _codes("\n".join(p for _, _, p in pieces), self.table)
-        codes[bases[1:-1] - 1] = 0  # no probe holds this character
+        codes[bases[1:-1] - 1] = 0  # no item holds this character
         hashes = _gram_hashes(codes, self.rule.q)
         spots = np.flatnonzero(seen[self._slots(hashes)])
         if not len(spots):
@@ -151,14 +145,18 @@ class PassageIndex:
         owner = self.owners[each]
         diagonal = np.repeat(spots, counts) - self.offsets[each]
         step = self.budgets[owner] + 1
-        band = diagonal // step
-        keys = (owner.astype(np.int64) << 32) + band + self.rule.length  # the first bands can be negative
-        keys, shared = np.unique(np.concatenate([keys, keys - 1]), return_counts=True)
-        probes, bands = keys >> 32, (keys & 0xFFFFFFFF) - self.rule.length
-        enough = shared >= self.bounds[probes]
-        probes, bands = probes[enough], bands[enough]
-        for probe in np.unique(probes):
-            yield from self._verify(int(probe), bands[probes == probe], codes, pieces, bases)
+        low = int(self.sizes.max())  # the first bands are negative
+        keys = (owner << 32) + diagonal // step + low
+        keys, offsets = np.concatenate([keys, keys - 1]), np.tile(self.offsets[each], 2)
+        order = np.lexsort((offsets, keys))
+        keys, offsets = keys[order], offsets[order]
+        owner = keys >> 32
+        last = np.arange(len(keys)) + self.bounds[owner] - 1
+        last[last >= len(keys)] = -1
+        enough = (keys[last] == keys) & (last >= 0) & (offsets[last] - offsets <= self.lengths[owner] - self.rule.q)
+        at = np.flatnonzero(enough)
+        if len(at):
+            yield from self._verify(owner[at], (keys[at] & 0xFFFFFFFF) - low, offsets[at], offsets[last[at]], codes, pieces, bases)
 
     def _dense(self, spots, gram):
         """Shared q-grams that have enough others around them for the smallest bound."""
@@ -171,25 +169,35 @@ class PassageIndex:
         keep = np.cumsum(marks[:-1]) > 0
         return spots[keep], gram[keep]
 
-    def _verify(self, probe, bands, codes, pieces, bases):
-        codes_of, budget = self.probes[probe], int(self.budgets[probe])
-        width = 2 * (budget + 1)
-        begins = bands * (budget + 1)
-        edits, ends = _least_edits(codes_of, codes, begins, width)
-        ends, edits = ends[edits <= budget], edits[edits <= budget]
-        if not len(ends):
-            return
-        _, back = _least_edits(codes_of[::-1], codes[::-1], len(codes) - ends, budget + 1)
-        for start, end, cost in sorted(set(zip((len(codes) - back).tolist(), ends.tolist(), edits.tolist()))):
-            k = int(np.searchsorted(bases, max(start, 0), side="right")) - 1
-            number, offset, piece = pieces[k]
-            shift = offset - int(bases[k])
-            yield number, self.items[probe], max(start, 0) + shift, min(end - int(bases[k]), len(piece)) + offset, cost
+    def _verify(self, owner, band, first, last, codes, pieces, bases):
+        """Aligns all stretches of items that hold the shared q-grams from ``first`` to ``last``."""
+        length, end = self.lengths[owner], self.sizes[owner] - self.lengths[owner]
+        low = np.maximum(last + self.rule.q - length, 0)
+        high = np.minimum(first, end)
+        low = np.minimum(-(-low // self.rule.step) * self.rule.step, high)  # the last stretch may lie between steps
+        n = (high - low) // self.rule.step + 1
+        start = np.repeat(low - self.rule.step * (np.cumsum(n) - n), n) + self.rule.step * np.arange(n.sum())
+        places = np.unique(np.column_stack([np.repeat(length, n), np.repeat(owner, n), np.repeat(band, n), start]), axis=0)
+        for size in np.unique(places[:, 0]):
+            _, owner, band, start = places[places[:, 0] == size].T
+            budget = int(self.rule.edits(int(size)))
+            probes = np.stack([self.codes[o][s:s + size] for o, s in zip(owner, start)])
+            edits, ends = _least_edits(probes, codes, band * (budget + 1) + start, 2 * (budget + 1))
+            good = np.flatnonzero(edits <= budget)
+            if not len(good):
+                continue
+            edits, ends, owner = edits[good], ends[good], owner[good]
+            _, back = _least_edits(probes[good, ::-1], codes[::-1], len(codes) - ends, budget + 1)
+            for item, start, end, cost in sorted(set(zip(owner.tolist(), (len(codes) - back).tolist(), ends.tolist(), edits.tolist()))):
+                k = int(np.searchsorted(bases, max(start, 0), side="right")) - 1
+                number, offset, piece = pieces[k]
+                shift = offset - int(bases[k])
+                yield number, self.items[item], max(start, 0) + shift, min(end - int(bases[k]), len(piece)) + offset, cost
 
 
 def benchmark_blocks(benchmark: DataFrame, rule: ProbeRule, block_chars: int) -> Iterator[list[tuple[int, str]]]:
     """The items to search for, in blocks of at most ``block_chars`` characters (or one item)."""
-    items = benchmark.filter(F.length("text") >= rule.least).select("item_id", "text").distinct()
+    items = benchmark.filter(F.length("text") >= rule.q).select("item_id", "text").distinct()
     block, size = [], 0
     for row in items.toLocalIterator():
         if block and size + len(row.text) > block_chars:
@@ -205,8 +213,8 @@ def benchmark_leaks(docs: DataFrame, benchmark: DataFrame, rule: ProbeRule = Pro
                     block_chars: int = 2_000_000) -> DataFrame:
     """``(doc_id, text_hash, item_id, start, end, edits)``: where ``docs`` hold passages of ``benchmark``.
 
-    Letter case and the kind of white space don't matter. A row covers all of an item's probes
-    found in a document: from the first to the last character, with the fewest edits of a probe.
+    Letter case and the kind of white space don't matter. A row covers all of an item's
+    stretches found in a document: from the first to the last character, with the fewest edits of one.
     The benchmark's index is sent to every task in blocks of bounded size, each searched in
     whole texts of all documents. Null and empty texts hold nothing; repeated rows repeat their
     result once per distinct row; without items the result is empty.
