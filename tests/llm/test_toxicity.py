@@ -1,5 +1,6 @@
 import itertools
 import random
+import time
 
 from pyspark.sql import functions as F
 
@@ -54,3 +55,13 @@ def test_odd_rows(spark, documents):
     assert got[3].score > got[5].score and got[4].passages
     assert score_toxicity(odd.limit(0), model).count() == 0
     assert 0 <= score_toxicity(odd, fit_toxicity(docs, labels.limit(0))).first().score <= 1
+
+
+def test_segments_take_linear_time():
+    def seconds(n):
+        scores = [(3 * i, 0.5) for i in range(n)]  # the running total keeps falling
+        start = time.perf_counter()
+        assert len(segments(scores, 1.0)) == n
+        return time.perf_counter() - start
+
+    assert seconds(400_000) < 20 * max(seconds(50_000), 0.01)

@@ -22,7 +22,6 @@ from pyspark.sql import functions as F
 from tidewater.llm.corpus import corpus_table, with_computed
 
 TOKEN = re.compile(r"[^\W\d_]+")
-LONGEST_TOKEN = 64  # letters of a token that are looked at
 STEM_LENGTHS = (4, 5, 6, 7)
 
 
@@ -32,7 +31,6 @@ def tokens(text: str | None) -> list[str]:
 
 def forms(token: str) -> list[str]:
     """The token and its stems, which carry over to endings never seen in a labelled text."""
-    token = token[:LONGEST_TOKEN]
     return [token, *(f"{token[:n]}*" for n in STEM_LENGTHS if n < len(token))]
 
 
@@ -40,27 +38,26 @@ def segments(scores: list[tuple[int, float]], step_cost: float) -> list[tuple[in
     """All maximal scoring segments ``(first token, last token, score)`` in one pass.
 
     ``scores`` holds the positions and positive scores of telling tokens; every other token
-    costs ``step_cost``. Open segments are kept with the running total before and after them;
-    a new one absorbs those it improves, so each is merged at most once.
+    costs ``step_cost``. Each segment knows the last one before it that starts at a lower running
+    total, so those in between are passed over once and the time grows with the telling tokens.
     """
-    found: list[list[float]] = []  # first, last, total before, total after
+    found: list[tuple[int, int, float, float, int]] = []  # first, last, total before, total after, last lower start
     total, before_at = 0.0, -1
     for at, score in scores:
         total -= step_cost * (at - before_at - 1)
-        new = [at, at, total, total + score]
+        first, before, lower = at, total, len(found) - 1
         total += score
         before_at = at
         while True:
-            held = []
-            while found and found[-1][2] >= new[2]:
-                held.append(found.pop())
-            if not found or found[-1][3] >= new[3]:
-                found.extend(reversed(held))
-                found.append(new)
+            while lower >= 0 and found[lower][2] >= before:
+                lower = found[lower][4]
+            if lower < 0 or found[lower][3] >= total:
                 break
-            new = [found[-1][0], new[1], found[-1][2], new[3]]
-            found.pop()
-    return [(int(a), int(b), right - left) for a, b, left, right in found]
+            first, _, before, _, lower_still = found[lower]
+            del found[lower:]
+            lower = lower_still
+        found.append((first, at, before, total, lower))
+    return [(a, b, right - left) for a, b, left, right, _ in found]
 
 
 @dataclass
