@@ -2,7 +2,8 @@ import re
 
 from pyspark.sql import functions as F
 
-from tidewater.llm.url_reputation import PAGE_RULES, host_reputation, judge_urls, page_url_verdicts
+from tidewater.llm.url_reputation import (PAGE_RULES, host_reputation, judge_urls, machine_name, page_url_verdicts,
+                                          public_suffix, registered_domain)
 
 
 def plain(url):
@@ -41,3 +42,25 @@ def test_reputation_flows_down(spark):
     assert got["x.good.com"] and got["y.good.com"] and got["one.good.com"] and got["lone.net"]
     unjudged = host_reputation(spark.createDataFrame([("a.com", None)], "host string, good boolean"))
     assert [r.trusted for r in unjudged.collect()] == [True]
+
+
+def test_owners_are_told_apart(spark):
+    hosts = {"a.spam.co.uk": ("co.uk", "spam.co.uk"), "me@b.c.example.com:8080": ("com", "example.com"), "com": ("com", "com"),
+             "10.0.0.1:80": ("10.0.0.1", "10.0.0.1"), "[::1]:80": ("[::1]", "[::1]"), "co.uk": ("co.uk", "co.uk"), "": ("", ""),
+             "x.org.": ("org", "x.org"), "www.gov.uk": ("gov.uk", "www.gov.uk"), "deep.in.a.tree.de": ("de", "tree.de")}
+    df = spark.createDataFrame([(h,) for h in hosts], "host string").withColumn("name", machine_name(F.col("host")))
+    df = df.withColumn("suffix", public_suffix(F.col("name"))).withColumn("domain", registered_domain(F.col("name"), F.col("suffix")))
+    assert {r.host: (r.suffix, r.domain) for r in df.collect()} == hosts
+
+
+def test_bad_hosts_take_their_owners_down_only(spark):
+    rules = {"a.spam.co.uk/": "block", "bad.com/x": "block", "good.org/": "allow", "other.co.uk/ok": "allow", "news.com/ok": "allow"}
+    urls = ["http://a.spam.co.uk/"] * 40 + ["http://bad.com/x"] * 40 + ["http://good.org/"] * 40
+    urls += [f"http://n{i}.other.co.uk/ok" for i in range(40)] + [f"http://n{i}.news.com/ok" for i in range(40)]
+    new = {"http://b.spam.co.uk/": "block", "http://shop.fine.co.uk/": "allow", "http://new.bad.com/": "block",
+           "http://new.bad.com:8080/": "block", "http://me@new.bad.com/": "block", "http://n1.news.com:81/": "allow"}
+    df = spark.createDataFrame([(i, url, True) for i, url in enumerate(urls + 2 * list(new))], "page_id long, url string, _trusted boolean")
+    got = judge_urls(df, rules)
+    assert got.columns == ["page_id", "url", "_trusted", "host", "path", "rule", "verdict"]
+    rows = [(r.url, r.verdict) for r in got.collect() if r.url in new]
+    assert len(rows) == 12 and set(rows) == set(new.items())
