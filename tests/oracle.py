@@ -11,7 +11,7 @@ import duckdb
 
 TABLES = ["app_access", "traffic_readings", "speed_limits", "vehicle_reports", "host_metrics",
           "alert_rules", "change_log", "sdk_messages", "server_logs", "gift_records", "videos",
-          "dispatch_lines"]
+          "dispatch_lines", "alert_targets", "province_areas", "media_catalog", "case_reports"]
 
 
 def data_dir(sf: str) -> str:

@@ -221,8 +221,10 @@ FROM g WHERE ct IS NOT NULL OR pt IS NOT NULL
 
 def order_detail_window_join(spark: SparkSession, base: str, size_ms: int = 5_000, delay_ms: int = 2_000) -> DataFrame:
     """Detail changes joined to order changes of the same order in the same tumbling
-    window; late or unmatched details fall back to the current order table."""
-    env = load(spark, base, "change_log").select("seq", "es").distinct()
+    window; late or unmatched details fall back to the current order table. Only details
+    themselves move the time on that makes later ones late."""
+    log = load(spark, base, "change_log").filter((F.col("database") == "shop") & (F.col("table_name") == "order_detail"))
+    env = log.filter(F.col("type").isin("INSERT", "UPDATE") & (F.size("data") > 0)).select("seq", "es").distinct()
     wm = watermark_before(env, "seq", "es", delay_ms).select("seq", "watermark_ms")
     rc = row_changes(spark, base, tables=["shop.order_detail", "shop.orders"]).filter(F.col("op").isin("INSERT", "UPDATE"))
     rc = with_windows(rc, "es", size_ms)
@@ -248,7 +250,8 @@ def order_detail_window_join(spark: SparkSession, base: str, size_ms: int = 5_00
 
 ORDER_DETAIL_WINDOW_JOIN_SQL = f"""
 WITH env AS (SELECT seq, es, max(es) OVER (ORDER BY seq ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) - 2000 AS wm
-             FROM (SELECT DISTINCT seq, es FROM change_log)),
+             FROM (SELECT DISTINCT seq, es FROM {_RC} x
+                   WHERE database = 'shop' AND table_name = 'order_detail' AND op IN ('INSERT', 'UPDATE'))),
 rc AS (SELECT x.*, (x.es // 5000) * 5000 AS ws FROM {_RC} x WHERE op IN ('INSERT', 'UPDATE')),
 d AS (SELECT rc.seq AS detail_seq, rc.pos AS detail_pos, row['id'] AS detail_id, row['order_id'] AS order_id,
              row['money'] AS money, row['category_name'] AS category_name, ws,
@@ -279,32 +282,3 @@ WITH d AS {_state_sql('shop.order_detail', 'id', DETAIL_COLS)}, o AS {_state_sql
 SELECT d.order_id, d.id, d.category_id, d.category_name, d.sku, d.money, d.amount, o.province, o.city, o.status, o.total_money
 FROM d LEFT JOIN o ON o.oid = d.order_id
 """
-
-
-def case_metrics(df: DataFrame, confirmed: str, healed: str, dead: str) -> DataFrame:
-    """Active cases (confirmed - healed - dead) and the death rate (dead / confirmed to 2
-    places) from text or numeric counts; rows with a missing or unreadable count are
-    dropped."""
-    c, h, d = [F.trim(F.col(x).cast("string")).try_cast("bigint") for x in (confirmed, healed, dead)]
-    out = df.withColumn("__c", c).withColumn("__h", h).withColumn("__d", d).dropna(subset=["__c", "__h", "__d"])
-    return (out.withColumn("active", F.col("__c") - F.col("__h") - F.col("__d"))
-               .withColumn("death_rate", F.round(F.try_divide(F.col("__d").cast("double"), F.col("__c")), 2))
-               .drop("__c", "__h", "__d"))
-
-
-def case_count_metrics(spark: SparkSession, base: str) -> DataFrame:
-    """Order-case metrics per province: confirmed are created orders, healed are paid
-    ones and dead are deleted ones; active are those still open and the death rate is the
-    share deleted."""
-    o = order_changes(spark, base).filter(F.col("row")["oid"].isNotNull()).select(
-        F.col("row")["oid"].alias("oid"), F.col("row")["province"].alias("province"), "op",
-        F.col("row")["status"].alias("status"))
-    per_order = o.groupBy("oid").agg(
-        F.max(F.when(F.col("op") == "INSERT", F.col("province"))).alias("province"),
-        F.max((F.col("op") == "INSERT").cast("int")).alias("created"),
-        F.max(((F.col("op") == "UPDATE") & (F.col("status") == "1")).cast("int")).alias("paid"),
-        F.max((F.col("op") == "DELETE").cast("int")).alias("deleted"))
-    counts = per_order.filter(F.col("created") == 1).groupBy("province").agg(
-        F.count(F.lit(1)).alias("confirmed"), F.sum(F.when(F.col("deleted") == 0, F.col("paid")).otherwise(0)).alias("healed"),
-        F.sum("deleted").alias("dead"))
-    return case_metrics(counts, "confirmed", "healed", "dead")

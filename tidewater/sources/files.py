@@ -7,6 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tidewater.operators.transforms import json_object
+
 
 def read_lines(spark: SparkSession, paths: Sequence[str] | str) -> DataFrame:
     """One row per line (column ``value``) across all the given files or folders."""
@@ -29,9 +31,9 @@ def read_delimited(spark: SparkSession, path: str, schema: str, sep: str = ",",
 
 
 def parse_json_records(df: DataFrame, col: str, schema: str, required: Sequence[str] = ()) -> DataFrame:
-    """JSON text payloads to typed rows; malformed records and rows with a blank required
-    field are dropped."""
-    p = df.select(F.from_json(F.col(col), schema).alias("__r"), F.from_json(F.col(col), "map<string,string>").alias("__m"))
+    """JSON text payloads to typed rows; texts that aren't exactly one JSON object and rows with a
+    blank required field are dropped."""
+    p = df.select(json_object(F.col(col), f"struct<{schema}>").alias("__r"), json_object(F.col(col)).alias("__m"))
     p = p.filter(F.col("__m").isNotNull())
     for r in required:
         p = p.filter(F.trim(F.col(f"__r.{r}").cast("string")) != "")
