@@ -50,22 +50,20 @@ def test_record_stamp_is_replay_stable(spark):
     assert a == b and len(set(a.values())) == len(a)
 
 
-def test_catalogue_walk(spark):
-    # a made-up two-entry catalogue, one with no seasons and a file-less item
-    entries = [
-        {"id": 1, "name": "Show", "tags": ["a", "b"], "date": "2025-06-01", "seasons": [
-            {"season": 2, "formats": [{"format": "hd", "items": [{"episode": 2, "name": "two", "files": [
-                {"way": "dl", "address": "u2"}]}, {"episode": 1, "name": "one", "files": [{"way": "dl", "address": "u1"}]}]}]},
-            {"season": 1, "formats": [{"format": "sd", "items": [{"episode": 1, "name": "pilot", "files": []}]}]}]},
-        {"id": 2, "name": "Empty", "tags": [], "date": "2025-13-01", "seasons": []},
-    ]
-    df = spark.createDataFrame([(json.dumps(e),) for e in entries] + [("{not json",)], "json string")
-    got = {r.id: r for r in flatten_catalog(df).collect()}
-    assert set(got) == {1, 2}
-    assert got[1].title == "Show (2 seasons)" and got[1].tags == "a,b" and got[1].files == 2
-    assert got[1].html == ('<ul><li>S02E01 one [hd] <a href="u1">dl</a></li>'
-                           '<li>S02E02 two [hd] <a href="u2">dl</a></li></ul>')
-    assert got[2].date is None and got[2].html == "<ul></ul>"
+def test_catalogue_pages(spark):
+    file = "struct<address: string, passwd: string, way_cn: string>"
+    item = f"struct<name: string, size: string, files: array<{file}>>"
+    schema = ("entry_id long, cnname string, enname string, info struct<area: string, channel_cn: string, year: array<int>, expire: string>, "
+              f"seasons array<struct<season_cn: string, formats: array<struct<format: string, items: array<{item}>>>>>")
+    rows = [(1, "Show", "A & <B>", ("fr", " ", [2019, 2020], "86400"),
+             [("S1", [("HD", [("one", "1GB", [("u?a=1&b=2", "pw", "disk"), ("v", None, " ")]), ("two", None, None)]), ("SD", None)]), ("S2", None)]),
+            (2, " ", None, (None, None, None, None), None), (3, "Only", "", None, [])]
+    got = {r.entry_id: r for r in flatten_catalog(spark.createDataFrame(rows, schema)).collect()}
+    assert (got[1].title, got[1].tags, str(got[1].date), got[1].files) == ("Show - A & <B>", ["fr", "2019", "2020"], "1970-01-02", 2)
+    assert got[1].html == ('<section><h3>S1</h3><h4>HD</h4><ul><li>one, 1GB <a href="u?a=1&amp;b=2">disk</a> <code>pw</code> <a href="v">download</a></li>'
+                           "<li>two</li></ul><h4>SD</h4><ul></ul></section><section><h3>S2</h3></section>")
+    assert (got[2].title, got[2].tags, got[2].date, got[2].html, got[2].files) == ("", [], None, "", 0)
+    assert (got[3].title, got[3].files) == ("Only", 0)
 
 
 def test_upsert_last_write_wins_and_is_idempotent(spark):

@@ -1,39 +1,59 @@
-"""Nested media catalogue flattening, written with higher-order array functions so each
-entry is rendered inside its own row (no explode and regroup)."""
+"""Listing pages from a nested media catalogue, written with array functions so that each entry is
+rendered inside its own row."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-CATALOG_SCHEMA = (
-    "id BIGINT, name STRING, tags ARRAY<STRING>, date STRING, "
-    "seasons ARRAY<STRUCT<season: INT, formats: ARRAY<STRUCT<format: STRING, "
-    "items: ARRAY<STRUCT<episode: INT, name: STRING, files: ARRAY<STRUCT<way: STRING, address: STRING>>>>>>>>"
-)
-
-
-def flatten_catalog(entries: DataFrame, col: str = "json") -> DataFrame:
-    """One row per catalogue entry: title, tags text, date and an HTML listing with one
-    ``<li>`` per (season, format, item, file), in season, format and episode order."""
-    # a malformed entry parses to an all-null struct, so validity is checked as an object
-    e = (entries.filter(F.from_json(F.col(col), "map<string,string>").isNotNull())
-                .select(F.from_json(F.col(col), CATALOG_SCHEMA).alias("e")).select("e.*"))
-    seasons = F.array_sort(F.coalesce("seasons", F.array()), lambda a, b: F.when(a["season"] < b["season"], -1)
-                           .when(a["season"] > b["season"], 1).otherwise(0))
-
-    def file_li(s, f, it):
-        return F.transform(F.coalesce(it["files"], F.array()), lambda fl: F.format_string(
-            "<li>S%02dE%02d %s [%s] <a href=\"%s\">%s</a></li>", s["season"], it["episode"], it["name"],
-            f["format"], fl["address"], fl["way"]))
-
-    lis = F.flatten(F.transform(seasons, lambda s: F.flatten(F.transform(
-        F.coalesce(s["formats"], F.array()), lambda f: F.flatten(F.transform(
-            F.array_sort(F.coalesce(f["items"], F.array()), lambda a, b: F.when(a["episode"] < b["episode"], -1)
-                         .when(a["episode"] > b["episode"], 1).otherwise(0)),
-            lambda it: file_li(s, f, it)))))))
-    title = F.format_string("%s (%d seasons)", F.col("name"), F.size(seasons))
-    return e.select("id", title.alias("title"), F.array_join(F.coalesce("tags", F.array()), ",").alias("tags"),
-                    F.try_to_date("date", "yyyy-MM-dd").alias("date"),
-                    F.concat(F.lit("<ul>"), F.array_join(lis, ""), F.lit("</ul>")).alias("html"),
-                    F.size(lis).alias("files"))
+
+def escaped(text: Column) -> Column:
+    """Text for HTML, also inside quotes; null is empty."""
+    out = F.coalesce(text, F.lit(""))
+    for mark, entity in (("&", "&amp;"), ("<", "&lt;"), (">", "&gt;"), ('"', "&quot;")):
+        out = F.replace(out, F.lit(mark), F.lit(entity))
+    return out
+
+
+def filled(text: Column) -> Column:
+    """The trimmed text, null if blank."""
+    return F.when(F.trim(text) != "", F.trim(text))
+
+
+def _each(items: Column, render: Callable[[Column], Column]) -> Column:
+    """All items rendered one after the other; a null list is empty."""
+    return F.coalesce(F.array_join(F.transform(items, render), ""), F.lit(""))
+
+
+def _file(file: Column) -> Column:
+    password = F.when(filled(file["passwd"]).isNotNull(), F.concat(F.lit(" <code>"), escaped(file["passwd"]), F.lit("</code>")))
+    return F.concat(F.lit(' <a href="'), escaped(file["address"]), F.lit('">'), escaped(F.coalesce(filled(file["way_cn"]), F.lit("download"))),
+                    F.lit("</a>"), F.coalesce(password, F.lit("")))
+
+
+def _item(item: Column) -> Column:
+    return F.concat(F.lit("<li>"), escaped(F.concat_ws(", ", filled(item["name"]), filled(item["size"]))), _each(item["files"], _file), F.lit("</li>"))
+
+
+def _format(form: Column) -> Column:
+    return F.concat(F.lit("<h4>"), escaped(form["format"]), F.lit("</h4><ul>"), _each(form["items"], _item), F.lit("</ul>"))
+
+
+def _season(season: Column) -> Column:
+    return F.concat(F.lit("<section><h3>"), escaped(season["season_cn"]), F.lit("</h3>"), _each(season["formats"], _format), F.lit("</section>"))
+
+
+def flatten_catalog(entries: DataFrame) -> DataFrame:
+    """One page per catalogue entry: ``entry_id``, ``title`` (its names, blank ones left out), ``tags``
+    (channel, area and years), the UTC ``date`` on which the listing expires, ``html`` with all
+    seasons, formats, items and files in their order, and the number of ``files``."""
+    info = F.col("info")
+    tags = F.concat(F.array(filled(info["channel_cn"]), filled(info["area"])), F.coalesce(info["year"].cast("array<string>"), F.array()))
+    items = F.flatten(F.transform(F.coalesce(F.flatten(F.transform("seasons", lambda s: F.coalesce(s["formats"], F.array()))), F.array()),
+                                  lambda f: F.coalesce(f["items"], F.array())))
+    files = F.aggregate(items, F.lit(0), lambda n, item: n + F.size(F.coalesce(item["files"], F.array())))
+    return entries.select("entry_id", F.concat_ws(" - ", filled(F.col("cnname")), filled(F.col("enname"))).alias("title"), F.array_compact(tags).alias("tags"),
+                          F.to_date(F.timestamp_seconds(F.trim(info["expire"]).try_cast("bigint"))).alias("date"),
+                          _each(F.col("seasons"), _season).alias("html"), files.alias("files"))

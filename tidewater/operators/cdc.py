@@ -17,16 +17,19 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tidewater.operators.scan import bucket_of, ordered_scan
+
 OPS = ("INSERT", "UPDATE", "DELETE")
 
 
 def explode_changes(envelopes: DataFrame, ops: Sequence[str] = OPS, tables: Sequence[str] | None = None,
-                    dedup: bool = True) -> DataFrame:
+                    dedup: bool = True, keep: Sequence[str] = ()) -> DataFrame:
     """One row change per element of ``data``: seq, pos, database, table_name, op, es
     (timestamp), row and old_row (the element of ``old`` at the same index, if any).
 
     ``ops`` keeps only some operations; ``tables`` only some ``database.table_name``.
-    ``dedup`` drops redelivered envelopes (same seq).
+    ``dedup`` drops redelivered envelopes (same seq). ``keep`` names further envelope columns
+    to repeat on each row change.
     """
     e = envelopes.filter(F.col("type").isin(*ops) & F.col("data").isNotNull())
     if tables is not None:
@@ -35,11 +38,11 @@ def explode_changes(envelopes: DataFrame, ops: Sequence[str] = OPS, tables: Sequ
         e = e.filter(functools.reduce(Column.__or__, wanted, F.lit(False)))
     if dedup:
         e = e.dropDuplicates(["seq"])
-    x = e.select("seq", "database", "table_name", F.col("type").alias("op"), "es", "old",
+    x = e.select("seq", "database", "table_name", F.col("type").alias("op"), "es", "old", *keep,
                  F.posexplode("data").alias("pos", "row"))
     old_row = F.when(F.col("old").isNotNull(), F.try_element_at("old", F.col("pos") + 1))
     return x.select("seq", F.col("pos").cast("int"), "database", "table_name", "op",
-                    F.timestamp_millis("es").alias("es"), "row", old_row.alias("old_row"))
+                    F.timestamp_millis("es").alias("es"), "row", old_row.alias("old_row"), *keep)
 
 
 def load_column_mapping(path: str) -> dict[str, dict[str, str]]:
@@ -67,11 +70,44 @@ def remap_changes(changes: DataFrame, mapping: dict[str, dict[str, str]]) -> Dat
                    .select("seq", "pos", "database", "table_name", "op", expr.alias("row")))
 
 
-def split_keyless(changes: DataFrame, key: str) -> tuple[DataFrame, DataFrame]:
-    """(changes with a key, changes whose row lacks the key or has it null) -- the
-    second goes to a quarantine table."""
-    has = F.col("row")[key].isNotNull()
-    return changes.filter(has), changes.filter(~has)
+def _missing_keys() -> Column:
+    return F.filter(F.coalesce("pk_names", F.array().cast("array<string>")), lambda k: F.col("row").isNull() | F.element_at("row", k).isNull())
+
+
+def without_key(changes: DataFrame) -> DataFrame:
+    """Row changes (with ``pk_names``) that can't be applied, for a quarantine table: ``missing``
+    lists the key columns that are absent or null; it is empty if the table names no key."""
+    unusable = (F.size(F.coalesce("pk_names", F.array())) == 0) | (F.size("missing") > 0)
+    return changes.withColumn("missing", _missing_keys()).filter(unusable)
+
+
+def with_key(changes: DataFrame) -> DataFrame:
+    """All other row changes."""
+    return changes.filter((F.size(F.coalesce("pk_names", F.array())) > 0) & (F.size(_missing_keys()) == 0))
+
+
+def row_versions(changes: DataFrame, key: str, cols: Sequence[str], key_name: str | None = None, width: int = 1 << 12) -> DataFrame:
+    """Every version a row went through: ``version`` from 1, ``valid_from``, ``valid_to`` (null while
+    it holds) and its columns.
+
+    Null values never overwrite; a DELETE ends the row and forgets its values. A change begins a
+    version if it alters the row, is its first or follows a DELETE. All running values come from
+    scans over buckets of the log, so a row that changes all the time is spread over tasks.
+    """
+    key_name, at = key_name or key, ["seq", "pos"]
+    c = changes.filter(F.col("row")[key].isNotNull()).select(F.col("row")[key].alias(key_name), *at, "es", "op", *[F.col("row")[x].alias(x) for x in cols])
+    deleted = F.col("op") == "DELETE"
+    running = {f"__{x}": ("max", F.when(~deleted & F.col(x).isNotNull(), F.struct(*at, F.col(x).alias("v")))) for x in cols}
+    c = ordered_scan(c, [key_name], at, bucket_of("seq", width), {"__end": ("max", F.when(deleted, F.struct(*at))), **running}, inclusive=True, levels=1)
+    alive = [F.when(F.col("__end").isNull() | (F.struct(F.col(f"__{x}.seq"), F.col(f"__{x}.pos")) > F.col("__end")), F.col(f"__{x}.v")).alias(x) for x in cols]
+    c = c.select(key_name, *at, "es", "op", F.struct(*alive).alias("state"))
+    c = ordered_scan(c, [key_name], at, bucket_of("seq", width), {"before": ("max", F.struct(*at, "op", "state"))}, levels=1)
+    begins = ~deleted & (F.col("before").isNull() | (F.col("before.op") == "DELETE") | ~F.col("before.state").eqNullSafe(F.col("state")))
+    c = c.withColumn("begins", begins).filter(F.col("begins") | deleted).drop("before")
+    c = ordered_scan(c, [key_name], at, bucket_of("seq", width), {"version": ("count", F.when(F.col("begins"), 1))}, inclusive=True, levels=1)
+    c = ordered_scan(c, [key_name], [F.desc(x) for x in at], -bucket_of("seq", width), {"next": ("min", F.struct(*at, "es"))}, levels=1)
+    return c.filter("begins").select(key_name, F.col("version").cast("int").alias("version"), F.col("es").alias("valid_from"),
+                                     F.col("next.es").alias("valid_to"), "state.*")
 
 
 def _ord() -> Column:
@@ -86,7 +122,7 @@ def apply_changes(changes: DataFrame, key: str, cols: Sequence[str], snapshot: D
     ``reset_on_delete`` a DELETE removes the row and earlier values are forgotten;
     otherwise columns keep the last non-null value seen in any change and the row exists
     while its last change is not a DELETE. ``snapshot`` (key plus columns, as text) is an
-    earlier state applied first. Keyless changes are ignored (see ``split_keyless``).
+    earlier state applied first. Keyless changes are ignored (see ``without_key``).
     """
     key_name = key_name or key
     ch = changes.filter(F.col("row")[key].isNotNull()).select(

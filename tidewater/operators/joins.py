@@ -90,6 +90,25 @@ def range_join(df: DataFrame, value: str, ranges: DataFrame, start: str = "start
     return out.select(*[d[c] for c in df.columns], *[r[c] for c in ranges.columns])
 
 
+def area_lookup(points: DataFrame, lat: str, lon: str, areas: DataFrame, cols: Sequence[str], cell: float = 0.5) -> DataFrame:
+    """``points`` with ``cols`` of the area that holds them, null if none does.
+
+    ``areas (lat_from, lat_to, lon_from, lon_to)`` are rectangles that don't overlap, lower bounds
+    inside and upper bounds outside. Each is listed in every grid cell of ``cell`` degrees that it
+    touches, so a point meets the few areas of its own cell in an equi-join.
+    """
+    def cells(start, end):
+        return F.explode(F.sequence(F.floor(F.col(start) / cell), F.floor(F.col(end) / cell)))
+
+    listed = areas.select(*[F.col(c).alias(f"__{c}") for c in ("lat_from", "lat_to", "lon_from", "lon_to")], *cols)
+    listed = listed.withColumn("__row", cells("__lat_from", "__lat_to")).withColumn("__column", cells("__lon_from", "__lon_to"))
+    placed = points.withColumns({"__point_row": F.floor(F.col(lat) / cell), "__point_column": F.floor(F.col(lon) / cell)})
+    inside = ((F.col("__point_row") == F.col("__row")) & (F.col("__point_column") == F.col("__column"))
+              & (F.col(lat) >= F.col("__lat_from")) & (F.col(lat) < F.col("__lat_to"))
+              & (F.col(lon) >= F.col("__lon_from")) & (F.col(lon) < F.col("__lon_to")))
+    return placed.join(listed, inside, "left").select(*points.columns, *cols)
+
+
 def remote_enrich(df: DataFrame, keys: Sequence[str], fetch, out_schema: str, concurrency: int = 10) -> DataFrame:
     """Enrich rows through an external service called once per distinct key.
 

@@ -173,17 +173,6 @@ def host_kmeans_clusters(spark: SparkSession, base: str, k: int = 2, max_iter: i
     return kmeans_clusters(f, cols, k, max_iter, seed, model_path).select("host_ip", "cluster")
 
 
-def attach_targets(alerts: DataFrame, targets: DataFrame, type_value, type_id_value) -> DataFrame:
-    """Alerts with ``target_id`` added to their tags from the active (status 0) target rows
-    matching (type, type_id); alerts without a target are dropped."""
-    t = targets.filter(F.col("status") == 0).select("type", "type_id", "target_id")
-    a = alerts.withColumn("__type", type_value).withColumn("__type_id", type_id_value)
-    j = a.join(t, (a["__type"] == t["type"]) & (a["__type_id"] == t["type_id"]))
-    out = j.withColumn("tags", F.map_concat(F.coalesce("tags", F.create_map().cast("map<string,string>")),
-                                            F.create_map(F.lit("target_id"), F.col("target_id"))))
-    return out.drop("__type", "__type_id", "type", "type_id")
-
-
 def windowed_model_scoring(spark: SparkSession, base: str, size_ms: int = 5_000) -> DataFrame:
     """Refit a linear model of load5 on load1 every ``size_ms`` window of load points and
     score each load point with the latest model fitted on windows that ended at or before
