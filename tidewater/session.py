@@ -10,12 +10,14 @@ from pyspark.sql import DataFrame, SparkSession
 
 # Settings the jobs rely on: UTC wall clock for every timestamp rendering,
 # adaptive execution for runtime re-planning (coalescing small shuffles,
-# skew splitting, broadcast conversion from measured sizes).
+# skew splitting, broadcast conversion from measured sizes), and streaming state on disk, so
+# that it may outgrow an executor's memory.
 DEFAULT_CONF = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.streaming.stateStore.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
     "spark.ui.enabled": "false",
 }
 
