@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from oracle import normalize
 from tidewater.plans import access, vehicles
+from tidewater.sources.keyed import keyed_sink, read_keyed
 from tidewater.sources.sinks import exactly_once_append
 from tidewater.sources.tables import SCHEMAS
 from tidewater.streaming import jobs, top_products
@@ -211,7 +212,7 @@ def test_reconcile_timers_match_batch(spark):
 
 
 @pytest.mark.parametrize("scheme", ["", "file://"])
-def test_channel_counts_stream_restarts_into_snapshot(spark, scheme):
+def test_channel_counts_stream_restarts_into_keyed_table(spark, scheme):
     work = tempfile.mkdtemp(prefix="tw-pv-")
     src, target, ckpt = (scheme + os.path.join(work, x) for x in ("in", "target", "ckpt"))
     a = spark.read.parquet(os.path.join(_base(), "app_access.parquet"))
@@ -222,7 +223,7 @@ def test_channel_counts_stream_restarts_into_snapshot(spark, scheme):
             os.path.join(src, "*"))
         counts = jobs.channel_page_views(s).withColumn("seq", F.col("pv"))
         return (counts.writeStream.outputMode("update")
-                .foreachBatch(jobs.snapshot_upsert_sink(spark, target, ["channel"], "seq"))
+                .foreachBatch(keyed_sink(target, ["channel"], "seq", buckets=3))
                 .option("checkpointLocation", ckpt).trigger(availableNow=True).start())
 
     run().awaitTermination()
@@ -230,7 +231,7 @@ def test_channel_counts_stream_restarts_into_snapshot(spark, scheme):
     a.filter("log_pos % 2 = 1").coalesce(1).write.parquet(os.path.join(src, "f2"))
     a.filter("log_pos % 2 = 0").coalesce(1).write.parquet(os.path.join(src, "f3"))
     run().awaitTermination()
-    got = jobs.read_latest_snapshot(spark, target).drop("seq")
+    got = read_keyed(spark, target).drop("seq")
     assert normalize(got.collect()) == normalize(access.channel_page_views(spark, _base()).collect())
 
 

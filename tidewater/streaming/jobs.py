@@ -12,23 +12,22 @@ from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 from tidewater.functions.columns import clean_event, ms_to_ts
 from tidewater.operators.windows import closed_on_arrival, with_prior_max, with_windows
 from tidewater.sources.folders import newest_part
-from tidewater.sources.sinks import upsert_by_key
+from tidewater.streaming.ordered import first_of_each
 
 
-def channel_page_views(records: DataFrame) -> DataFrame:
+def channel_page_views(records: DataFrame, replay_ms: int = 7 * 86_400_000) -> DataFrame:
     """Running page views and latest time per channel; emit in ``update`` mode. Replayed
-    records (same log_pos) are dropped by the deduplication state, so the counts stay
-    exact across restarts; partial aggregation absorbs a hot device."""
-    r = records.dropDuplicates(["log_pos"])
+    records (same log_pos) are dropped, so the counts stay exact across restarts; partial
+    aggregation absorbs a hot device. Positions are remembered until event time has moved on by
+    ``replay_ms``; records older than that, replayed or just late, no longer count."""
+    r = records.withColumn("ts", ms_to_ts("time")).withWatermark("ts", f"{replay_ms} milliseconds").dropDuplicatesWithinWatermark(["log_pos"])
     return r.groupBy("channel").agg(F.count(F.lit(1)).alias("pv"), ms_to_ts(F.max("time")).alias("last_time"))
 
 
-def request_dedup(records: DataFrame, ttl_ms: int = 129_600_000) -> DataFrame:
-    """First record per request id, forgetting ids about ``ttl_ms`` after they were seen
-    (event time; the expiry follows the watermark, so it is approximate)."""
-    return (records.withColumn("ts", ms_to_ts("time"))
-                   .withWatermark("ts", f"{ttl_ms} milliseconds")
-                   .dropDuplicatesWithinWatermark(["req_id"]).drop("ts"))
+def request_dedup(records: DataFrame, ttl_ms: int = 129_600_000, delay_ms: int = 21_600_000) -> DataFrame:
+    """First record per request id; an id is forgotten exactly ``ttl_ms`` after the record that was
+    kept. Records may come up to ``delay_ms`` late."""
+    return first_of_each(records, "req_id", "time", "log_pos", ttl_ms, delay_ms)
 
 
 def event_counts(records: DataFrame) -> DataFrame:
@@ -275,26 +274,6 @@ def reconcile_stream(records: DataFrame, timeout_ms: int = 5_000, delay_ms: int
                                                    GroupStateTimeout.EventTimeTimeout)
 
 
-def snapshot_upsert_sink(spark, target: str, keys, order_col: str):
-    """A ``foreachBatch`` function merging each micro-batch into a keyed table kept as
-    Parquet snapshots: batch N reads the newest snapshot, applies the batch with
-    last-write-wins on ``keys`` (by ``order_col``) and writes ``snapshot=N``. A replayed
-    batch rewrites its own snapshot, so the newest snapshot is always whole."""
-    def merge(batch: DataFrame, batch_id: int) -> None:
-        merged = upsert_by_key(newest_part(spark, target, "snapshot", batch_id), batch, keys, F.col(order_col))
-        merged.write.mode("overwrite").parquet(f"{target.rstrip('/')}/snapshot={batch_id}")
-
-    return merge
-
-
-def read_latest_snapshot(spark, target: str) -> DataFrame:
-    """The newest complete snapshot written by ``snapshot_upsert_sink``."""
-    newest = newest_part(spark, target, "snapshot")
-    if newest is None:
-        raise FileNotFoundError(f"no complete snapshot under {target}")
-    return newest
-
-
 def late_tolerant_counts(records: DataFrame, size_ms: int = 10_000, delay_ms: int = 5_000,
                          lateness_ms: int = 2) -> DataFrame:
     """Per-event tumbling counts that keep accepting late records for ``lateness_ms`` after
