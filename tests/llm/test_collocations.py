@@ -64,13 +64,16 @@ def test_equals_plain_counting(spark, docs, monkeypatch, small):
 def test_counter_spills_whole_containers(docs, monkeypatch):
     monkeypatch.setattr(c, "FULL_CONTAINER", 16)
     monkeypatch.setattr(c, "MOST_PHRASES", 100)
-    counter = c.PhraseCounter(1, 5, None)
+    counter = c.PhraseCounter(1, 5, None, 7)
     runs = [run for lang, text in docs[:60] for run in counter.add(pa.array([text or ""]), [lang or "und"])]
-    assert len(runs) > 60
+    assert len(runs) > 50
     found = defaultdict(Counter)
     for run in runs + list(counter.runs(0)):
-        for lang, *words, n in zip(*(x.to_pylist() for x in run.columns)):
-            found[lang][" ".join(w for w in words if w)] += n
+        for lang, _, phrases, counts in zip(*(x.to_pylist() for x in run.columns)):
+            phrases = phrases.split(",")
+            assert phrases == sorted(phrases, key=lambda p: [w.encode() for w in p.split(" ")]) and len(phrases) == len(counts)
+            for phrase, n in zip(phrases, counts):
+                found[lang][phrase] += n
     assert {k: v for k, v in found.items() if v} == {k: v for k, v in phrases_of(docs[:60]).items() if v}
 
 

@@ -2,7 +2,7 @@
 
 Tasks count phrases in a shallow trie over word numbers. Its leaves are hash containers that share
 a range of first words and burst in two when full; when a task holds too much, the fullest leaves
-are written out whole as sorted runs, which are merged where their first two words lead. Longer
+are written out whole as sorted runs, which are merged by the part of the trie they lead to. Longer
 phrases are only counted where every word, then every pair of words in them is frequent.
 """
 
@@ -25,7 +25,7 @@ from tidewater.session import stored
 KINDS = byte_kinds(b" \t", b".,;:!?\n\v\f\r")
 WORD_BITS = 20  # a task numbers up to a million words at once
 FULL_CONTAINER = 1 << 16
-MOST_PHRASES = 1 << 21
+MOST_PHRASES = 1 << 20
 FILTER_BITS = 27
 MIX = np.uint64(0x9E3779B97F4A7C15)
 
@@ -66,11 +66,6 @@ class Container:
         used = self.head >= 0
         return self.head[used], self.rest[used], self.count[used]
 
-    def sorted_items(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        head, rest, count = self.items()
-        order = np.lexsort((rest, head))
-        return head[order], rest[order], count[order]
-
 
 class PhraseTrie:
     """Containers side by side, each for the heads from its start up to the next one's."""
@@ -89,7 +84,9 @@ class PhraseTrie:
                     self._burst(i)
 
     def _burst(self, i: int) -> None:
-        head, rest, count = self.leaves[i].sorted_items()
+        head, rest, count = self.leaves[i].items()
+        order = np.argsort(head)
+        head, rest, count = head[order], rest[order], count[order]
         starts = np.unique(head[::FULL_CONTAINER // 2])[1:]  # a single head stays in one container
         cuts = [0, *np.searchsorted(head, starts).tolist(), len(head)]
         leaves = [Container() for _ in cuts[1:]]
@@ -98,16 +95,16 @@ class PhraseTrie:
         self.starts[i + 1:i + 1] = starts.tolist()
         self.leaves[i:i + 1] = leaves
 
-    def spill(self, keep: int) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
-        """Empties the fullest containers until at most ``keep`` phrases are left."""
-        held = sum(leaf.size for leaf in self.leaves)
+    def spill(self, keep: int) -> list[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+        """Takes out the fullest containers until at most ``keep`` phrases are left."""
+        held, taken = sum(leaf.size for leaf in self.leaves), []
         for i in sorted(range(len(self.leaves)), key=lambda i: -self.leaves[i].size):
-            if held <= keep:
+            if held <= keep or not self.leaves[i].size:
                 break
             held -= self.leaves[i].size
-            if self.leaves[i].size:
-                yield self.leaves[i].sorted_items()
+            taken.append(self.leaves[i].items())
             self.leaves[i] = Container()
+        return taken
 
 
 @dataclass
@@ -135,14 +132,15 @@ def phrase_hashes(lang: np.ndarray, words: list[np.ndarray]) -> np.ndarray:
 
 
 def phrase_filter(counts: DataFrame, words: int) -> PhraseFilter:
-    """The filter for the phrases of ``words`` words in ``counts (lang, first, second, ...)``."""
+    """The filter for the phrases of ``counts (lang, phrase)``, which have ``words`` words each."""
     def places(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            columns = [word_hashes(c.to_pylist()) for c in batch.columns]
-            place = np.unique(phrase_hashes(columns[0], columns[1:]) >> np.uint64(64 - FILTER_BITS))
+            lang, phrases = batch.column("lang").to_pylist(), batch.column("phrase").to_pylist()
+            parts = [word_hashes(list(w)) for w in zip(*(p.split(" ") for p in phrases))]
+            place = np.unique(phrase_hashes(word_hashes(lang), parts) >> np.uint64(64 - FILTER_BITS))
             yield pa.RecordBatch.from_arrays([pa.array(place.astype(np.int64))], names=["place"])
 
-    found = counts.select("lang", *["first", "second"][:words]).mapInArrow(places, "place long")
+    found = counts.select("lang", "phrase").mapInArrow(places, "place long")
     found = found.groupBy(F.shiftright("place", 6).alias("at")).agg(F.bit_or(F.expr("shiftleft(1L, cast(place & 63 as int))")).alias("bits"))
     table = found.toArrow()
     bits = np.zeros(1 << (FILTER_BITS - 6), np.uint64)
@@ -153,8 +151,8 @@ def phrase_filter(counts: DataFrame, words: int) -> PhraseFilter:
 class PhraseCounter:
     """Counts the phrases of ``shortest`` to ``longest`` words in one task's texts."""
 
-    def __init__(self, shortest: int, longest: int, known: PhraseFilter | None):
-        self.shortest, self.longest, self.known = shortest, longest, known
+    def __init__(self, shortest: int, longest: int, known: PhraseFilter | None, parts: int):
+        self.shortest, self.longest, self.known, self.parts = shortest, longest, known, parts
         self._restart()
 
     def _restart(self) -> None:
@@ -212,25 +210,45 @@ class PhraseCounter:
             self.trie.add(head[first], rest[first], np.diff(np.append(first, len(head))))
 
     def runs(self, keep: int) -> Iterator[pa.RecordBatch]:
-        """Takes out sorted runs of phrases until at most ``keep`` are left."""
-        words, langs = None, None
-        for head, rest, count in self.trie.spill(keep):
-            if words is None:
-                words, langs = pa.array(self.numbers, pa.string()), pa.array(self.langs, pa.string())
-            mask = (1 << WORD_BITS) - 1
-            first, second, *others = (words.take(pa.array(x)) for x in (
-                head >> WORD_BITS & mask, head & mask, rest >> 2 * WORD_BITS, rest >> WORD_BITS & mask, rest & mask))
-            ending = pc.utf8_rtrim(pc.binary_join_element_wise(*others, " "), " ") if rest.any() else pa.array([""] * len(rest))
-            yield pa.RecordBatch.from_arrays([langs.take(pa.array(head >> 2 * WORD_BITS)), first, second, ending, pa.array(count)],
-                                             names=["lang", "first", "second", "rest", "f"])
+        """Takes out phrases until at most ``keep`` are left, as one sorted run for each language
+        and part: phrases joined by commas, which no word holds, and their counts.
+
+        A part belongs to a first word; the second one chooses between a few next to each other,
+        so phrases with a common beginning lie together and very common ones are still spread."""
+        taken = self.trie.spill(keep)
+        if not taken:
+            return
+        head, rest, count = map(np.concatenate, zip(*taken))
+        words, langs = pa.array(self.numbers, pa.string()), pa.array(self.langs, pa.string())
+        rank = np.empty(len(words), np.int64)
+        rank[pc.array_sort_indices(words).to_numpy()] = np.arange(len(words))
+        mask = (1 << WORD_BITS) - 1
+        numbers = [x & mask for x in (head >> WORD_BITS, head, rest >> 2 * WORD_BITS, rest >> WORD_BITS, rest)]
+        lang, hashes = head >> 2 * WORD_BITS, word_hashes(words.to_pylist())
+        part = ((hashes[numbers[0]] + hashes[numbers[1]] % np.uint64(16)) % np.uint64(self.parts)).astype(np.int64)
+        order = np.lexsort((*(rank[x] for x in numbers[:0:-1] if x.any()), rank[numbers[0]], lang * self.parts + part))
+        phrases = words.take(pa.array(numbers[0][order]))
+        for x in numbers[1:]:
+            if x.any():
+                phrases = pc.binary_join_element_wise(phrases, words.take(pa.array(x[order])), " ")
+        phrases = pc.utf8_rtrim(phrases, " ")  # shorter phrases end with empty words
+        lang, part, count = lang[order], part[order], count[order]
+        starts = np.flatnonzero(np.concatenate([[True], (np.diff(part) != 0) | (np.diff(lang) != 0)]))
+        ends = pa.array(np.append(starts, len(part)).astype(np.int32))
+        yield pa.RecordBatch.from_arrays(
+            [langs.take(pa.array(lang[starts])), pa.array(part[starts].astype(np.int32)),
+             pc.binary_join(pa.ListArray.from_arrays(ends, phrases), ","), pa.ListArray.from_arrays(ends, pa.array(count.astype(np.int32)))],
+            names=["lang", "part", "phrases", "counts"])
 
 
 def phrase_counts(docs: DataFrame, shortest: int, longest: int, known: PhraseFilter | None = None) -> DataFrame:
-    """``lang, first, second, rest, f``: how often each phrase of ``shortest`` to ``longest`` words
-    (5 at most) occurs in ``docs (lang, text)``. With ``known``, phrases that hold an infrequent
-    phrase of ``known.words`` words are left out."""
+    """``lang, phrase, f``: how often each phrase of ``shortest`` to ``longest`` words (5 at most)
+    occurs in ``docs (lang, text)``. With ``known``, phrases that hold an infrequent phrase of
+    ``known.words`` words are left out."""
+    parts = 4 * int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counter = PhraseCounter(shortest, longest, known)
+        counter = PhraseCounter(shortest, longest, known, parts)
         for batch in batches:
             texts, langs = plain_texts(batch.column("text")), batch.column("lang").to_pylist()
             for rows in text_blocks(texts):
@@ -238,8 +256,9 @@ def phrase_counts(docs: DataFrame, shortest: int, longest: int, known: PhraseFil
         yield from counter.runs(0)
 
     runs = docs.select(F.coalesce("lang", F.lit("und")).alias("lang"), "text").mapInArrow(
-        run, "lang string, first string, second string, rest string, f long")
-    return runs.repartition("lang", "first", "second").groupBy("lang", "first", "second", "rest").agg(F.sum("f").alias("f"))
+        run, "lang string, part int, phrases string, counts array<int>")
+    found = runs.repartition("part").select("lang", "part", F.explode(F.arrays_zip(F.split("phrases", ",").alias("phrase"), F.col("counts").alias("f"))).alias("p"))
+    return found.groupBy("lang", "part", "p.phrase").agg(F.sum("p.f").alias("f")).select("lang", "phrase", "f")
 
 
 def frequent_phrases(docs: DataFrame, least: int, longest: int = 5) -> tuple[DataFrame, DataFrame]:
@@ -252,8 +271,7 @@ def frequent_phrases(docs: DataFrame, least: int, longest: int = 5) -> tuple[Dat
         known = phrase_filter(tables[-1], shortest - 1)
         tables.append(stored(phrase_counts(docs, shortest, most, known).filter(F.col("f") >= least), "phrase-counts"))
     phrases = tables[0].unionByName(tables[1]).unionByName(tables[2])
-    phrase = F.rtrim(F.concat_ws(" ", "first", "second", "rest"))
-    return phrases.select("lang", phrase.alias("phrase"), F.size(F.split("phrase", " ")).alias("words"), F.col("f").alias("a")), totals
+    return phrases.select("lang", "phrase", F.size(F.split("phrase", " ")).alias("words"), F.col("f").alias("a")), totals
 
 
 def collocations(docs: DataFrame, least: int = 100, top: int = 2000) -> DataFrame:
