@@ -8,9 +8,11 @@ for batches with a fixed number of tokens.
 
 from __future__ import annotations
 
+import json
 import os
 from array import array
 from collections.abc import Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -24,6 +26,7 @@ from tidewater.llm.words import byte_kinds, plain_texts, split_words, text_block
 
 SPACES = byte_kinds(b" \t\n\v\f\r")
 MARKS = b".,;:!?"
+WORDS_A_LINE = 64
 
 
 class WordTokens:
@@ -39,6 +42,9 @@ class WordTokens:
         self.lower = self.tokenizer.encode("A").ids == self.tokenizer.encode("a").ids
         if self.tokenizer.encode("a b", add_special_tokens=False).ids != self._encode(["a"])[0] + self._encode(["b"])[0]:
             raise ValueError("the tokenizer must drop white space")
+        suffix = json.loads(self.tokenizer.to_str())["model"].get("end_of_word_suffix")
+        self.ends_word = np.zeros(self.tokenizer.get_vocab_size(), bool)
+        self.ends_word[[i for token, i in self.tokenizer.get_vocab().items() if suffix and token.endswith(suffix)]] = True
         self.most_words = most_words
         self._forget()
 
@@ -49,24 +55,40 @@ class WordTokens:
     def _encode(self, words: list[str]) -> list[list[int]]:
         return [e.ids for e in self.tokenizer.encode_batch_fast(words, add_special_tokens=False)]
 
+    def _learn(self, words: list[str]) -> None:
+        """Encodes new words: those of letters only as long texts, cut where a token ends a word."""
+        plain = [w for w in words if w.isalpha()]
+        lines = [plain[i:i + WORDS_A_LINE] for i in range(0, len(plain), WORDS_A_LINE)]
+        single = [w for w in words if not w.isalpha()]
+        for line, ids in zip(lines, self._encode([" ".join(line) for line in lines])):
+            ends = np.flatnonzero(self.ends_word[ids]) + 1
+            if len(ends) == len(line) and ends[-1] == len(ids):
+                self._keep(line, ids, ends)
+            else:
+                single += line
+        found = self._encode(single)
+        self._keep(single, list(chain.from_iterable(found)), np.cumsum([len(ids) for ids in found], dtype=np.int64))
+
+    def _keep(self, words: list[str], ids: list[int], ends: np.ndarray) -> None:
+        self.ends.frombytes((ends + len(self.ids)).tobytes())
+        self.ids.extend(ids)
+        self.numbers.update(zip(words, range(len(self.numbers), len(self.numbers) + len(words))))
+
     def encode(self, texts: pa.StringArray, end_id: int) -> tuple[np.ndarray, np.ndarray]:
         """All ids in a row, each text followed by ``end_id``, and the number of each text's ids."""
         words = split_words(texts, SPACES, self.lower, MARKS)
         if len(self.numbers) > self.most_words:
             self._forget()
         distinct = words.distinct.to_pylist()
-        new = [w for w in distinct if w not in self.numbers]
-        for word, ids in zip(new, self._encode(new)):
-            self.numbers[word] = len(self.numbers)
-            self.ids.extend(ids)
-            self.ends.append(len(self.ids))
+        self._learn([w for w in distinct if w not in self.numbers])
         known, ends = np.array(self.ids, np.uint32), np.array(self.ends, np.int64)
-        number = np.fromiter(map(self.numbers.__getitem__, distinct), np.int64, len(distinct))[words.ids]
-        sizes = ends[number + 1] - ends[number]
-        places = np.arange(int(sizes.sum()))
-        found = known[places + np.repeat(ends[number] - np.cumsum(sizes) + sizes, sizes)]
+        number = np.fromiter(map(self.numbers.__getitem__, distinct), np.int64, len(distinct))
+        first, size = ends[number].astype(np.int32), np.diff(ends)[number].astype(np.int32)
+        sizes = size[words.ids]
+        places = np.arange(int(sizes.sum()), dtype=np.int32)
+        found = known[places + np.repeat(first[words.ids] - np.cumsum(sizes, dtype=np.int32) + sizes, sizes)]
         out = np.full(len(found) + len(texts), end_id, np.uint32)
-        out[places + np.repeat(words.rows, sizes)] = found
+        out[places + np.repeat(words.rows.astype(np.int32), sizes)] = found
         return out, np.bincount(words.rows, sizes, len(texts)).astype(np.int64) + 1
 
 
