@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tidewater.llm.corpus import corpus_table
-from tidewater.llm.words import byte_kinds, plain_texts, split_words, text_blocks
+from tidewater.llm.words import byte_kinds, listed, plain_texts, split_words, text_blocks
 from tidewater.session import stored
 
 KINDS = byte_kinds(b" \t", b".,;:!?\n\v\f\r")
@@ -166,7 +166,7 @@ class PhraseCounter:
     def add(self, texts: pa.StringArray, langs: list[str]) -> Iterator[pa.RecordBatch]:
         """Counts the phrases of some texts; yields runs that no longer fit."""
         words = split_words(texts, KINDS)
-        distinct = words.distinct.to_pylist()
+        distinct = listed(words.distinct)
         if len(self.numbers) + len(distinct) > 1 << WORD_BITS or len(self.langs) + len(langs) > 1 << WORD_BITS:
             yield from self.runs(0)
             self._restart()
@@ -194,7 +194,7 @@ class PhraseCounter:
                 for k in range(n):
                     used[words.ids[starts + k]] = True
         number = np.zeros(len(distinct), np.int64)
-        number[used] = self._number(self.numbers, words.distinct.filter(pa.array(used)).to_pylist())
+        number[used] = self._number(self.numbers, listed(words.distinct.filter(pa.array(used))))
         number = number[words.ids]
         for n, starts in phrases:
             part = [number[starts + k] if k < n else 0 for k in range(5)]
@@ -224,7 +224,7 @@ class PhraseCounter:
         rank[pc.array_sort_indices(words).to_numpy()] = np.arange(len(words))
         mask = (1 << WORD_BITS) - 1
         numbers = [x & mask for x in (head >> WORD_BITS, head, rest >> 2 * WORD_BITS, rest >> WORD_BITS, rest)]
-        lang, hashes = head >> 2 * WORD_BITS, word_hashes(words.to_pylist())
+        lang, hashes = head >> 2 * WORD_BITS, word_hashes(list(self.numbers))
         part = ((hashes[numbers[0]] + hashes[numbers[1]] % np.uint64(16)) % np.uint64(self.parts)).astype(np.int64)
         order = np.lexsort((*(rank[x] for x in numbers[:0:-1] if x.any()), rank[numbers[0]], lang * self.parts + part))
         phrases = words.take(pa.array(numbers[0][order]))

@@ -22,11 +22,12 @@ from pyspark.sql.types import BinaryType, StructType
 from tokenizers import Tokenizer
 
 from tidewater.llm.corpus import corpus_table
-from tidewater.llm.words import byte_kinds, plain_texts, split_words, text_blocks
+from tidewater.llm.words import byte_kinds, listed, plain_texts, split_words, text_blocks
 
 SPACES = byte_kinds(b" \t\n\v\f\r")
 MARKS = b".,;:!?"
 WORDS_A_LINE = 64
+ENCODED_BYTES = 16 << 20  # long blocks repeat more words
 
 
 class WordTokens:
@@ -57,9 +58,10 @@ class WordTokens:
 
     def _learn(self, words: list[str]) -> None:
         """Encodes new words: those of letters only as long texts, cut where a token ends a word."""
-        plain = [w for w in words if w.isalpha()]
+        plain, single = [], []
+        for word in words:
+            (plain if word.isalpha() else single).append(word)
         lines = [plain[i:i + WORDS_A_LINE] for i in range(0, len(plain), WORDS_A_LINE)]
-        single = [w for w in words if not w.isalpha()]
         for line, ids in zip(lines, self._encode([" ".join(line) for line in lines])):
             ends = np.flatnonzero(self.ends_word[ids]) + 1
             if len(ends) == len(line) and ends[-1] == len(ids):
@@ -79,7 +81,7 @@ class WordTokens:
         words = split_words(texts, SPACES, self.lower, MARKS)
         if len(self.numbers) > self.most_words:
             self._forget()
-        distinct = words.distinct.to_pylist()
+        distinct = listed(words.distinct)
         self._learn([w for w in distinct if w not in self.numbers])
         known, ends = np.array(self.ids, np.uint32), np.array(self.ends, np.int64)
         number = np.fromiter(map(self.numbers.__getitem__, distinct), np.int64, len(distinct))
@@ -104,7 +106,7 @@ def with_tokens(docs: DataFrame, tokenizer_file: str, end_id: int) -> DataFrame:
         words = WordTokens(tokenizer_file)
         for batch in batches:
             texts = plain_texts(batch.column("text"))
-            for rows in text_blocks(texts):
+            for rows in text_blocks(texts, ENCODED_BYTES):
                 part = slice(rows.start, rows.stop)
                 ids, counts = words.encode(texts[part], end_id)
                 ends = np.concatenate([[0], np.cumsum(counts * 4)]).astype(np.int64)

@@ -10,6 +10,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 BLOCK_BYTES = 4 << 20  # text worked on at once
 WORD, BLANK, BORDER = 0, 1, 2
@@ -35,12 +36,14 @@ class Words:
     follows: np.ndarray  # whether only blanks lie between a word and the one before it
 
 
-def text_blocks(texts: pa.Array) -> Iterator[slice]:
-    """Rows in runs of about ``BLOCK_BYTES``; a longer text is a block of its own."""
+def text_blocks(texts: pa.Array, size: int | None = None) -> Iterator[slice]:
+    """Rows in runs of about ``size`` bytes (``BLOCK_BYTES`` by default); a longer text is a block of
+    its own."""
+    size = size or BLOCK_BYTES
     ends = np.frombuffer(texts.buffers()[1], np.int32, len(texts) + 1, texts.offset * 4).astype(np.int64)
     first = 0
     while first < len(texts):
-        after = max(first + 1, int(np.searchsorted(ends, ends[first] + BLOCK_BYTES, side="right")) - 1)
+        after = max(first + 1, int(np.searchsorted(ends, ends[first] + size, side="right")) - 1)
         yield slice(first, after)
         first = after
 
@@ -86,5 +89,11 @@ def split_words(texts: pa.StringArray, kinds: np.ndarray, lower: bool = True, ma
                  np.concatenate([[False], piece[1:] == piece[:-1]]) if len(starts) else np.empty(0, bool))
 
 
+def listed(words: pa.StringArray) -> list[str]:
+    """The words as a list, far faster than one by one. A line end must separate words."""
+    lines = pa.ListArray.from_arrays(pa.array([0, len(words)], pa.int32()), words)
+    return pc.binary_join(lines, "\n")[0].as_py().split("\n") if len(words) else []
+
+
 ALNUM = np.zeros(256, bool)
 ALNUM[[*range(48, 58), *range(65, 91), *range(97, 123)]] = True
