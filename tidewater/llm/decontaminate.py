@@ -174,10 +174,11 @@ class PassageIndex:
         length, end = self.lengths[owner], self.sizes[owner] - self.lengths[owner]
         low = np.maximum(last + self.rule.q - length, 0)
         high = np.minimum(first, end)
-        low = np.minimum(-(-low // self.rule.step) * self.rule.step, high)  # the last stretch may lie between steps
+        low = np.minimum(-(-low // self.rule.step) * self.rule.step, high)  # the last stretch can lie between steps
         n = (high - low) // self.rule.step + 1
         start = np.repeat(low - self.rule.step * (np.cumsum(n) - n), n) + self.rule.step * np.arange(n.sum())
-        places = np.unique(np.column_stack([np.repeat(length, n), np.repeat(owner, n), np.repeat(band, n), start]), axis=0)
+        stepped = np.column_stack([np.repeat(length, n), np.repeat(owner, n), np.repeat(band, n), start])
+        places = np.unique(np.concatenate([stepped, np.column_stack([length, owner, band, high])]), axis=0)
         for size in np.unique(places[:, 0]):
             _, owner, band, start = places[places[:, 0] == size].T
             budget = int(self.rule.edits(int(size)))
