@@ -176,24 +176,15 @@ def host_kmeans_clusters(spark: SparkSession, base: str, k: int = 2, max_iter: i
 def windowed_model_scoring(spark: SparkSession, base: str, size_ms: int = 5_000) -> DataFrame:
     """Refit a linear model of load5 on load1 every ``size_ms`` window of load points and
     score each load point with the latest model fitted on windows that ended at or before
-    its time. Models and points are merged in time order by a bucketed scan, so the
-    as-of lookup needs no global window."""
+    its time. Only the fits, one row per window, are put in order; points meet the model
+    in force through their window."""
     p = distinct_points(load(spark, base, "host_metrics")).filter(F.lower("name") == "load")
-    pts = p.select(F.col("tags")["host_ip"].alias("host_ip"), "ts", F.col("fields")["load1"].alias("x"),
-                   F.col("fields")["load5"].alias("y")).filter(F.col("x").isNotNull() & F.col("y").isNotNull())
-    models = (pts.groupBy(F.floor(F.col("ts") / size_ms).alias("w"))
-                 .agg(F.regr_slope("y", "x").alias("slope"), F.regr_intercept("y", "x").alias("intercept"),
-                      F.regr_count("y", "x").alias("n"))
-                 .filter(F.col("slope").isNotNull())
-                 .select(((F.col("w") + 1) * size_ms).alias("ts"), "slope", "intercept", "n"))
-    merged = pts.select("host_ip", "ts", "x", "y", F.lit(1).alias("kind"), F.lit(None).cast("double").alias("slope"),
-                        F.lit(None).cast("double").alias("intercept")).unionByName(
-        models.select(F.lit(None).cast("string").alias("host_ip"), "ts", F.lit(None).cast("double").alias("x"),
-                      F.lit(None).cast("double").alias("y"), F.lit(0).alias("kind"), "slope", "intercept"))
-    model_at = F.when(F.col("kind") == 0, F.struct(F.col("ts").alias("fitted_at"), "slope", "intercept"))
-    d = ordered_scan(merged, [], ["ts", "kind"], bucket_of("ts", TIME_WIDTH * 60), {"m": ("max", model_at)},
-                     inclusive=True, levels=1)
-    d = d.filter((F.col("kind") == 1) & F.col("m").isNotNull())
+    pts = p.select(F.col("tags")["host_ip"].alias("host_ip"), "ts", F.col("fields")["load1"].alias("x"), F.col("fields")["load5"].alias("y"),
+                   F.floor(F.col("ts") / size_ms).alias("w")).filter(F.col("x").isNotNull() & F.col("y").isNotNull())
+    fits = pts.groupBy("w").agg(F.regr_slope("y", "x").alias("slope"), F.regr_intercept("y", "x").alias("intercept"))
+    model = F.when(F.col("slope").isNotNull(), F.struct(((F.col("w") + 1) * size_ms).alias("fitted_at"), "slope", "intercept"))
+    in_force = ordered_scan(fits, [], ["w"], bucket_of("w", 1 << 12), {"m": ("max", model)}, levels=1).filter("m is not null")
+    d = pts.join(in_force.select("w", "m"), "w")
     pred = F.col("m.slope") * F.col("x") + F.col("m.intercept")
     return d.select("host_ip", "ts", F.col("x").alias("load1"), F.col("y").alias("load5"),
                     F.col("m.fitted_at").alias("model_time"), pred.alias("predicted_load5"),
