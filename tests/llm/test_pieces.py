@@ -36,6 +36,26 @@ def test_samples_follow_the_weights_of_all_segmentations(table):
         assert abs(got[cut] / n - share) < 5 * math.sqrt(share / n) + 1e-4, cut
 
 
+def test_pieces_cross_any_place_of_long_words(table):
+    weights = {table.texts[i].decode(): w for i, w in zip(table.ids, table.weights)}
+    n = 20000
+    keys = np.arange(n, dtype=np.uint64) * np.uint64(7919)
+    for before in (30, 31, 62, 63, 64, 200):  # digits have no pieces in common with what follows
+        ids, counts = sampled_pieces(table, ["7" * before + "the"] * n, keys)
+        ends = np.cumsum(counts)
+        got = Counter()
+        for e in ends:
+            last = []
+            while sum(map(len, last)) < 3:
+                e -= 1
+                last.insert(0, table.texts[ids[e]].decode())
+            got[tuple(last)] += 1
+        want = segmentations("the", weights)
+        for cut, w in want.items():
+            share = w / sum(want.values())
+            assert abs(got[cut] / n - share) < 5 * math.sqrt(share / n) + 1e-4, (before, cut)
+
+
 def test_round_trip(spark, table, corpus):
     docs = spark.read.parquet(f"{corpus}/documents.parquet")
     encoded = encode_sampled(docs, table)

@@ -12,7 +12,8 @@ import re
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import cached_property
-from itertools import chain
+from itertools import chain, pairwise
+from math import exp, log
 
 import numpy as np
 import pyarrow as pa
@@ -23,11 +24,12 @@ from pyspark.sql import functions as F
 from tidewater.llm.corpus import corpus_table, with_computed
 
 BLANK = "▁"  # how pieces write a blank
-# Pieces never cross these borders: blanks start a chunk, and chunks have at most 48 characters.
-CHUNK = re.compile(r" {0,15}[^ \n]{1,32}| {1,16}|\n")
+# No piece of the vocabulary crosses these borders: a blank before a word, and a line break.
+CHUNK = re.compile(r" *[^ \n]+| +|\n")
 BASE = np.uint64(0x9E3779B97F4A7C15)
 FILTER_BITS = 20
 BATCH_CHARS = 1 << 21
+SHORT = 64  # chunks are summed side by side up to this length; few go on
 BLOCK = 4096  # chunks in a block of the lattice, whose arrays fit a processor's cache
 
 
@@ -126,19 +128,32 @@ class PieceTable:
         end = start + size - 1
         order = np.argsort(end * 64 + size)
         start, size, piece, weight, end = (x[order] for x in (start, size, piece, weight, end))
-        total, mass = np.empty(len(codes)), np.empty(len(start))
-        by_place = np.argsort(place[end].astype(np.uint8), kind="stable")
-        borders = np.cumsum(np.bincount(place[end]))
+        log_weight, total, share = np.log(weight), np.empty(len(codes)), np.empty(len(start))
+        edges_until = np.concatenate([[0], np.cumsum(np.bincount(end, minlength=len(codes)))])
+        side_by_side = max(SHORT, self.longest)
+        at = np.minimum(place[end], side_by_side)
+        by_place = np.argsort(at.astype(np.uint16), kind="stable")
+        borders = np.cumsum(np.bincount(at, minlength=side_by_side + 1))[:side_by_side]
         for low, high in zip([0, *borders[:-1]], borders):  # all characters at one place in their chunk
+            if low == high:
+                break
             edges = by_place[low:high]
-            before = total[start[edges] - 1] if low else np.ones(high)  # what leads up to the piece
-            before[place[start[edges]] == 0] = 1.0
-            mass[edges] = before * weight[edges]
+            before = total[start[edges] - 1] if low else np.zeros(high)  # what leads up to the piece
+            before[place[start[edges]] == 0] = 0.0
+            mass = before + log_weight[edges]  # logarithms, as long chunks have tiny sums
             ends = end[edges]
             first = np.flatnonzero(np.concatenate(([True], ends[1:] != ends[:-1])))
-            total[ends[first]] = np.add.reduceat(mass[edges], first)
-        sums = np.cumsum(mass / total[end])
-        edges_until = np.concatenate([[0], np.cumsum(np.bincount(end, minlength=len(codes)))])
+            pieces = np.diff(np.append(first, len(ends)))
+            most = np.maximum.reduceat(mass, first)
+            mass = np.exp(mass - np.repeat(most, pieces))
+            both = np.add.reduceat(mass, first)
+            total[ends[first]] = most + np.log(both)
+            share[edges] = mass / np.repeat(both, pieces)
+        for k in np.flatnonzero(lengths > side_by_side):
+            stop = int(lengths[:k + 1].sum())
+            chunk = stop - int(lengths[k])
+            _sum_on(chunk, chunk + side_by_side, stop, edges_until, start, log_weight, total, share)
+        sums = np.cumsum(share)
         return Lattice(np.cumsum(lengths) - 1, lengths, sums, edges_until, piece, size, codes)
 
     @staticmethod
@@ -146,6 +161,24 @@ class PieceTable:
         return (hashes * BASE) >> np.uint64(64 - FILTER_BITS)
 
 
+def _sum_on(chunk: int, begin: int, stop: int, edges_until: np.ndarray, start: np.ndarray, log_weight: np.ndarray,
+            total: np.ndarray, share: np.ndarray) -> None:
+    """Goes on with the forward pass over the characters from ``begin`` to ``stop`` of the long
+    chunk that starts at ``chunk``, filling in ``total`` and ``share``."""
+    sums = total[chunk:begin].tolist()
+    low, high = edges_until[begin], edges_until[stop]
+    starts, weights, shares = (start[low:high] - 1 - chunk).tolist(), log_weight[low:high].tolist(), []
+    bounds = (edges_until[begin:stop + 1] - low).tolist()
+    for a, b in pairwise(bounds):
+        logs = [sums[starts[i]] + weights[i] for i in range(a, b)]
+        most = max(logs)
+        parts = [exp(x - most) for x in logs]
+        both = sum(parts)
+        sums.append(most + log(both))
+        shares += [x / both for x in parts]
+    total[begin:stop], share[low:high] = sums[begin - chunk:], shares
+
+
 def _text_hash(text: str) -> int:
     h = 0
     for c in text:
