@@ -3,11 +3,11 @@ import random
 import numpy as np
 from pyspark.sql import functions as F
 
-from tidewater.llm.masked_lm import Network, Vocabulary, fit_masked_lm, padded_texts, score_with_lm
+from tidewater.llm.masked_lm import GROUP, Network, Vocabulary, fit_masked_lm, padded_texts, score_with_lm
 
 
 def test_log_probabilities_and_gradients_match_plain_formulas():
-    vocabulary = Vocabulary({b"a": 1, b"b": 2, b"c": 3}, 2)
+    vocabulary = Vocabulary({b"a": 1, b"b": 2, b"c": 40} | {b"%d" % i: i for i in range(3, 40)}, 30)  # three groups of tokens
     network = Network.start(vocabulary.size, 3, 4)
     padded, at, counts = padded_texts(vocabulary, ["a b zz", None, "c a"])
     assert counts.tolist() == [3, 0, 2] and padded[at].tolist()[:2] == [1, 2]
@@ -16,8 +16,10 @@ def test_log_probabilities_and_gradients_match_plain_formulas():
         total = []
         for i in at:
             seen = np.concatenate([net.e[padded[i + d]] for d in (-2, -1, 1, 2)]).astype(float)
-            logits = np.tanh(seen @ net.h + net.hb) @ net.o + net.ob
-            total.append(logits[padded[i]] - np.log(np.exp(logits).sum()))
+            hidden = np.tanh(seen @ net.h + net.hb)
+            groups, tokens = np.exp(hidden @ net.g + net.gb), np.exp(hidden @ net.o + net.ob)
+            group = padded[i] // GROUP
+            total.append(np.log(groups[group] / groups.sum() * tokens[padded[i]] / tokens[group * GROUP:(group + 1) * GROUP].sum()))
         return np.array(total)
 
     assert np.allclose(network.log_probabilities(padded, at), plain(network), atol=1e-5)
@@ -65,3 +67,11 @@ def test_every_rare_word_has_its_own_probability(spark, documents):
     known = network.log_probabilities(padded, at).sum()
     for doc_id, count in {1: 30, 2: 2, 3: 1, 4: 1}.items():
         assert abs(got[doc_id] - known - np.log(count / 34)) < 1e-4
+
+
+def test_scores_do_not_depend_on_partitions(spark, corpus):
+    docs = spark.read.parquet(f"{corpus}/documents.parquet").select("doc_id", "text").limit(200).persist()
+    once, again = ({r.doc_id: r.mean_log_likelihood for r in score_with_lm(d, *fit_masked_lm(d, shard_words=5000)).collect()}
+                   for d in (docs.repartition(1), docs.repartition(7)))
+    docs.unpersist()
+    assert once.keys() == again.keys() and all(once[i] is again[i] or abs(once[i] - again[i]) < 1e-3 for i in once)

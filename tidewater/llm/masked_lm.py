@@ -1,11 +1,11 @@
 """Document scores from a masked language model.
 
 A small window network predicts every word from the two words on each side. It is trained on
-all documents: each round a share of them is split over the tasks, every task trains its own
-copy of the network on masked words of its texts, and the copies are averaged. A document's
-score sums the log-probability of each of its words given the words around it. The network
-itself tells only frequent words apart; it predicts a rare word's class, and the word's share of
-its class comes from a table of word counts that grows with the corpus.
+every word of all documents: texts are dealt to shards by their hash, each shard trains its own
+copy of the network, and the copies are averaged, so the way the table is partitioned doesn't
+matter. A document's score sums the log-probability of each of its words given the words around
+it. The network itself tells only frequent words apart; it predicts a rare word's class, and the
+word's share of its class comes from a table of word counts that grows with the corpus.
 """
 
 from __future__ import annotations
@@ -27,6 +27,8 @@ AROUND = (-2, -1, 1, 2)  # places of the words that the network sees
 EDGE = 0  # the token before and after a text
 BLOCK = 4096  # words scored at once
 TEXTS = 500  # texts encoded at once
+GROUP = 32  # tokens in a group: the network predicts a token's group, then the token in it
+COPIES = 64  # copies of a text that a partition sends to the same shard
 COUNTS = "word binary, n long"
 
 
@@ -34,12 +36,13 @@ COUNTS = "word binary, n long"
 class Vocabulary:
     """Tokens of the network: the text edge, the most frequent words, and classes of all other
     words by their ending. ``class_words`` is how many words of the corpus fell in each class,
-    and ``counts`` the path of a Parquet table with the count of every word."""
+    ``counts`` the path of a Parquet table with the count of every word, and ``total`` their sum."""
 
     words: dict[bytes, int]
     endings: int
     class_words: tuple[int, ...] = ()
     counts: str = ""
+    total: int = 0
 
     @property
     def size(self) -> int:
@@ -53,11 +56,14 @@ class Vocabulary:
 
 @dataclass
 class Network:
-    """Embeddings ``e``, hidden weights ``h`` with bias, output weights ``o`` with bias."""
+    """Embeddings ``e``, hidden weights ``h`` with bias, output weights ``g`` of the groups and
+    ``o`` of the tokens within their group, each with bias."""
 
     e: np.ndarray
     h: np.ndarray
     hb: np.ndarray
+    g: np.ndarray
+    gb: np.ndarray
     o: np.ndarray
     ob: np.ndarray
 
@@ -65,11 +71,12 @@ class Network:
     def start(cls, vocabulary: int, width: int, hidden: int, seed: int = 0) -> Network:
         rng = np.random.default_rng(seed)
         draw = lambda *shape: (rng.standard_normal(shape) / np.sqrt(shape[-2])).astype(np.float32)
+        groups = -(-vocabulary // GROUP)
         return cls(draw(vocabulary, width) * np.float32(np.sqrt(vocabulary)) * np.float32(0.3), draw(len(AROUND) * width, hidden),
-                   np.zeros(hidden, np.float32), draw(hidden, vocabulary) * np.float32(0.1), np.zeros(vocabulary, np.float32))
+                   np.zeros(hidden, np.float32), draw(hidden, groups) * np.float32(0.1), np.zeros(groups, np.float32), draw(hidden, vocabulary) * np.float32(0.1), np.zeros(vocabulary, np.float32))
 
     def parts(self) -> list[np.ndarray]:
-        return [self.e, self.h, self.hb, self.o, self.ob]
+        return [self.e, self.h, self.hb, self.g, self.gb, self.o, self.ob]
 
     def flat(self) -> np.ndarray:
         return np.concatenate([p.ravel() for p in self.parts()])
@@ -85,43 +92,76 @@ class Network:
         out = np.empty(len(at), np.float32)
         for start in range(0, len(at), BLOCK):
             place = at[start:start + BLOCK]
-            hidden = self.hb + sum(t[padded[place + d]] for t, d in zip(tables, AROUND))
-            logits = np.tanh(hidden) @ self.o + self.ob
-            own = logits[np.arange(len(place)), padded[place]]
-            np.exp(logits, out=logits)
-            out[start:start + BLOCK] = own - np.log(logits.sum(axis=1))
+            hidden = np.tanh(self.hb + sum(t[padded[place + d]] for t, d in zip(tables, AROUND)))
+            token = padded[place]
+            order, groups = by_group(token)
+            hidden, token = hidden[order], token[order]
+            found = own_log_share(hidden @ self.g + self.gb, token // GROUP)[0]
+            for group, rows in groups:
+                part = slice(group * GROUP, (group + 1) * GROUP)
+                found[rows] += own_log_share(hidden[rows] @ self.o[:, part] + self.ob[part], token[rows] % GROUP)[0]
+            out[start + order] = found
         return out
 
-    def train(self, padded: np.ndarray, at: np.ndarray, rate: float, batch: int = 256) -> None:
+    def train(self, padded: np.ndarray, at: np.ndarray, rate: float, batch: int = 512) -> None:
         """One pass of gradient steps over the words at ``at``, in place."""
         width = self.e.shape[1]
         for start in range(0, len(at), batch):
             place = at[start:start + batch]
+            order, groups = by_group(padded[place])
+            place = place[order]
+            token, step = padded[place], np.float32(rate / len(place))
             around = padded[place[:, None] + np.array(AROUND)]
             seen = self.e[around].reshape(len(place), -1)
             hidden = np.tanh(seen @ self.h + self.hb)
-            wrong = hidden @ self.o + self.ob
-            np.exp(wrong, out=wrong)
-            wrong /= wrong.sum(axis=1, keepdims=True)
-            wrong[np.arange(len(place)), padded[place]] -= 1
-            wrong *= np.float32(rate / len(place))
-            back = (wrong @ self.o.T) * (1 - hidden * hidden)
-            self.o -= hidden.T @ wrong
-            self.ob -= wrong.sum(axis=0)
+            wrong = step * own_log_share(hidden @ self.g + self.gb, token // GROUP)[1]
+            back = wrong @ self.g.T
+            self.g -= hidden.T @ wrong
+            self.gb -= wrong.sum(axis=0)
+            for group, rows in groups:
+                part = slice(group * GROUP, (group + 1) * GROUP)
+                weights, inside = self.o[:, part], hidden[rows]
+                wrong = step * own_log_share(inside @ weights + self.ob[part], token[rows] % GROUP)[1]
+                back[rows] += wrong @ weights.T
+                weights -= inside.T @ wrong
+                self.ob[part] -= wrong.sum(axis=0)
+            back *= 1 - hidden * hidden
             steps = (back @ self.h.T).reshape(-1, width)
             self.h -= seen.T @ back
             self.hb -= back.sum(axis=0)
-            order = np.argsort(around.ravel(), kind="stable")
-            tokens, first = np.unique(around.ravel()[order], return_index=True)
-            self.e[tokens] -= np.add.reduceat(steps[order], first, axis=0)
-            for part in (self.o, self.ob):
-                np.clip(part, -8, 8, out=part)  # keeps exp() finite
+            order = np.argsort(around.ravel().astype(np.uint16), kind="stable")
+            tokens = around.ravel()[order]
+            first = np.flatnonzero(np.diff(tokens, prepend=-1))
+            self.e[tokens[first]] -= np.add.reduceat(steps[order], first, axis=0)
+
+
+def by_group(tokens: np.ndarray) -> tuple[np.ndarray, list[tuple[int, slice]]]:
+    """An order that puts tokens of one group side by side, and each group's rows in it."""
+    group = (tokens // GROUP).astype(np.uint16)
+    order = np.argsort(group, kind="stable")
+    first = np.flatnonzero(np.diff(group[order].astype(np.int64), prepend=-1))
+    return order, [(int(group[order[a]]), slice(a, b)) for a, b in zip(first.tolist(), [*first[1:].tolist(), len(tokens)])]
+
+
+def own_log_share(logits: np.ndarray, own: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The log-probability of column ``own`` in each row, and its loss's slope by the logits."""
+    rows = np.arange(len(own))
+    logits -= logits.max(axis=1, keepdims=True)
+    chosen = logits[rows, own]
+    np.exp(logits, out=logits)
+    total = logits.sum(axis=1, keepdims=True)
+    logits /= total
+    logits[rows, own] -= 1
+    return chosen - np.log(total[:, 0]), logits
 
 
 def padded_texts(vocabulary: Vocabulary, texts: list[str | None]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """All texts' tokens with text edges between them, the places of the words, and how many
     words each text has."""
-    tokens = [vocabulary.encode(t) for t in texts]
+    return padded_tokens([vocabulary.encode(t) for t in texts])
+
+
+def padded_tokens(tokens: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     counts = np.fromiter(map(len, tokens), np.int64, len(tokens))
     edge = np.full(2, EDGE)
     padded = np.concatenate([edge, *(x for t in tokens for x in (t, edge))])
@@ -147,38 +187,61 @@ def corpus_vocabulary(texts: DataFrame, most_words: int, endings: int) -> Vocabu
     ending = F.crc32(F.substring("word", -2, 2)) % endings
     for r in counts.groupBy(ending.alias("ending")).agg(F.sum("n").alias("n")).collect():
         class_words[r.ending] = r.n
+    total = sum(class_words)
     for r in top:
         class_words[zlib.crc32(r.word[-2:]) % endings] -= r.n
-    return Vocabulary({bytes(r.word): i + 1 for i, r in enumerate(top)}, endings, tuple(class_words), path)
+    return Vocabulary({bytes(r.word): i + 1 for i, r in enumerate(top)}, endings, tuple(class_words), path, total)
 
 
-def fit_masked_lm(docs: DataFrame, most_words: int = 191, endings: int = 64, width: int = 16, hidden: int = 32,
-                  rounds: int = 3, masked: float = 0.15, rate: float = 0.5) -> tuple[Vocabulary, Network]:
-    """Train on every document of ``docs (text)`` once, on a ``masked`` share of its words.
-
-    Documents are dealt to ``rounds`` rounds by a hash of the text. After each round the tasks'
-    networks are averaged, weighted by the words they saw; the sums run on the cluster, so only
-    one network's worth of numbers reaches the driver.
+def shard_texts(texts: DataFrame, vocabulary: Vocabulary, shards: int) -> DataFrame:
+    """``(mark, copy, tokens)``: every text's tokens, one partition a shard, in an order that
+    depends on the texts alone. ``mark`` is the text's hash. When a partition of ``texts`` holds
+    more than ``COPIES`` copies of a text, the others go to further shards."""
+    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        seen: Counter[int] = Counter()
+        for batch in batches:
+            marks, copies = batch.column("mark").to_pylist(), []
+            for mark in marks:
+                copies.append(seen[mark] // COPIES)
+                seen[mark] += 1
+            tokens = [vocabulary.encode(t).astype(np.uint16).tobytes() for t in batch.column("text").to_pylist()]
+            yield pa.RecordBatch.from_arrays([batch.column("mark"), pa.array(copies, pa.int64()), pa.array(tokens, pa.binary())],
+                                             names=["mark", "copy", "tokens"])
+
+    return (texts.mapInArrow(encode, "mark long, copy long, tokens binary")
+            .repartition(shards, "mark", "copy").sortWithinPartitions("mark", "copy"))
+
+
+def fit_masked_lm(docs: DataFrame, most_words: int = 959, endings: int = 64, width: int = 16, hidden: int = 32,
+                  rounds: int = 3, shard_words: int = 2_000_000, rate: float = 0.5) -> tuple[Vocabulary, Network]:
+    """Train once on every word of ``docs (text)``.
+
+    Documents are dealt to ``rounds`` rounds by a hash of the text, and in each round to shards of
+    about ``shard_words`` words. After each round the shards' networks are averaged, weighted by
+    the words they saw; the sums run on the cluster, so only one network's worth of numbers
+    reaches the driver.
     """
-    texts = docs.select("text")
-    vocabulary = corpus_vocabulary(texts, most_words, endings)
+    texts = docs.select("text", F.xxhash64("text").alias("mark"))
+    vocabulary = corpus_vocabulary(docs.select("text"), most_words, endings)
     network = Network.start(vocabulary.size, width, hidden)
+    shards = -(-max(1, vocabulary.total) // (rounds * shard_words))
     for turn in range(rounds):
         def train(batches: Iterator[pa.RecordBatch], network: Network = network, turn: int = turn) -> Iterator[pa.RecordBatch]:
             own, words = network.like(network.flat()), 0
             for batch in batches:
-                padded, at, _ = padded_texts(vocabulary, batch.column("text").to_pylist())
-                drawn = at[np.random.default_rng([turn, len(at)]).random(len(at)) < masked]
-                own.train(padded, np.random.default_rng(len(drawn)).permutation(drawn), rate / (1 + turn))
-                words += len(drawn)
+                for start in range(0, batch.num_rows, TEXTS):
+                    rows = batch.column("tokens").slice(start, TEXTS).to_pylist()
+                    padded, at, _ = padded_tokens([np.frombuffer(t, np.uint16).astype(np.int64) for t in rows])
+                    own.train(padded, np.random.default_rng(len(at)).permutation(at), rate / (1 + turn))
+                    words += len(at)
             if words:
                 flat = own.flat()
                 yield pa.RecordBatch.from_arrays([pa.array(np.arange(len(flat))), pa.array(flat.astype(float) * words),
                                                   pa.array(np.full(len(flat), words))], names=["place", "total", "words"])
 
-        share = texts.filter(F.pmod(F.xxhash64("text"), F.lit(rounds)) == turn)
+        share = shard_texts(texts.filter(F.pmod("mark", F.lit(rounds)) == turn), vocabulary, shards)
         sums = share.mapInArrow(train, "place long, total double, words long").groupBy("place").agg(
-            (F.sum("total") / F.sum("words")).alias("value")).orderBy("place").toPandas()
+            (F.sum("total") / F.sum("words")).alias("value")).toPandas().sort_values("place")
         if len(sums):
             network = network.like(sums["value"].to_numpy())
     return vocabulary, network
