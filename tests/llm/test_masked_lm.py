@@ -7,7 +7,7 @@ from tidewater.llm.masked_lm import GROUP, Network, Vocabulary, fit_masked_lm, p
 
 
 def test_log_probabilities_and_gradients_match_plain_formulas():
-    vocabulary = Vocabulary({b"a": 1, b"b": 2, b"c": 40} | {b"%d" % i: i for i in range(3, 40)}, 30)  # three groups of tokens
+    vocabulary = Vocabulary({b"a": 1, b"b": 2, b"c": 40} | {b"%d" % i: i for i in range(3, 40)}, 300)  # three groups of tokens
     network = Network.start(vocabulary.size, 3, 4)
     padded, at, counts = padded_texts(vocabulary, ["a b zz", None, "c a"])
     assert counts.tolist() == [3, 0, 2] and padded[at].tolist()[:2] == [1, 2]

@@ -27,7 +27,7 @@ AROUND = (-2, -1, 1, 2)  # places of the words that the network sees
 EDGE = 0  # the token before and after a text
 BLOCK = 4096  # words scored at once
 TEXTS = 500  # texts encoded at once
-GROUP = 32  # tokens in a group: the network predicts a token's group, then the token in it
+GROUP = 128  # tokens in a group: the network predicts a token's group, then the token in it
 COPIES = 64  # copies of a text that a partition sends to the same shard
 COUNTS = "word binary, n long"
 
@@ -103,7 +103,7 @@ class Network:
             out[start + order] = found
         return out
 
-    def train(self, padded: np.ndarray, at: np.ndarray, rate: float, batch: int = 512) -> None:
+    def train(self, padded: np.ndarray, at: np.ndarray, rate: float, batch: int = 1024) -> None:
         """One pass of gradient steps over the words at ``at``, in place."""
         width = self.e.shape[1]
         for start in range(0, len(at), batch):
@@ -213,7 +213,7 @@ def shard_texts(texts: DataFrame, vocabulary: Vocabulary, shards: int) -> DataFr
 
 
 def fit_masked_lm(docs: DataFrame, most_words: int = 959, endings: int = 64, width: int = 16, hidden: int = 32,
-                  rounds: int = 3, shard_words: int = 2_000_000, rate: float = 0.5) -> tuple[Vocabulary, Network]:
+                  rounds: int = 3, shard_words: int = 2_000_000, rate: float = 1.0) -> tuple[Vocabulary, Network]:
     """Train once on every word of ``docs (text)``.
 
     Documents are dealt to ``rounds`` rounds by a hash of the text, and in each round to shards of
