@@ -40,10 +40,10 @@ def test_lines_and_odd_rows(spark, documents):
     body = "\n".join(" ".join(f"word{i}x{j}" for j in range(12)) + "." for i in range(8))
     texts = [body, f"{body}\nClick here to subscribe\n\n### $$$ %%% |||", "A B C D E F G H\n" * 20, None, "", " \n\t\n", "a b a b a b", "a b c d a b c",
              "\x1c x " * 60, "one two three four " * 20000, "x" * 200000]
-    docs = documents(texts).withColumn("n_words", F.lit("old"))
+    docs = documents(texts).withColumn("n_words", F.lit("old")).withColumn("figures", F.lit("own"))
     got = {r.doc_id: r for r in clean_lines(docs).collect()}
     for i, t in enumerate(texts):
-        assert figures(got[i]) == plain(t), i
+        assert figures(got[i]) == plain(t) and got[i].figures == "own", i
     assert got[0].kept and got[0].clean_text == body
     assert got[1].kept and got[1].clean_text == body + "\n"
     assert not any(got[i].kept for i in range(2, 11))

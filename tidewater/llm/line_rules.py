@@ -97,9 +97,10 @@ def clean_lines(docs: DataFrame, most_symbols: float = 0.1, most_caps: float = 0
         F.size(w).cast("long").alias("n_words"), F.length(F.array_join(w, "")).cast("long").alias("word_chars"),
         repeated_words(w).cast("long").alias("n_repeat_words")))
     symbols = (F.length(text) - F.length(F.translate(text, SYMBOLS, ""))).cast("long")
-    out = docs.withColumns({"clean_text": F.array_join(without_repeats(kept_lines, heading), "\n"), "figures": figures,
+    gathered = "_" * (1 + max(map(len, docs.columns)))  # a name that no column has
+    out = docs.withColumns({"clean_text": F.array_join(without_repeats(kept_lines, heading), "\n"), gathered: figures,
                             "n_symbols": symbols, "n_dup_lines": spoken.cast("long")})
-    out = out.withColumns({c: F.col(f"figures.{c}") for c in ("n_words", "word_chars", "n_repeat_words")}).drop("figures")
+    out = out.withColumns({c: F.col(f"{gathered}.{c}") for c in ("n_words", "word_chars", "n_repeat_words")}).drop(gathered)
     failed = (F.col("n_words") < least_words) | (F.col("n_repeat_words") > most_repeated * F.col("n_words"))
     survived = F.length("clean_text") >= least_kept * F.length(F.coalesce("text", F.lit("")))
     return out.withColumn("base_failed", failed).withColumn("kept", ~F.col("base_failed") & survived)
