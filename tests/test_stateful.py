@@ -3,12 +3,13 @@ model of the rule, on small made-up rows (ties, supersedes, both orders, timeout
 on the camera tables."""
 
 import os
+import re
 
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from tidewater.operators.stateful import reconcile_streams
-from tidewater.plans import traffic
+from tidewater.plans import access, traffic
 
 
 def sequential_model(violations, dispatches, timeout=5000):
@@ -116,3 +117,26 @@ def test_reconcile_across_small_batches(spark):
     finally:
         spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", old)
     assert got == sequential_model(violations, dispatches)
+
+
+def test_request_dedup_shuffles_whole_records_once(spark, tmp_path):
+    """With broadcasts off, one exchange carries the whole records; replayed copies count once."""
+    hour = 3_600_000
+    records = spark.createDataFrame(
+        [(1, "a", 0, "x"), (1, "a", 0, "x"), (2, "a", 35 * hour, "x"), (3, "b", hour, "y"), (4, "a", 36 * hour, "z"), (4, "a", 36 * hour, "z")],
+        "log_pos long, req_id string, time long, city string")
+    records.repartition(3).write.parquet(f"{tmp_path}/app_access.parquet")
+    settings = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false"}
+    before = {k: spark.conf.get(k) for k in settings}
+    try:
+        for k, v in settings.items():
+            spark.conf.set(k, v)
+        out = access.access_request_dedup(spark, str(tmp_path))
+        mode = spark._jvm.org.apache.spark.sql.execution.ExplainMode.fromString("formatted")
+        plan = out._jdf.queryExecution().explainString(mode)
+        assert sorted(map(tuple, out.collect())) == [(1, "a", 0, "x"), (3, "b", hour, "y"), (4, "a", 36 * hour, "z")]
+    finally:
+        for k, v in before.items():
+            spark.conf.set(k, v)
+    shuffled = re.findall(r"\) Exchange\nInput \[\d+\]: \[(.*)\]", plan)
+    assert shuffled and sum("city#" in columns for columns in shuffled) == 1, plan

@@ -123,11 +123,11 @@ def merge_uv_sketches(sketches: DataFrame, keys, name: str = "uv_est") -> DataFr
 def access_request_dedup(spark: SparkSession, base: str, ttl_ms: int = 129_600_000) -> DataFrame:
     """Keep the first record per request id; an id is forgotten ``ttl_ms`` after the record
     that was kept (dropped duplicates do not extend it). Event time, arrival order. The
-    kept positions come from a constant-memory fold over request-sorted partitions and are
-    joined back on the unique ``log_pos``."""
-    recs = access_records(spark, base)
-    kept = expiring_dedup(recs, "req_id", "log_pos", "time", ttl_ms)
-    return recs.join(kept, "log_pos", "left_semi")
+    kept positions come from a constant-memory fold over request-sorted partitions that reads
+    three columns. The whole records are shuffled once, by ``log_pos``: both the join with the
+    kept positions and the dropping of replayed copies use this partitioning."""
+    kept = expiring_dedup(access_records(spark, base, ["req_id", "time"], dedup=False), "req_id", "log_pos", "time", ttl_ms)
+    return access_records(spark, base, dedup=False).join(kept, "log_pos", "left_semi").dropDuplicates(["log_pos"])
 
 
 ACCESS_REQUEST_DEDUP_SQL = f"""
