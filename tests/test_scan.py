@@ -2,6 +2,7 @@
 keys, ties across bucket edges and empty earlier buckets."""
 
 import random
+import re
 
 from pyspark.sql import Window
 from pyspark.sql import functions as F
@@ -80,3 +81,15 @@ def test_wide_rows_are_shuffled_once(spark):
     depth = lambda line: len(line) - len(line.lstrip(" :+-*()0123456789"))
     carries = [i for i in exchanges if any("md5" in x for x in lines[i + 1:i + 4] if depth(x) > depth(lines[i]))]
     assert len(carries) == 1, plan
+
+
+def test_copies_are_dropped_in_sorted_order(spark):
+    """Copies go while the sorted rows are read, not through a hash table of whole rows."""
+    once = spark.createDataFrame([(*r, f"w{r[0]}") for r in _rows(200, 7)], "pos long, k string, t long, v double, wide string").dropDuplicates(["pos"])
+    out = ordered_scan(once.unionByName(once).unionByName(once.filter("pos % 2 = 0")), ["k"], ["pos"], bucket_of("pos", 64),
+                       {"top": ("max", F.col("t")), "seen": ("count", F.lit(1))}, distinct_input=True)
+    w = Window.partitionBy("k").orderBy("pos").rowsBetween(Window.unboundedPreceding, -1)
+    want = once.select("*", F.max("t").over(w).alias("top"), F.count(F.lit(1)).over(w).alias("seen"))
+    assert sorted(map(tuple, out.collect())) == sorted(map(tuple, want.collect()))
+    plan = out._jdf.queryExecution().sparkPlan().toString()
+    assert "wide#" in plan and not re.search(r"HashAggregate\(keys=\[[^\]]*wide#", plan), plan

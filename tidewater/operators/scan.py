@@ -75,13 +75,16 @@ def ordered_scan(df: DataFrame, keys: Sequence[str], order: Sequence, bucket: Co
                over billions of buckets never ranks more than a small table in one task.
     distinct_input: the input holds replayed copies (identical rows) to drop first. Copies
                share key and bucket, so they are removed inside the scan's own (key, bucket)
-               partitioning. Plain ``order`` columns must then identify a row.
+               partitioning, one after the other in sorted order: no task holds a table of
+               the rows seen. ``order`` must then be column names that identify a row.
     """
     lvl = levels  # internal names carry the level, since the carry-in recurses
     K, B = f"__scan_key{lvl}", f"{_BUCKET}{lvl}"
     order_cols = [as_col(c) for c in order]
     keyed = df.withColumns({K: F.struct(*keys) if keys else F.struct(F.lit(0)), B: bucket.cast("long")})
-    d = keyed.repartition(K, B).distinct() if distinct_input else keyed
+    d = keyed
+    if distinct_input:  # uses the order that the window needs anyway
+        d = keyed.repartition(K, B).dropDuplicates([K, B, *order])
     frame_end = Window.currentRow if inclusive else -1
     w_in = Window.partitionBy(K, B).orderBy(*order_cols).rowsBetween(Window.unboundedPreceding, frame_end)
     # all running values in one select, so Spark evaluates them in a single Window operator
