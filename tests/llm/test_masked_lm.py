@@ -1,9 +1,12 @@
 import random
+from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import functions as F
 
-from tidewater.llm.masked_lm import GROUP, Network, Vocabulary, fit_masked_lm, padded_texts, score_with_lm
+from tidewater.llm.masked_lm import (GROUP, PART, Network, Vocabulary, averaged, fit_masked_lm, padded_texts, rare_word_places,
+                                     score_with_lm)
 
 
 def test_log_probabilities_and_gradients_match_plain_formulas():
@@ -75,3 +78,23 @@ def test_scores_do_not_depend_on_partitions(spark, corpus):
                    for d in (docs.repartition(1), docs.repartition(7)))
     docs.unpersist()
     assert once.keys() == again.keys() and all(once[i] is again[i] or abs(once[i] - again[i]) < 1e-3 for i in once)
+
+
+def test_only_words_that_are_not_common_are_looked_up_in_the_table(spark, documents):
+    docs = documents(["The oftenix\u00e9 the", " of oftenix\u00e9 x ", "of\x0bseldom", None, "seldom oftenix\u00e9 seldomer"]).withColumn("version", F.lit(0).cast("long"))
+    scores = []
+    for most_common, looked_up in (100, {}), (5, {"x": 1, "seldomer": 1}), (0, {"of": 2, "seldom": 2, "the": 2, "x": 1, "seldomer": 1}):
+        vocabulary, network = fit_masked_lm(docs, most_words=1, endings=3, most_common=most_common)
+        found = Counter()
+        for r in rare_word_places(docs, ["doc_id", "version"], vocabulary).collect():
+            found[bytes(r.word).decode()] += sum(p.n for p in r.places)
+        assert found == looked_up
+        scores.append([r.log_likelihood for r in score_with_lm(docs, vocabulary, network).orderBy("doc_id").collect()])
+    assert np.allclose(scores[0], scores[1], atol=1e-4) and np.allclose(scores[0], scores[2], atol=1e-4)
+
+
+def test_networks_are_averaged_by_their_words_in_few_rows():
+    rows = [(0, np.full(PART, 1.0, np.float32), 30), (1, np.array([5.0], np.float32), 30), (0, np.full(PART, 5.0, np.float32), 10)]
+    batches = [pa.RecordBatch.from_pylist([{"part": p, "numbers": x.tobytes(), "words": n}]) for p, x, n in rows]
+    got = {r["part"]: np.frombuffer(r["numbers"], np.float32) for b in averaged(iter(batches)) for r in b.to_pylist()}
+    assert got.keys() == {0, 1} and (got[0] == 2).all() and len(got[0]) == PART and got[1].tolist() == [5.0]
